@@ -103,7 +103,7 @@ def forecast_cases(history: DataFrame, norm: DataFrame, settings: Settings) -> D
     angle = f"2 * pi() * dayofyear(target_date) / {_DAYS_PER_YEAR}"
     return (
         _featured_days(history, norm, settings)
-        .selectExpr("* EXCEPT (labels)", "posexplode(labels) AS (lead_index, label)")
+        .selectExpr("* EXCEPT (labels)", "posexplode_outer(labels) AS (lead_index, label)")
         .selectExpr("*", "lead_index + 1 AS horizon", "date_add(obs_date, lead_index + 1) AS target_date")
         .selectExpr(
             *DAY_KEY,

@@ -43,11 +43,8 @@ def with_document(rows: DataFrame, text: str = "payload") -> DataFrame:
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     ends_cleanly = f"try_variant_get(_pair, '$[1]', 'string') = '{_END_MARK}'"
-    return (
-        rows.selectExpr("*", f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]')) AS _pair""")
-        .selectExpr("*", f"CASE WHEN {ends_cleanly} THEN try_variant_get(_pair, '$[0]') END AS document")
-        .drop("_pair")
-    )
+    paired = rows.selectExpr("*", f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]')) AS _pair""")
+    return computed_once(paired, "document", f"if({ends_cleanly}, try_variant_get(_pair, '$[0]'), NULL)").drop("_pair")
 
 
 def validate_grid(responses: DataFrame) -> DataFrame:
@@ -117,7 +114,7 @@ def _unnest(documents: DataFrame, kept: Sequence[str], variables: Sequence[Varia
         *(f"{daily_cells(variable.name)} AS {variable.column}" for variable in variables),
         "times",
         "CASE WHEN size(array_distinct(times)) < size(times) THEN reverse(times) END AS backwards_if_repeating",
-    ).selectExpr("* EXCEPT (times)", "posexplode(times) AS (position, time)")
+    ).selectExpr("* EXCEPT (times)", "posexplode_outer(times) AS (position, time)")
     last_of_its_date = positions.where(
         """backwards_if_repeating IS NULL
         OR array_position(backwards_if_repeating, time) = size(backwards_if_repeating) - position"""

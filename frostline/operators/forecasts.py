@@ -74,7 +74,7 @@ def with_actuals(forecasts: DataFrame, days: DataFrame) -> DataFrame:
     """The forecasts of a mean whose day has since been observed, as ``prediction`` and ``actual``."""
     actuals = days.selectExpr("station_id", "obs_date AS target_date", "temp_mean AS actual")
     predicted = forecasts.where("temp_mean IS NOT NULL").withColumnRenamed("temp_mean", "prediction")
-    return predicted.join(actuals, ["station_id", "target_date"])
+    return predicted.join(actuals.hint("merge"), ["station_id", "target_date"])
 
 
 def forecast_errors(ledger: DataFrame, bias: DataFrame, days: DataFrame, settings: Settings) -> DataFrame:

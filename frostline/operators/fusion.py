@@ -30,7 +30,7 @@ def _station_side(station_days: DataFrame, settings: Settings) -> DataFrame:
 def monthly_bias(grid_days: DataFrame, station_days: DataFrame, settings: Settings) -> DataFrame:
     """By how much each station read warmer than the grid in each calendar month of the bias period."""
     period_from, period_to = literal(settings.bias_from), literal(settings.bias_to)
-    pairs = grid_days.join(_station_side(station_days, settings), list(DAY_KEY)).where(
+    pairs = grid_days.join(_station_side(station_days, settings).hint("merge"), list(DAY_KEY)).where(
         f"obs_date BETWEEN {period_from} AND {period_to} AND is_observed AND temp_mean IS NOT NULL"
     )
     differences = {name: f"coalesce({exact_average(f'{name}_station - {name}')}, 0)" for name in TEMPERATURES}

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from frostline.functions.literals import literal
-from frostline.operators.rows import first_per_key, with_ids
+from frostline.operators.rows import first_per_key, union_all, with_ids
 from frostline.sources import tables
 from frostline.sources.tables import DAY_KEY, FACT_VALUES
 
@@ -39,7 +39,7 @@ def current_days(facts: DataFrame) -> DataFrame:
 def changed_days(facts: DataFrame, golden: DataFrame) -> DataFrame:
     """The golden rows that are new or differ from their open version. Other lineage alone is no change."""
     stored = first_per_key(open_versions(facts), DAY_KEY, "version_id DESC").selectExpr(*DAY_KEY, f"{_VALUES} AS _stored")
-    return golden.join(stored, list(DAY_KEY), "left").where(f"NOT _stored <=> {_VALUES}").drop("_stored")
+    return golden.join(stored.hint("merge"), list(DAY_KEY), "left").where(f"NOT _stored <=> {_VALUES}").drop("_stored")
 
 
 def new_versions(changed: DataFrame, merged_at: datetime, run_id: int, highest_id: int) -> DataFrame:
@@ -56,13 +56,9 @@ def new_versions(changed: DataFrame, merged_at: datetime, run_id: int, highest_i
 
 def apply_versions(facts: DataFrame, inserted: DataFrame) -> DataFrame:
     """The history with ``inserted`` added, and all open versions of those days closed at that moment."""
-    successors = inserted.selectExpr(*DAY_KEY, "valid_from AS _closed_at", "opened_by_run AS _closed_by")
-    kept = facts.join(successors, list(DAY_KEY), "left").selectExpr(
-        "* EXCEPT (valid_to, closed_by_run, _closed_at, _closed_by)",
-        "coalesce(valid_to, _closed_at) AS valid_to",
-        "if(valid_to IS NULL, _closed_by, closed_by_run) AS closed_by_run",
-    )
-    return inserted.unionByName(kept)
+    endings = inserted.selectExpr(*DAY_KEY, "valid_from AS valid_to", "opened_by_run AS closed_by_run")
+    were_open = open_versions(facts).drop("valid_to", "closed_by_run").join(endings, list(DAY_KEY), "left")
+    return union_all([inserted, were_open, facts.where("valid_to IS NOT NULL")])
 
 
 def audit_trail(facts: DataFrame, run_id: int) -> DataFrame:

@@ -16,6 +16,7 @@ from frostline.settings import Settings
 _RING = 366  # in every year: leap years aren't realigned
 _HALF_WINDOW = 7
 _YEARS_PER_MASK = 64
+_MILLION = 10**6
 
 _AVERAGED = {
     "temp_mean": "temp_mean_norm",
@@ -40,35 +41,40 @@ def _pools(days: DataFrame, totals: dict[str, str], masks: dict[str, str]) -> Da
     )
 
 
-def _in_millionths(measure: str, digits: int) -> str:
-    return f"CAST({measure} * 1000000 AS decimal({digits},0))"
+def _millionths(measure: str) -> str:
+    """A measure as a whole number, which adds up as exactly as a decimal and several times faster."""
+    return f"CAST({measure} * {_MILLION} AS bigint)"
 
 
 def _deviation_to_one_place(count: str, total: str, squares: str) -> str:
-    """The sample standard deviation s, rounded exactly; ``squares`` sums the squared values in millionths.
+    """The sample standard deviation s, rounded exactly, from the sums of the values in millionths and their squares.
 
     In floating point a tie such as 0.05 could fall either way. But 10s rounds to (floor(20s) + 1) DIV 2, and
     floor(20s) is the integer square root of floor(400s²), which whole numbers give exactly.
     """
-    whole = _in_millionths(total, 38)
-    spread = f"try_subtract(try_multiply({squares}, {count}), try_multiply({whole}, {whole}))"
-    variance_times_400 = f"{spread} DIV (nullif({count} * ({count} - 1), 0) * {10**12 // 400})"
+    spread = f"try_subtract(try_multiply({squares}, {count}), CAST({total} AS decimal(19,0)) * {total})"
+    variance_times_400 = f"{spread} DIV (nullif({count} * ({count} - 1), 0) * {_MILLION**2 // 400})"
     return f"CAST(((floor(sqrt({variance_times_400})) + 1) DIV 2) * 0.1 AS {MEASURE})"
 
 
 def climate_norm(days: DataFrame, settings: Settings) -> DataFrame:
     """The published norm: averages and spread over the norm period, to one place, and the years behind them."""
     first, last = settings.norm_from_year, settings.norm_to_year
-    mean = _in_millionths("temp_mean", 18)
-    totals = {f"{name}_{total}": f"{total}({name})" for name in _AVERAGED for total in ("sum", "count")}
-    totals["squares"] = f"try_sum({mean} * {mean})"
+    totals = {
+        **{f"{name}_sum": f"try_sum({_millionths(name)})" for name in _AVERAGED},
+        **{f"{name}_count": f"count({name})" for name in _AVERAGED},
+        "squares": f"try_sum(CAST({_millionths('temp_mean')} AS decimal(18,0)) * {_millionths('temp_mean')})",
+    }
     # One bit per year lets the distinct years of a pool be counted without a second shuffle.
     masks = {
         f"years_from_{start}": f"""bit_or(if(year(obs_date) - {start} BETWEEN 0 AND {_YEARS_PER_MASK - 1},
                                              shiftleft(1L, year(obs_date) - {start}), 0))"""
         for start in range(first, last + 1, _YEARS_PER_MASK)
     }
-    averages = {norm: rounded(f"try_divide({name}_sum, {name}_count)", 1) for name, norm in _AVERAGED.items()}
+    averages = {
+        norm: rounded(f"try_divide(CAST({name}_sum AS decimal(19,0)), {name}_count * {_MILLION})", 1)
+        for name, norm in _AVERAGED.items()
+    }
     in_period = days.where(f"obs_date BETWEEN {literal(date(first, 1, 1))} AND {literal(date(last, 12, 31))}")
     return _pools(in_period, totals, masks).selectExpr(
         "station_id",
@@ -83,8 +89,8 @@ def climate_norm(days: DataFrame, settings: Settings) -> DataFrame:
 def seasonal_norm(days: DataFrame, before: date | None = None) -> DataFrame:
     """The models' unrounded ``norm`` of the mean, from the days ``before`` a cutoff so that later ones can't leak in."""
     known = days if before is None else days.where(f"obs_date < {literal(before)}")
-    pools = _pools(known, {"total": "sum(temp_mean)", "days": "count(*)"}, {})
-    return pools.selectExpr("station_id", "day_of_year", "days", "CAST(total AS double) / days AS norm")
+    pools = _pools(known, {"total": f"try_sum({_millionths('temp_mean')})", "days": "count(*)"}, {})
+    return pools.selectExpr("station_id", "day_of_year", "days", f"total / (days * {_MILLION}) AS norm")
 
 
 def with_norms(rows: DataFrame, norm: DataFrame, value: str) -> DataFrame:
@@ -94,7 +100,7 @@ def with_norms(rows: DataFrame, norm: DataFrame, value: str) -> DataFrame:
     lookups per row. A map has at most 366 entries.
     """
     maps = summarise(norm, ["station_id"], f"map_from_entries(collect_list(struct(day_of_year, {value}))) AS norms")
-    return rows.join(maps, "station_id", "left")
+    return rows.join(maps.hint("merge"), "station_id", "left")
 
 
 def norm_on(day: str) -> str:

@@ -109,7 +109,7 @@ def untyped_csv_cells(newest_files: DataFrame) -> DataFrame:
     described = ["file_id", "station_id", "file_year"]
     return (
         data_lines(newest_files.selectExpr(*described, "header", "content"))
-        .selectExpr(*described, "line_no", "header", "posexplode(cells) AS (place, value)")
+        .selectExpr(*described, "line_no", "header", "posexplode_outer(cells) AS (place, value)")
         .selectExpr(*described, "line_no", "place + 1 AS column_no", "header[place] AS column_name", "value")
         .where(f"value != '' AND NOT endswith(column_name, '_source') AND NOT {is_number('value')}")
     )

@@ -1,6 +1,7 @@
 """A read-only folder that holds tables as ``<name>.parquet``, each a file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.functions import expr
 
 from frostline.sources import files, tables
 from frostline.sources.tables import Table
@@ -34,5 +35,5 @@ class Snapshot:
         if table in _PAYLOAD_TABLES:
             cores = self.spark.sparkContext.defaultParallelism
             if files.size_in_bytes(self.spark, self.path(table)) < cores * _ROW_GROUP_BYTES:
-                return rows.repartition(cores, *table.key)
+                return rows.repartition(cores, expr(f"xxhash64({table.key[0]})"))
         return rows
