@@ -9,7 +9,7 @@ type Value = str | int | float | date | datetime
 def literal(value: Value) -> str:
     """``value`` as a literal. A float such as 0.5 becomes an exact decimal, which keeps thresholds exact."""
     if isinstance(value, str):
-        escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+        escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")  # Spark expands ${name}
         return f"'{escaped}'"
     if isinstance(value, datetime):
         if value.tzinfo is None:

@@ -6,6 +6,9 @@ MEASURE = "decimal(18,6)"
 
 # What counts as a number in a feed. Stricter than a cast, which also takes '+5', '.5' and '5.'.
 NUMBER_PATTERN = r"^\s*-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\s*\z"
+# Those that can be cast to a decimal. A longer exponent, as in 1e-99999999, would keep the cast busy for hours, and a
+# zero with a long one would overflow it; such numbers are 0 or too large.
+_CASTABLE = r"^\s*-?(?![0.]+[eE])[0-9]+(\.[0-9]+)?([eE][-+]?0*[0-9]{1,3})?\s*\z"
 
 
 def is_number(cell: str) -> str:
@@ -15,7 +18,8 @@ def is_number(cell: str) -> str:
 
 def number(cell: str, decimal_type: str = MEASURE) -> str:
     """The cell as a decimal; the cast takes halves away from zero."""
-    return f"CASE WHEN {is_number(cell)} THEN try_cast({cell} AS {decimal_type}) END"
+    return f"""CASE WHEN {cell} RLIKE {literal(_CASTABLE)} THEN try_cast({cell} AS {decimal_type})
+                    WHEN {is_number(cell)} AND try_cast({cell} AS double) = 0 THEN 0 END"""
 
 
 def whole_number(cell: str) -> str:

@@ -1,7 +1,9 @@
-"""The business parameters of the warehouse. Nothing in the library reads the clock: jobs are told the time."""
+"""The business parameters of the warehouse. No job reads the calendar clock: each is told the time."""
 
+import tomllib
 from dataclasses import dataclass
 from datetime import date, datetime
+from typing import Self
 from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 
@@ -11,6 +13,10 @@ def _require(requirements: dict[str, bool]) -> None:
         raise ValueError("; ".join(broken))
 
 
+def _frozen(values: dict) -> dict:
+    return {name: tuple(value) if isinstance(value, list) else value for name, value in values.items()}
+
+
 def _is_time_zone(name: str) -> bool:
     try:
         ZoneInfo(name)
@@ -93,6 +99,13 @@ class Settings:
             }
         )
 
+    @classmethod
+    def from_toml(cls, path: str) -> Self:
+        """The defaults overridden by a TOML file of these fields, with those of ``Boosting`` under ``[boosting]``."""
+        with open(path, "rb") as file:
+            values = tomllib.load(file)
+        return cls(boosting=Boosting(**_frozen(values.pop("boosting", {}))), **_frozen(values))
+
     @property
     def horizons(self) -> range:
         """The numbers of days ahead that the own models forecast."""

@@ -1,6 +1,7 @@
 """Comparing Spark results with DuckDB's, and the test tables as both engines see them."""
 
 import os
+import zlib
 from pathlib import Path
 
 import duckdb
@@ -16,6 +17,13 @@ def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def _unpacked(packed: bytes) -> str | None:
+    try:
+        return zlib.decompress(packed, wbits=31).decode()
+    except (zlib.error, UnicodeDecodeError):
+        return None
+
+
 class Statements:
     """DuckDB over a snapshot folder, in which every table is a view that a test may replace."""
 
@@ -35,6 +43,16 @@ class Statements:
         """Store the result of a library statement as a table of the same name."""
         self.db.sql(f"CREATE OR REPLACE TABLE {name} AS {sql.statement(name)}")
 
+    def unpack_downloads(self) -> None:
+        """Store ``unpacked``, each download once as text or null, and ``delivered_files``, all station deliveries."""
+        downloads = self.rows("SELECT DISTINCT * FROM station_downloads")
+        texts = pa.array([_unpacked(packed) for packed in downloads["gzip_bytes"].to_pylist()], pa.string())
+        self.db.from_arrow(downloads.drop_columns("gzip_bytes").append_column("content", texts)).create("unpacked")
+        self.db.sql(
+            """CREATE TABLE delivered_files AS FROM given_station_files UNION ALL
+            SELECT * REPLACE (coalesce(content, '') AS content) FROM unpacked ANTI JOIN given_station_files USING (file_id)"""
+        )
+
     def rows(self, select: str) -> pa.Table:
         """The result of any SELECT."""
         return self.db.sql(select).to_arrow_table()

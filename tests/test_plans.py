@@ -1,0 +1,54 @@
+"""What the physical plans must look like for the jobs to hold up on a large cluster."""
+
+import re
+
+import pytest
+
+from frostline.queries import modelling
+from frostline.queries.context import open_layers
+
+RELATIONS = ["receipts", "schema_registry", "quarantine", "station_dim", "golden_record", "forecast_mart", "forecast_errors"]
+
+
+@pytest.fixture
+def layers(spark, snapshot_dir):
+    return open_layers(spark, snapshot_dir)
+
+
+@pytest.fixture
+def plan(capsys):
+    def explained(rows):
+        rows.explain("formatted")
+        return capsys.readouterr().out
+
+    return explained
+
+
+@pytest.mark.parametrize("relation", RELATIONS)
+def test_no_plan_pairs_all_rows_gathers_them_or_leaves_the_jvm(layers, plan, relation):
+    assert not re.search("Cartesian|NestedLoop|SinglePartition|Python|InArrow|InPandas", plan(getattr(layers, relation)))
+
+
+def test_a_payload_is_parsed_once_whatever_is_filtered(layers, plan):
+    assert plan(layers.clean_grid.where("obs_date > '2023-01-01'")).count("parseJson") == 1
+
+
+def test_unused_variables_are_never_extracted(layers, plan):
+    text = plan(layers.monthly_bias)
+    assert "$.daily.temperature_2m_min" in text and "$.daily.rain_sum" not in text
+
+
+def test_closed_versions_and_unused_columns_stay_on_disk(layers, plan):
+    text = plan(layers.climate_norm)
+    assert re.search(r"PushedFilters:.*IsNull\(valid_to\).*LessThanOrEqual\(obs_date,2020-12-31\)", text)
+    assert "dew_point_c" not in text
+
+
+@pytest.mark.parametrize("relation", ["current_days", "grid_days", "newest_files", "issued_forecasts"])
+def test_copies_are_dropped_before_they_are_shuffled(layers, plan, relation):
+    assert re.search(r"row_number\(\), 1, Partial", plan(getattr(layers, relation)))
+
+
+def test_features_need_no_shuffle_once_days_and_norm_are_by_station(spark, snapshot_dir, plan):
+    exchanges = re.findall(r"hashpartitioning\((.*), \d+\)", plan(modelling.horizon_examples(spark, snapshot_dir)))
+    assert sorted(re.sub(r"#\d+", "", keys) for keys in exchanges) == ["station_id"] * 2 + ["station_id, obs_date"] * 2
