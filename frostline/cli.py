@@ -37,6 +37,7 @@ REPORTS: dict[str, Callable[[Layers], DataFrame]] = {
     "loads": lambda of: operations.recent_loads(of.load_log, of.settings),
     "transforms": lambda of: operations.recent_transform_runs(of.source.read(tables.TRANSFORM_STEPS), of.settings),
     "violations": lambda of: operations.latest_check_results(of.check_results, violations_only=True),
+    "provenance": lambda of: operations.temperature_provenance(of.current_days),
     "quarantine": lambda of: operations.quarantine_summary(of.quarantine),
 }
 

@@ -34,7 +34,7 @@ def rounded(value: str, places: int) -> str:
 
 def kmh_to_ms(cell: str) -> str:
     """A speed in km/h as m/s, to one place."""
-    return rounded(f"{number(cell, 'decimal(28,15)')} / 3.6", 1)
+    return rounded(f"{number(cell, 'decimal(27,15)')} / 3.6", 1)
 
 
 def metres_to_cm(cell: str) -> str:

@@ -13,6 +13,8 @@ from frostline.operators.rows import first_per_key, summarise
 from frostline.settings import Settings
 from frostline.sources import tables
 
+_MOST_LEAVES = 1024
+
 # How each model's settings are stored, from the columns of ``model_params``.
 _STORED_SETTINGS = {
     "persistence": "struct()",
@@ -82,6 +84,18 @@ def model_params(stations: DataFrame, runs: DataFrame, settings: Settings) -> Da
     )
 
 
+def usable_params(params: DataFrame, settings: Settings) -> DataFrame:
+    """Stored settings that no model can be fitted with give way to the defaults, so one station can't stop a job."""
+    boosting = settings.boosting
+    return params.selectExpr(
+        "station_id",
+        f"if(ridge_alpha > 0 AND ridge_alpha < double('inf'), ridge_alpha, {settings.ridge_alpha}) AS ridge_alpha",
+        f"if(num_leaves BETWEEN 2 AND {_MOST_LEAVES}, num_leaves, {boosting.num_leaves}) AS num_leaves",
+        f"if(learning_rate > 0 AND learning_rate <= 1, learning_rate, {boosting.learning_rate}) AS learning_rate",
+        f"transform(trees, count -> if(count BETWEEN 1 AND {boosting.max_trees}, count, {boosting.trees})) AS trees",
+    )
+
+
 def importance_lists(top_features: DataFrame, model: str) -> DataFrame:
     """Each station's ranked features as the column ``<model>_importance``, to four places, for ``params_json``."""
     ranked = "sort_array(collect_list(struct(place, feature, round(importance, 4) AS importance)))"

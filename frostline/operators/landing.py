@@ -47,6 +47,20 @@ def unseen_payloads(feed: Feed, inspected: DataFrame, stored: DataFrame) -> Data
     return new_content.join(stored, feed.id_column, "left_anti")
 
 
+def repeated_content(feed: Feed, inspected: DataFrame) -> DataFrame:
+    """Each content that a history feed sent more than once for the same request, with the delivery that is kept."""
+    copies = summarise(
+        inspected,
+        ["station_id", *feed.request, f"{_CONTENT[feed]} AS _content"],
+        f"min_by({feed.id_column}, struct(fetched_at, {feed.id_column})) AS kept_delivery_id",
+        "count(*) - 1 AS repeats",
+        "max(fetched_at) AS last_fetched_at",
+    )
+    return copies.where("repeats > 0").selectExpr(
+        f"{literal(feed.code)} AS source_code", "station_id", "kept_delivery_id", "repeats", "last_fetched_at"
+    )
+
+
 def with_receipt(feed: Feed, inspected: DataFrame, settings: Settings) -> DataFrame:
     """Add the columns of a receipt: all that marks and journals need to know of a delivery, without its payload.
 

@@ -25,6 +25,19 @@ def quarantine_summary(quarantine: DataFrame) -> DataFrame:
     )
 
 
+def temperature_provenance(days: DataFrame) -> DataFrame:
+    """Per station and year: how many means were observed, how many the corrected grid filled in, and why."""
+    filled = "temp_source = 'grid_adjusted'"
+    return summarise(
+        days,
+        ["station_id", "year(obs_date) AS year"],
+        "count(*) AS days",
+        "count_if(temp_source = 'station') AS observed",
+        f"count_if({filled} AND temp_mean_station IS NULL) AS filled_for_gap",
+        f"count_if({filled} AND temp_mean_station IS NOT NULL) AS filled_for_model_value",
+    )
+
+
 def store_summary(stores: Mapping[Feed, DataFrame], marks: DataFrame) -> DataFrame:
     """How many payloads the raw stores hold per source and station, how many are invalid, and the mark."""
     stored = union_all(

@@ -4,10 +4,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from frostline.operators import drift, marks
+from frostline.operators import drift, landing, marks
+from frostline.operators.rows import union_all
 from frostline.queries.context import DEFAULT_NOW, open_layers, open_warehouse
 from frostline.runtime import checkpoint
 from frostline.sources import tables
+from frostline.sources.feeds import GRID, STATION
 
 
 def validate_json_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +34,15 @@ def last_observed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid.selectExpr("source_code", "delivery_id", "load_id", "station_id", "last_date")
 
 
+def repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Content that was fetched again and again unchanged, told by its fingerprint: where polling is wasted."""
+    layers = open_layers(spark, data_dir)
+    delivered = {GRID: layers.grid_responses, STATION: layers.station_files}
+    return union_all(
+        landing.repeated_content(feed, landing.inspect(feed, rows, layers.settings)) for feed, rows in delivered.items()
+    )
+
+
 def advance_watermarks(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The load marks of the log and the warehouse, moved forward by the valid deliveries and stored."""
     layers, warehouse = open_layers(spark, data_dir), open_warehouse(spark, warehouse_dir)

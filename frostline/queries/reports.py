@@ -45,6 +45,11 @@ def best_model(spark: SparkSession, data_dir: str, split: str = "test") -> DataF
     return reports.best_models(open_layers(spark, data_dir).model_quality, split)
 
 
+def temperature_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each station's record was observed and how much filled in from the grid, year by year."""
+    return operations.temperature_provenance(open_layers(spark, data_dir).current_days)
+
+
 def run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """One status for every ingest run, and the sources that had trouble in it."""
     return landing.run_statuses(open_layers(spark, data_dir).load_log)
