@@ -27,7 +27,9 @@ from frostline.sources.warehouse import Warehouse
 from frostline.streaming.landing import stream_landing
 
 REPORTS: dict[str, Callable[[Layers], DataFrame]] = {
-    "outlook": lambda of: reports.decision_outlook(of.daily_mart, of.forecast_mart, reports.best_models(of.model_quality)),
+    "outlook": lambda of: reports.decision_outlook(
+        of.daily_mart, of.forecast_mart, reports.best_models(of.model_quality)
+    ),
     "days": lambda of: reports.recent_days(of.daily_mart),
     "timeline": lambda of: reports.timeline(of.daily_mart, of.forecast_mart, of.settings),
     "forecasts": lambda of: reports.forecast_comparison(of.forecast_mart),
@@ -72,7 +74,8 @@ def _transform(layers: Layers, warehouse: Warehouse, options: argparse.Namespace
 
 
 def _check(layers: Layers, warehouse: Warehouse, options: argparse.Namespace) -> bool:
-    result = check_quality(as_built(layers, warehouse), warehouse, rules_named(options.rule) if options.rule else ALL_RULES)
+    rules = rules_named(options.rule) if options.rule else ALL_RULES
+    result = check_quality(as_built(layers, warehouse), warehouse, rules)
     result.by_rule().drop("sample_rows").show(options.rows, truncate=False)
     return result.by_station().where("blocking").isEmpty()
 
@@ -117,9 +120,12 @@ def _parser() -> argparse.ArgumentParser:
     for sub in (landing, streaming):
         sub.add_argument("--source", action="append", choices=FEEDS, help="only this source; may be repeated")
     streaming.add_argument("--every", help="keep running at an interval such as '10 minutes'")
-    command("restore", _restore, "start from exported state").add_argument("--snapshot", required=True)
-    command("transform", _transform, "build staging, core and marts").add_argument("--only-forecasts", action="store_true")
-    command("check", _check, "run the quality rules").add_argument("--rule", action="append", help="only this rule")
+    restoring = command("restore", _restore, "start from exported state")
+    restoring.add_argument("--snapshot", required=True, help="the folder of exported tables")
+    building = command("transform", _transform, "build staging, core and marts")
+    building.add_argument("--only-forecasts", action="store_true", help="only the tables that depend on forecasts")
+    checking = command("check", _check, "run the quality rules")
+    checking.add_argument("--rule", action="append", help="only this rule; may be repeated")
     command("evaluate", _evaluate, "tune and score the models")
     command("forecast", _forecast, "issue forecasts and refresh their marts")
     show = command("show", _show, "print a report")

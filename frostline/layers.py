@@ -29,11 +29,12 @@ from frostline.operators import (
     station_files,
 )
 from frostline.operators.rows import union_all
-from frostline.runtime import checkpoint, concurrently
+from frostline.runtime import checkpoint, concurrently, spread_for_parsing
 from frostline.settings import DEFAULTS, Settings
 from frostline.sources import tables
 from frostline.sources.feeds import FORECAST, GRID, STATION
 from frostline.sources.snapshot import Snapshot
+from frostline.sources.tables import Table
 from frostline.sources.warehouse import Warehouse
 
 
@@ -69,6 +70,9 @@ class Layers:
     def _checkpoint(self, name: str) -> DataFrame:
         return checkpoint(getattr(self, name))
 
+    def _payloads(self, table: Table) -> DataFrame:
+        return spread_for_parsing(self.source.read(table), *table.key)
+
     @property
     def today(self) -> date:
         """The local date."""
@@ -78,15 +82,15 @@ class Layers:
 
     @cached_property
     def grid_responses(self) -> DataFrame:
-        return self.source.read(tables.GRID_RESPONSES)
+        return self._payloads(tables.GRID_RESPONSES)
 
     @cached_property
     def forecast_responses(self) -> DataFrame:
-        return self.source.read(tables.FORECAST_RESPONSES)
+        return self._payloads(tables.FORECAST_RESPONSES)
 
     @cached_property
     def station_files(self) -> DataFrame:
-        return self.source.read(tables.STATION_FILES)
+        return self._payloads(tables.STATION_FILES)
 
     @cached_property
     def load_log(self) -> DataFrame:
@@ -269,11 +273,11 @@ class LandedLayers(Layers):
 
     @cached_property
     def grid_responses(self) -> DataFrame:
-        return self.source.read(tables.RAW_GRID)
+        return self._payloads(tables.RAW_GRID)
 
     @cached_property
     def forecast_responses(self) -> DataFrame:
-        return self.source.read(tables.RAW_FORECAST)
+        return self._payloads(tables.RAW_FORECAST)
 
     @cached_property
     def station_files(self) -> DataFrame:

@@ -25,7 +25,9 @@ def with_cold_streak(
     last_break = f"max(if(below_heating_threshold, NULL, row_no)) OVER ({series} ROWS UNBOUNDED PRECEDING)"
     return (
         days.selectExpr(
-            "*", f"row_number() OVER ({series}) AS row_no", f"{is_cold('temp_mean', settings)} AS below_heating_threshold"
+            "*",
+            f"row_number() OVER ({series}) AS row_no",
+            f"{is_cold('temp_mean', settings)} AS below_heating_threshold",
         )
         .selectExpr("*", f"row_no - coalesce({last_break}, -({head_start})) AS cold_streak_days")
         .selectExpr("*", f"cold_streak_days >= {settings.heating_days} AS heating_condition_met")

@@ -38,7 +38,7 @@ def with_known_codes_only(rows: DataFrame, codes: DataFrame) -> DataFrame:
 
 
 def calendar(observed: DataFrame, forecast: DataFrame, today: date, settings: Settings) -> DataFrame:
-    """Every date from the start of history to a month ahead, stretched over any ``obs_date`` or ``target_date`` beyond."""
+    """Every date from the start of history to a month ahead, and to any ``obs_date`` or ``target_date`` beyond."""
     start, end = literal(settings.history_start), literal(today + _CALENDAR_LEAD)
     earlier = observed.where(f"obs_date < {start}").select("obs_date")
     later = forecast.where(f"target_date > {end}").select("target_date")

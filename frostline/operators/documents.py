@@ -119,7 +119,9 @@ def _unnest(documents: DataFrame, kept: Sequence[str], variables: Sequence[Varia
         """backwards_if_repeating IS NULL
         OR array_position(backwards_if_repeating, time) = size(backwards_if_repeating) - position"""
     )
-    measures = (f"{variable.convert(f'get({variable.column}, position)')} AS {variable.column}" for variable in variables)
+    measures = (
+        f"{variable.convert(f'get({variable.column}, position)')} AS {variable.column}" for variable in variables
+    )
     dated = computed_once(last_of_its_date, day, iso_date("time")).where(f"{day} IS NOT NULL")
     return dated.selectExpr(*kept, day, *measures)
 

@@ -44,7 +44,11 @@ def schema_registry(seen: DataFrame) -> DataFrame:
     """One row per schema of a source and station, with its first and last sighting."""
     sighting = "struct(fetched_at, delivery_id, load_id)"
     totals = summarise(
-        seen, [*SOURCE_KEY, "fields"], "count(*) AS times_seen", f"min({sighting}) AS oldest", f"max({sighting}) AS newest"
+        seen,
+        [*SOURCE_KEY, "fields"],
+        "count(*) AS times_seen",
+        f"min({sighting}) AS oldest",
+        f"max({sighting}) AS newest",
     )
     return totals.selectExpr(
         *SOURCE_KEY,

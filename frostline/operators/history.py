@@ -38,7 +38,8 @@ def current_days(facts: DataFrame) -> DataFrame:
 
 def changed_days(facts: DataFrame, golden: DataFrame) -> DataFrame:
     """The golden rows that are new or differ from their open version. Other lineage alone is no change."""
-    stored = first_per_key(open_versions(facts), DAY_KEY, "version_id DESC").selectExpr(*DAY_KEY, f"{_VALUES} AS _stored")
+    newest = first_per_key(open_versions(facts), DAY_KEY, "version_id DESC")
+    stored = newest.selectExpr(*DAY_KEY, f"{_VALUES} AS _stored")
     return golden.join(stored.hint("merge"), list(DAY_KEY), "left").where(f"NOT _stored <=> {_VALUES}").drop("_stored")
 
 

@@ -87,7 +87,7 @@ def climate_norm(days: DataFrame, settings: Settings) -> DataFrame:
 
 
 def seasonal_norm(days: DataFrame, before: date | None = None) -> DataFrame:
-    """The models' unrounded ``norm`` of the mean, from the days ``before`` a cutoff so that later ones can't leak in."""
+    """The models' unrounded ``norm`` of the mean, from the days ``before`` a cutoff, so no later one leaks in."""
     known = days if before is None else days.where(f"obs_date < {literal(before)}")
     pools = _pools(known, {"total": f"try_sum({_millionths('temp_mean')})", "days": "count(*)"}, {})
     return pools.selectExpr("station_id", "day_of_year", "days", f"total / (days * {_MILLION}) AS norm")

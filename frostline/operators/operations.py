@@ -41,7 +41,8 @@ def temperature_provenance(days: DataFrame) -> DataFrame:
 def store_summary(stores: Mapping[Feed, DataFrame], marks: DataFrame) -> DataFrame:
     """How many payloads the raw stores hold per source and station, how many are invalid, and the mark."""
     stored = union_all(
-        rows.selectExpr(f"{literal(feed.code)} AS source_code", "station_id", "is_valid") for feed, rows in stores.items()
+        rows.selectExpr(f"{literal(feed.code)} AS source_code", "station_id", "is_valid")
+        for feed, rows in stores.items()
     )
     counts = summarise(stored, SOURCE_KEY, "count(*) AS payloads_stored", "count_if(NOT is_valid) AS payloads_invalid")
     return counts.join(marks.selectExpr(*SOURCE_KEY, "loaded_until"), list(SOURCE_KEY), "left")
@@ -103,7 +104,9 @@ def latest_check_results(results: DataFrame, violations_only: bool = False) -> D
         "status IN ('failed', 'error') AS is_violation",
     )
     shown = latest.where("is_violation") if violations_only else latest
-    return shown.selectExpr("*", "row_number() OVER (PARTITION BY station_id ORDER BY failed_rows DESC, rule_code) AS place")
+    return shown.selectExpr(
+        "*", "row_number() OVER (PARTITION BY station_id ORDER BY failed_rows DESC, rule_code) AS place"
+    )
 
 
 def headline_figures(health: DataFrame, latest_results: DataFrame, facts: DataFrame) -> DataFrame:

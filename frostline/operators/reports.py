@@ -42,7 +42,9 @@ def timeline(
         mart.selectExpr("*", "max(obs_date) OVER (PARTITION BY station_id) AS last_date")
         .where(f"obs_date > last_date - {past_days}")
         .selectExpr(
-            "station_id", "obs_date AS series_date", "stack(2, 'actual', temp_mean, 'norm', temp_norm) AS (series, value)"
+            "station_id",
+            "obs_date AS series_date",
+            "stack(2, 'actual', temp_mean, 'norm', temp_norm) AS (series, value)",
         )
     )
     predicted = (

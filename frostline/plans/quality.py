@@ -13,7 +13,7 @@ from frostline.operators.rows import union_all, with_ids
 from frostline.quality import results
 from frostline.quality.results import VIOLATION_SCHEMA, Finding
 from frostline.quality.rules import ALL_RULES, Rule
-from frostline.runtime import checkpoint, concurrently, describe
+from frostline.runtime import checkpoint, concurrently, describe, shuffle_partitions
 from frostline.sources import tables
 from frostline.sources.warehouse import Warehouse
 
@@ -52,9 +52,9 @@ def run_rules(layers: Layers, rules: Sequence[Rule]) -> list[Finding]:
 
 
 def violations_of(findings: Sequence[Finding]) -> DataFrame:
-    """All violations. Most partitions of most rules are empty, so they are read by one task per core."""
+    """All violations. Most partitions of most rules are empty, so together they get the tasks of a single shuffle."""
     violations = union_all(finding.violations for finding in findings)
-    return violations.coalesce(violations.sparkSession.sparkContext.defaultParallelism)
+    return violations.coalesce(shuffle_partitions(violations.sparkSession))
 
 
 def journal_findings(

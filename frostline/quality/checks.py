@@ -61,7 +61,8 @@ def unaccepted_values(rows: DataFrame, column: str, accepted: Sequence[str]) ->
 
 def orphans(rows: DataFrame, column: str, parents: DataFrame, parent_column: str) -> DataFrame:
     """Rows whose ``column`` names no parent. Null passes."""
-    return rows.where(f"{column} IS NOT NULL").join(parents.selectExpr(f"{parent_column} AS {column}"), column, "left_anti")
+    known = parents.selectExpr(f"{parent_column} AS {column}")
+    return rows.where(f"{column} IS NOT NULL").join(known, column, "left_anti")
 
 
 def out_of_range(rows: DataFrame, bounds: Bounds) -> DataFrame:
@@ -158,17 +159,23 @@ def date_gaps(facts: DataFrame, settings: Settings) -> DataFrame:
 
 
 def broken_lineage(facts: DataFrame, grid_receipts: DataFrame, station_receipts: DataFrame) -> DataFrame:
-    """Open versions that cite no delivery, an unknown one, or an invalid one."""
+    """Open versions that cite no delivery, an unknown one, or an invalid one.
+
+    Very many facts may cite one id, or none. Both joins are plain left joins of shuffled sides, which is the shape
+    whose hot partitions adaptive execution splits.
+    """
     problem = """
         CASE WHEN response_id IS NULL AND file_id IS NULL THEN 'no_lineage'
              WHEN response_id IS NOT NULL AND response_valid IS NULL THEN 'dangling'
              WHEN file_id IS NOT NULL AND file_valid IS NULL THEN 'dangling'
              WHEN NOT response_valid OR NOT file_valid THEN 'invalid_payload'
         END"""
+    responses = grid_receipts.selectExpr("delivery_id AS response_id", "is_valid AS response_valid")
+    files = station_receipts.selectExpr("delivery_id AS file_id", "is_valid AS file_valid")
     return (
         open_versions(facts)
-        .join(grid_receipts.selectExpr("delivery_id AS response_id", "is_valid AS response_valid"), "response_id", "left")
-        .join(station_receipts.selectExpr("delivery_id AS file_id", "is_valid AS file_valid"), "file_id", "left")
+        .join(responses, "response_id", "left")
+        .join(files, "file_id", "left")
         .selectExpr("version_id", *DAY_KEY, "response_id", "file_id", f"{problem} AS problem")
         .where("problem IS NOT NULL")
     )
@@ -188,7 +195,11 @@ def disagreeing_sources(days: DataFrame, bias: DataFrame, tolerance: float = 5)
         with_bias(days.where("temp_source = 'station'"), bias, "obs_date")
         .where(f"abs({residual}) > {tolerance}")
         .selectExpr(
-            *DAY_KEY, "temp_mean_station", "temp_mean_grid", "temp_mean_bias", f"try_cast({residual} AS {MEASURE}) AS residual"
+            *DAY_KEY,
+            "temp_mean_station",
+            "temp_mean_grid",
+            "temp_mean_bias",
+            f"try_cast({residual} AS {MEASURE}) AS residual",
         )
     )
 

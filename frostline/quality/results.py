@@ -68,10 +68,8 @@ def _with_each_rule(rows: DataFrame, findings: Sequence[Finding]) -> DataFrame:
 def station_results(findings: Sequence[Finding], tallies: DataFrame, stations: DataFrame) -> DataFrame:
     """One result per rule and station, from ``tallies`` by both. Stations with violations count even if not given."""
     own = tallies.where("station_id IS NOT NULL")
-    # At most one row per rule.
-    shared = broadcast(
-        tallies.where("station_id IS NULL").selectExpr("rule_code", "failed_rows AS all_rows", "sample_rows AS all_samples")
-    )
+    of_shared_tables = broadcast(tallies.where("station_id IS NULL"))  # at most one row per rule
+    shared = of_shared_tables.selectExpr("rule_code", "failed_rows AS all_rows", "sample_rows AS all_samples")
     everyone = stations.unionByName(own.selectExpr("station_id")).distinct()
     return (
         _with_each_rule(everyone, findings)

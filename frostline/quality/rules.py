@@ -38,7 +38,9 @@ class Rule:
 
 
 def _key_rule(code: str, table: Table) -> Rule:
-    return Rule(code, "critical", "uniqueness", table, lambda of: checks.repeated_keys(getattr(of, table.name), table.key))
+    return Rule(
+        code, "critical", "uniqueness", table, lambda of: checks.repeated_keys(getattr(of, table.name), table.key)
+    )
 
 
 def _quarantine_rule(code: str, check_type: str) -> Rule:
@@ -59,7 +61,9 @@ STAGING_RULES = (
     _key_rule("grid_daily_key", tables.CLEAN_GRID),
     _key_rule("station_daily_key", tables.CLEAN_STATION),
     Rule("raw_grid_types", "warning", "type", tables.RAW_GRID, lambda of: checks.untyped_json_cells(of.validated_grid)),
-    Rule("raw_station_types", "warning", "type", tables.RAW_STATION, lambda of: checks.untyped_csv_cells(of.newest_files)),
+    Rule(
+        "raw_station_types", "warning", "type", tables.RAW_STATION, lambda of: checks.untyped_csv_cells(of.newest_files)
+    ),
     Rule(
         "weather_code_known",
         "warning",
@@ -181,7 +185,11 @@ DAILY_MART_RULES = (
 
 FORECAST_RULES = (
     Rule(
-        "forecast_one_issue", "critical", "uniqueness", tables.FORECAST_MART, lambda of: checks.mixed_issues(of.forecast_mart)
+        "forecast_one_issue",
+        "critical",
+        "uniqueness",
+        tables.FORECAST_MART,
+        lambda of: checks.mixed_issues(of.forecast_mart),
     ),
     Rule(
         "model_forecast_range",

@@ -145,7 +145,9 @@ def _staged(layers: Layers) -> Layers:
 
 def _built(layers: Layers) -> Layers:
     """The layers with the dimensions and marts that several rules look at built once."""
-    parsed = layers.keeping("grid_days", "station_days", "provider_forecasts", "stations", "station_dim", "climate_norm")
+    parsed = layers.keeping(
+        "grid_days", "station_days", "provider_forecasts", "stations", "station_dim", "climate_norm"
+    )
     return parsed.keeping("monthly_bias", "daily_mart")
 
 

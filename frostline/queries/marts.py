@@ -43,8 +43,7 @@ def forecast_cold_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's observed cold streak, carried into the own models' newest forecasts."""
     layers = open_layers(spark, data_dir)
     observed = decisions.with_cold_streak(layers.current_days, layers.settings)
-    newest = forecasts.issued_forecasts(forecasts.newest_issues(layers.model_forecasts))
-    ahead = forecasts.days_ahead(newest, observed, layers.settings)
+    ahead = forecasts.days_ahead(forecasts.newest_issues(layers.issued_forecasts), observed, layers.settings)
     return ahead.selectExpr(*FORECAST_KEY, "temp_mean", "cold_streak_days", "heating_condition_met")
 
 

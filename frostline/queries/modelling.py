@@ -62,7 +62,8 @@ def impute_and_scale(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     """Write all examples filled and standardised by their training statistics, and return those statistics."""
     examples = horizon_examples(spark, data_dir)
     scales = checkpoint(scaling.scaling(examples))
-    written = open_warehouse(spark, warehouse_dir).replace(scaling.SCALED_EXAMPLES, scaling.standardise(examples, scales))
+    standardised = scaling.standardise(examples, scales)
+    written = open_warehouse(spark, warehouse_dir).replace(scaling.SCALED_EXAMPLES, standardised)
     return scaling.scaling_report(scales, written.rows)
 
 
@@ -83,7 +84,8 @@ def baseline_backtest(
 def score_issued_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The own models' issued forecasts across all stations by lead time, in the metrics of the backtests."""
     layers = open_layers(spark, data_dir)
-    return score(with_actuals(layers.issued_forecasts, layers.current_days), ["model_code", "lead_days"], layers.settings)
+    observed = with_actuals(layers.issued_forecasts, layers.current_days)
+    return score(observed, ["model_code", "lead_days"], layers.settings)
 
 
 def _test_cases_and_defaults(layers: Layers) -> tuple[DataFrame, DataFrame]:
@@ -128,7 +130,8 @@ def ridge_feature_importance(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
     """Rank and store the ten features that move each station's ridge forecast most, in °C per standard deviation."""
-    ranked = evaluate.explain_ridge(open_layers(spark, data_dir).current_days, open_warehouse(spark, warehouse_dir), now)
+    days = open_layers(spark, data_dir).current_days
+    ranked = evaluate.explain_ridge(days, open_warehouse(spark, warehouse_dir), now)
     return ranked.selectExpr("station_id", "feature", "place", "importance")
 
 

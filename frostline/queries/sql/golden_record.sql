@@ -21,7 +21,8 @@ WITH fused AS (
         ON bias.station_id = g.station_id AND bias.month = month(g.obs_date)
     LEFT JOIN weather_codes ON code = g.weather_code
 )
-SELECT *, md5(concat_ws('|', UNPACK(ifnull(COLUMNS(* EXCLUDE (station_id, obs_date, response_id, file_id))::VARCHAR, ''))))
+SELECT *, md5(concat_ws('|',
+       UNPACK(ifnull(COLUMNS(* EXCLUDE (station_id, obs_date, response_id, file_id))::VARCHAR, ''))))
               AS row_hash
 FROM fused
 WHERE temp_mean IS NOT NULL AND obs_date >= DATE '1991-01-01'

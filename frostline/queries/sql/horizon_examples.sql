@@ -9,5 +9,6 @@ SELECT station_id, obs_date, horizon, target_date,
        label, cases.* EXCLUDE (station_id, obs_date, horizon, target_date, day_of_year, cutoff), norm AS norm_target,
        sin(2 * pi() * day_of_year / 365.25) AS doy_sin, cos(2 * pi() * day_of_year / 365.25) AS doy_cos
 FROM cases
-JOIN (SELECT station_id, obs_date AS target_date, temp_mean::DOUBLE AS label FROM current_days) USING (station_id, target_date)
+JOIN (SELECT station_id, obs_date AS target_date, temp_mean::DOUBLE AS label FROM current_days)
+    USING (station_id, target_date)
 LEFT JOIN training_norm USING (station_id, day_of_year, cutoff)

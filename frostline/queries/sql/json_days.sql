@@ -9,7 +9,8 @@ WITH days AS (
     SELECT *, CASE WHEN regexp_full_match(text, '\s*-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\s*') THEN text END AS number,
            try_cast(number AS DECIMAL(18, 6)) AS plain,
            try_cast(round(plain) AS INT) AS whole,
-           (sign(plain) * ((abs(plain::DECIMAL(30, 6) * 1000000)::HUGEINT + 180000) // 360000) * 0.1)::DECIMAL(18, 6) AS ms,
+           (sign(plain) * ((abs(plain::DECIMAL(30, 6) * 1000000)::HUGEINT + 180000) // 360000) * 0.1)::DECIMAL(18, 6)
+               AS ms,
            try_cast(round(plain::DECIMAL(30, 6) * 100, 1) AS DECIMAL(18, 6)) AS cm
     FROM json_cells JOIN days USING (source_code, response_id, cell_index)
 )

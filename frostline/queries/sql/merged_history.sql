@@ -1,7 +1,8 @@
 -- The fact history after the merge, with the version ids that it had before.
 -- uses: golden_record, station_dim_history
 WITH newest_open AS (
-    FROM daily_facts WHERE valid_to IS NULL QUALIFY version_id = max(version_id) OVER (PARTITION BY station_id, obs_date)
+    FROM daily_facts WHERE valid_to IS NULL
+    QUALIFY version_id = max(version_id) OVER (PARTITION BY station_id, obs_date)
 ), changed AS (
     SELECT * EXCLUDE (response_id, file_id, row_hash) FROM golden_record
     EXCEPT

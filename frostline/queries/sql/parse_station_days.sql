@@ -4,7 +4,8 @@ WITH lines AS (
                     THEN try_cast(cell AS DECIMAL(18, 6)) END FOR cell IN cells] AS numbers
     FROM csv_lines SEMI JOIN newest_files USING (file_id)
     WHERE obs_date < fetch_date
-    QUALIFY row_number() OVER (PARTITION BY station_id, obs_date ORDER BY fetched_at DESC, file_id DESC, line_no DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY station_id, obs_date ORDER BY fetched_at DESC, file_id DESC,
+    line_no DESC) = 1
 )
 SELECT station_id, obs_date, file_id, fetched_at,
        numbers[list_position(header, 'temp')] AS temp_mean,

@@ -5,7 +5,8 @@ SELECT station_id, transform_run_id, count(*) AS checks, count(*) FILTER (status
        count(*) FILTER (status = 'error') AS errors, count(*) FILTER (status = 'skipped') AS skipped,
        critical + errors > 0 AS blocking,
        coalesce(list_sort(list(DISTINCT rule_code)
-                          FILTER (status = 'error' OR (status = 'failed' AND severity = 'critical'))), []) AS blocking_rules
+                          FILTER (status = 'error' OR (status = 'failed' AND severity = 'critical'))), [])
+                              AS blocking_rules
 FROM check_results
 WHERE transform_run_id IS NOT NULL
 GROUP BY station_id, transform_run_id

@@ -1,5 +1,6 @@
 -- uses: daily_mart, forecast_mart, last_days
-SELECT station_id, obs_date AS series_date, unnest(['actual', 'norm']) AS series, unnest([temp_mean, temp_norm]) AS value
+SELECT station_id, obs_date AS series_date, unnest(['actual', 'norm']) AS series,
+       unnest([temp_mean, temp_norm]) AS value
 FROM daily_mart JOIN last_days USING (station_id)
 WHERE obs_date >= last_date - 13
 UNION ALL

@@ -1,14 +1,10 @@
 """A read-only folder that holds tables as ``<name>.parquet``, each a file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.functions import expr
 
-from frostline.sources import files, tables
+from frostline.sources import files
 from frostline.sources.tables import Table
 
-_PAYLOAD_TABLES = (tables.GRID_RESPONSES, tables.FORECAST_RESPONSES, tables.STATION_FILES, tables.STATION_DOWNLOADS)
-_ROW_GROUP_BYTES = 128 << 20
-
 
 class Snapshot:
     """An export of deliveries and warehouse state."""
@@ -26,14 +22,5 @@ class Snapshot:
         return files.exists(self.spark, self.path(table))
 
     def read(self, table: Table) -> DataFrame:
-        """The table's rows.
-
-        Parsing a payload costs far more than moving it, so payload tables too small to give every core a Parquet
-        row group are dealt out to all cores. Larger ones are parsed where they are read.
-        """
-        rows = files.read_parquet(self.spark, table, [self.path(table)])
-        if table in _PAYLOAD_TABLES:
-            cores = self.spark.sparkContext.defaultParallelism
-            if files.size_in_bytes(self.spark, self.path(table)) < cores * _ROW_GROUP_BYTES:
-                return rows.repartition(cores, expr(f"xxhash64({table.key[0]})"))
-        return rows
+        """The table's rows."""
+        return files.read_parquet(self.spark, table, [self.path(table)])

@@ -145,7 +145,9 @@ QUARANTINE = Table(
 
 # Core: dimensions and history
 
-CODE_DIM = Table("core", "code_dim", f"{WEATHER_CODES.schema}, is_precipitation boolean, is_freezing boolean", ("code",))
+CODE_DIM = Table(
+    "core", "code_dim", f"{WEATHER_CODES.schema}, is_precipitation boolean, is_freezing boolean", ("code",)
+)
 CALENDAR = Table(
     "core",
     "calendar",

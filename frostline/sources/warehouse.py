@@ -51,17 +51,7 @@ class Warehouse:
 
     def read(self, table: Table, parts: Collection[int] | None = None) -> DataFrame:
         """The table as it stands, empty if it was never written; of a partitioned one, optionally only some parts."""
-        folders = self._finished_writes(table)
-        replacements = [place for place, folder in enumerate(folders) if _mode(folder) == "replace"]
-        folders = folders[max(replacements, default=0) :]
-        if table.partition:
-            newest = {
-                int(path.rpartition("=")[2]): path
-                for folder in folders
-                for path in files.matching(self.spark, f"{folder}/part=*")
-            }
-            folders = [path for part, path in newest.items() if parts is None or part in parts]
-        return files.read_parquet(self.spark, table, folders)
+        return files.read_parquet(self.spark, table, self._live_folders(table, parts))
 
     def read_parts_of(self, table: Table, rows: DataFrame) -> DataFrame:
         """The stored rows of just those parts that ``rows`` fall into."""
@@ -100,6 +90,29 @@ class Warehouse:
         others = self.read(table).join(rows, list(table.key), "left_anti")
         return self.replace(table, others.unionByName(rows.selectExpr(*table.columns)))
 
+    def compact(self, table: Table) -> Written:
+        """Rewrite a table that many small appends have built up as one write of well-sized files."""
+        return self.replace(table, self.read(table).hint("rebalance"))
+
+    def superseded(self, table: Table) -> list[str]:
+        """The writes of which nothing is read any more. Whoever runs the warehouse may archive or delete them."""
+        live = {folder.partition("/part=")[0] for folder in self._live_folders(table)}
+        return [folder for folder in self._finished_writes(table)[:-1] if folder not in live]
+
+    def _live_folders(self, table: Table, parts: Collection[int] | None = None) -> list[str]:
+        """The last replacement and all writes after it; of a partitioned table, the last folder of each part."""
+        folders = self._finished_writes(table)
+        replacements = [place for place, folder in enumerate(folders) if _mode(folder) == "replace"]
+        folders = folders[max(replacements, default=0) :]
+        if not table.partition:
+            return folders
+        newest = {
+            int(path.rpartition("=")[2]): path
+            for folder in folders
+            for path in files.matching(self.spark, f"{folder}/part=*")
+        }
+        return [path for part, path in newest.items() if parts is None or part in parts]
+
     def _home(self, table: Table) -> str:
         return f"{self.root}/{table.layer}/{table.name}"
 

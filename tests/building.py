@@ -19,7 +19,10 @@ from frostline.sources.tables import Table
 NOW = datetime(2023, 2, 10, 12, tzinfo=UTC)
 TODAY = date(2023, 2, 10)
 HEADER = "year,month,day,temp,temp_source,tmin,tmax,prcp,prcp_source"
-CODES = [{"code": 3, "description": "overcast", "category": "cloudy"}, {"code": 66, "description": "glaze", "category": "rain"}]
+CODES = [
+    {"code": 3, "description": "overcast", "category": "cloudy"},
+    {"code": 66, "description": "glaze", "category": "rain"},
+]
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -58,7 +61,10 @@ def arrow(table: Table, rows: Iterable[Mapping], **shared: object) -> pa.Table:
         for number, row in enumerate(rows, start=1)
     ]
     return pa.table(
-        {name: pa.array([_typed(row.get(name), kind) for row in full], _ARROW_TYPES[kind]) for name, kind in table.types.items()}
+        {
+            name: pa.array([_typed(row.get(name), kind) for row in full], _ARROW_TYPES[kind])
+            for name, kind in table.types.items()
+        }
     )
 
 
@@ -97,13 +103,23 @@ def document(start: str, days: int, feed: Feed = GRID, **daily: object) -> dict:
     """A valid JSON document of mild weather, with the given daily arrays in place of the usual ones."""
     usual = {name: [_USUAL_CELLS.get(name, 5.0)] * days for name in feed.required}
     times = [str(day(start, offset)) for offset in range(days)]
-    return {"generationtime_ms": 1.5, "daily_units": {"temperature_2m_mean": "°C"}, "daily": {"time": times} | usual | daily}
+    return {
+        "generationtime_ms": 1.5,
+        "daily_units": {"temperature_2m_mean": "°C"},
+        "daily": {"time": times} | usual | daily,
+    }
 
 
 def response(start: str, days: int, fetched_at: str = "2023-02-10 06:00", **daily: object) -> dict:
     """A row of grid responses."""
     payload = json.dumps(document(start, days, **daily))
-    return {"load_id": 1, "period_from": start, "period_to": day(start, days - 1), "fetched_at": fetched_at, "payload": payload}
+    return {
+        "load_id": 1,
+        "period_from": start,
+        "period_to": day(start, days - 1),
+        "fetched_at": fetched_at,
+        "payload": payload,
+    }
 
 
 def forecast(issue_date: str, fetched_at: str = "2023-02-10 06:00", **daily: object) -> dict:
@@ -156,9 +172,15 @@ def small_inbox(folder: Path) -> Path:
         "station": (tables.STATION_FILES, station_file(*csv_days("2023-01-21", [6] * 18)), "ABC"),
     }
     for source, (table, row, stations) in made.items():
-        add_bundle(folder, table, [row | load for load in loads if load["source_code"] == source and load["station_id"] in stations])
+        add_bundle(
+            folder,
+            table,
+            [row | load for load in loads if load["source_code"] == source and load["station_id"] in stations],
+        )
     times = {"started_at": "2023-02-10 06:00", "finished_at": "2023-02-10 06:01"}
-    add_bundle(folder, tables.LOAD_LOG, loads, status="success", period_from="2023-01-21", period_to="2023-02-09", **times)
+    add_bundle(
+        folder, tables.LOAD_LOG, loads, status="success", period_from="2023-01-21", period_to="2023-02-09", **times
+    )
     add_bundle(folder, tables.STATION_LISTINGS, [{"station_id": station} for station in "ABC"], listed_at="2023-01-01")
     add_bundle(folder, tables.WEATHER_CODES, CODES)
     return folder

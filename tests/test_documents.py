@@ -59,8 +59,18 @@ def test_the_first_fault_of_a_document_is_named(frame):
 
 def test_a_fingerprint_ignores_layout_and_generation_time_but_nothing_else(frame):
     same = [text(), text({"generationtime_ms": 99}), json.dumps(document(START, 3), sort_keys=True, indent=2)]
-    others = [text(rain_sum=[5, 5, 6]), text(rain_sum=[5, 5, "5"]), text(generationtime_ms=1), text({"x": None}), "[]", "[ ]", ""]
-    hashes = values(landing.inspect(GRID, responses(frame, same + others), DEFAULTS), "payload_sha256", by="response_id")
+    others = [
+        text(rain_sum=[5, 5, 6]),
+        text(rain_sum=[5, 5, "5"]),
+        text(generationtime_ms=1),
+        text({"x": None}),
+        "[]",
+        "[ ]",
+        "",
+    ]
+    hashes = values(
+        landing.inspect(GRID, responses(frame, same + others), DEFAULTS), "payload_sha256", by="response_id"
+    )
     assert len(set(hashes[:3])) == 1 and len(set(hashes)) == 1 + len(others)
 
 
@@ -83,7 +93,9 @@ def test_cells_are_typed_by_position_and_junk_becomes_null(frame):
 
 def test_bad_inner_dates_are_dropped_and_the_last_of_a_repeated_one_counts(frame):
     times = [START, "2023-02-30", START, None, 20230205, "2023-02-06"]
-    days = documents.grid_readings(validated(frame, response(START, 6, time=times, temperature_2m_mean=[1, 2, 3, 4, 5, 6])))
+    days = documents.grid_readings(
+        validated(frame, response(START, 6, time=times, temperature_2m_mean=[1, 2, 3, 4, 5, 6]))
+    )
     assert values(days, "obs_date", "temp_mean") == [(START, 3), ("2023-02-06", 6)]
 
 
@@ -95,7 +107,8 @@ def test_the_last_fetch_wins_with_its_whole_row(frame):
     ]
     readings = documents.grid_readings(validated(frame, *rows))
     assert values(documents.newest_readings(readings), "response_id", "temp_mean", "rain_mm") == [(2, None, 7)]
-    assert values(documents.newest_readings_with_count(readings), "response_id", "temp_mean", "versions") == [(2, None, 3)]
+    counted = documents.newest_readings_with_count(readings)
+    assert values(counted, "response_id", "temp_mean", "versions") == [(2, None, 3)]
 
 
 def test_the_last_filled_day_needs_no_number(frame):

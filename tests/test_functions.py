@@ -13,14 +13,16 @@ def convert(spark, request):
 
     def run(function, texts):
         cells = spark.range(1).selectExpr(f"posexplode(array({literals(texts)})) AS (place, cell)")
-        return dict(zip(texts, values(cells.selectExpr("*", f"{function('cell')} AS out"), "out", by="place"), strict=True))
+        return dict(
+            zip(texts, values(cells.selectExpr("*", f"{function('cell')} AS out"), "out", by="place"), strict=True)
+        )
 
     spark.conf.set("spark.sql.ansi.enabled", request.param)
     yield run
     spark.conf.unset("spark.sql.ansi.enabled")
 
 
-NOT_NUMBERS = dict.fromkeys(["+5", ".5", "5.", "NaN", "", " ", "true", "1,5", "−3", "٣", "5 ", "1e", "0x1F"])
+NOT_NUMBERS = dict.fromkeys(["+5", ".5", "5.", "NaN", "", " ", "true", "1,5", "−3", "٣", "5\u2028", "1e", "0x1F"])
 
 
 @pytest.mark.parametrize(
@@ -28,7 +30,10 @@ NOT_NUMBERS = dict.fromkeys(["+5", ".5", "5.", "NaN", "", " ", "true", "1,5", "
     [
         (numbers.number, {"5": 5, " -2.50\t": -2.5, "1.5e2": 150, "25E-1": 2.5, "0.0000005": 0.000001, "007": 7}),
         (numbers.number, NOT_NUMBERS),
-        (numbers.number, {"999999999999": 999999999999, "1e12": None, "1e999999999999": None, "1e-99999999": 0, "0e50": 0}),
+        (
+            numbers.number,
+            {"999999999999": 999999999999, "1e12": None, "1e999999999999": None, "1e-99999999": 0, "0e50": 0},
+        ),
         (numbers.whole_number, {"2.5": 3, "-2.5": -3, "2.4999999": 2, "2147483647": 2147483647, "2147483648": None}),
         (numbers.kmh_to_ms, {"0.18": 0.1, "0.1799999": 0, "-0.54": -0.2, "36": 10, "1e20": None}),
         (numbers.metres_to_cm, {"0.1235": 12.4, "0.12349999": 12.3, "1e10": None}),
@@ -42,7 +47,9 @@ def test_cells_convert_exactly_or_become_null(convert, function, expected):
 
 def test_date_parts_must_be_digits_of_a_real_date(convert):
     expected = {"2020/2/29": "2020-02-29", "02023/002/01": "2023-02-01"}
-    expected |= dict.fromkeys(["2023/2/30", "2023/13/1", "2023/ 2/1", "2023/2/1.0", "0/1/1", "99999999999/1/1", "2023//1"])
+    expected |= dict.fromkeys(
+        ["2023/2/30", "2023/13/1", "2023/ 2/1", "2023/2/1.0", "0/1/1", "99999999999/1/1", "2023//1"]
+    )
     parts = [f"split(cell, '/')[{place}]" for place in range(3)]
     assert convert(lambda _: dates.date_from_parts(*parts), list(expected)) == expected
 

@@ -29,7 +29,12 @@ def test_each_day_is_either_clean_or_quarantined(frame):
 
 def test_the_bias_is_rounded_exactly_and_uses_only_observed_days_of_its_period(frame):
     grid = frame(tables.CLEAN_GRID, series("2018-12-29", [0, 0, 0, 0], temp_min=0))
-    observed = [{"temp_mean": -0.01, "temp_min": 2}, {"temp_mean": 0}, {"temp_mean": 30, "is_model_temp": True}, {"temp_mean": 30}]
+    observed = [
+        {"temp_mean": -0.01, "temp_min": 2},
+        {"temp_mean": 0},
+        {"temp_mean": 30, "is_model_temp": True},
+        {"temp_mean": 30},
+    ]
     station = frame(tables.CLEAN_STATION, dated("2018-12-29", observed), is_model_temp=False)
     bias = fusion.monthly_bias(grid, station, DEFAULTS)
     assert values(bias, "month", "temp_mean_bias", "temp_min_bias", "temp_max_bias", "days") == [(12, -0.01, 2, 0, 2)]
@@ -56,7 +61,15 @@ def test_the_station_comes_first_and_the_corrected_grid_fills_in(frame):
         frame(tables.WEATHER_CODES, CODES),
         DEFAULTS,
     )
-    columns = ("temp_mean", "temp_min", "temp_source", "temp_mean_station", "precip_mm", "precip_source", "weather_code")
+    columns = (
+        "temp_mean",
+        "temp_min",
+        "temp_source",
+        "temp_mean_station",
+        "precip_mm",
+        "precip_source",
+        "weather_code",
+    )
     assert values(golden, *columns, by="obs_date") == [
         (1.0, -1.0, "grid_adjusted", None, 3, "grid", 3),
         (1.3, -1.3, "grid_adjusted", None, 3, "grid", None),
@@ -67,7 +80,9 @@ def test_the_station_comes_first_and_the_corrected_grid_fills_in(frame):
 
 
 def test_the_row_hash_tells_where_a_null_is_and_ignores_lineage(frame):
-    rows = frame(tables.DAILY_FACTS, [{"temp_min": 1, "file_id": 1}, {"temp_min": "1.00", "file_id": 2}, {"temp_max": 1}])
+    rows = frame(
+        tables.DAILY_FACTS, [{"temp_min": 1, "file_id": 1}, {"temp_min": "1.00", "file_id": 2}, {"temp_max": 1}]
+    )
     first, same, other = values(rows.selectExpr("*", f"{fusion.row_hash()} AS hash"), "hash", by="version_id")
     assert first == same != other
 
@@ -81,7 +96,8 @@ def test_a_merge_versions_only_what_changed(frame):
         {"obs_date": "2023-01-03", "temp_mean": 3, "valid_to": "2023-01-20"},
         {"obs_date": "2023-01-09", "temp_mean": 9},
     ]
-    facts, golden = frame(tables.DAILY_FACTS, stored), frame(tables.DAILY_FACTS, series("2023-01-01", [1, 2, 3]), file_id=2)
+    facts = frame(tables.DAILY_FACTS, stored)
+    golden = frame(tables.DAILY_FACTS, series("2023-01-01", [1, 2, 3]), file_id=2)
     golden = golden.select(*tables.DAY_KEY, "station_key", *tables.FACT_VALUES, "response_id", "file_id")
     inserted = history.new_versions(history.changed_days(facts, golden), NOW, run_id=4, highest_id=len(stored))
     merged = history.apply_versions(facts, inserted)

@@ -8,14 +8,19 @@ from tests.building import CODES, day, series, values
 
 def test_the_norm_wraps_around_a_ring_of_366_days(frame):
     days = frame(tables.DAILY_FACTS, [*series("2019-12-31", [1, 2]), *series("2021-01-01", [50])])
-    norm = {row[0]: row[1:] for row in values(norms.climate_norm(days, DEFAULTS), "day_of_year", "temp_mean_norm", "years")}
+    norm = {
+        row[0]: row[1:] for row in values(norms.climate_norm(days, DEFAULTS), "day_of_year", "temp_mean_norm", "years")
+    }
     assert list(norm) == [*range(1, 9), *range(358, 367)]
     assert [norm[slot] for slot in (359, 360, 6, 7)] == [(1, 1), (1.5, 2), (1.5, 2), (2, 1)]
 
 
 def test_ties_in_the_norm_go_away_from_zero(frame):
     pools = {"average": [-0.1, -0.2], "deviation": [20.1, 20.1, 20.1, 20.2], "single": [3]}
-    days = frame(tables.DAILY_FACTS, [row for name, means in pools.items() for row in series("2000-06-01", means, station_id=name)])
+    days = frame(
+        tables.DAILY_FACTS,
+        [row for name, means in pools.items() for row in series("2000-06-01", means, station_id=name)],
+    )
     norm = norms.climate_norm(days, DEFAULTS).where("day_of_year = 153")
     assert values(norm, "temp_mean_norm", "temp_mean_std", "temp_min_norm", by="station_id") == [
         (-0.2, 0.1, None),
@@ -35,9 +40,13 @@ def test_a_streak_counts_cold_rows_across_missing_dates(frame):
     assert values(streaks, "cold_streak_days", by="obs_date") == [1, 0, 1, 2, 3, 4, 5, 6, 0, 1]
     assert values(streaks.where("heating_condition_met"), "obs_date") == ["2023-01-08", "2023-01-09"]
     columns = ("spell_from", "spell_to", "met_on", "cold_days", "is_open")
-    assert values(decisions.heating_spells(days, DEFAULTS), *columns) == [("2023-01-03", "2023-01-09", "2023-01-08", 6, False)]
+    assert values(decisions.heating_spells(days, DEFAULTS), *columns) == [
+        ("2023-01-03", "2023-01-09", "2023-01-08", 6, False)
+    ]
     lenient = Settings(heating_threshold=9.5, heating_days=2)
-    assert values(decisions.heating_spells(days, lenient), *columns) == [("2023-01-01", "2023-01-11", "2023-01-02", 10, True)]
+    assert values(decisions.heating_spells(days, lenient), *columns) == [
+        ("2023-01-01", "2023-01-11", "2023-01-02", 10, True)
+    ]
 
 
 def test_ice_risk_uses_three_valued_logic(frame):
@@ -50,7 +59,9 @@ def test_ice_risk_uses_three_valued_logic(frame):
         (None, -1, 1.5, 1234): (False, False),
         (None, None, None, 66): (None, True),
     }
-    rows = [dict(zip(("temp_min", "temp_max", "precip_mm", "weather_code"), weather, strict=True)) for weather in verdicts]
+    rows = [
+        dict(zip(("temp_min", "temp_max", "precip_mm", "weather_code"), weather, strict=True)) for weather in verdicts
+    ]
     flagged = decisions.with_ice_risk(frame(tables.DAILY_FACTS, rows), DEFAULTS)
     assert values(flagged, "zero_crossing", "ice_risk", by="version_id") == list(verdicts.values())
 
@@ -98,7 +109,10 @@ def test_the_observed_streak_continues_only_into_the_very_next_day(marts):
         ("A", "ridge", "2023-02-02", 1, 1),
         ("unobserved", "ridge", "2023-01-20", 1, 1),
     ]
-    assert values(ahead.where("temp_norm IS NOT NULL"), "model_code", "temp_anomaly") == [("provider", 12), ("ridge", 6)]
+    assert values(ahead.where("temp_norm IS NOT NULL"), "model_code", "temp_anomaly") == [
+        ("provider", 12),
+        ("ridge", 6),
+    ]
 
 
 def test_every_issue_is_held_against_the_observed_day(marts):
@@ -112,7 +126,9 @@ def test_every_issue_is_held_against_the_observed_day(marts):
 def test_the_outlook_follows_the_provider_and_the_best_model(frame, marts):
     daily, ahead, _ = marts
     scores = [("ridge", "test", 1), ("ridge", "test", 3), ("boosted", "test", 2), ("climatology", "validation", 0)]
-    quality = frame(tables.MODEL_QUALITY, [dict(zip(("model_code", "split", "mae"), row, strict=True)) for row in scores])
+    quality = frame(
+        tables.MODEL_QUALITY, [dict(zip(("model_code", "split", "mae"), row, strict=True)) for row in scores]
+    )
     outlook = reports.decision_outlook(daily, ahead, reports.best_models(quality))
     assert values(outlook, *outlook.columns) == [
         ("A", "2023-01-30", 6, True, "2023-01-31", "boosted", None, ["2023-01-31", "2023-02-01", "2023-02-02"])
@@ -122,7 +138,11 @@ def test_the_outlook_follows_the_provider_and_the_best_model(frame, marts):
 
 def test_journal_views_take_their_options(frame):
     loads = frame(tables.LOAD_LOG, [{"source_code": source} for source in ("grid", "grid", "grid", "station")])
-    assert values(operations.recent_loads(loads, DEFAULTS, count=2, source="grid"), "recency", "load_id") == [(1, 3), (2, 2)]
+    recent = operations.recent_loads(loads, DEFAULTS, count=2, source="grid")
+    assert values(recent, "recency", "load_id") == [(1, 3), (2, 2)]
     logged = [("mended", "failed"), ("mended", "passed"), ("broken", "error")]
-    results = frame(tables.CHECK_RESULTS, [{"rule_code": rule, "status": status} for rule, status in logged], failed_rows=0)
-    assert values(operations.latest_check_results(results, violations_only=True), "rule_code", "place") == [("broken", 1)]
+    results = frame(
+        tables.CHECK_RESULTS, [{"rule_code": rule, "status": status} for rule, status in logged], failed_rows=0
+    )
+    violations = operations.latest_check_results(results, violations_only=True)
+    assert values(violations, "rule_code", "place") == [("broken", 1)]

@@ -8,7 +8,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql.functions import expr
 
 from frostline.models import backtest, features, learners, params, scaling
-from frostline.models.scoring import score, with_choice
+from frostline.models.scoring import METRICS, score, with_choice
 from frostline.operators.norms import seasonal_norm
 from frostline.plans.evaluate import evaluate_models
 from frostline.plans.forecast import issue_forecasts
@@ -31,7 +31,9 @@ def days(frame):
 
 
 def examples_of(days):
-    return features.horizon_examples(features.dense_history(days), seasonal_norm(days, DEFAULTS.validation_from), DEFAULTS)
+    return features.horizon_examples(
+        features.dense_history(days), seasonal_norm(days, DEFAULTS.validation_from), DEFAULTS
+    )
 
 
 def test_lags_and_labels_count_days_and_not_rows(frame):
@@ -61,7 +63,9 @@ def test_scaling_copes_with_empty_and_constant_columns():
 
 def test_ridge_weights_equal_those_of_mllib(days):
     examples = checkpoint(examples_of(days).where("station_id = 'A' AND horizon = 3 AND split = 'train'"))
-    own = backtest.ridge_fits(examples.selectExpr("*", "true AS is_training"), params.default_params(examples.limit(1), DEFAULTS))
+    own = backtest.ridge_fits(
+        examples.selectExpr("*", "true AS is_training"), params.default_params(examples.limit(1), DEFAULTS)
+    )
     standardised = scaling.standardise(examples, scaling.scaling(examples))
     # MLlib solves exactly only without constant columns, and it scales its penalty by the count and spread of labels.
     varies = np.array(standardised.selectExpr(*(f"max({name}) > 0" for name in features.FEATURES)).first())
@@ -116,17 +120,25 @@ def test_boosting_never_reads_a_label_that_is_not_for_training():
 
 
 def test_scores_skip_missing_predictions_and_ties_go_to_the_smaller_setting(spark):
-    rows = [("A", 100, 8.0, 7.0), ("A", 100, None, 7.0), ("A", 100, 4.0, 7.0), ("A", 10, 9.0004, 7.0), ("A", 1, 9.001, 7.0)]
+    rows = [
+        ("A", 100, 8.0, 7.0),
+        ("A", 100, None, 7.0),
+        ("A", 100, 4.0, 7.0),
+        ("A", 10, 9.0004, 7.0),
+        ("A", 1, 9.001, 7.0),
+    ]
     predictions = spark.createDataFrame(rows, "station_id string, alpha int, prediction double, actual double")
     scored = with_choice(score(predictions, ["station_id", "alpha"], DEFAULTS), "alpha")
     assert values(scored, "alpha", "chosen") == [(1, False), (10, True), (100, False)]
-    assert values(scored.where("alpha = 100"), "n", "mae", "rmse", "bias", "threshold_accuracy") == [(2, 2, 5**0.5, -1, 0.5)]
+    assert values(scored.where("alpha = 100"), "n", *METRICS) == [(2, 2, 5**0.5, -1, 0.5)]
 
 
 def test_settings_fall_back_one_by_one_and_odd_params_are_stale(frame):
     texts = ["", "[]", '{"models": {"ridge": {"alpha": 3}, "boosted": {"n_estimators": {"2": 50}}}}']
     runs = [{"station_id": str(number), "params": text} for number, text in enumerate(texts)]
-    runs = frame(tables.MODEL_RUNS, [*runs, runs[2] | {"params": "{}", "status": "failed"}], kind="evaluate", status="success")
+    runs = frame(
+        tables.MODEL_RUNS, [*runs, runs[2] | {"params": "{}", "status": "failed"}], kind="evaluate", status="success"
+    )
     resolved = params.model_params(runs.select("station_id").distinct(), runs, TWO_DAYS_AHEAD)
     assert values(resolved, "ridge_alpha", "num_leaves", "trees", "is_stale", by="station_id") == [
         (10, 15, [400, 400], True),

@@ -74,7 +74,8 @@ def test_ridge_importance_equals_brute_force_and_is_stored(spark, snapshot_dir,
     ranked = modelling.ridge_feature_importance(spark, snapshot_dir, tmp_path).toPandas().sort_values("place")
     stored = stored_params(spark, tmp_path)
     for station, history in histories.items():
-        weights = sum(brute_force.ridge_backtest(history, "test", horizon, 10)[1] for horizon in HORIZONS) / len(HORIZONS)
+        by_horizon = [brute_force.ridge_backtest(history, "test", horizon, 10)[1] for horizon in HORIZONS]
+        weights = sum(by_horizon) / len(by_horizon)
         top, rows = weights.sort_values(key=abs, ascending=False).head(10), ranked[ranked["station_id"] == station]
         assert list(rows["feature"]) == list(top.index)
         np.testing.assert_allclose(rows["importance"], top, atol=1e-7)
@@ -108,7 +109,8 @@ def test_boosted_tuning_keeps_the_best_size_and_beats_the_norm(spark, snapshot_d
         kept = stored[station]["models"]["boosted"]
         assert (kept["num_leaves"], list(kept["n_estimators"].values())) == (best, list(rows.query("chosen")["trees"]))
     chosen = trials.query("chosen and horizon == 1")
-    assert np.average(chosen["mae"], weights=chosen["n"]) < pooled_mae(baselines.to_pandas(), "climatology", "validation")[1]
+    climatology = pooled_mae(baselines.to_pandas(), "climatology", "validation")
+    assert np.average(chosen["mae"], weights=chosen["n"]) < climatology[1]
 
 
 def test_boosted_importance_ranks_ten_shares(spark, snapshot_dir, histories):
@@ -143,7 +145,12 @@ def test_issued_forecasts_equal_brute_force(spark, statements):
             last = brute_force.cases(history, brute_force.NEVER, horizon).iloc[-1]
             ridge = brute_force.ridge_outlook(history, horizon, alphas.get(station, 10))
             boosted = means.get((station, "boosted", horizon - 1))
-            answers = {"persistence": last["temp_0"], "climatology": last["norm_target"], "ridge": ridge, "boosted": boosted}
+            answers = {
+                "persistence": last["temp_0"],
+                "climatology": last["norm_target"],
+                "ridge": ridge,
+                "boosted": boosted,
+            }
             for model, answer in answers.items():
                 if (station, model, history.index[-1].date()) not in held:
                     expected[station, model, horizon - 1] = answer

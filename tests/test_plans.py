@@ -7,7 +7,15 @@ import pytest
 from frostline.queries import modelling
 from frostline.queries.context import open_layers
 
-RELATIONS = ["receipts", "schema_registry", "quarantine", "station_dim", "golden_record", "forecast_mart", "forecast_errors"]
+RELATIONS = [
+    "receipts",
+    "schema_registry",
+    "quarantine",
+    "station_dim",
+    "golden_record",
+    "forecast_mart",
+    "forecast_errors",
+]
 
 
 @pytest.fixture
@@ -26,7 +34,9 @@ def plan(capsys):
 
 @pytest.mark.parametrize("relation", RELATIONS)
 def test_no_plan_pairs_all_rows_gathers_them_or_leaves_the_jvm(layers, plan, relation):
-    assert not re.search("Cartesian|NestedLoop|SinglePartition|Python|InArrow|InPandas", plan(getattr(layers, relation)))
+    assert not re.search(
+        "Cartesian|NestedLoop|SinglePartition|Python|InArrow|InPandas", plan(getattr(layers, relation))
+    )
 
 
 def test_a_payload_is_parsed_once_whatever_is_filtered(layers, plan):

@@ -48,7 +48,9 @@ def test_rules_on_built_tables_fire_when_those_are_damaged(frame, layers, wareho
     damaged = layers.using(**{table.name: frame(table, [row, row]) for table in doubled.values()})
     codes = [*doubled, "mart_matches_core"]
     result = check_quality(damaged, warehouse, rules.rules_named(codes))
-    assert values(result.by_rule(), "rule_code", "status", "failed_rows") == [(code, "failed", 1) for code in sorted(codes)]
+    assert values(result.by_rule(), "rule_code", "status", "failed_rows") == [
+        (code, "failed", 1) for code in sorted(codes)
+    ]
     assert values(result.by_station(), "station_id", "blocking_rules") == [
         ("A", sorted(codes)),
         ("B", ["dim_date_key", "weather_code_unique"]),
@@ -59,11 +61,21 @@ def test_a_rule_that_cannot_run_blocks_and_stops_no_other(frame, layers, warehou
     def broken(code, condition):
         return Rule(code, "warning", "validity", tables.DAILY_FACTS, lambda of: of.daily_facts.where(condition))
 
-    jumping = layers.using(daily_facts=frame(tables.DAILY_FACTS, series("2023-01-01", [0, 20] * 4, station_id="unlisted")))
-    chosen = [broken("unplannable", "no_such_column"), broken("crashing", "raise_error('oh') IS NULL"), *rules.rules_named(["temp_jump"])]
+    jumping = layers.using(
+        daily_facts=frame(tables.DAILY_FACTS, series("2023-01-01", [0, 20] * 4, station_id="unlisted"))
+    )
+    chosen = [
+        broken("unplannable", "no_such_column"),
+        broken("crashing", "raise_error('oh') IS NULL"),
+        *rules.rules_named(["temp_jump"]),
+    ]
     result = check_quality(jumping, warehouse, chosen)
     report = values(result.by_rule(), "rule_code", "status", "failed_rows", "sample_rows")
-    assert [row[:3] for row in report] == [("crashing", "error", 0), ("temp_jump", "failed", 7), ("unplannable", "error", 0)]
+    assert [row[:3] for row in report] == [
+        ("crashing", "error", 0),
+        ("temp_jump", "failed", 7),
+        ("unplannable", "error", 0),
+    ]
     assert [json.loads(sample)["station_id"] for sample in report[1][3]] == ["unlisted"] * 5
     assert values(result.by_station(), "station_id", "passed", "warnings", "errors", "blocking") == [
         ("A", 1, 0, 2, True),
@@ -84,11 +96,20 @@ def test_gaps_run_from_the_start_of_history_to_the_last_open_date(frame):
         {"obs_date": "1991-01-20", "valid_to": "2023-02-01"},
     ]
     gaps = checks.date_gaps(frame(tables.DAILY_FACTS, facts), DEFAULTS)
-    assert values(gaps, "gap_from", "gap_to", "days") == [("1991-01-01", "1991-01-02", 2), ("1991-01-04", "1991-01-04", 1)]
+    assert values(gaps, "gap_from", "gap_to", "days") == [
+        ("1991-01-01", "1991-01-02", 2),
+        ("1991-01-04", "1991-01-04", 1),
+    ]
 
 
 def test_lineage_names_the_first_problem(frame):
-    cited = {(1, None): None, (None, 1): None, (None, None): "no_lineage", (2, 9): "dangling", (1, 2): "invalid_payload"}
+    cited = {
+        (1, None): None,
+        (None, 1): None,
+        (None, None): "no_lineage",
+        (2, 9): "dangling",
+        (1, 2): "invalid_payload",
+    }
     facts = frame(tables.DAILY_FACTS, [{"response_id": response, "file_id": file} for response, file in cited])
     receipts = frame(tables.RECEIPTS, [{"delivery_id": 1, "is_valid": True}, {"delivery_id": 2, "is_valid": False}])
     problems = values(checks.broken_lineage(facts, receipts, receipts), "problem", by="version_id")
@@ -96,7 +117,9 @@ def test_lineage_names_the_first_problem(frame):
 
 
 def test_values_on_a_limit_pass(frame):
-    jumps = checks.temperature_jumps(current_days(frame(tables.DAILY_FACTS, series("2023-01-01", [0, 15, None, -0.000001]))))
+    jumps = checks.temperature_jumps(
+        current_days(frame(tables.DAILY_FACTS, series("2023-01-01", [0, 15, None, -0.000001])))
+    )
     assert values(jumps, "prev_date", "obs_date") == [("2023-01-02", "2023-01-04")]
 
     days = [{"temp_mean_station": mean, "temp_mean_grid": 0} for mean in (6, -4, 6.000001, None)]
@@ -104,7 +127,9 @@ def test_values_on_a_limit_pass(frame):
     bias = frame(tables.MONTHLY_BIAS, [{"month": 1, "temp_mean_bias": 1}])
     assert values(checks.disagreeing_sources(observed, bias), "residual") == [5.000001]
 
-    measured = frame(tables.CLEAN_GRID, [{"humidity_pct": 100, "precip_mm": 9999}, {"wind_dir_deg": 361, "precip_mm": -0.1}])
+    measured = frame(
+        tables.CLEAN_GRID, [{"humidity_pct": 100, "precip_mm": 9999}, {"wind_dir_deg": 361, "precip_mm": -0.1}]
+    )
     assert values(checks.out_of_range(measured, checks.GRID_BOUNDS), "bad_columns") == [["precip_mm", "wind_dir_deg"]]
 
 

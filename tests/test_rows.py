@@ -29,7 +29,9 @@ def test_neighbours_equal_those_of_a_full_sort(frame, listings):
     in_order = sorted(listings, key=lambda row: (row["station_id"], row["listed_at"], row["listing_id"]))
     for _, rows in groupby(in_order, lambda row: row["station_id"]):
         carried = [None, *({"listing_id": row["listing_id"], "wmo_id": row["wmo_id"]} for row in rows), None]
-        expected |= {row["listing_id"]: (before, after) for before, row, after in zip(carried, carried[1:], carried[2:])}
+        expected |= {
+            row["listing_id"]: (before, after) for before, row, after in zip(carried, carried[1:], carried[2:])
+        }
 
     rows = frame(tables.STATION_LISTINGS, listings).repartition(5)
     for add in (with_previous, with_following):

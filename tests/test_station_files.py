@@ -28,7 +28,7 @@ def test_a_file_is_accepted_or_rejected_as_a_whole(frame):
         f"{HEADER}\n2023,2,30,,,1,9,0,gauge": (None, 1),
         "": ("empty", 0),
         None: ("unreadable", 0),
-        f"﻿{HEADER}\n{LINE}": ("missing_column", 0),
+        f"\ufeff{HEADER}\n{LINE}": ("missing_column", 0),
         f"\n{HEADER}\n{LINE}": ("missing_column", 0),
         HEADER.upper(): ("missing_column", 0),
         f"{HEADER}\n{LINE},": ("wrong_width", 0),
@@ -92,7 +92,7 @@ def test_junk_cells_are_located_by_line_and_column(frame):
 
 
 def test_only_intact_gzip_of_utf8_is_unpacked(frame):
-    text = "﻿year,°\r\n"
+    text = "\ufeffyear,°\r\n"
     packed = gzip.compress(text.encode())
     wrong_checksum = packed[:-8] + bytes(4) + packed[-4:]
     downloads = [packed, gzip.compress(b""), packed[:-3], wrong_checksum, text.encode(), gzip.compress(b"\xff"), b""]

@@ -45,11 +45,15 @@ def test_a_station_with_damaged_facts_keeps_its_rows_while_others_go_on(with_fac
         ("mart.daily_mart", "success", 3),
     ]
     failures = warehouse.read(tables.CHECK_RESULTS).where("status = 'failed'")
-    assert values(failures, "transform_run_id", "station_id", "rule_code") == [(run.run_id, "B", "fact_temp_source_allowed")]
+    assert values(failures, "transform_run_id", "station_id", "rule_code") == [
+        (run.run_id, "B", "fact_temp_source_allowed")
+    ]
 
 
 def test_a_gate_that_cannot_run_skips_the_marts(with_facts, warehouse):
-    gate = [Rule("broken", "warning", "validity", tables.DAILY_FACTS, lambda of: of.daily_facts.where("no_such_column"))]
+    gate = [
+        Rule("broken", "warning", "validity", tables.DAILY_FACTS, lambda of: of.daily_facts.where("no_such_column"))
+    ]
     run = publish_marts(with_facts(*series("2020-01-01", [2])), warehouse, gate)
     assert run.status == "failed" and [step.status for step in run.steps] == ["skipped", "skipped"]
     assert values(warehouse.read(tables.DAILY_MART), "temp_mean") == [1, 1]

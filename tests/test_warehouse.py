@@ -17,7 +17,9 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture
 def codes(frame):
-    return lambda description, *numbers: frame(tables.WEATHER_CODES, [{"code": n} for n in numbers], description=description)
+    return lambda description, *numbers: frame(
+        tables.WEATHER_CODES, [{"code": n} for n in numbers], description=description
+    )
 
 
 def test_a_table_never_written_is_empty_with_its_schema(warehouse):
@@ -59,6 +61,15 @@ def test_replacing_parts_leaves_the_files_of_other_years_alone(warehouse, frame)
     assert warehouse.read(table, [2021]).inputFiles() == files_of_2021
 
 
+def test_compaction_keeps_the_rows_and_supersedes_the_earlier_writes(warehouse, codes):
+    table = tables.WEATHER_CODES
+    appended = [warehouse.append(table, codes("", number)).folder for number in (1, 2)]
+    assert warehouse.superseded(table) == []
+    warehouse.compact(table)
+    assert values(warehouse.read(table), "code") == [1, 2] and len(warehouse.read(table).inputFiles()) == 1
+    assert warehouse.superseded(table) == [f"file:{folder}" for folder in appended]
+
+
 def test_work_goes_to_the_folder_that_the_session_names(spark):
     named = spark.conf.get("spark.checkpoint.dir")
     assert checkpoint(spark.range(3)).count() == 3
