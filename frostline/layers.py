@@ -8,6 +8,7 @@ Relations are lazy, so a question about any of them is one Spark plan that reads
 stored a relation continues with ``using(name=stored_rows)``, and everything downstream then builds on those rows.
 """
 
+from contextlib import nullcontext, suppress
 from datetime import date, datetime
 from functools import cached_property, partial
 from typing import Self
@@ -28,8 +29,9 @@ from frostline.operators import (
     quarantine,
     station_files,
 )
+from frostline.operators.placement import spread_for_parsing
 from frostline.operators.rows import union_all
-from frostline.runtime import checkpoint, concurrently, spread_for_parsing
+from frostline.runtime import checkpoint, concurrently
 from frostline.settings import DEFAULTS, Settings
 from frostline.sources import tables
 from frostline.sources.feeds import FORECAST, GRID, STATION
@@ -62,13 +64,19 @@ class Layers:
         """The same layers as of another time."""
         return type(self)(self.source, now, self.settings).using(**self._given)
 
-    def keeping(self, *names: str) -> Self:
-        """The same layers with the named relations computed once, because several others will build on them."""
-        kept = concurrently(self.spark, (partial(self._checkpoint, name) for name in names))
-        return self.using(**dict(zip(names, kept, strict=True)))
+    def keeping(self, *names: str, if_possible: bool = False) -> Self:
+        """The same layers with the named relations computed once, because several others will build on them.
 
-    def _checkpoint(self, name: str) -> DataFrame:
-        return checkpoint(getattr(self, name))
+        With ``if_possible``, one that fails stays lazy, and its error reaches only those who go on to use it.
+        """
+        kept: dict[str, DataFrame] = {}
+
+        def keep(name: str) -> None:
+            with suppress(Exception) if if_possible else nullcontext():
+                kept[name] = checkpoint(getattr(self, name))
+
+        concurrently(self.spark, (partial(keep, name) for name in names))
+        return self.using(**kept)
 
     def _payloads(self, table: Table) -> DataFrame:
         return spread_for_parsing(self.source.read(table), *table.key)

@@ -1,6 +1,6 @@
 """The warehouse's logic as lazy DataFrame-to-DataFrame functions. Nothing here reads, writes or runs a job.
 
-No operator asks for a broadcast: Spark decides that from file sizes and measured shuffles. Joins between two sides that
-both grow with the days carry a ``merge`` hint instead. Those sides arrive partitioned and sorted by the join key
-anyway, and Spark's size estimate doesn't see how many days one compressed payload turns into.
+Only the code list is ever marked for broadcast, and only after a look at its size. Joins between two sides that both
+grow with the days carry a ``merge`` hint: those sides arrive partitioned and sorted by the join key anyway, and Spark's
+size estimate doesn't see how many days one compressed payload turns into.
 """

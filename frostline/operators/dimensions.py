@@ -8,6 +8,7 @@ from frostline.functions.dates import season
 from frostline.functions.literals import literal
 from frostline.functions.numbers import rounded
 from frostline.functions.weather import FIRST_PRECIPITATION_CODE, is_freezing
+from frostline.operators.placement import broadcast_if_small
 from frostline.operators.rows import first_per_key, summarise, with_following, with_previous
 from frostline.settings import Settings
 from frostline.sources import tables
@@ -23,16 +24,20 @@ def code_dim(codes: DataFrame) -> DataFrame:
     )
 
 
+def _with_code_lookup(rows: DataFrame, codes: DataFrame, looked_up: str) -> DataFrame:
+    """Days must not be shuffled by their weather code, which has very few values, so the list goes to them."""
+    lookup = broadcast_if_small(codes).selectExpr("try_cast(code AS int) AS weather_code", looked_up)
+    return rows.join(lookup, "weather_code", "left")
+
+
 def with_weather_description(rows: DataFrame, codes: DataFrame) -> DataFrame:
     """Add ``weather_description``, null for a ``weather_code`` that isn't in the list."""
-    described = codes.selectExpr("try_cast(code AS int) AS weather_code", "description AS weather_description")
-    return rows.join(described, "weather_code", "left")
+    return _with_code_lookup(rows, codes, "description AS weather_description")
 
 
 def with_known_codes_only(rows: DataFrame, codes: DataFrame) -> DataFrame:
     """Null every ``weather_code`` that isn't in the list."""
-    known = codes.selectExpr("try_cast(code AS int) AS weather_code", "true AS _is_known")
-    return rows.join(known, "weather_code", "left").selectExpr(
+    return _with_code_lookup(rows, codes, "true AS _is_known").selectExpr(
         "* EXCEPT (weather_code, _is_known)", "CASE WHEN _is_known THEN weather_code END AS weather_code"
     )
 

@@ -67,7 +67,7 @@ def _with_neighbour(
     )
     within = f"{step}({value}) OVER (PARTITION BY {by_key}, _hour ORDER BY {time}, {tie})"
     return (
-        hourly.join(edges, [*keys, "_hour"])
+        hourly.join(edges, [*keys, "_hour"], "left")
         .selectExpr("*", f"coalesce({within}, _across) AS {name}")
         .drop("_hour", "_across")
     )

@@ -9,16 +9,19 @@ from pyspark.sql import DataFrame
 
 from frostline.functions.literals import literal
 from frostline.layers import Layers
+from frostline.operators.placement import shuffle_partitions
 from frostline.operators.rows import union_all, with_ids
 from frostline.quality import results
 from frostline.quality.results import VIOLATION_SCHEMA, Finding
 from frostline.quality.rules import ALL_RULES, Rule
-from frostline.runtime import checkpoint, concurrently, describe, shuffle_partitions
+from frostline.runtime import checkpoint, concurrently, describe
 from frostline.sources import tables
 from frostline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_PARSED = ("grid_days", "station_days", "stations")
+
 
 @dataclass(frozen=True)
 class QualityResult:
@@ -36,6 +39,17 @@ class QualityResult:
         return results.verdicts(self.journalled, ["station_id"])
 
 
+def with_staging_built(layers: Layers) -> Layers:
+    """Layers without stored tables, with the feeds parsed once for all the staging rules."""
+    return layers.keeping(*_PARSED, if_possible=True)
+
+
+def with_marts_built(layers: Layers) -> Layers:
+    """The same, and with the dimensions and marts built that several of the other rules look at."""
+    parsed = layers.keeping(*_PARSED, "provider_forecasts", "station_dim", "climate_norm", if_possible=True)
+    return parsed.keeping("monthly_bias", "daily_mart", if_possible=True)
+
+
 def _run_rule(layers: Layers, rule: Rule) -> Finding:
     try:
         rows = rule.violations(layers)

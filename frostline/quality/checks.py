@@ -11,6 +11,7 @@ from frostline.operators.decisions import STATION_SERIES
 from frostline.operators.documents import member
 from frostline.operators.fusion import with_bias
 from frostline.operators.history import open_versions
+from frostline.operators.placement import broadcast_if_small
 from frostline.operators.rows import summarise
 from frostline.operators.station_files import data_lines
 from frostline.settings import Settings
@@ -118,7 +119,8 @@ def untyped_csv_cells(newest_files: DataFrame) -> DataFrame:
 
 def unknown_weather_codes(grid_days: DataFrame, codes: DataFrame) -> DataFrame:
     """Grid days whose weather code isn't in the code list."""
-    return orphans(grid_days, "weather_code", codes, "code").selectExpr(*DAY_KEY, "weather_code", "response_id")
+    unknown = orphans(grid_days, "weather_code", broadcast_if_small(codes), "code")
+    return unknown.selectExpr(*DAY_KEY, "weather_code", "response_id")
 
 
 def recent_schemas(

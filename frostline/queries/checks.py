@@ -5,10 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from frostline.functions.dates import local_date
-from frostline.layers import Layers
 from frostline.operators import history
 from frostline.operators.rows import union_all
-from frostline.plans.quality import check_quality
+from frostline.plans.quality import check_quality, with_marts_built, with_staging_built
 from frostline.quality import checks, results, rules
 from frostline.queries.context import DEFAULT_NOW, open_layers, open_warehouse
 from frostline.sources.tables import DAY_KEY
@@ -139,23 +138,11 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.verdicts(of_runs, ["station_id", "transform_run_id"]).drop("quarantine_rules")
 
 
-def _staged(layers: Layers) -> Layers:
-    return layers.keeping("grid_days", "station_days", "stations")
-
-
-def _built(layers: Layers) -> Layers:
-    """The layers with the dimensions and marts that several rules look at built once."""
-    parsed = layers.keeping(
-        "grid_days", "station_days", "provider_forecasts", "stations", "station_dim", "climate_norm"
-    )
-    return parsed.keeping("monthly_bias", "daily_mart")
-
-
 def staging_quality_report(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
     """Run and journal the twelve rules on raw and staging data; report each over all stations."""
-    layers = _staged(open_layers(spark, data_dir, now))
+    layers = with_staging_built(open_layers(spark, data_dir, now))
     return check_quality(layers, open_warehouse(spark, warehouse_dir), rules.STAGING_RULES).by_rule()
 
 
@@ -163,7 +150,7 @@ def warehouse_quality_report(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
     """Run and journal the twenty rules on facts, marts and journals; report each over all stations."""
-    layers = _built(open_layers(spark, data_dir, now))
+    layers = with_marts_built(open_layers(spark, data_dir, now))
     return check_quality(layers, open_warehouse(spark, warehouse_dir), rules.FINAL_RULES).by_rule()
 
 
@@ -171,7 +158,7 @@ def quality_run(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
     """Run and journal all rules; give each listed station its totals and verdict."""
-    layers = _built(open_layers(spark, data_dir, now))
+    layers = with_marts_built(open_layers(spark, data_dir, now))
     verdicts = check_quality(layers, open_warehouse(spark, warehouse_dir)).by_station()
     return verdicts.join(layers.stations, "station_id", "left_semi").selectExpr(
         "station_id",

@@ -1,5 +1,6 @@
 """Features, backtests and tuning of the own temperature models."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,16 @@ from frostline.models.fitting import predictions_of
 from frostline.models.scoring import score, top_features
 from frostline.operators.forecasts import with_actuals
 from frostline.operators.norms import seasonal_norm
+from frostline.operators.placement import spread_by_station
 from frostline.operators.rows import union_all
 from frostline.plans import evaluate
 from frostline.queries.context import DEFAULT_NOW, open_layers, open_warehouse
 from frostline.runtime import checkpoint
+from frostline.settings import Boosting, Settings
+
+# Trees that start from the last known temperature are done early: on validation periods, early stopping keeps at most
+# 100 of them in nineteen fits out of twenty, and more only overfit.
+BACKTEST_BOOSTING = Boosting(trees=100)
 
 _PREDICTION_COLUMNS = ("station_id", "horizon", "target_date", "actual", "prediction")
 
@@ -35,21 +42,24 @@ def training_norm(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _history_and_norm(layers: Layers) -> tuple[DataFrame, DataFrame]:
-    history = features.dense_history(backtest.spread_by_station(layers.current_days))
-    return history, seasonal_norm(layers.current_days, layers.settings.validation_from)
+def _history_and_norm(days: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]:
+    return features.dense_history(spread_by_station(days)), seasonal_norm(days, settings.validation_from)
+
+
+def _examples(days: DataFrame, settings: Settings) -> DataFrame:
+    return features.horizon_examples(*_history_and_norm(days, settings), settings)
 
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 24 lag, rolling and anomaly features of every station day."""
     layers = open_layers(spark, data_dir)
-    return features.lag_features(*_history_and_norm(layers), layers.settings)
+    return features.lag_features(*_history_and_norm(layers.current_days, layers.settings), layers.settings)
 
 
 def horizon_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled examples for one to seven days ahead, with 27 features, split by time."""
     layers = open_layers(spark, data_dir)
-    return features.horizon_examples(*_history_and_norm(layers), layers.settings)
+    return _examples(layers.current_days, layers.settings)
 
 
 def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,11 +70,11 @@ def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_and_scale(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write all examples filled and standardised by their training statistics, and return those statistics."""
-    examples = horizon_examples(spark, data_dir)
-    scales = checkpoint(scaling.scaling(examples))
-    standardised = scaling.standardise(examples, scales)
+    layers = open_layers(spark, data_dir)
+    standardised = scaling.standardise(_examples(layers.current_days, layers.settings))
     written = open_warehouse(spark, warehouse_dir).replace(scaling.SCALED_EXAMPLES, standardised)
-    return scaling.scaling_report(scales, written.rows)
+    training_days = layers.current_days.where(f"obs_date < {literal(layers.settings.validation_from)}")
+    return scaling.scaling_report(scaling.scaling(_examples(training_days, layers.settings)), written.rows)
 
 
 def approximate_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,25 +98,28 @@ def score_issued_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return score(observed, ["model_code", "lead_days"], layers.settings)
 
 
-def _test_cases_and_defaults(layers: Layers) -> tuple[DataFrame, DataFrame]:
-    stations = checkpoint(features.split_sizes(layers.current_days, layers.settings).where("enough"))
-    days = layers.current_days.join(stations, "station_id", "left_semi")
-    return backtest.backtest_cases(days, "test", layers.settings), params.default_params(stations, layers.settings)
+def _test_cases_and_defaults(days: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]:
+    stations = checkpoint(features.split_sizes(days, settings).where("enough"))
+    cases = backtest.backtest_cases(days.join(stations, "station_id", "left_semi"), "test", settings)
+    return cases, params.default_params(stations, settings)
 
 
 def ridge_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test day as predicted by a ridge regression trained on the station's earlier days."""
-    fits = backtest.ridge_fits(*_test_cases_and_defaults(open_layers(spark, data_dir)))
+    layers = open_layers(spark, data_dir)
+    fits = backtest.ridge_fits(*_test_cases_and_defaults(layers.current_days, layers.settings))
     return predictions_of(fits).selectExpr(*_PREDICTION_COLUMNS)
 
 
-def _default_boosted_fits(layers: Layers) -> DataFrame:
-    return checkpoint(backtest.boosted_fits(*_test_cases_and_defaults(layers), layers.settings))
+def _untuned_boosted_fits(layers: Layers, boosting: Boosting) -> DataFrame:
+    settings = replace(layers.settings, boosting=boosting)
+    return checkpoint(backtest.boosted_fits(*_test_cases_and_defaults(layers.current_days, settings), settings))
 
 
-def boosted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosted_forecast(spark: SparkSession, data_dir: str, boosting: Boosting = BACKTEST_BOOSTING) -> DataFrame:
     """Every test day as predicted by boosted trees trained on the station's earlier days."""
-    return predictions_of(_default_boosted_fits(open_layers(spark, data_dir))).selectExpr(*_PREDICTION_COLUMNS)
+    fits = _untuned_boosted_fits(open_layers(spark, data_dir), boosting)
+    return predictions_of(fits).selectExpr(*_PREDICTION_COLUMNS)
 
 
 def tune_ridge(
@@ -135,9 +148,9 @@ def ridge_feature_importance(
     return ranked.selectExpr("station_id", "feature", "place", "importance")
 
 
-def boosted_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosted_feature_importance(spark: SparkSession, data_dir: str, boosting: Boosting = BACKTEST_BOOSTING) -> DataFrame:
     """The ten features with the greatest share in the error that each station's boosted trees remove."""
-    ranked = top_features(_default_boosted_fits(open_layers(spark, data_dir)))
+    ranked = top_features(_untuned_boosted_fits(open_layers(spark, data_dir), boosting))
     return ranked.selectExpr("station_id", "place", "feature", "round(importance, 4) AS importance")
 
 

@@ -9,10 +9,8 @@ from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.functions import expr
 
 _CONCURRENT_ACTIONS = 8
-_ROW_GROUP_BYTES = 128 << 20
 _folder_lock = threading.Lock()
 
 
@@ -31,24 +29,6 @@ def build_session(master: str | None = None, options: dict[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session's shuffles start with."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def spread_for_parsing(payloads: DataFrame, id_column: str) -> DataFrame:
-    """Scanned payloads, on every core.
-
-    Parsing a payload costs far more than moving it, so files too small to give each core a Parquet row group are
-    dealt out by a shuffle. Larger ones are parsed where they are read.
-    """
-    cores = payloads.sparkSession.sparkContext.defaultParallelism
-    scanned_bytes = payloads._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    if scanned_bytes >= cores * _ROW_GROUP_BYTES:
-        return payloads
-    return payloads.repartition(cores, expr(f"xxhash64({id_column})"))
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext

@@ -39,6 +39,15 @@ def test_no_plan_pairs_all_rows_gathers_them_or_leaves_the_jvm(layers, plan, rel
     )
 
 
+def test_only_the_code_list_is_marked_for_broadcast(spark, layers, plan):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(layers.daily_mart)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert re.findall(r"BroadcastExchange\nInput \[\d+\]: \[(\w+)", text) == ["weather_code"]
+
+
 def test_a_payload_is_parsed_once_whatever_is_filtered(layers, plan):
     assert plan(layers.clean_grid.where("obs_date > '2023-01-01'")).count("parseJson") == 1
 

@@ -8,10 +8,11 @@ from frostline.operators.history import current_days
 from frostline.plans.quality import check_quality
 from frostline.quality import checks, rules
 from frostline.quality.rules import Rule
+from frostline.queries.checks import staging_quality_report
 from frostline.settings import DEFAULTS
 from frostline.sources import tables
 from frostline.sources.warehouse import Warehouse
-from tests.building import CODES, NOW, TODAY, series, values
+from tests.building import CODES, NOW, TODAY, add_bundle, response, series, values
 
 
 @pytest.fixture
@@ -88,6 +89,16 @@ def test_a_rule_that_cannot_run_blocks_and_stops_no_other(frame, layers, warehou
     assert warehouse.read(tables.CHECK_RESULTS).count() == 9 + 2
 
 
+def test_a_missing_table_breaks_only_the_rules_that_need_it(spark, tmp_path):
+    add_bundle(tmp_path, tables.GRID_RESPONSES, [response("2023-02-01", 2)])
+    add_bundle(tmp_path, tables.STATION_LISTINGS, [{"listed_at": "2023-01-01"}])
+    add_bundle(tmp_path, tables.WEATHER_CODES, CODES)
+    statuses = dict(values(staging_quality_report(spark, tmp_path), "rule_code", "status"))
+    # The quarantine is one table of both feeds, so its rules need the station files too.
+    grid_only = {"grid_not_empty", "grid_daily_key", "raw_grid_types", "weather_code_known", "grid_values_allowed"}
+    assert statuses == {rule.code: "passed" if rule.code in grid_only else "error" for rule in rules.STAGING_RULES}
+
+
 def test_gaps_run_from_the_start_of_history_to_the_last_open_date(frame):
     facts = [
         *series("1990-12-30", [1, None, None, None, 1, None, 1, 1]),
