@@ -1,5 +1,8 @@
 """Text cells to exact measures. Anything that isn't a number, or doesn't fit its type, becomes null."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from frostline.functions.literals import literal
 
 MEASURE = "decimal(18,6)"
@@ -9,6 +12,8 @@ NUMBER_PATTERN = r"^\s*-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\s*\z"
 # Those that can be cast to a decimal. A longer exponent, as in 1e-99999999, would keep the cast busy for hours, and a
 # zero with a long one would overflow it; such numbers are 0 or too large.
 _CASTABLE = r"^\s*-?(?![0.]+[eE])[0-9]+(\.[0-9]+)?([eE][-+]?0*[0-9]{1,3})?\s*\z"
+# A JSON array of nothing but nulls and unquoted numbers without an exponent.
+_PLAIN_ARRAY = r"^\[[-0-9.,nul]*+\]\z"
 
 
 def is_number(cell: str) -> str:
@@ -22,9 +27,15 @@ def number(cell: str, decimal_type: str = MEASURE) -> str:
                     WHEN {is_number(cell)} AND try_cast({cell} AS double) = 0 THEN 0 END"""
 
 
-def whole_number(cell: str) -> str:
-    """The cell as the nearest int."""
-    return f"try_cast({number(cell, 'decimal(10,0)')} AS int)"
+def numbers(json_array: str, decimal_type: str = MEASURE) -> str:
+    """The cells of a variant array as decimals, each as ``number`` would give it.
+
+    A plain array, as nearly all are, is read in one go. Only one with junk or an overflow is read cell by cell.
+    """
+    text = f"to_json({json_array})"
+    return f"""coalesce(
+        CASE WHEN {text} RLIKE {literal(_PLAIN_ARRAY)} THEN from_json({text}, 'array<{decimal_type}>') END,
+        transform(try_cast({json_array} AS array<string>), cell -> {number("cell", decimal_type)}))"""
 
 
 def rounded(value: str, places: int) -> str:
@@ -32,16 +43,24 @@ def rounded(value: str, places: int) -> str:
     return f"try_cast(round({value}, {places}) AS {MEASURE})"
 
 
-def kmh_to_ms(cell: str) -> str:
-    """A speed in km/h as m/s, to one place."""
-    return rounded(f"{number(cell, 'decimal(27,15)')} / 3.6", 1)
+def exact_average(value: str) -> str:
+    """An aggregate: the average of decimals with more places than ``avg`` keeps, so that it can be rounded again."""
+    return f"try_divide(sum({value}), count({value}))"
+
+
+@dataclass(frozen=True)
+class Conversion:
+    """From a feed's unit to the warehouse's. ``decimal_type`` is chosen so that the result is rounded only once."""
 
+    decimal_type: str
+    of_number: Callable[[str], str]
 
-def metres_to_cm(cell: str) -> str:
-    """A depth in metres as centimetres, to one place."""
-    return f"try_cast({number(cell, 'decimal(13,3)')} * 100 AS {MEASURE})"
+    def of_cell(self, cell: str) -> str:
+        """The converted value of a text cell."""
+        return self.of_number(number(cell, self.decimal_type))
 
 
-def exact_average(value: str) -> str:
-    """An aggregate: the average of decimals with more places than ``avg`` keeps, so that it can be rounded again."""
-    return f"try_divide(sum({value}), count({value}))"
+UNCHANGED = Conversion(MEASURE, lambda value: value)
+TO_WHOLE = Conversion("decimal(10,0)", lambda value: f"try_cast({value} AS int)")
+KMH_TO_MS = Conversion("decimal(27,15)", lambda kmh: rounded(f"{kmh} / 3.6", 1))
+METRES_TO_CM = Conversion("decimal(13,3)", lambda metres: f"try_cast({metres} * 100 AS {MEASURE})")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from frostline.functions.dates import iso_date
 from frostline.functions.literals import literal, literals
+from frostline.functions.numbers import numbers
 from frostline.operators.rows import computed_once, first_per_key, summarise
 from frostline.settings import Settings
 from frostline.sources import tables
@@ -109,9 +110,13 @@ def _unnest(documents: DataFrame, kept: Sequence[str], variables: Sequence[Varia
 
     Every variable is a column of its own, so those that a query doesn't use are never extracted.
     """
+    arrays, measures = [], []
+    for name, column, conversion in variables:
+        arrays.append(f"{numbers(member(f'daily.{name}'), conversion.decimal_type)} AS {column}")
+        measures.append(f"{conversion.of_number(f'get({column}, position)')} AS {column}")
     positions = documents.selectExpr(
         *kept,
-        *(f"{daily_cells(variable.name)} AS {variable.column}" for variable in variables),
+        *arrays,
         "times",
         "CASE WHEN size(array_distinct(times)) < size(times) THEN reverse(times) END AS backwards_if_repeating",
     ).selectExpr("* EXCEPT (times)", "posexplode_outer(times) AS (position, time)")
@@ -119,9 +124,6 @@ def _unnest(documents: DataFrame, kept: Sequence[str], variables: Sequence[Varia
         """backwards_if_repeating IS NULL
         OR array_position(backwards_if_repeating, time) = size(backwards_if_repeating) - position"""
     )
-    measures = (
-        f"{variable.convert(f'get({variable.column}, position)')} AS {variable.column}" for variable in variables
-    )
     dated = computed_once(last_of_its_date, day, iso_date("time")).where(f"{day} IS NOT NULL")
     return dated.selectExpr(*kept, day, *measures)
 

@@ -13,7 +13,7 @@ from frostline.functions.literals import literal, literals
 from frostline.operators.rows import computed_once, first_per_key
 from frostline.settings import Settings
 from frostline.sources import tables
-from frostline.sources.feeds import STATION, STATION_VARIABLES
+from frostline.sources.feeds import STATION, STATION_TAGS, STATION_VARIABLES
 from frostline.sources.tables import DAY_KEY
 
 FIRST_LINE = r"substring_index(substring_index(content, '\r\n', 1), '\n', 1)"
@@ -92,7 +92,7 @@ def station_days(newest: DataFrame, settings: Settings) -> DataFrame:
         "fetched_at",
         "content",
         f"{local_date('fetched_at', settings.time_zone)} AS fetch_date",
-        *_positions([*_DATE_COLUMNS, *(variable.name for variable in STATION_VARIABLES)]),
+        *_positions([*_DATE_COLUMNS, *STATION_TAGS, *(variable.name for variable in STATION_VARIABLES)]),
     )
     past_lines = computed_once(data_lines(located), "obs_date", _line_date()).where("obs_date < fetch_date")
     typed = past_lines.selectExpr(
@@ -100,7 +100,8 @@ def station_days(newest: DataFrame, settings: Settings) -> DataFrame:
         "file_id",
         "fetched_at",
         "line_no",
-        *(f"{variable.convert(_cell(variable.name))} AS {variable.column}" for variable in STATION_VARIABLES),
+        *(f"{measure.conversion.of_cell(_cell(measure.name))} AS {measure.column}" for measure in STATION_VARIABLES),
+        *(f"nullif({_cell(name)}, '') AS {column}" for name, column in STATION_TAGS.items()),
         f"{_cell('temp_source')} <=> {literal(settings.model_tag)} AS is_model_temp",
     )
     return first_per_key(typed, DAY_KEY, "fetched_at DESC, file_id DESC, line_no DESC").drop("line_no")

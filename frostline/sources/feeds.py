@@ -1,20 +1,19 @@
 """The three feeds, and which column each of their variables fills."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from frostline.functions.numbers import kmh_to_ms, metres_to_cm, number, whole_number
+from frostline.functions.numbers import KMH_TO_MS, METRES_TO_CM, TO_WHOLE, UNCHANGED, Conversion
 from frostline.sources import tables
 from frostline.sources.tables import Table
 
 
-@dataclass(frozen=True)
-class Variable:
-    """A variable as a feed names it, the warehouse column it fills, and how its text cells are converted."""
+class Variable(NamedTuple):
+    """A variable as a feed names it, the warehouse column it fills, and how its numbers are converted."""
 
     name: str
     column: str
-    convert: Callable[[str], str] = number
+    conversion: Conversion = UNCHANGED
 
 
 @dataclass(frozen=True)
@@ -33,27 +32,23 @@ class Feed:
         return self.deliveries.key[0]
 
 
-def _tag(cell: str) -> str:
-    return f"nullif({cell}, '')"
-
-
 # Variable names of the two JSON feeds. The daily mean is the one that a payload is useless without.
 MEAN_VARIABLE = "temperature_2m_mean"
 MEAN_UNIT = "°C"
 _COMMON_VARIABLES = (
-    Variable("weather_code", "weather_code", whole_number),
+    Variable("weather_code", "weather_code", TO_WHOLE),
     Variable(MEAN_VARIABLE, "temp_mean"),
     Variable("temperature_2m_min", "temp_min"),
     Variable("temperature_2m_max", "temp_max"),
     Variable("precipitation_sum", "precip_mm"),
     Variable("rain_sum", "rain_mm"),
     Variable("snowfall_sum", "snowfall_cm"),
-    Variable("wind_speed_10m_max", "wind_speed_ms", kmh_to_ms),
-    Variable("wind_gusts_10m_max", "wind_gust_ms", kmh_to_ms),
-    Variable("wind_direction_10m_dominant", "wind_dir_deg", whole_number),
-    Variable("relative_humidity_2m_mean", "humidity_pct", whole_number),
+    Variable("wind_speed_10m_max", "wind_speed_ms", KMH_TO_MS),
+    Variable("wind_gusts_10m_max", "wind_gust_ms", KMH_TO_MS),
+    Variable("wind_direction_10m_dominant", "wind_dir_deg", TO_WHOLE),
+    Variable("relative_humidity_2m_mean", "humidity_pct", TO_WHOLE),
     Variable("pressure_msl_mean", "pressure_hpa"),
-    Variable("cloud_cover_mean", "cloud_cover_pct", whole_number),
+    Variable("cloud_cover_mean", "cloud_cover_pct", TO_WHOLE),
 )
 GRID_VARIABLES = (
     *_COMMON_VARIABLES,
@@ -61,9 +56,9 @@ GRID_VARIABLES = (
     Variable("precipitation_hours", "precip_hours"),
     Variable("shortwave_radiation_sum", "radiation_mj_m2"),
     Variable("dew_point_2m_mean", "dew_point_c"),
-    Variable("snow_depth_max", "snow_depth_cm", metres_to_cm),
+    Variable("snow_depth_max", "snow_depth_cm", METRES_TO_CM),
 )
-FORECAST_VARIABLES = (*_COMMON_VARIABLES, Variable("precipitation_probability_max", "precip_prob_pct", whole_number))
+FORECAST_VARIABLES = (*_COMMON_VARIABLES, Variable("precipitation_probability_max", "precip_prob_pct", TO_WHOLE))
 
 # Header names of the station feed's CSV files.
 STATION_REQUIRED = ("year", "month", "day", "temp", "tmin", "tmax", "prcp")
@@ -73,13 +68,12 @@ STATION_VARIABLES = (
     Variable("tmax", "temp_max"),
     Variable("prcp", "precip_mm"),
     Variable("snwd", "snow_depth_cm"),
-    Variable("wspd", "wind_speed_ms", kmh_to_ms),
+    Variable("wspd", "wind_speed_ms", KMH_TO_MS),
     Variable("pres", "pressure_hpa"),
-    Variable("rhum", "humidity_pct", whole_number),
-    Variable("cldc", "cloud_cover_okta", whole_number),
-    Variable("temp_source", "temp_source", _tag),
-    Variable("prcp_source", "precip_source", _tag),
+    Variable("rhum", "humidity_pct", TO_WHOLE),
+    Variable("cldc", "cloud_cover_okta", TO_WHOLE),
 )
+STATION_TAGS = {"temp_source": "temp_source", "prcp_source": "precip_source"}
 
 GRID = Feed(
     code="grid",

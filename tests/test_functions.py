@@ -34,9 +34,12 @@ NOT_NUMBERS = dict.fromkeys(["+5", ".5", "5.", "NaN", "", " ", "true", "1,5", "
             numbers.number,
             {"999999999999": 999999999999, "1e12": None, "1e999999999999": None, "1e-99999999": 0, "0e50": 0},
         ),
-        (numbers.whole_number, {"2.5": 3, "-2.5": -3, "2.4999999": 2, "2147483647": 2147483647, "2147483648": None}),
-        (numbers.kmh_to_ms, {"0.18": 0.1, "0.1799999": 0, "-0.54": -0.2, "36": 10, "1e20": None}),
-        (numbers.metres_to_cm, {"0.1235": 12.4, "0.12349999": 12.3, "1e10": None}),
+        (
+            numbers.TO_WHOLE.of_cell,
+            {"2.5": 3, "-2.5": -3, "2.4999999": 2, "2147483647": 2147483647, "2147483648": None},
+        ),
+        (numbers.KMH_TO_MS.of_cell, {"0.18": 0.1, "0.1799999": 0, "-0.54": -0.2, "36": 10, "1e20": None}),
+        (numbers.METRES_TO_CM.of_cell, {"0.1235": 12.4, "0.12349999": 12.3, "1e10": None}),
         (dates.iso_date, {"2020-02-29": "2020-02-29", "2023-02-29": None, "2023-2-1": None, "2023-02-01T00:00": None}),
         (dates.iso_date, dict.fromkeys([" 2023-02-01", "2023-02-01\n", "0000-01-01", "2023"])),
     ],
@@ -45,6 +48,20 @@ def test_cells_convert_exactly_or_become_null(convert, function, expected):
     assert convert(function, list(expected)) == expected
 
 
+@pytest.mark.parametrize("conversion", [numbers.UNCHANGED, numbers.TO_WHOLE, numbers.KMH_TO_MS, numbers.METRES_TO_CM])
+def test_a_json_array_is_read_like_its_single_cells(convert, conversion):
+    plain = "0, -0.0, null, 2.5, -2.5, 0.0005, 0.0000005, 2.4999999, 999999999.999999999"
+    odd_cells = ["9999999999.5", "999999999999.9999995", "1e3", '"+5"', '" 5"', "true", "[1]", "[]", "{}"]
+    arrays = ["[]", "[[1]]", f"[{plain}]", *(f"[{plain}, {odd}]" for odd in odd_cells)]
+    one_by_one = f"text -> {numbers.number('text', conversion.decimal_type)}"
+
+    def both_ways(cell):
+        together = numbers.numbers(f"parse_json({cell})", conversion.decimal_type)
+        return f"{together} = transform(CAST(parse_json({cell}) AS array<string>), {one_by_one})"
+
+    assert convert(both_ways, arrays) == dict.fromkeys(arrays, True)
+
+
 def test_date_parts_must_be_digits_of_a_real_date(convert):
     expected = {"2020/2/29": "2020-02-29", "02023/002/01": "2023-02-01"}
     expected |= dict.fromkeys(
