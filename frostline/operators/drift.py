@@ -40,25 +40,27 @@ def sightings(feed: Feed, deliveries: DataFrame) -> DataFrame:
     )
 
 
-def schema_registry(seen: DataFrame) -> DataFrame:
-    """One row per schema of a source and station, with its first and last sighting."""
-    sighting = "struct(fetched_at, delivery_id, load_id)"
-    totals = summarise(
-        seen,
-        [*SOURCE_KEY, "fields"],
-        "count(*) AS times_seen",
-        f"min({sighting}) AS oldest",
-        f"max({sighting}) AS newest",
-    )
+def schema_registry(seen: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """One row per schema of a source and station, with its first and last sighting.
+
+    An ``earlier`` registry is carried on; it must not have counted any of the sightings yet.
+    """
+    key, sighting = [*SOURCE_KEY, "fields"], "struct(fetched_at AS seen_at, delivery_id, load_id)"
+    entries = seen.selectExpr(*key, "1L AS times_seen", f"{sighting} AS oldest", f"{sighting} AS newest")
+    if earlier is not None:
+        ends = (f"struct({end}_seen_at, {end}_delivery_id, {end}_load_id)" for end in ("first", "last"))
+        entries = entries.union(earlier.selectExpr(*key, "times_seen", *ends))
+    totals = summarise(entries, key, "sum(times_seen) AS times_seen", "min(oldest) AS oldest", "max(newest) AS newest")
     return totals.selectExpr(
-        *SOURCE_KEY,
-        "fields",
+        *key,
         "md5(fields) AS schema_hash",
         "times_seen",
-        "oldest.fetched_at AS first_seen_at",
+        "oldest.seen_at AS first_seen_at",
         "oldest.load_id AS first_load_id",
-        "newest.fetched_at AS last_seen_at",
+        "newest.seen_at AS last_seen_at",
         "newest.load_id AS last_load_id",
+        "oldest.delivery_id AS first_delivery_id",
+        "newest.delivery_id AS last_delivery_id",
     )
 
 

@@ -9,6 +9,8 @@ from frostline.settings import Settings
 from frostline.sources import tables
 from frostline.sources.feeds import FORECAST, GRID, STATION, Feed
 
+RECEIPT_COLUMNS = [name for name in tables.RECEIPTS.columns if name != "landing_no"]
+
 # Two answers to one request repeat each other when this is equal. All valid forecasts of an issue count as one,
 # because an issued forecast never changes, while each invalid one is kept as evidence.
 _CONTENT = {
@@ -84,7 +86,7 @@ def with_receipt(feed: Feed, inspected: DataFrame, settings: Settings) -> DataFr
 
 def receipts(feed: Feed, inspected: DataFrame, settings: Settings) -> DataFrame:
     """One receipt per delivery."""
-    return with_receipt(feed, inspected, settings).selectExpr(*tables.RECEIPTS.columns)
+    return with_receipt(feed, inspected, settings).selectExpr(*RECEIPT_COLUMNS)
 
 
 def stored_ids(feed: Feed, stored: DataFrame) -> DataFrame:

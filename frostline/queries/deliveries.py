@@ -65,8 +65,9 @@ def request_year_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_registry(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The stored registry of every schema that each source has sent for each station."""
-    sighted = open_layers(spark, data_dir).schema_registry
-    return open_warehouse(spark, warehouse_dir).upsert(tables.SCHEMA_REGISTRY, sighted).rows
+    sighted = open_layers(spark, data_dir).schema_registry.selectExpr("*", "NULL AS landing_no")
+    registry = open_warehouse(spark, warehouse_dir).upsert(tables.SCHEMA_REGISTRY, sighted).rows
+    return registry.drop("first_delivery_id", "last_delivery_id", "landing_no")
 
 
 def schema_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -241,7 +241,7 @@ RECEIPTS = Table(
     "meta",
     "receipts",
     f"""source_code string, delivery_id bigint, load_id bigint, station_id string, fetched_at timestamp,
-    period_from date, {_VERDICT}, records int, last_date date, fields string""",
+    period_from date, {_VERDICT}, records int, last_date date, fields string, landing_no bigint""",
     ("source_code", "delivery_id"),
 )
 MARKS = Table(
@@ -260,7 +260,8 @@ SCHEMA_REGISTRY = Table(
     "meta",
     "schema_registry",
     """source_code string, station_id string, fields string, schema_hash string, times_seen bigint,
-    first_seen_at timestamp, first_load_id bigint, last_seen_at timestamp, last_load_id bigint""",
+    first_seen_at timestamp, first_load_id bigint, last_seen_at timestamp, last_load_id bigint,
+    first_delivery_id bigint, last_delivery_id bigint, landing_no bigint""",
     (*SOURCE_KEY, "fields"),
 )
 LOAD_JOURNAL = Table(

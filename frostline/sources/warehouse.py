@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.functions import expr
 
+from frostline.functions.literals import literals
 from frostline.sources import files
 from frostline.sources.tables import Table
 
@@ -57,6 +58,26 @@ class Warehouse:
         """The stored rows of just those parts that ``rows`` fall into."""
         return self.read(table, {part for (part,) in rows.selectExpr(table.partition).distinct().collect()})
 
+    def read_matching(
+        self, table: Table, rows: DataFrame, ids: str | None = None, dates: str | None = None
+    ) -> DataFrame:
+        """The stored rows that may share a value with ``rows`` in a column of ``ids``, or one of ``dates`` or years.
+
+        A table that grows by appends is clustered by both, so Parquet statistics let a recent batch skip the old files.
+        Of ids only the range is gathered; the distinct dates are bounded by the calendar.
+        """
+        if not self.holds(table):
+            return self.read(table)
+        ids, dates = ids or "NULL", dates or "NULL"
+        lowest, highest, days = rows.selectExpr(f"min({ids})", f"max({ids})", f"collect_set({dates})").first()
+        by_id = "false" if lowest is None else f"{ids} BETWEEN {lowest} AND {highest}"
+        by_date = f"{dates} IN ({literals(days)})" if days else "false"
+        return self.read(table).where(f"{by_id} OR {by_date}")
+
+    def next_write(self, table: Table) -> int:
+        """The number that the table's next write will have."""
+        return max(map(_number, self._finished_writes(table)), default=0) + 1
+
     def highest(self, table: Table, column: str) -> int:
         """The greatest id in a column, or 0."""
         if not self.holds(table):
@@ -121,8 +142,7 @@ class Warehouse:
         return [marker.removesuffix("/_SUCCESS") for marker in markers]
 
     def _write(self, table: Table, rows: DataFrame, mode: str) -> Written:
-        number = max(map(_number, self._finished_writes(table)), default=0) + 1
-        folder = f"{self._home(table)}/{number:09d}-{mode}-{uuid.uuid4().hex[:8]}"
+        folder = f"{self._home(table)}/{self.next_write(table):09d}-{mode}-{uuid.uuid4().hex[:8]}"
         rows = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.types.items()))
         if table.partition:
             rows = rows.selectExpr("*", f"{table.partition} AS part").hint("rebalance", "part")

@@ -5,7 +5,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from frostline.functions.literals import literal
 from frostline.operators.forecasts import issued_forecasts
 from frostline.sources import tables
 from frostline.sources.inbox import Inbox
@@ -15,12 +14,9 @@ from frostline.streaming.sink import BUNDLES_PER_BATCH, start_merging
 
 
 def append_forecasts(warehouse: Warehouse, handed_in: DataFrame) -> None:
-    """Append the forecasts whose key is new. Only stored issues as recent as the batch's are compared with it."""
-    oldest_issue = handed_in.selectExpr("min(issue_date)").first()[0]
-    if oldest_issue is not None:
-        stored = warehouse.read(tables.MODEL_FORECASTS).where(f"issue_date >= {literal(oldest_issue)}")
-        unseen = issued_forecasts(handed_in).join(stored, list(FORECAST_KEY), "left_anti")
-        warehouse.append(tables.MODEL_FORECASTS, unseen)
+    """Append the forecasts whose key is new. Only stored issues of the batch's dates are compared with it."""
+    stored = warehouse.read_matching(tables.MODEL_FORECASTS, handed_in, dates="issue_date")
+    warehouse.append(tables.MODEL_FORECASTS, issued_forecasts(handed_in).join(stored, list(FORECAST_KEY), "left_anti"))
 
 
 def stream_forecast_ledger(

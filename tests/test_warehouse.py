@@ -61,6 +61,17 @@ def test_replacing_parts_leaves_the_files_of_other_years_alone(warehouse, frame)
     assert warehouse.read(table, [2021]).inputFiles() == files_of_2021
 
 
+def test_a_batch_is_compared_only_with_the_stored_rows_it_could_match(warehouse, frame):
+    table = tables.FORECAST_RESPONSES
+    warehouse.append(table, frame(table, [{"issue_date": f"2023-01-0{number}"} for number in range(1, 8)]))
+    batch = frame(
+        table, [{"response_id": 3, "issue_date": "2023-01-01"}, {"response_id": 4, "issue_date": "2023-01-07"}]
+    )
+    assert values(warehouse.read_matching(table, batch, dates="issue_date"), "response_id") == [1, 7]
+    assert values(warehouse.read_matching(table, batch, "response_id", "issue_date"), "response_id") == [1, 3, 4, 7]
+    assert warehouse.read_matching(table, frame(table), ids="response_id").isEmpty()
+
+
 def test_compaction_keeps_the_rows_and_supersedes_the_earlier_writes(warehouse, codes):
     table = tables.WEATHER_CODES
     appended = [warehouse.append(table, codes("", number)).folder for number in (1, 2)]
