@@ -15,7 +15,7 @@ from frostline.plans.forecast import issue_forecasts
 from frostline.plans.ingest import ingest
 from frostline.plans.quality import check_quality
 from frostline.plans.replay import restore
-from frostline.plans.transform import as_built, transform
+from frostline.plans.transform import as_built, still_blocked, transform
 from frostline.quality.rules import ALL_RULES, rules_named
 from frostline.runtime import build_session
 from frostline.settings import DEFAULTS, Settings
@@ -80,14 +80,19 @@ def _check(layers: Layers, warehouse: Warehouse, options: argparse.Namespace) ->
     return result.by_station().where("blocking").isEmpty()
 
 
+def _trusted_days(layers: Layers, warehouse: Warehouse) -> DataFrame:
+    return layers.current_days.join(still_blocked(warehouse), "station_id", "left_anti")
+
+
 def _evaluate(layers: Layers, warehouse: Warehouse, options: argparse.Namespace) -> bool:
-    evaluate_models(layers.current_days, warehouse, layers.now, layers.settings)
+    evaluate_models(_trusted_days(layers, warehouse), warehouse, layers.now, layers.settings)
     reports.mae_by_horizon(warehouse.read(tables.MODEL_QUALITY), layers.settings).show(options.rows, truncate=False)
     return True
 
 
 def _forecast(layers: Layers, warehouse: Warehouse, options: argparse.Namespace) -> bool:
-    issue_forecasts(layers.current_days, warehouse, layers.now, layers.settings).show(options.rows, truncate=False)
+    issued = issue_forecasts(_trusted_days(layers, warehouse), warehouse, layers.now, layers.settings)
+    issued.show(options.rows, truncate=False)
     return transform(layers, warehouse, only_forecasts=True).status == "success"
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import broadcast
 
 from frostline.functions.literals import literal
-from frostline.operators.rows import summarise, top_per_key
+from frostline.operators.rows import first_per_key, summarise, top_per_key
 from frostline.quality.rules import Rule
 
 SAMPLE_ROWS = 5
@@ -99,6 +99,14 @@ def rule_report(findings: Sequence[Finding], tallies: DataFrame) -> DataFrame:
     )
 
 
+def blocked_stations(journal: DataFrame) -> DataFrame:
+    """The stations that some rule blocked when it last ran."""
+    last_runs = summarise(journal, ["rule_code"], "max_by(checked_at, result_id) AS checked_at")
+    last_results = journal.join(broadcast(last_runs), ["rule_code", "checked_at"])  # one row per rule
+    latest = first_per_key(last_results, ["station_id", "rule_code"], "result_id DESC")
+    return latest.where(_BLOCKS).selectExpr("station_id").distinct()
+
+
 def verdicts(results: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Results totalled per key. A failed critical rule blocks publication, and so does any rule that couldn't run."""
 

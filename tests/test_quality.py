@@ -7,6 +7,7 @@ from frostline.layers import LandedLayers
 from frostline.operators.history import current_days
 from frostline.plans.quality import check_quality
 from frostline.quality import checks, rules
+from frostline.quality.results import blocked_stations
 from frostline.quality.rules import Rule
 from frostline.queries.checks import staging_quality_report
 from frostline.settings import DEFAULTS
@@ -89,6 +90,18 @@ def test_a_rule_that_cannot_run_blocks_and_stops_no_other(frame, layers, warehou
     assert warehouse.read(tables.CHECK_RESULTS).count() == 9 + 2
 
 
+def test_only_the_last_run_of_a_rule_keeps_a_station_blocked(frame):
+    logged = [
+        ("2023-02-01", "gone since", "failed", "critical"),
+        ("2023-02-02", "mended", "failed", "critical"),
+        ("2023-02-02", "mended", "passed", "critical"),
+        ("2023-02-02", "warned", "failed", "warning"),
+        ("2023-02-02", "broken", "failed", "critical"),
+    ]
+    rows = [dict(zip(("checked_at", "station_id", "status", "severity"), row, strict=True)) for row in logged]
+    assert values(blocked_stations(frame(tables.CHECK_RESULTS, rows, rule_code="rule")), "station_id") == ["broken"]
+
+
 def test_a_missing_table_breaks_only_the_rules_that_need_it(spark, tmp_path):
     add_bundle(tmp_path, tables.GRID_RESPONSES, [response("2023-02-01", 2)])
     add_bundle(tmp_path, tables.STATION_LISTINGS, [{"listed_at": "2023-01-01"}])
