@@ -88,6 +88,15 @@ def test_work_goes_to_the_folder_that_the_session_names(spark):
     assert new_folder(spark, "work").startswith(named) and new_folder(spark, "work") != new_folder(spark, "work")
 
 
+def test_a_checkpoint_outlives_everything_that_executors_hold(spark):
+    rows = checkpoint(spark.range(100).repartition(4).selectExpr("reflect('java.util.UUID', 'randomUUID') AS token"))
+    before = values(rows, "token")
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert spark._jsc.getPersistentRDDs().isEmpty()
+    assert values(rows, "token") == before
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
