@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from datetime import UTC, date, datetime
 
-type Value = str | int | float | date | datetime
+Value = str | int | float | date | datetime
 
 
 def literal(value: Value) -> str:

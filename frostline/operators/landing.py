@@ -98,6 +98,7 @@ def load_outcomes(loads: DataFrame, received: DataFrame, stored: DataFrame) -> D
     """Loads with the counts of what they brought, and an ``outcome`` that takes validation into account.
 
     An invalid JSON document means that the source misbehaved; an invalid station file spoils only its own year.
+    A load that was logged while it ran, and again when it ended, counts as it ended.
     """
     key = ["source_code", "load_id"]
     marked = received.join(stored.selectExpr("*", "true AS is_stored"), list(tables.RECEIPTS.key), "left")
@@ -110,7 +111,8 @@ def load_outcomes(loads: DataFrame, received: DataFrame, stored: DataFrame) -> D
              ELSE 'success'
         END"""
     return (
-        loads.join(totals, key, "left")
+        first_per_key(loads, key, "finished_at DESC NULLS LAST")
+        .join(totals, key, "left")
         .selectExpr(*tables.LOAD_LOG.columns, *(f"coalesce({name}, 0) AS {name}" for name in _PAYLOAD_COUNTS))
         .selectExpr("*", f"{outcome} AS outcome")
     )

@@ -17,7 +17,7 @@ from frostline.operators.station_files import data_lines
 from frostline.settings import Settings
 from frostline.sources.tables import DAY_KEY, FORECAST_KEY, SOURCE_KEY
 
-type Bounds = Mapping[str, tuple[int, int | None]]
+Bounds = Mapping[str, tuple[int, int | None]]
 
 # The plausible range of each measure, limits included; None leaves it open upwards.
 GRID_BOUNDS: Bounds = {

@@ -6,10 +6,14 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+
 _CONCURRENT_ACTIONS = 8
 _folder_lock = threading.Lock()
 
@@ -64,7 +68,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side, wait for all, and return their results in order."""
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
@@ -73,5 +77,6 @@ def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
 
 def describe(error: BaseException) -> str:
     """One line about an error, for a journal."""
-    first_line = str(error).strip().partition("\n")[0]
+    cause = error.java_exception.toString() if isinstance(error, Py4JJavaError) else error
+    first_line = str(cause).strip().partition("\n")[0]
     return f"{type(error).__name__}: {first_line}"

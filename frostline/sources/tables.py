@@ -270,6 +270,7 @@ LOAD_JOURNAL = Table(
     f"""{LOAD_LOG.schema}, payloads_received bigint, payloads_invalid bigint, payloads_new bigint,
     payloads_unchanged bigint, records_received bigint, outcome string""",
     ("load_id",),
+    partition="unix_seconds(started_at) DIV (30 * 24 * 3600)",
 )
 INGEST_RUNS = Table(
     "meta", "ingest_runs", "run_id bigint, loads bigint, status string, failed_sources array<string>", ("run_id",)

@@ -105,11 +105,12 @@ class Warehouse:
         return self.append(table, rows.join(self.read(table), list(table.key), "left_anti"))
 
     def upsert(self, table: Table, rows: DataFrame) -> Written:
-        """Add ``rows`` in place of any stored rows with the same key."""
+        """Add ``rows`` in place of any stored rows with the same key, which must stay within its part."""
         if not self.holds(table):
             return self.replace(table, rows)
-        others = self.read(table).join(rows, list(table.key), "left_anti")
-        return self.replace(table, others.unionByName(rows.selectExpr(*table.columns)))
+        stored = self.read_parts_of(table, rows) if table.partition else self.read(table)
+        merged = stored.join(rows, list(table.key), "left_anti").unionByName(rows.selectExpr(*table.columns))
+        return self.replace_parts(table, merged) if table.partition else self.replace(table, merged)
 
     def compact(self, table: Table) -> Written:
         """Rewrite a table that many small appends have built up as one write of well-sized files."""
