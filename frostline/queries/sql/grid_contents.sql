@@ -1,12 +1,9 @@
 -- For each grid response, a text that is equal exactly when the request and the content are.
 -- uses: json_deliveries
-WITH leaves AS (
-    SELECT response_id, fullkey,
-           if(type IN ('BIGINT', 'UBIGINT', 'DOUBLE'), atom::DOUBLE::VARCHAR, coalesce(atom::VARCHAR, type)) AS leaf
-    FROM (FROM json_deliveries WHERE source_code = 'grid' AND json_type(doc) = 'OBJECT'), json_tree(doc)
-    WHERE fullkey NOT IN ('$.generationtime_ms', '$."generationtime_ms"')
-), flattened AS (
-    SELECT response_id, md5(string_agg(fullkey || '=' || leaf ORDER BY fullkey)) AS digest FROM leaves GROUP BY ALL
-)
-SELECT response_id, concat_ws(' ', period_from, period_to, coalesce(digest, payload)) AS content
-FROM grid_responses LEFT JOIN flattened USING (response_id)
+SELECT response_id,
+       concat_ws(' ', period_from, period_to,
+                 md5(CASE WHEN json_type(doc) = 'OBJECT'
+                          THEN json_normalize(json_merge_patch(doc, '{"generationtime_ms": null}'))::VARCHAR
+                          ELSE payload END)) AS content
+FROM json_deliveries
+WHERE source_code = 'grid'

@@ -1,17 +1,20 @@
+from datetime import timedelta
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.functions import expr
 
 from frostline.layers import LandedLayers
 from frostline.operators.operations import recent_transform_runs
-from frostline.plans.transform import publish_marts
+from frostline.plans.replay import replay_facts
+from frostline.plans.transform import publish_marts, transform
 from frostline.quality.rules import Rule
 from frostline.queries.context import BrokenRuleError
 from frostline.queries.core import weather_code_dim
 from frostline.settings import DEFAULTS
 from frostline.sources import tables
 from frostline.sources.warehouse import Warehouse
-from tests.building import CODES, NOW, add_bundle, series, values
+from tests.building import CODES, NOW, add_bundle, response, series, values
 
 
 @pytest.fixture
@@ -70,6 +73,28 @@ def test_a_step_that_fails_is_journalled_and_leaves_its_table_readable(with_fact
     assert "stop" in last.error_message
 
 
+def test_a_replay_turns_revisions_into_versions_and_can_be_repeated(frame, warehouse):
+    revisions = [response("2023-02-01", 1, f"2023-02-0{mean}", temperature_2m_mean=[mean]) for mean in (2, 9)]
+    layers = LandedLayers(warehouse, NOW).using(grid_responses=frame(tables.GRID_RESPONSES, revisions))
+    for _ in range(2):
+        facts = replay_facts(layers, warehouse, [NOW, NOW - timedelta(days=7)])
+        assert values(facts, "temp_mean", "valid_from", "valid_to") == [
+            (2, "2023-02-03 12:00", "2023-02-10 12:00"),
+            (9, "2023-02-10 12:00", None),
+        ]
+
+
+def test_a_refresh_appends_once_and_rewrites_only_what_depends_on_forecasts(frame, with_facts, warehouse):
+    issued = {"model_code": "ridge", "issue_date": "2020-01-02", "target_date": "2020-01-02", "lead_days": 0}
+    daily_files = warehouse.read(tables.DAILY_MART).inputFiles()
+    for mean in (3, 30):
+        layers = with_facts().using(model_forecasts=frame(tables.MODEL_FORECASTS, [issued], temp_mean=mean))
+        assert transform(layers, warehouse, only_forecasts=True).status == "success"
+        assert values(warehouse.read(tables.FORECAST_MART), "temp_mean", "cold_streak_days") == [(3, 2)]
+    assert warehouse.read(tables.LEDGER).count() == 1
+    assert warehouse.read(tables.DAILY_MART).inputFiles() == daily_files
+
+
 def test_a_code_list_with_a_repeat_is_not_published(spark, tmp_path, warehouse):
     add_bundle(tmp_path, tables.WEATHER_CODES, CODES * 2)
     with pytest.raises(BrokenRuleError, match="twice"):
