@@ -1,0 +1,50 @@
+"""A join and a running total that stay spread over the cluster when one key holds a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql.functions import broadcast
+
+from frostline.operators.placement import shuffle_partitions
+from frostline.operators.rows import summarise
+
+BROADCAST_BYTES = 32 << 20
+_NARROW_ROW_BYTES = "64"
+_RANGES_PER_PARTITION = 4
+
+
+def fits_broadcast(table: DataFrame, row_bytes: str = _NARROW_ROW_BYTES) -> bool:
+    """Whether a checkpointed ``table`` is small enough to broadcast, with ``row_bytes`` as the size of each row."""
+    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] < BROADCAST_BYTES
+
+
+def attach(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: str, row_bytes: str = _NARROW_ROW_BYTES
+) -> DataFrame:
+    """Left join of ``rows``, in which a key may be hot, with a checkpointed ``table``, in which none is.
+
+    A small table is broadcast. Otherwise the rows are salted by ``spread``, an expression that varies within a key,
+    and each table row goes only to the salts that ask for it.
+    """
+    if fits_broadcast(table, row_bytes):
+        return rows.join(broadcast(table), list(keys), "left")
+    salted = rows.selectExpr("*", f"pmod(xxhash64({spread}), {shuffle_partitions(rows.sparkSession)}) AS _salt")
+    asked_for = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+    return salted.join(asked_for.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
+
+
+def with_offsets(rows: DataFrame, name: str, amount: str, key: str, order: str, span: int, ties: str = "") -> DataFrame:
+    """Add ``name``: the sum of ``amount`` over the rows of the same ``key`` that come earlier by ``order``, ``ties``.
+
+    ``order`` is an integer spread evenly over ``0 <= order < span``. Rows are summed within ranges of it, and each
+    range starts at the total of the ranges before it, so no key is sorted in one task.
+    """
+    width = span // (_RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)) + 1
+    ranged = rows.selectExpr("*", f"{order} DIV {width} AS _range")
+    bases = summarise(ranged, [key, "_range"], f"sum({amount}) AS _total").selectExpr(
+        key, "_range", f"sum(_total) OVER (PARTITION BY {key} ORDER BY _range) - _total AS _base"
+    )
+    ordering = ", ".join(filter(None, (order, ties)))
+    so_far = f"sum({amount}) OVER (PARTITION BY {key}, _range ORDER BY {ordering} ROWS UNBOUNDED PRECEDING)"
+    offset = f"_base + {so_far} - {amount} AS {name}"
+    return ranged.join(bases, [key, "_range"]).selectExpr("*", offset).drop("_range", "_base")
