@@ -1,5 +1,9 @@
 """Read-only questions about paths, answered by whichever file system Spark uses for them."""
 
+from string import punctuation
+from urllib.parse import quote
+
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from frostline.sources.tables import Table
@@ -16,6 +20,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toString()
 
 
+def in_task(uri: str) -> tuple[FileSystem, str]:
+    """The Arrow file system and path by which a Python task reaches a qualified URI."""
+    return FileSystem.from_uri(quote(uri, safe=punctuation))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)

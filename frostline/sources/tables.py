@@ -50,6 +50,11 @@ _FACT_VALUES = f"""{_TEMPERATURES}, temp_source string, {_measures("temp_mean_st
     wind_dir_deg int, {_measures("pressure_hpa")}, humidity_pct int, cloud_cover_pct int,
     {_measures("dew_point_c", "radiation_mj_m2")}, weather_code int"""
 
+# Recent days are revised daily, so their parts are small: a month of a quarter of the stations. The backfilled past
+# hardly changes, and is kept by year so as not to scatter it over thousands of files.
+_DAY_PART = """if(obs_date < DATE '2022-01-01', year(obs_date),
+    year(obs_date) * 1000 + month(obs_date) * 10 + pmod(xxhash64(station_id), 4))"""
+
 STAMP_COLUMNS = tuple(_types(_STAMP))
 FACT_VALUES = tuple(_types(_FACT_VALUES))  # a change in any of these makes a new version of a day
 
@@ -119,7 +124,7 @@ CLEAN_GRID = Table(
     {_measures("pressure_hpa")}, cloud_cover_pct int, {_measures("dew_point_c", "snow_depth_cm")}""",
     DAY_KEY,
 )
-LIVE_GRID = Table("staging", "live_grid", CLEAN_GRID.schema, DAY_KEY, partition="year(obs_date)")
+LIVE_GRID = Table("staging", "live_grid", CLEAN_GRID.schema, DAY_KEY, partition=_DAY_PART)
 CLEAN_STATION = Table(
     "staging",
     "clean_station",
@@ -175,7 +180,8 @@ DAILY_FACTS = Table(
     f"""version_id bigint, station_id string, station_key bigint, obs_date date, {_FACT_VALUES}, response_id bigint,
     file_id bigint, valid_from timestamp, valid_to timestamp, opened_by_run bigint, closed_by_run bigint""",
     ("version_id",),
-    partition="year(obs_date)",
+    # The versions that a run closes get a part of their own, which no later run rewrites.
+    partition=f"if(valid_to IS NULL, {_DAY_PART}, -coalesce(closed_by_run, 0))",
 )
 MODEL_FORECASTS = Table(
     "core",
@@ -241,9 +247,16 @@ RECEIPTS = Table(
     "meta",
     "receipts",
     f"""source_code string, delivery_id bigint, load_id bigint, station_id string, fetched_at timestamp,
-    period_from date, {_VERDICT}, records int, last_date date, fields string, landing_no bigint""",
+    period_from date, {_VERDICT}, records int, last_date date, fields string""",
     ("source_code", "delivery_id"),
 )
+SIGHTINGS = Table(
+    "meta",
+    "sightings",
+    """source_code string, delivery_id bigint, load_id bigint, station_id string, fetched_at timestamp, fields string,
+    landing_no bigint""",
+    RECEIPTS.key,
+)
 MARKS = Table(
     "meta",
     "marks",
@@ -275,11 +288,18 @@ LOAD_JOURNAL = Table(
 INGEST_RUNS = Table(
     "meta", "ingest_runs", "run_id bigint, loads bigint, status string, failed_sources array<string>", ("run_id",)
 )
+TRANSFORM_RUNS = Table(
+    "meta",
+    "transform_runs",
+    """transform_run_id bigint, station_id string, started_at timestamp, finished_at timestamp, status string,
+    error_message string""",
+    ("transform_run_id",),
+)
 TRANSFORM_STEPS = Table(
     "meta",
     "transform_steps",
-    """transform_run_id bigint, started_at timestamp, run_status string, step int, target_table string, status string,
-    row_count bigint, duration_ms bigint, message string""",
+    """transform_run_id bigint, step string, target_table string, status string, rows_after bigint, duration_ms int,
+    message string""",
     ("transform_run_id", "step"),
 )
 CHECK_RESULTS = Table(

@@ -8,12 +8,14 @@ rows, and a DataFrame keeps showing the rows it was read with. One job writes a
 import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.functions import expr
 
 from frostline.functions.literals import literals
+from frostline.operators.rows import summarise
 from frostline.sources import files
 from frostline.sources.tables import Table
 
@@ -56,7 +58,7 @@ class Warehouse:
 
     def read_parts_of(self, table: Table, rows: DataFrame) -> DataFrame:
         """The stored rows of just those parts that ``rows`` fall into."""
-        return self.read(table, {part for (part,) in rows.selectExpr(table.partition).distinct().collect()})
+        return self.read(table, set(rows.selectExpr(f"collect_set({table.partition})").first()[0]))
 
     def read_matching(
         self, table: Table, rows: DataFrame, ids: str | None = None, dates: str | None = None
@@ -71,8 +73,7 @@ class Warehouse:
         ids, dates = ids or "NULL", dates or "NULL"
         lowest, highest, days = rows.selectExpr(f"min({ids})", f"max({ids})", f"collect_set({dates})").first()
         by_id = "false" if lowest is None else f"{ids} BETWEEN {lowest} AND {highest}"
-        by_date = f"{dates} IN ({literals(days)})" if days else "false"
-        return self.read(table).where(f"{by_id} OR {by_date}")
+        return self.read(table).where(f"{by_id} OR {_among(dates, days)}")
 
     def next_write(self, table: Table) -> int:
         """The number that the table's next write will have."""
@@ -100,9 +101,21 @@ class Warehouse:
             raise ValueError(f"{table.name} is partitioned: replace its parts instead")
         return self._write(table, rows, "append")
 
-    def append_unseen(self, table: Table, rows: DataFrame) -> Written:
-        """Add those of ``rows`` whose key isn't stored yet. Doing so twice adds nothing."""
-        return self.append(table, rows.join(self.read(table), list(table.key), "left_anti"))
+    def append_unseen(self, table: Table, rows: DataFrame, dates: str | None = None) -> Written:
+        """Add those of ``rows``, which have distinct keys, whose key isn't stored yet. Doing so twice adds nothing.
+
+        ``dates`` names a date in the key. Both sides are then first reduced to a checksum of their keys per date, and
+        only the dates on which those differ are joined, so the shuffle grows with what is new and not with the table.
+        """
+        if not self.holds(table):
+            return self.append(table, rows)
+        stored = self.read(table)
+        if dates:
+            offered = _key_checksums(table, rows, dates)
+            known = _key_checksums(table, stored.where(_among(dates, offered)), dates)
+            differing = _among(dates, [day for day in offered if offered[day] != known.get(day)])
+            rows, stored = rows.where(differing), stored.where(differing)
+        return self.append(table, rows.join(stored, list(table.key), "left_anti"))
 
     def upsert(self, table: Table, rows: DataFrame) -> Written:
         """Add ``rows`` in place of any stored rows with the same key, which must stay within its part."""
@@ -112,6 +125,10 @@ class Warehouse:
         merged = stored.join(rows, list(table.key), "left_anti").unionByName(rows.selectExpr(*table.columns))
         return self.replace_parts(table, merged) if table.partition else self.replace(table, merged)
 
+    def appends(self, table: Table) -> int:
+        """How many appends a reader of the table has to open."""
+        return 0 if table.partition else sum(_mode(folder) == "append" for folder in self._live_folders(table))
+
     def compact(self, table: Table) -> Written:
         """Rewrite a table that many small appends have built up as one write of well-sized files."""
         return self.replace(table, self.read(table).hint("rebalance"))
@@ -128,11 +145,9 @@ class Warehouse:
         folders = folders[max(replacements, default=0) :]
         if not table.partition:
             return folders
-        newest = {
-            int(path.rpartition("=")[2]): path
-            for folder in folders
-            for path in files.matching(self.spark, f"{folder}/part=*")
-        }
+        live = set(folders)
+        written = (path.rpartition("/part=") for path in files.matching(self.spark, f"{self._home(table)}/*/part=*"))
+        newest = {int(part): f"{folder}/part={part}" for folder, _, part in written if folder in live}
         return [path for part, path in newest.items() if parts is None or part in parts]
 
     def _home(self, table: Table) -> str:
@@ -154,6 +169,15 @@ class Warehouse:
         return Written(self.spark, table, folder, observation)
 
 
+def _among(column: str, values: Collection[date | int]) -> str:
+    return f"{column} IN ({literals(values)})" if values else "false"
+
+
+def _key_checksums(table: Table, rows: DataFrame, dates: str) -> dict[date, tuple[int, int]]:
+    """The number and combined hash of the keys on each date. The dates are bounded by the calendar."""
+    return dict(summarise(rows, [dates], f"struct(count(*), bit_xor(xxhash64({', '.join(table.key)})))").collect())
+
+
 def _number(folder: str) -> int:
     return int(folder.rpartition("/")[2].split("-")[0])
 

@@ -1,3 +1,4 @@
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -50,14 +51,14 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(warehouse, codes):
     assert values(warehouse.read(table), "description") == ["kept", "later"]
 
 
-def test_replacing_parts_leaves_the_files_of_other_years_alone(warehouse, frame):
+def test_replacing_parts_leaves_the_files_of_other_parts_alone(warehouse, frame):
     table = tables.DAILY_FACTS
     warehouse.replace(table, frame(table, series("2021-12-31", [1, 2, 3])))
     files_of_2021 = warehouse.read(table, [2021]).inputFiles()
-    written = warehouse.replace_parts(table, frame(table, series("2022-06-01", [20])))
+    written = warehouse.replace_parts(table, frame(table, series("2022-01-20", [20])))
     warehouse.replace_parts(table, frame(table))
     assert written.rows.columns == table.columns
-    assert values(warehouse.read(table), "obs_date", "temp_mean") == [("2021-12-31", 1), ("2022-06-01", 20)]
+    assert values(warehouse.read(table), "obs_date", "temp_mean") == [("2021-12-31", 1), ("2022-01-20", 20)]
     assert warehouse.read(table, [2021]).inputFiles() == files_of_2021
 
 
@@ -72,10 +73,21 @@ def test_a_batch_is_compared_only_with_the_stored_rows_it_could_match(warehouse,
     assert warehouse.read_matching(table, frame(table), ids="response_id").isEmpty()
 
 
+def test_an_append_joins_only_the_dates_that_have_something_new(warehouse, frame, monkeypatch, capsys):
+    table = tables.MODEL_FORECASTS
+    issued = [{"issue_date": f"2023-01-0{number}", "model_code": "ridge"} for number in (1, 2, 3)]
+    warehouse.append(table, frame(table, issued, target_date="2023-01-05"))
+    offered = frame(table, [*issued[:2], issued[2] | {"model_code": "boosted"}], target_date="2023-01-05")
+    append = warehouse.append
+    monkeypatch.setattr(warehouse, "append", lambda table, rows: rows.explain("formatted") or append(table, rows))
+    assert [warehouse.append_unseen(table, offered, dates="issue_date").row_count for _ in range(2)] == [1, 0]
+    assert re.search(r"PushedFilters:.*EqualTo\(issue_date,2023-01-03\)", capsys.readouterr().out)
+
+
 def test_compaction_keeps_the_rows_and_supersedes_the_earlier_writes(warehouse, codes):
     table = tables.WEATHER_CODES
     appended = [warehouse.append(table, codes("", number)).folder for number in (1, 2)]
-    assert warehouse.superseded(table) == []
+    assert warehouse.superseded(table) == [] and warehouse.appends(table) == 2
     warehouse.compact(table)
     assert values(warehouse.read(table), "code") == [1, 2] and len(warehouse.read(table).inputFiles()) == 1
     assert warehouse.superseded(table) == [f"file:{folder}" for folder in appended]
