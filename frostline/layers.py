@@ -78,6 +78,10 @@ class Layers:
         concurrently(self.spark, (partial(keep, name) for name in names))
         return self.using(**kept)
 
+    def by_station(self, *shared: str) -> Self:
+        """The same layers with the current days shuffled once, by station, for all that need the ``shared`` columns."""
+        return self.using(current_days=history.station_series(self.daily_facts, shared))
+
     def _payloads(self, table: Table) -> DataFrame:
         return spread_for_parsing(self.source.read(table), *table.key)
 
@@ -132,6 +136,14 @@ class Layers:
     def check_results(self) -> DataFrame:
         return self.source.read(tables.CHECK_RESULTS)
 
+    @cached_property
+    def transform_runs(self) -> DataFrame:
+        return self.source.read(tables.TRANSFORM_RUNS)
+
+    @cached_property
+    def transform_steps(self) -> DataFrame:
+        return self.source.read(tables.TRANSFORM_STEPS)
+
     # What the deliveries are worth
 
     @cached_property

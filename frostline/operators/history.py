@@ -1,11 +1,14 @@
 """The versioned history of station days. A revision closes the open version and opens another; nothing is lost."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from frostline.functions.literals import literal
-from frostline.operators.rows import first_per_key, union_all, with_ids
+from frostline.operators.placement import spread_by_station
+from frostline.operators.rows import first_per_key, union_all, with_ids, with_previous
+from frostline.settings import Settings
 from frostline.sources import tables
 from frostline.sources.tables import DAY_KEY, FACT_VALUES
 
@@ -36,6 +39,19 @@ def current_days(facts: DataFrame) -> DataFrame:
     return usable_days(open_versions(facts))
 
 
+def station_series(facts: DataFrame, shared: Sequence[str] = ()) -> DataFrame:
+    """The current days after a single shuffle, by station, which serves norms, streaks and features alike.
+
+    Spark reuses a shuffle only among branches that ask it for the same rows and columns. No later filter on dates can
+    pass the window, and its order names the ``shared`` columns, so that no branch prunes them. Asking for any other
+    column costs a second shuffle, but changes no result.
+    """
+    versions = spread_by_station(open_versions(facts).where("station_id IS NOT NULL AND temp_mean IS NOT NULL"))
+    order = ", ".join(dict.fromkeys(["obs_date", "version_id DESC", "temp_mean", *shared]))
+    is_older = f"obs_date <=> lag(obs_date) OVER (PARTITION BY station_id ORDER BY {order}) AS _is_older"
+    return versions.selectExpr("*", is_older).where("NOT _is_older").drop("_is_older")
+
+
 def changed_days(facts: DataFrame, golden: DataFrame) -> DataFrame:
     """The golden rows that are new or differ from their open version. Other lineage alone is no change."""
     newest = first_per_key(open_versions(facts), DAY_KEY, "version_id DESC")
@@ -75,3 +91,22 @@ def audit_trail(facts: DataFrame, run_id: int) -> DataFrame:
         "valid_from",
         "valid_to",
     )
+
+
+def change_log(facts: DataFrame, settings: Settings) -> DataFrame:
+    """Each version that follows another of its day: what changed, and whether the day crossed the heating threshold."""
+    paired = with_previous(facts, DAY_KEY, "version_id", "version_id", ["version_id", *FACT_VALUES])
+    changed = ", ".join(f"if({name} <=> previous.{name}, NULL, '{name}')" for name in FACT_VALUES)
+    threshold = literal(settings.heating_threshold)
+    return paired.where("previous IS NOT NULL").selectExpr(
+        "version_id",
+        "previous.version_id AS previous_version_id",
+        *DAY_KEY,
+        "valid_from AS revised_at",
+        f"array_compact(array({changed})) AS changed_columns",
+        "previous.temp_mean AS temp_mean_before",
+        "temp_mean AS temp_mean_after",
+        "previous.temp_source AS temp_source_before",
+        "temp_source AS temp_source_after",
+        f"(previous.temp_mean < {threshold}) != (temp_mean < {threshold}) AS crosses_threshold",
+    )

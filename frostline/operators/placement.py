@@ -1,9 +1,13 @@
 """The few places where Spark is told how to distribute rows, because their bytes say little about their cost."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import broadcast, expr
 
-_BROADCAST_BYTES = 1 << 20
+BROADCAST_ROW_BYTES = 32 << 20
+_BROADCAST_FILE_BYTES = 1 << 20
+_NARROW_ROW_BYTES = "64"
 _ROW_GROUP_BYTES = 128 << 20
 _FIT_TASKS_PER_CORE = 4
 
@@ -20,7 +24,27 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def broadcast_if_small(scanned: DataFrame) -> DataFrame:
     """A list read from files, marked for broadcast if those are tiny. A larger one is joined like any other table."""
-    return broadcast(scanned) if _scanned_bytes(scanned) <= _BROADCAST_BYTES else scanned
+    return broadcast(scanned) if _scanned_bytes(scanned) <= _BROADCAST_FILE_BYTES else scanned
+
+
+def fits_broadcast(table: DataFrame, row_bytes: str = _NARROW_ROW_BYTES) -> bool:
+    """Whether a checkpointed ``table`` is small enough to broadcast, with ``row_bytes`` as the size of each row."""
+    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] < BROADCAST_ROW_BYTES
+
+
+def attach(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: str, row_bytes: str = _NARROW_ROW_BYTES
+) -> DataFrame:
+    """Left join of ``rows``, in which a key may be hot or null, with a checkpointed ``table``, in which none is hot.
+
+    A small table is broadcast. Otherwise the rows are salted by ``spread``, an expression that varies within a key,
+    and each table row goes only to the salts that ask for it.
+    """
+    if fits_broadcast(table, row_bytes):
+        return rows.join(broadcast(table), list(keys), "left")
+    salted = rows.selectExpr("*", f"pmod(xxhash64({spread}), {shuffle_partitions(rows.sparkSession)}) AS _salt")
+    asked_for = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+    return salted.join(asked_for.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
 
 
 def spread_for_parsing(scanned: DataFrame, id_column: str) -> DataFrame:

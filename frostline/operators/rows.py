@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 _ID_BUCKETS = 65536
+_IDS_PER_STRETCH = 1 << 20
 
 
 def union_all(frames: Iterable[DataFrame], allow_missing: bool = False) -> DataFrame:
@@ -57,19 +58,21 @@ def _with_neighbour(
 ) -> DataFrame:
     """``lag`` or ``lead`` without sorting a whole key in one task.
 
-    Rows look for their neighbour within their hour. The row at the edge of an hour takes it from a second, small
-    table that has one row per key and hour.
+    ``time`` is a timestamp or an ascending id. Rows look for their neighbour within their stretch: their minute, or
+    their range of ids. The row at the edge of a stretch takes it from a second table that has one row per stretch.
     """
     by_key, value = ", ".join(keys), f"struct({', '.join(carried)})"
-    hourly = rows.selectExpr("*", f"unix_seconds({time}) DIV 3600 AS _hour")
-    edges = summarise(hourly, [*keys, "_hour"], f"{edge}({value}, struct({time}, {tie})) AS _edge").selectExpr(
-        *keys, "_hour", f"{step}(_edge) OVER (PARTITION BY {by_key} ORDER BY _hour) AS _across"
+    is_id = dict(rows.dtypes)[time] != "timestamp"
+    stretch = f"{time} DIV {_IDS_PER_STRETCH}" if is_id else f"unix_seconds({time}) DIV 60"
+    stretched = rows.selectExpr("*", f"{stretch} AS _stretch")
+    edges = summarise(stretched, [*keys, "_stretch"], f"{edge}({value}, struct({time}, {tie})) AS _edge").selectExpr(
+        *keys, "_stretch", f"{step}(_edge) OVER (PARTITION BY {by_key} ORDER BY _stretch) AS _across"
     )
-    within = f"{step}({value}) OVER (PARTITION BY {by_key}, _hour ORDER BY {time}, {tie})"
+    within = f"{step}({value}) OVER (PARTITION BY {by_key}, _stretch ORDER BY {time}, {tie})"
     return (
-        hourly.join(edges, [*keys, "_hour"], "left")
+        stretched.join(edges.where("_across IS NOT NULL"), [*keys, "_stretch"], "left")
         .selectExpr("*", f"coalesce({within}, _across) AS {name}")
-        .drop("_hour", "_across")
+        .drop("_stretch", "_across")
     )
 
 

@@ -11,9 +11,10 @@ from frostline.operators.decisions import STATION_SERIES
 from frostline.operators.documents import member
 from frostline.operators.fusion import with_bias
 from frostline.operators.history import open_versions
-from frostline.operators.placement import broadcast_if_small
+from frostline.operators.placement import attach, broadcast_if_small
 from frostline.operators.rows import summarise
 from frostline.operators.station_files import data_lines
+from frostline.runtime import checkpoint
 from frostline.settings import Settings
 from frostline.sources.tables import DAY_KEY, FORECAST_KEY, SOURCE_KEY
 
@@ -145,8 +146,10 @@ def several_open_versions(facts: DataFrame) -> DataFrame:
 
 
 def unknown_station_keys(facts: DataFrame, station_dim: DataFrame) -> DataFrame:
-    """Fact versions that refer to a station version that doesn't exist."""
-    return orphans(facts, "station_key", station_dim, "station_key").selectExpr("version_id", *DAY_KEY, "station_key")
+    """Fact versions that refer to a station version that doesn't exist. Each distinct key is judged only once."""
+    unknown = orphans(facts.select("station_key").distinct(), "station_key", station_dim, "station_key")
+    marked = attach(facts, checkpoint(unknown.selectExpr("*", "true AS is_unknown")), ["station_key"], "version_id")
+    return marked.where("is_unknown").selectExpr("version_id", *DAY_KEY, "station_key")
 
 
 def date_gaps(facts: DataFrame, settings: Settings) -> DataFrame:
@@ -163,24 +166,21 @@ def date_gaps(facts: DataFrame, settings: Settings) -> DataFrame:
 def broken_lineage(facts: DataFrame, grid_receipts: DataFrame, station_receipts: DataFrame) -> DataFrame:
     """Open versions that cite no delivery, an unknown one, or an invalid one.
 
-    Very many facts may cite one id, or none. Both joins are plain left joins of shuffled sides, which is the shape
-    whose hot partitions adaptive execution splits.
+    Very many facts may cite one id, or none. So the distinct ids are judged first, and only the bad ones are joined
+    back to the facts.
     """
+    versions = marked = open_versions(facts).select("version_id", *DAY_KEY, "response_id", "file_id")
+    for cited, receipts in (("response_id", grid_receipts), ("file_id", station_receipts)):
+        verdicts = receipts.selectExpr(f"delivery_id AS {cited}", "is_valid")
+        judged = versions.select(cited).dropna().distinct().join(verdicts, cited, "left")
+        bad = judged.where("is_valid IS NOT TRUE").selectExpr(cited, f"is_valid IS NULL AS {cited}_dangles")
+        marked = attach(marked, checkpoint(bad), [cited], "version_id")
     problem = """
         CASE WHEN response_id IS NULL AND file_id IS NULL THEN 'no_lineage'
-             WHEN response_id IS NOT NULL AND response_valid IS NULL THEN 'dangling'
-             WHEN file_id IS NOT NULL AND file_valid IS NULL THEN 'dangling'
-             WHEN NOT response_valid OR NOT file_valid THEN 'invalid_payload'
+             WHEN response_id_dangles OR file_id_dangles THEN 'dangling'
+             WHEN NOT response_id_dangles OR NOT file_id_dangles THEN 'invalid_payload'
         END"""
-    responses = grid_receipts.selectExpr("delivery_id AS response_id", "is_valid AS response_valid")
-    files = station_receipts.selectExpr("delivery_id AS file_id", "is_valid AS file_valid")
-    return (
-        open_versions(facts)
-        .join(responses, "response_id", "left")
-        .join(files, "file_id", "left")
-        .selectExpr("version_id", *DAY_KEY, "response_id", "file_id", f"{problem} AS problem")
-        .where("problem IS NOT NULL")
-    )
+    return marked.selectExpr(*versions.columns, f"{problem} AS problem").where("problem IS NOT NULL")
 
 
 def one_sided_days(core: DataFrame, mart: DataFrame) -> DataFrame:

@@ -57,6 +57,12 @@ def merge_daily_facts(
     return history.audit_trail(run.layers.daily_facts, run.run_id)
 
 
+def fact_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the sources revised and when, and which revisions moved a day across the heating threshold."""
+    layers = open_layers(spark, data_dir)
+    return history.change_log(layers.daily_facts, layers.settings)
+
+
 def replay_fact_revisions(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_times: Sequence[datetime] = WEEKLY_RUNS
 ) -> DataFrame:

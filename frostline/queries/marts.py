@@ -7,22 +7,23 @@ from frostline.operators.fusion import TEMPERATURES
 from frostline.quality.checks import mixed_issues
 from frostline.queries.context import open_layers, rebuilt, require_none
 from frostline.sources import tables
-from frostline.sources.tables import FORECAST_KEY
+from frostline.sources.tables import FACT_VALUES, FORECAST_KEY
 
 
 def climate_norm(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild each station's climate norm for every day of the year."""
-    return rebuilt(open_layers(spark, data_dir), tables.CLIMATE_NORM, warehouse_dir).drop("period")
+    return rebuilt(open_layers(spark, data_dir).by_station(), tables.CLIMATE_NORM, warehouse_dir).drop("period")
 
 
 def daily_mart(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the main mart: every station day with its anomaly, cold streak, heating decision and ice risk."""
-    return rebuilt(open_layers(spark, data_dir), tables.DAILY_MART, warehouse_dir)
+    published = (name for name in FACT_VALUES if name in tables.DAILY_MART.columns)
+    return rebuilt(open_layers(spark, data_dir).by_station(*published), tables.DAILY_MART, warehouse_dir)
 
 
 def heating_rule_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cold spells that met the heating rule, and the day on which each first met it."""
-    layers = open_layers(spark, data_dir)
+    layers = open_layers(spark, data_dir).by_station()
     return decisions.heating_spells(layers.current_days, layers.settings)
 
 
@@ -41,7 +42,7 @@ def bias_corrected_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_cold_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's observed cold streak, carried into the own models' newest forecasts."""
-    layers = open_layers(spark, data_dir)
+    layers = open_layers(spark, data_dir).by_station()
     observed = decisions.with_cold_streak(layers.current_days, layers.settings)
     ahead = forecasts.days_ahead(forecasts.newest_issues(layers.issued_forecasts), observed, layers.settings)
     return ahead.selectExpr(*FORECAST_KEY, "temp_mean", "cold_streak_days", "heating_condition_met")
@@ -49,7 +50,7 @@ def forecast_cold_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_mart(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the forecast mart: each model's newest issue with its anomaly and both decisions."""
-    mart = rebuilt(open_layers(spark, data_dir), tables.FORECAST_MART, warehouse_dir)
+    mart = rebuilt(open_layers(spark, data_dir).by_station(), tables.FORECAST_MART, warehouse_dir)
     require_none(mixed_issues(mart), "a model has several issues or a target twice in the forecast mart")
     return mart
 

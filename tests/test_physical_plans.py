@@ -4,8 +4,10 @@ import re
 
 import pytest
 
-from frostline.queries import modelling
+from frostline.operators import placement
+from frostline.queries import checks, marts, modelling, reports
 from frostline.queries.context import open_layers
+from tests.comparing import assert_same_rows
 
 RELATIONS = [
     "receipts",
@@ -32,6 +34,17 @@ def plan(capsys):
     return explained
 
 
+@pytest.fixture
+def unaided(spark):
+    """Plans as written: no adaptive execution, and no broadcast that Spark chooses itself."""
+    switched_off = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in switched_off.items():
+        spark.conf.set(name, value)
+    yield
+    for name in switched_off:
+        spark.conf.unset(name)
+
+
 @pytest.mark.parametrize("relation", RELATIONS)
 def test_no_plan_pairs_all_rows_gathers_them_or_leaves_the_jvm(layers, plan, relation):
     assert not re.search(
@@ -68,6 +81,26 @@ def test_copies_are_dropped_before_they_are_shuffled(layers, plan, relation):
     assert re.search(r"row_number\(\), 1, Partial", plan(getattr(layers, relation)))
 
 
-def test_features_need_no_shuffle_once_days_and_norm_are_by_station(spark, snapshot_dir, plan):
-    exchanges = re.findall(r"hashpartitioning\((.*), \d+\)", plan(modelling.horizon_examples(spark, snapshot_dir)))
-    assert sorted(re.sub(r"#\d+", "", keys) for keys in exchanges) == ["station_id"] * 2 + ["station_id, obs_date"] * 2
+def shuffles_of_facts(text):
+    keys = re.findall(r"Exchange\nInput .*version_id.*\nArguments: hashpartitioning\((.*), \d+\)", text)
+    return [re.sub(r"#\d+L?", "", key) for key in keys]
+
+
+@pytest.mark.parametrize(
+    "query", [marts.daily_mart, reports.timeline_series, reports.decision_outlook, modelling.horizon_examples]
+)
+def test_the_facts_are_scanned_and_shuffled_once(spark, snapshot_dir, plan, unaided, monkeypatch, query):
+    monkeypatch.setattr(marts, "rebuilt", lambda layers, table, _: getattr(layers, table.name))
+    text = plan(query(spark, snapshot_dir))
+    assert text.count("daily_facts.parquet") == 1 and shuffles_of_facts(text) == ["station_id"]
+    if query in (marts.daily_mart, modelling.horizon_examples):
+        assert text.count("hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("query", [checks.check_lineage, checks.check_station_references])
+def test_facts_never_shuffle_by_a_cited_id_alone(spark, statements, plan, unaided, monkeypatch, query):
+    assert "Arguments: hashpartitioning" not in plan(query(spark, statements.folder))
+    monkeypatch.setattr(placement, "BROADCAST_ROW_BYTES", 0)
+    salted = query(spark, statements.folder)
+    assert {key.rpartition(" ")[2] for key in shuffles_of_facts(plan(salted))} == {"_salt"}
+    assert_same_rows(salted, statements.result(query.__name__))
