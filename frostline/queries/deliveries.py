@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from frostline.operators import drift, landing, marks
 from frostline.operators.rows import union_all
+from frostline.plans.ingest import register_schemas
 from frostline.queries.context import DEFAULT_NOW, open_layers, open_warehouse
 from frostline.runtime import checkpoint
 from frostline.sources import tables
@@ -64,10 +65,10 @@ def request_year_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_registry(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """The stored registry of every schema that each source has sent for each station."""
-    sighted = open_layers(spark, data_dir).schema_registry.selectExpr("*", "NULL AS landing_no")
-    registry = open_warehouse(spark, warehouse_dir).upsert(tables.SCHEMA_REGISTRY, sighted).rows
-    return registry.drop("first_delivery_id", "last_delivery_id", "landing_no")
+    """Count the snapshot's deliveries, each once ever, into the stored registry of schemas, and return all of it."""
+    warehouse = open_warehouse(spark, warehouse_dir)
+    register_schemas(warehouse, open_layers(spark, data_dir).sightings)
+    return warehouse.read(tables.SCHEMA_REGISTRY).drop("first_delivery_id", "last_delivery_id", "landing_no")
 
 
 def schema_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,20 +10,27 @@ from frostline.operators.rows import union_all
 from frostline.plans.ingest import Landed, acknowledge, store_payloads
 from frostline.runtime import concurrently
 from frostline.settings import DEFAULTS, Settings
-from frostline.sources.feeds import FEEDS
+from frostline.sources import tables
+from frostline.sources.feeds import FEEDS, STATION
 from frostline.sources.inbox import Inbox
+from frostline.sources.packed import with_downloads
 from frostline.sources.warehouse import Warehouse
-from frostline.streaming.sink import BUNDLES_PER_BATCH, start_merging
+from frostline.streaming.sink import start_merging
+
+_PACKED = "packed"
 
 
 def land_batch(warehouse: Warehouse, batch: DataFrame, settings: Settings = DEFAULTS) -> None:
-    """Store the unseen payloads of deliveries labelled with their ``source_code``, and only then advance the marks."""
+    """Store the unseen payloads of deliveries labelled with their ``kind``, and only then advance the marks."""
+    kinds = set(batch.selectExpr("collect_set(kind)").first()[0])
 
     def land(code: str) -> Landed:
-        deliveries = batch.where(f"source_code = '{code}'").selectExpr(*FEEDS[code].deliveries.columns)
+        deliveries = batch.where(f"kind = '{code}'").selectExpr(*FEEDS[code].deliveries.columns)
+        if code == STATION.code and _PACKED in kinds:
+            deliveries = with_downloads(deliveries, batch.where(f"kind = '{_PACKED}'"), deliveries)
         return store_payloads(warehouse, FEEDS[code], deliveries, settings)
 
-    codes = [code for (code,) in batch.selectExpr("source_code").distinct().collect()]
+    codes = {STATION.code if kind == _PACKED else kind for kind in kinds}
     if codes:
         acknowledge(warehouse, concurrently(warehouse.spark, (partial(land, code) for code in codes)))
 
@@ -34,12 +41,11 @@ def stream_landing(
     sources: Iterable[str] = tuple(FEEDS),
     settings: Settings = DEFAULTS,
     every: str | None = None,
-    bundles_per_batch: int = BUNDLES_PER_BATCH,
 ) -> StreamingQuery:
-    """Land the bundles of the given sources as one stream. The deliveries of a load must arrive together."""
-    streams = (
-        inbox.stream(FEEDS[code].deliveries, bundles_per_batch).selectExpr("*", f"'{code}' AS source_code")
-        for code in sources
-    )
+    """Land the bundles of the given sources, gzip downloads included. The deliveries of a load must arrive together."""
+    kinds = {code: FEEDS[code].deliveries for code in sources}
+    if STATION.code in kinds:
+        kinds[_PACKED] = tables.STATION_DOWNLOADS
+    streams = (inbox.stream(table).selectExpr("*", f"'{kind}' AS kind") for kind, table in kinds.items())
     deliveries = union_all(streams, allow_missing=True)
     return start_merging(deliveries, warehouse, "landing", partial(land_batch, warehouse, settings=settings), every)

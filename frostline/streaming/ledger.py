@@ -10,7 +10,7 @@ from frostline.sources import tables
 from frostline.sources.inbox import Inbox
 from frostline.sources.tables import FORECAST_KEY
 from frostline.sources.warehouse import Warehouse
-from frostline.streaming.sink import BUNDLES_PER_BATCH, start_merging
+from frostline.streaming.sink import start_merging
 
 
 def append_forecasts(warehouse: Warehouse, handed_in: DataFrame) -> None:
@@ -19,9 +19,7 @@ def append_forecasts(warehouse: Warehouse, handed_in: DataFrame) -> None:
     warehouse.append(tables.MODEL_FORECASTS, issued_forecasts(handed_in).join(stored, list(FORECAST_KEY), "left_anti"))
 
 
-def stream_forecast_ledger(
-    inbox: Inbox, warehouse: Warehouse, every: str | None = None, bundles_per_batch: int = BUNDLES_PER_BATCH
-) -> StreamingQuery:
+def stream_forecast_ledger(inbox: Inbox, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append handed-in forecasts to the table of issued ones, in which a row never changes."""
-    handed_in = inbox.stream(tables.MODEL_FORECASTS, bundles_per_batch)
+    handed_in = inbox.stream(tables.MODEL_FORECASTS)
     return start_merging(handed_in, warehouse, "forecast_ledger", partial(append_forecasts, warehouse), every)

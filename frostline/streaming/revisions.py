@@ -9,20 +9,22 @@ from frostline.operators.documents import grid_readings, newest_readings, valida
 from frostline.runtime import checkpoint
 from frostline.sources import tables
 from frostline.sources.inbox import Inbox
+from frostline.sources.tables import DAY_KEY
 from frostline.sources.warehouse import Warehouse
-from frostline.streaming.sink import BUNDLES_PER_BATCH, start_merging
+from frostline.streaming.sink import start_merging
+
+_FETCH = "struct(fetched_at, response_id)"
 
 
 def apply_revisions(warehouse: Warehouse, responses: DataFrame) -> None:
-    """Merge responses into the live grid table. The last fetched wins, and only the years they touch are rewritten."""
-    readings = checkpoint(grid_readings(validate_grid(responses)))
-    stored = warehouse.read_parts_of(tables.LIVE_GRID, readings)
-    warehouse.replace_parts(tables.LIVE_GRID, newest_readings(stored.unionByName(readings)))
+    """Merge responses into the live grid table. The last fetched wins; only parts with a newer day are rewritten."""
+    readings = checkpoint(newest_readings(grid_readings(validate_grid(responses))))
+    stored = warehouse.read_parts_of(tables.LIVE_GRID, readings).selectExpr(*DAY_KEY, f"{_FETCH} AS _stored")
+    newer = readings.join(stored, list(DAY_KEY), "left").where(f"_stored IS NULL OR _stored < {_FETCH}")
+    warehouse.upsert(tables.LIVE_GRID, checkpoint(newer.drop("_stored")))
 
 
-def stream_grid_revisions(
-    inbox: Inbox, warehouse: Warehouse, every: str | None = None, bundles_per_batch: int = BUNDLES_PER_BATCH
-) -> StreamingQuery:
+def stream_grid_revisions(inbox: Inbox, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Apply grid responses to the live grid table as they arrive, in whatever order."""
-    responses = inbox.stream(tables.GRID_RESPONSES, bundles_per_batch)
+    responses = inbox.stream(tables.GRID_RESPONSES)
     return start_merging(responses, warehouse, "grid_revisions", partial(apply_revisions, warehouse), every)
