@@ -8,12 +8,18 @@ from pyspark.sql import DataFrame
 from frostline.functions.dates import iso_date
 from frostline.functions.literals import literal, literals
 from frostline.operators.documents import member, with_document
-from frostline.operators.forecasts import OWN_MODELS
 from frostline.operators.rows import first_per_key, summarise
 from frostline.settings import Settings
 from frostline.sources import tables
 
-_MOST_LEAVES = 1024
+# The kind of a run that stores new settings but no metrics, and so leaves the last evaluation in force.
+TUNING = "tuning"
+
+# What stored settings must satisfy for a fit to be defined at all. There is no upper limit.
+FITTABLE = {
+    "ridge": "ridge_alpha >= 0 AND ridge_alpha < double('inf')",
+    "boosted": "num_leaves >= 2 AND learning_rate > 0 AND learning_rate < double('inf') AND array_min(trees) >= 1",
+}
 
 # How each model's settings are stored, from the columns of ``model_params``.
 _STORED_SETTINGS = {
@@ -34,9 +40,9 @@ def _periods(settings: Settings) -> dict[str, date]:
     }
 
 
-def latest_evaluations(runs: DataFrame) -> DataFrame:
-    """Each station's last successful evaluation, with its params as ``document``."""
-    successful = runs.where("kind = 'evaluate' AND status = 'success'")
+def latest_evaluations(runs: DataFrame, kinds: Sequence[str] = ("evaluate",)) -> DataFrame:
+    """Each station's last successful evaluation, or run of the given ``kinds``, with its params as ``document``."""
+    successful = runs.where(f"kind IN ({literals(kinds)}) AND status = 'success'")
     return with_document(first_per_key(successful, ["station_id"], "model_run_id DESC"), "params")
 
 
@@ -75,24 +81,20 @@ def default_params(stations: DataFrame, settings: Settings) -> DataFrame:
 
 
 def model_params(stations: DataFrame, runs: DataFrame, settings: Settings) -> DataFrame:
-    """The settings that each station forecasts with. They are stale if tuned for other periods or other models."""
+    """The settings that each station forecasts with: those of its last evaluation, or of a tuning since.
+
+    ``model_run_id`` is that evaluation, which is stale if it used other periods or other models.
+    """
     same_periods = (f"{member(name, 'string')} = {literal(str(day))}" for name, day in _periods(settings).items())
     models = f"sort_array(map_keys({member('models', 'map<string, variant>')}))"
-    is_current = " AND ".join([*same_periods, f"{models} = array({literals(sorted(OWN_MODELS))})"])
-    return stations.join(latest_evaluations(runs), "station_id", "left").selectExpr(
-        "station_id", "model_run_id", *_resolved(settings), f"({is_current}) IS NOT TRUE AS is_stale"
-    )
-
-
-def usable_params(params: DataFrame, settings: Settings) -> DataFrame:
-    """Stored settings that no model can be fitted with give way to the defaults, so one station can't stop a job."""
-    boosting = settings.boosting
-    return params.selectExpr(
-        "station_id",
-        f"if(ridge_alpha > 0 AND ridge_alpha < double('inf'), ridge_alpha, {settings.ridge_alpha}) AS ridge_alpha",
-        f"if(num_leaves BETWEEN 2 AND {_MOST_LEAVES}, num_leaves, {boosting.num_leaves}) AS num_leaves",
-        f"if(learning_rate > 0 AND learning_rate <= 1, learning_rate, {boosting.learning_rate}) AS learning_rate",
-        f"transform(trees, count -> if(count BETWEEN 1 AND {boosting.max_trees}, count, {boosting.trees})) AS trees",
+    is_current = " AND ".join([*same_periods, f"{models} = array({literals(sorted(settings.models))})"])
+    evaluations = latest_evaluations(runs).selectExpr("station_id", "model_run_id", f"{is_current} AS is_current")
+    in_force = latest_evaluations(runs, ("evaluate", TUNING)).select("station_id", "document")
+    return (
+        stations.select("station_id")
+        .join(evaluations, "station_id", "left")
+        .join(in_force, "station_id", "left")
+        .selectExpr("station_id", "model_run_id", *_resolved(settings), "is_current IS NOT TRUE AS is_stale")
     )
 
 

@@ -15,7 +15,6 @@ from frostline.sources import tables
 from frostline.sources.tables import FORECAST_KEY, STAMP_COLUMNS
 
 PROVIDER = "provider"
-OWN_MODELS = ("persistence", "climatology", "ridge", "boosted")
 IS_PROVIDER = f"(model_code = {literal(PROVIDER)})"
 
 

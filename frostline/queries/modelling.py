@@ -19,21 +19,17 @@ from frostline.queries.context import DEFAULT_NOW, open_layers, open_warehouse
 from frostline.runtime import checkpoint
 from frostline.settings import Boosting, Settings
 
-# Trees that start from the last known temperature are done early: on validation periods, early stopping keeps at most
-# 100 of them in nineteen fits out of twenty, and more only overfit.
-BACKTEST_BOOSTING = Boosting(trees=100)
-
 _PREDICTION_COLUMNS = ("station_id", "horizon", "target_date", "actual", "prediction")
 
 
 def dense_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free daily series per station, with nulls on the dates that have no facts."""
-    return features.dense_history(open_layers(spark, data_dir).current_days)
+    return features.dense_history(open_layers(spark, data_dir).by_station().current_days)
 
 
 def training_norm(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seasonal norm as it was known when the validation period began, and when the test period began."""
-    layers = open_layers(spark, data_dir)
+    layers = open_layers(spark, data_dir).by_station()
     return union_all(
         seasonal_norm(layers.current_days, cutoff).selectExpr(
             "station_id", f"{literal(cutoff)} AS cutoff", "day_of_year", "days", "norm"
@@ -52,19 +48,19 @@ def _examples(days: DataFrame, settings: Settings) -> DataFrame:
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 24 lag, rolling and anomaly features of every station day."""
-    layers = open_layers(spark, data_dir)
+    layers = open_layers(spark, data_dir).by_station(*features.MEASURES)
     return features.lag_features(*_history_and_norm(layers.current_days, layers.settings), layers.settings)
 
 
 def horizon_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled examples for one to seven days ahead, with 27 features, split by time."""
-    layers = open_layers(spark, data_dir)
+    layers = open_layers(spark, data_dir).by_station(*features.MEASURES)
     return _examples(layers.current_days, layers.settings)
 
 
 def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stations have enough history in all three periods to be evaluated."""
-    layers = open_layers(spark, data_dir)
+    layers = open_layers(spark, data_dir).by_station()
     return features.split_sizes(layers.current_days, layers.settings).drop("last_date")
 
 
@@ -79,7 +75,7 @@ def impute_and_scale(spark: SparkSession, data_dir: str, warehouse_dir: str | No
 
 def approximate_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median of each measure before the test period, estimated without sorting."""
-    layers = open_layers(spark, data_dir)
+    layers = open_layers(spark, data_dir).by_station()
     return scaling.approximate_medians(layers.current_days, layers.settings.test_from)
 
 
@@ -87,7 +83,7 @@ def baseline_backtest(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
     """Backtest 'same as the last day' and 'same as the norm' on both periods, and store their metrics."""
-    days = open_layers(spark, data_dir).current_days
+    days = open_layers(spark, data_dir).by_station().current_days
     return evaluate.backtest_baselines(days, open_warehouse(spark, warehouse_dir), now)
 
 
@@ -106,17 +102,18 @@ def _test_cases_and_defaults(days: DataFrame, settings: Settings) -> tuple[DataF
 
 def ridge_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test day as predicted by a ridge regression trained on the station's earlier days."""
-    layers = open_layers(spark, data_dir)
+    layers = open_layers(spark, data_dir).by_station(*features.MEASURES)
     fits = backtest.ridge_fits(*_test_cases_and_defaults(layers.current_days, layers.settings))
     return predictions_of(fits).selectExpr(*_PREDICTION_COLUMNS)
 
 
 def _untuned_boosted_fits(layers: Layers, boosting: Boosting) -> DataFrame:
     settings = replace(layers.settings, boosting=boosting)
-    return checkpoint(backtest.boosted_fits(*_test_cases_and_defaults(layers.current_days, settings), settings))
+    days = layers.by_station(*features.MEASURES).current_days
+    return checkpoint(backtest.boosted_fits(*_test_cases_and_defaults(days, settings), settings))
 
 
-def boosted_forecast(spark: SparkSession, data_dir: str, boosting: Boosting = BACKTEST_BOOSTING) -> DataFrame:
+def boosted_forecast(spark: SparkSession, data_dir: str, boosting: Boosting = Boosting()) -> DataFrame:
     """Every test day as predicted by boosted trees trained on the station's earlier days."""
     fits = _untuned_boosted_fits(open_layers(spark, data_dir), boosting)
     return predictions_of(fits).selectExpr(*_PREDICTION_COLUMNS)
@@ -126,8 +123,8 @@ def tune_ridge(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
     """Choose and store each station's ridge penalty; return how every candidate did on the validation period."""
-    trials = evaluate.tune_ridge(open_layers(spark, data_dir).current_days, open_warehouse(spark, warehouse_dir), now)
-    report = backtest.penalty_report(trials)
+    days = open_layers(spark, data_dir).by_station(*features.MEASURES).current_days
+    report = backtest.penalty_report(evaluate.tune_ridge(days, open_warehouse(spark, warehouse_dir), now))
     return report.selectExpr("station_id", "CAST(alpha AS int) AS alpha", "n", "mean_mae", "chosen")
 
 
@@ -135,7 +132,8 @@ def tune_boosted(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
     """Choose and store each station's tree size and tree counts; return how every candidate did at every horizon."""
-    trials = evaluate.tune_boosted(open_layers(spark, data_dir).current_days, open_warehouse(spark, warehouse_dir), now)
+    days = open_layers(spark, data_dir).by_station(*features.MEASURES).current_days
+    trials = evaluate.tune_boosted(days, open_warehouse(spark, warehouse_dir), now)
     return trials.selectExpr("station_id", "num_leaves", "horizon", "n", "trees", "round(mae, 3) AS mae", "chosen")
 
 
@@ -143,12 +141,12 @@ def ridge_feature_importance(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
     """Rank and store the ten features that move each station's ridge forecast most, in °C per standard deviation."""
-    days = open_layers(spark, data_dir).current_days
+    days = open_layers(spark, data_dir).by_station(*features.MEASURES).current_days
     ranked = evaluate.explain_ridge(days, open_warehouse(spark, warehouse_dir), now)
     return ranked.selectExpr("station_id", "feature", "place", "importance")
 
 
-def boosted_feature_importance(spark: SparkSession, data_dir: str, boosting: Boosting = BACKTEST_BOOSTING) -> DataFrame:
+def boosted_feature_importance(spark: SparkSession, data_dir: str, boosting: Boosting = Boosting()) -> DataFrame:
     """The ten features with the greatest share in the error that each station's boosted trees remove."""
     ranked = top_features(_untuned_boosted_fits(open_layers(spark, data_dir), boosting))
     return ranked.selectExpr("station_id", "place", "feature", "round(importance, 4) AS importance")

@@ -6,6 +6,8 @@ from datetime import date, datetime
 from typing import Self
 from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
+OWN_MODELS = ("persistence", "climatology", "ridge", "boosted")
+
 
 def _require(requirements: dict[str, bool]) -> None:
     broken = [requirement for requirement, holds in requirements.items() if not holds]
@@ -27,12 +29,18 @@ def _is_time_zone(name: str) -> bool:
 
 @dataclass(frozen=True)
 class Boosting:
-    """How boosted trees are grown. The first three values serve stations that were never tuned."""
+    """How boosted trees are grown. The first three values serve stations that were never tuned.
+
+    Features are cut into ``bins`` quantiles. A tree grows level by level until it has its leaves, nothing is left to
+    split, or it is ``max_depth`` levels deep.
+    """
 
     num_leaves: int = 15
     learning_rate: float = 0.03
     trees: int = 400
     min_leaf_rows: int = 20
+    bins: int = 32
+    max_depth: int | None = None
     sample_share: float = 0.8
     seed: int = 42
     leaf_candidates: tuple[int, ...] = (7, 15, 31)
@@ -44,6 +52,8 @@ class Boosting:
             {
                 "a tree needs at least two leaves": min((self.num_leaves, *self.leaf_candidates)) >= 2,
                 "leaf_candidates must not be empty": bool(self.leaf_candidates),
+                "bins must be at least 2": self.bins >= 2,
+                "max_depth must be at least 1": self.max_depth is None or self.max_depth >= 1,
                 "learning_rate must lie in (0, 1]": 0 < self.learning_rate <= 1,
                 "sample_share must lie in (0, 1]": 0 < self.sample_share <= 1,
                 "counts must be positive": min(self.trees, self.max_trees, self.patience, self.min_leaf_rows) >= 1,
@@ -70,6 +80,7 @@ class Settings:
     bias_from: date = date(1991, 1, 1)
     bias_to: date = date(2018, 12, 31)
 
+    models: tuple[str, ...] = OWN_MODELS
     horizon: int = 7
     validation_from: date = date(2019, 1, 1)
     test_from: date = date(2022, 1, 1)
@@ -85,6 +96,9 @@ class Settings:
                 "grid_overlap_days must lie in 0..60": 0 <= self.grid_overlap_days <= 60,
                 "station_overlap_days must lie in 0..366": 0 <= self.station_overlap_days <= 366,
                 "heating_days must lie in 1..30": 1 <= self.heating_days <= 30,
+                f"models must be some of {', '.join(OWN_MODELS)}, each once": (
+                    0 < len(self.models) == len(set(self.models) & set(OWN_MODELS))
+                ),
                 "horizon must lie in 1..14": 1 <= self.horizon <= 14,
                 "the norm period is reversed": self.norm_from_year <= self.norm_to_year,
                 "the bias period is reversed": self.bias_from <= self.bias_to,

@@ -1,4 +1,5 @@
 import json
+from dataclasses import replace
 from itertools import compress, islice
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql.functions import expr
 from frostline.models import backtest, features, learners, params, scaling
 from frostline.models.scoring import METRICS, score, with_choice
 from frostline.operators.norms import seasonal_norm
-from frostline.plans.evaluate import evaluate_models
+from frostline.plans.evaluate import evaluate_models, evaluate_where_stale, publish_model_quality, tune_ridge
 from frostline.plans.forecast import issue_forecasts
 from frostline.runtime import checkpoint
 from frostline.settings import DEFAULTS, Settings
@@ -77,8 +78,8 @@ def test_ridge_weights_equal_those_of_mllib(days):
     np.testing.assert_allclose(own.first().importance, expected, atol=1e-7)
 
 
-def one_tree(x, y, leaves, min_rows):
-    options = {"leaves": leaves, "rate": 1.0, "min_rows": min_rows, "share": 1.0, "seed": 0}
+def one_tree(x, y, leaves, min_rows, **shape):
+    options = {"leaves": leaves, "rate": 1.0, "min_rows": min_rows, "share": 1.0, "seed": 0, **shape}
     return next(learners.boosting_stages(x, y, np.ones(len(y), bool), np.zeros(len(y)), **options))
 
 
@@ -110,6 +111,12 @@ def test_a_tree_has_as_many_leaves_as_allowed(leaves):
     assert len(np.unique(one_tree(x, x.sum(axis=1), leaves, min_rows=5)[0])) == leaves
 
 
+@pytest.mark.parametrize(("shape", "leaves"), [({"max_depth": 2}, 4), ({"bins": 5}, 5), ({"bins": 2000}, 2000)])
+def test_only_depth_bins_and_rows_limit_a_tree_with_leaves_to_spare(shape, leaves):
+    x = np.arange(2000.0)[:, None]
+    assert len(np.unique(one_tree(x, x[:, 0], 10**9, min_rows=1, **shape)[0])) == leaves
+
+
 def test_boosting_never_reads_a_label_that_is_not_for_training():
     x = np.random.default_rng(5).normal(size=(300, 3))
     is_training = np.arange(300) < 200
@@ -211,3 +218,46 @@ def test_each_model_issues_once_per_date(spark, frame, tmp_path):
     runs = warehouse.read(tables.MODEL_RUNS)
     assert values(runs.where("status = 'skipped'"), "station_id") == ["short", "short"]
     assert len(set(values(runs, "model_run_id"))) == 6
+
+
+def test_stored_settings_are_fitted_as_they_are_or_reported(spark, frame, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    stored = {
+        "many": {"ridge": {"alpha": 0}, "boosted": {"learning_rate": 0.0001, "n_estimators": {"1": 3001}}},
+        "none": {"boosted": {"n_estimators": {"1": 0}}},
+    }
+    runs = [{"station_id": station, "params": json.dumps({"models": models})} for station, models in stored.items()]
+    warehouse.append(tables.MODEL_RUNS, frame(tables.MODEL_RUNS, runs, kind="evaluate", status="success"))
+    rising = [fact for station in stored for fact in series("2023-01-27", range(0, 140, 10), station_id=station)]
+    settings = Settings(horizon=1, models=("ridge", "boosted"))
+    issued = issue_forecasts(frame(tables.DAILY_FACTS, rising), warehouse, NOW, settings)
+
+    assert values(issued, "station_id", "model_code") == [("many", "boosted"), ("many", "ridge"), ("none", "ridge")]
+    # Too few days to split on, so each tree closes the same small share of what is left of the daily rise.
+    assert values(issued.where("model_code = 'boosted'"), "temp_mean") == [round(140 - 10 * 0.9999**3001, 1)]
+    assert values(warehouse.read(tables.MODEL_RUNS).where("kind = 'forecast'"), "status", "error_message") == [
+        ("failed", "stored settings cannot be fitted: boosted"),
+        ("success", None),
+    ]
+
+
+def test_tuning_changes_the_settings_but_leaves_the_evaluation_in_force(spark, tmp_path, days, evaluated):
+    warehouse, settings = Warehouse(spark, tmp_path), replace(TWO_DAYS_AHEAD, alpha_candidates=(77.0,))
+    for table in (tables.MODEL_RUNS, tables.MODEL_METRICS):
+        warehouse.append(table, evaluated[0].read(table))
+    station = days.where("station_id = 'A'")
+    (before,) = params.model_params(station.limit(1), warehouse.read(tables.MODEL_RUNS), settings).collect()
+    tune_ridge(station, warehouse, NOW, settings)
+    (after,) = params.model_params(station.limit(1), warehouse.read(tables.MODEL_RUNS), settings).collect()
+    assert after.asDict() == before.asDict() | {"ridge_alpha": 77}
+    assert_same_rows(publish_model_quality(warehouse), evaluated[0].read(tables.MODEL_QUALITY))
+
+
+def test_only_the_models_in_use_are_evaluated_and_only_once(spark, tmp_path, days):
+    warehouse, settings = Warehouse(spark, tmp_path), replace(TWO_DAYS_AHEAD, models=("climatology",))
+    station = days.where("station_id = 'A'")
+    for expected in (["A"], []):
+        assert values(evaluate_where_stale(station, warehouse, NOW, settings), "station_id") == expected
+    assert set(values(warehouse.read(tables.MODEL_METRICS), "model_code")) == {"climatology"}
+    with pytest.raises(ValueError, match="models must be some of"):
+        Settings(models=("ridge", "oracle"))
