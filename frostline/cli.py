@@ -1,4 +1,4 @@
-"""The jobs and reports of a warehouse as commands. The exit status is 1 if a source failed or a check blocks."""
+"""The jobs and reports of a warehouse as commands. The exit status is 1 if a part failed or a check blocks."""
 
 import argparse
 import logging
@@ -37,7 +37,7 @@ REPORTS: dict[str, Callable[[Layers], DataFrame]] = {
     "models": lambda of: reports.mae_by_horizon(of.model_quality, of.settings),
     "sources": lambda of: operations.source_health(of.stations, of.load_log, of.source.read(tables.MARKS)),
     "loads": lambda of: operations.recent_loads(of.load_log, of.settings),
-    "transforms": lambda of: operations.recent_transform_runs(of.source.read(tables.TRANSFORM_STEPS), of.settings),
+    "transforms": lambda of: operations.recent_transform_runs(of.transform_runs, of.transform_steps, of.settings),
     "violations": lambda of: operations.latest_check_results(of.check_results, violations_only=True),
     "provenance": lambda of: operations.temperature_provenance(of.current_days),
     "quarantine": lambda of: operations.quarantine_summary(of.quarantine),
@@ -47,7 +47,7 @@ REPORTS: dict[str, Callable[[Layers], DataFrame]] = {
 def _run(layers: Layers, warehouse: Warehouse, options: argparse.Namespace) -> bool:
     result = run_daily(layers.spark, options.inbox, warehouse.root, layers.now, layers.settings)
     result.stations.show(options.rows, truncate=False)
-    return not result.ingested.failures and result.transformed.status == "success"
+    return result.succeeded
 
 
 def _restore(layers: Layers, warehouse: Warehouse, options: argparse.Namespace) -> bool:
@@ -96,10 +96,19 @@ def _forecast(layers: Layers, warehouse: Warehouse, options: argparse.Namespace)
     return transform(layers, warehouse, only_forecasts=True).status == "success"
 
 
+def _compact(layers: Layers, warehouse: Warehouse, options: argparse.Namespace) -> bool:
+    for table in (table for table in vars(tables).values() if isinstance(table, tables.Table)):
+        if warehouse.appends(table) >= options.appends:
+            warehouse.compact(table)
+        for folder in warehouse.superseded(table):
+            print(folder)
+    return True
+
+
 def _show(layers: Layers, warehouse: Warehouse, options: argparse.Namespace) -> bool:
     report = REPORTS[options.report](as_built(layers, warehouse))
     if options.station and "station_id" in report.columns:
-        report = report.where(report["station_id"].isin(options.station))
+        report = report.where(report["station_id"].isin(options.station) | report["station_id"].isNull())
     report.orderBy(*report.columns[:2]).show(options.rows, truncate=False)
     return True
 
@@ -133,6 +142,8 @@ def _parser() -> argparse.ArgumentParser:
     checking.add_argument("--rule", action="append", help="only this rule; may be repeated")
     command("evaluate", _evaluate, "tune and score the models")
     command("forecast", _forecast, "issue forecasts and refresh their marts")
+    compacting = command("compact", _compact, "join small appends, and list the folders that nothing reads any more")
+    compacting.add_argument("--appends", type=int, default=30, help="leave tables with fewer appends than this alone")
     show = command("show", _show, "print a report")
     show.add_argument("report", choices=REPORTS)
     show.add_argument("--station", action="append", help="only this station; may be repeated")

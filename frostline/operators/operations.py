@@ -77,18 +77,30 @@ def recent_loads(loads: DataFrame, settings: Settings, count: int = 15, source:
     )
 
 
-def recent_transform_runs(steps: DataFrame, settings: Settings, count: int = 10) -> DataFrame:
-    """The newest transform runs in local time, each with the totals of its steps."""
-    runs = summarise(
-        steps,
-        ["transform_run_id", f"{local_minute('started_at', settings.time_zone)} AS started_local", "run_status"],
-        "count(*) AS steps",
-        "count_if(status != 'success') AS steps_not_done",
-        "sum(row_count) AS rows_written",
-        "sum(duration_ms) AS duration_ms",
-        "min_by(message, step) FILTER (WHERE status = 'failed') AS error_message",
+def recent_transform_runs(runs: DataFrame, steps: DataFrame, settings: Settings, count: int = 10) -> DataFrame:
+    """Each station's newest transform runs in local time, with the totals of their steps, repeats counted once.
+
+    Runs that covered all stations have a null station, and are counted among themselves.
+    """
+    totals = {
+        "steps": "count(*)",
+        "steps_succeeded": "count_if(status = 'success')",
+        "steps_failed": "count_if(status = 'failed')",
+        "steps_skipped": "count_if(status = 'skipped')",
+        "total_rows": "sum(rows_after)",
+        "total_duration_ms": "sum(duration_ms)",
+    }
+    per_run = summarise(steps.distinct(), ["transform_run_id"], *(f"{how} AS {name}" for name, how in totals.items()))
+    newest = top_per_key(runs, ["station_id"], "transform_run_id DESC", count, "recency")
+    return newest.join(per_run, "transform_run_id", "left").selectExpr(
+        "transform_run_id",
+        "station_id",
+        "recency",
+        f"{local_minute('started_at', settings.time_zone)} AS started_local",
+        "status",
+        "error_message",
+        *(f"coalesce({name}, 0) AS {name}" for name in totals),
     )
-    return runs.orderBy("transform_run_id", ascending=False).limit(count)
 
 
 def latest_check_results(results: DataFrame, violations_only: bool = False) -> DataFrame:

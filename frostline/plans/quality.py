@@ -50,6 +50,10 @@ def with_marts_built(layers: Layers) -> Layers:
     return parsed.keeping("monthly_bias", "daily_mart", if_possible=True)
 
 
+def _no_violations(layers: Layers) -> DataFrame:
+    return layers.spark.createDataFrame([], VIOLATION_SCHEMA).limit(0)
+
+
 def _run_rule(layers: Layers, rule: Rule) -> Finding:
     try:
         rows = rule.violations(layers)
@@ -57,7 +61,12 @@ def _run_rule(layers: Layers, rule: Rule) -> Finding:
         return Finding(rule, violations, fails_everywhere="station_id" not in rows.columns and not violations.isEmpty())
     except Exception as error:
         log.exception("rule %s could not run", rule.code)
-        return Finding(rule, layers.spark.createDataFrame([], VIOLATION_SCHEMA).limit(0), describe(error))
+        return Finding(rule, _no_violations(layers), describe(error))
+
+
+def skip_rule(layers: Layers, rule: Rule) -> Finding:
+    """The finding of a rule whose table wasn't built."""
+    return Finding(rule, _no_violations(layers), is_skipped=True)
 
 
 def run_rules(layers: Layers, rules: Sequence[Rule]) -> list[Finding]:

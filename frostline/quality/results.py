@@ -14,17 +14,23 @@ SAMPLE_ROWS = 5
 VIOLATION_SCHEMA = "rule_code string, station_id string, failed_rows bigint, sample string"
 
 _BLOCKS = "(status = 'error' OR (status = 'failed' AND severity = 'critical'))"
-_STATUS = "CASE WHEN message IS NOT NULL THEN 'error' WHEN failed_rows > 0 THEN 'failed' ELSE 'passed' END"
+_STATUS = """CASE WHEN is_skipped THEN 'skipped' WHEN message IS NOT NULL THEN 'error'
+    WHEN failed_rows > 0 THEN 'failed' ELSE 'passed' END"""
 
 
 @dataclass(frozen=True)
 class Finding:
-    """What running a rule gave: its violations in ``VIOLATION_SCHEMA``, or none and an ``error``."""
+    """What running a rule gave: its violations in ``VIOLATION_SCHEMA``, or none and an ``error``.
+
+    A rule ``is_skipped`` if its table wasn't built. It is ``skipped_for`` the stations whose rows were held back.
+    """
 
     rule: Rule
     violations: DataFrame
     error: str | None = None
     fails_everywhere: bool = False
+    is_skipped: bool = False
+    skipped_for: DataFrame | None = None
 
     @property
     def blocks_everything(self) -> bool:
@@ -58,7 +64,7 @@ def _with_each_rule(rows: DataFrame, findings: Sequence[Finding]) -> DataFrame:
     entries = ", ".join(
         f"""named_struct('rule_code', {literal(found.rule.code)}, 'check_type', {literal(found.rule.check_type)},
             'phase', '{found.rule.phase}', 'target_table', '{found.rule.target.layer}.{found.rule.target.name}',
-            'severity', {literal(found.rule.severity)},
+            'severity', {literal(found.rule.severity)}, 'is_skipped', {found.is_skipped},
             'message', {literal(found.error) if found.error else "CAST(NULL AS string)"})"""
         for found in findings
     )
@@ -70,10 +76,14 @@ def station_results(findings: Sequence[Finding], tallies: DataFrame, stations: D
     own = tallies.where("station_id IS NOT NULL")
     of_shared_tables = broadcast(tallies.where("station_id IS NULL"))  # at most one row per rule
     shared = of_shared_tables.selectExpr("rule_code", "failed_rows AS all_rows", "sample_rows AS all_samples")
-    everyone = stations.unionByName(own.selectExpr("station_id")).distinct()
+    results = _with_each_rule(stations.unionByName(own.selectExpr("station_id")).distinct(), findings)
+    for held_back in dict.fromkeys(found.skipped_for for found in findings if found.skipped_for is not None):
+        codes = literals(found.rule.code for found in findings if found.skipped_for is held_back)
+        results = results.join(held_back.selectExpr("station_id", "true AS held"), "station_id", "left").selectExpr(
+            "* EXCEPT (is_skipped, held)", f"is_skipped OR (held IS NOT NULL AND rule_code IN ({codes})) AS is_skipped"
+        )
     return (
-        _with_each_rule(everyone, findings)
-        .join(own, ["station_id", "rule_code"], "left")
+        results.join(own, ["station_id", "rule_code"], "left")
         .join(shared, "rule_code", "left")
         .selectExpr(
             "* EXCEPT (failed_rows, sample_rows, all_rows, all_samples)",
@@ -100,7 +110,8 @@ def rule_report(findings: Sequence[Finding], tallies: DataFrame) -> DataFrame:
 
 
 def blocked_stations(journal: DataFrame) -> DataFrame:
-    """The stations that some rule blocked when it last ran."""
+    """The stations that some rule blocked when it last ran. Skipping a rule clears nothing."""
+    journal = journal.where("status != 'skipped'")
     last_runs = summarise(journal, ["rule_code"], "max_by(checked_at, result_id) AS checked_at")
     last_results = journal.join(broadcast(last_runs), ["rule_code", "checked_at"])  # one row per rule
     latest = first_per_key(last_results, ["station_id", "rule_code"], "result_id DESC")

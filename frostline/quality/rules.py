@@ -5,7 +5,7 @@ only informs. A further rule is a ``Rule`` around any function from the layers t
 """
 
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -105,8 +105,7 @@ DIMENSION_RULES = (
     ),
 )
 
-# What the marts need of the facts themselves.
-FACT_INTEGRITY_RULES = (
+_OPEN_VERSION_RULES = (
     Rule(
         "fact_one_current_version",
         "critical",
@@ -121,17 +120,27 @@ FACT_INTEGRITY_RULES = (
         tables.DAILY_FACTS,
         lambda of: checks.missing_values(open_versions(of.daily_facts), "temp_mean", DAY_KEY),
     ),
-    Rule(
-        "fact_temp_source_allowed",
-        "critical",
-        "validity",
-        tables.DAILY_FACTS,
-        lambda of: checks.unaccepted_values(of.daily_facts, "temp_source", checks.TEMP_SOURCES),
+)
+_SOURCE_LABELS = Rule(
+    "fact_temp_source_allowed",
+    "critical",
+    "validity",
+    tables.DAILY_FACTS,
+    lambda of: checks.unaccepted_values(of.daily_facts, "temp_source", checks.TEMP_SOURCES),
+)
+
+# What the marts need of the facts. They show only open versions, so a closed one, which never changes, blocks nothing.
+MART_GATE = (
+    *_OPEN_VERSION_RULES,
+    replace(
+        _SOURCE_LABELS,
+        violations=lambda of: _SOURCE_LABELS.violations(of.using(daily_facts=open_versions(of.daily_facts))),
     ),
 )
 
 FACT_RULES = (
-    *FACT_INTEGRITY_RULES,
+    *_OPEN_VERSION_RULES,
+    _SOURCE_LABELS,
     Rule(
         "fact_station_ref",
         "critical",

@@ -9,24 +9,25 @@ from frostline.queries.context import open_layers
 
 def decision_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station: is the heating rule met, when will it be, and on which days is ice likely."""
-    layers = open_layers(spark, data_dir)
+    layers = open_layers(spark, data_dir).by_station()
     return reports.decision_outlook(layers.daily_mart, layers.forecast_mart, reports.best_models(layers.model_quality))
 
 
 def recent_days(spark: SparkSession, data_dir: str, count: int = 7) -> DataFrame:
     """Current conditions: every station's last observed days against the norm."""
-    return reports.recent_days(open_layers(spark, data_dir).daily_mart, count)
+    layers = open_layers(spark, data_dir).by_station("temp_source", "precip_mm", "weather_code")
+    return reports.recent_days(layers.daily_mart, count)
 
 
 def timeline_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two weeks of observations and norms, and the week ahead, as one long series per station."""
-    layers = open_layers(spark, data_dir)
+    layers = open_layers(spark, data_dir).by_station("weather_code")
     return reports.timeline(layers.daily_mart, layers.forecast_mart, layers.settings)
 
 
 def forecast_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest forecasts of the provider and the four own models, side by side."""
-    return reports.forecast_comparison(open_layers(spark, data_dir).forecast_mart)
+    return reports.forecast_comparison(open_layers(spark, data_dir).by_station().forecast_mart)
 
 
 def live_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +71,12 @@ def recent_loads(spark: SparkSession, data_dir: str, count: int = 15, source: st
     return operations.recent_loads(layers.load_log, layers.settings, count, source)
 
 
+def recent_transform_runs(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+    """Each station's newest transform runs in local time, with the totals of their steps."""
+    layers = open_layers(spark, data_dir)
+    return operations.recent_transform_runs(layers.transform_runs, layers.transform_steps, layers.settings, count)
+
+
 def latest_check_results(spark: SparkSession, data_dir: str, violations_only: bool = False) -> DataFrame:
     """The newest result of every quality rule at every station, worst first."""
     return operations.latest_check_results(open_layers(spark, data_dir).check_results, violations_only)

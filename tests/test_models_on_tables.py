@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from frostline.models.features import FEATURES, MEASURES
-from frostline.queries import jobs, modelling
+from frostline.queries import jobs, modelling, sql
 from frostline.sources import tables
 from frostline.sources.warehouse import Warehouse
 from tests import brute_force
@@ -158,3 +158,29 @@ def test_issued_forecasts_equal_brute_force(spark, statements):
                 trees_from_ridge.append(abs(boosted - ridge))
     assert means == pytest.approx(expected, abs=0.0501)
     assert np.mean(trees_from_ridge) < 3
+
+
+def test_another_set_of_models_equals_brute_force(spark, statements, histories, validation_errors):
+    rows = jobs.switch_model_set(spark, statements.folder).collect()
+    everyone = dict(brute_force.histories(statements, only_enough=False))
+    assert len(rows) == 3 * len(HORIZONS) * len(everyone)
+    without_trees = sql.statement("current_model_params").replace("['boosted', ", "[")
+    stored = {row["station_id"]: row for row in statements.rows(without_trees).to_pylist()}
+    tested = (row for row in statements.result("model_quality").to_pylist() if row["split"] == "test")
+    published = {(row["station_id"], row["model_code"], row["horizon"]): row["mae"] for row in tested}
+    held = set(statements.db.sql("SELECT station_id, model_code, issue_date - 1 FROM model_forecasts").fetchall())
+    for row in rows:
+        history, before = everyone[row.station_id], stored.get(row.station_id, {"is_stale": True, "ridge_alpha": 10})
+        assert row.evaluated == (before["is_stale"] and row.station_id in histories)
+        assert row.evaluated or row.test_mae == published.get(row[:3])
+        is_due = history["temp_mean"].count() >= 14 and (*row[:2], history.index[-1].date()) not in held
+        assert (row.temp_mean is not None) == is_due and (row.alpha is not None) == (row.model_code == "ridge")
+        if row.model_code == "ridge":
+            errors = validation_errors[row.station_id] if row.evaluated else {before["ridge_alpha"]: 0}
+            assert row.alpha == min(errors, key=errors.get)
+            if row.evaluated:
+                mae = brute_force.ridge_mae(history, "test", row.horizon, row.alpha)
+                assert float(row.test_mae) == pytest.approx(mae, abs=0.00051)
+            if is_due:
+                outlook = brute_force.ridge_outlook(history, row.horizon, row.alpha)
+                assert float(row.temp_mean) == pytest.approx(outlook, abs=0.0501)

@@ -7,7 +7,8 @@ from pyspark.sql.functions import expr
 from frostline.layers import LandedLayers
 from frostline.operators.operations import recent_transform_runs
 from frostline.plans.replay import replay_facts
-from frostline.plans.transform import publish_marts, transform
+from frostline.plans.transform import TransformRun, publish_marts, transform
+from frostline.quality import rules
 from frostline.quality.rules import Rule
 from frostline.queries.context import BrokenRuleError
 from frostline.queries.core import weather_code_dim
@@ -43,7 +44,7 @@ def test_a_station_with_damaged_facts_keeps_its_rows_while_others_go_on(with_fac
         ("B", 1, 1),
     ]
     steps = warehouse.read(tables.TRANSFORM_STEPS).where(f"transform_run_id = {run.run_id} AND duration_ms > 0")
-    assert values(steps, "target_table", "status", "row_count") == [
+    assert values(steps, "target_table", "status", "rows_after") == [
         ("mart.climate_norm", "success", 16 + 15),
         ("mart.daily_mart", "success", 3),
     ]
@@ -68,9 +69,61 @@ def test_a_step_that_fails_is_journalled_and_leaves_its_table_readable(with_fact
     with pytest.raises(PySparkException, match="stop"):
         publish_marts(layers.using(daily_facts=poisoned), warehouse, gate=())
     assert set(values(warehouse.read(tables.CLIMATE_NORM), "temp_mean_norm")) == {1}
-    (last,) = recent_transform_runs(warehouse.read(tables.TRANSFORM_STEPS), DEFAULTS, count=1).collect()
-    assert (last.transform_run_id, last.started_local, last.run_status) == (2, "2023-02-10 15:00", "failed")
-    assert "stop" in last.error_message
+    (last,) = recent_transform_runs(layers.transform_runs, layers.transform_steps, DEFAULTS, count=1).collect()
+    assert (last.transform_run_id, last.started_local, last.status) == (2, "2023-02-10 15:00", "failed")
+    assert (last.steps_failed, last.steps_skipped) == (1, 1) and "stop" in last.error_message
+
+
+def test_a_failed_step_takes_only_its_dependents_and_their_checks_with_it(frame, warehouse):
+    layers = LandedLayers(warehouse, NOW).using(
+        grid_responses=frame(tables.GRID_RESPONSES, [response("2023-02-01", 2)]),
+        station_listings=frame(tables.STATION_LISTINGS, [{"listed_at": "2023-01-01"}]),
+    )
+
+    def build(layers):
+        with TransformRun(layers, warehouse) as run:
+            run.publish(tables.MONTHLY_BIAS)
+            run.publish(tables.DAILY_FACTS, tables.MODEL_QUALITY)
+            run.check(rules.rules_named(["fact_temp_present"]))
+
+    with pytest.raises(PySparkException, match="month"):
+        build(layers.using(monthly_bias=layers.stations))
+    assert not warehouse.holds(tables.DAILY_FACTS)
+    build(layers)
+    assert values(warehouse.read(tables.TRANSFORM_STEPS), "transform_run_id", "step", "status", "rows_after") == [
+        (1, "daily_facts", "skipped", None),
+        (1, "model_quality", "success", 0),
+        (1, "monthly_bias", "failed", None),
+        (2, "daily_facts", "success", 2),
+        (2, "model_quality", "success", 0),
+        (2, "monthly_bias", "success", 0),
+    ]
+    assert values(warehouse.read(tables.CHECK_RESULTS), "status", by="transform_run_id") == ["skipped", "passed"]
+
+
+def test_a_bad_label_on_a_closed_version_does_not_hold_the_marts_back(with_facts, warehouse):
+    closed = series("2020-01-01", [1], temp_source="Station", valid_to="2023-01-01")
+    assert publish_marts(with_facts(*closed, *series("2020-01-01", [2])), warehouse).status == "success"
+    assert values(warehouse.read(tables.DAILY_MART), "temp_mean") == [2]
+
+
+def test_a_revised_day_rewrites_one_small_part_and_no_closed_version(frame, warehouse):
+    table = tables.DAILY_FACTS
+    facts = [fact for station in "ABCDEFGH" for fact in series("2022-12-30", [1] * 4, station_id=station)]
+    closed = [fact | {"valid_to": "2023-02-01", "closed_by_run": run} for fact, run in zip(facts[2:], (None, 1))]
+    before = warehouse.replace(table, frame(table, [*closed, *facts])).rows
+    fused = (*tables.DAY_KEY, *tables.FACT_VALUES, "response_id", "file_id")
+    revised = frame(table, series("2023-01-01", [2])).select(*fused)
+    with TransformRun(LandedLayers(warehouse, NOW).using(golden_record=revised), warehouse) as run:
+        run.publish(table)
+
+    after = warehouse.read(table)
+    assert after.count() == before.count() + 1 == run.steps[0].rows_after
+    assert len(set(after.inputFiles()) - set(before.inputFiles())) == 2
+    rewritten = after.where("contains(_metadata.file_path, '-parts-')")
+    assert set(values(rewritten, "obs_date")) == {"2023-01-01", "2023-01-02"}
+    assert len(set(values(rewritten, "station_id"))) < 8
+    assert values(rewritten.where("valid_to IS NOT NULL"), "closed_by_run") == [run.run_id] * 2
 
 
 def test_a_replay_turns_revisions_into_versions_and_can_be_repeated(frame, warehouse):
