@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from frostline.llm.spread import attach
+from frostline.operators.placement import attach
 from frostline.operators.rows import summarise
 from frostline.runtime import checkpoint
 

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 
 from frostline.functions.literals import literal
 from frostline.llm.bloom import BloomFilter
-from frostline.llm.spread import attach
 from frostline.llm.text import IDENTITY, TEXT, lower_ascii
+from frostline.operators.placement import attach
 from frostline.operators.rows import computed_once, first_per_key, summarise
 from frostline.runtime import checkpoint
 

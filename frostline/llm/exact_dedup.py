@@ -11,8 +11,8 @@ table gives an empty result.
 from pyspark.sql import DataFrame
 
 from frostline.llm.bloom import BloomFilter
-from frostline.llm.spread import attach
 from frostline.llm.text import TEXT, lower_ascii
+from frostline.operators.placement import attach
 from frostline.operators.rows import first_per_key, summarise
 from frostline.runtime import checkpoint
 

@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from frostline.functions.literals import literals
-from frostline.llm.spread import attach
 from frostline.llm.warc import hash_records, inspect_records
-from frostline.operators.placement import shuffle_partitions
+from frostline.operators.placement import attach, shuffle_partitions
 from frostline.operators.rows import first_per_key, summarise
 from frostline.runtime import checkpoint
 

@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.functions import arrow_udf, expr
 
-from frostline.llm.spread import attach
 from frostline.llm.text import IDENTITY, TEXT
+from frostline.operators.placement import attach
 from frostline.operators.rows import computed_once, summarise
 from frostline.runtime import checkpoint
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import broadcast, expr
 
 from frostline.functions.literals import literal
-from frostline.llm.spread import with_offsets
+from frostline.llm.offsets import with_offsets
 from frostline.llm.text import IDENTITY, TEXT
 from frostline.operators.rows import computed_once, first_per_key, summarise
 from frostline.runtime import checkpoint

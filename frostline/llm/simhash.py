@@ -22,9 +22,8 @@ from pyspark.sql.functions import arrow_udf, broadcast, expr
 from frostline.llm.bk_tree import BKForest
 from frostline.llm.bloom import BloomFilter
 from frostline.llm.components import connected_components
-from frostline.llm.spread import attach, fits_broadcast
 from frostline.llm.text import IDENTITY, TEXT
-from frostline.operators.placement import shuffle_partitions
+from frostline.operators.placement import attach, fits_broadcast, shuffle_partitions
 from frostline.operators.rows import first_per_key, summarise
 from frostline.runtime import checkpoint
 

@@ -14,7 +14,6 @@ from itertools import groupby
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from frostline.functions.literals import literal
@@ -88,7 +87,7 @@ def inspect_records(records: DataFrame) -> DataFrame:
 
 
 def _open(uri: str) -> pa.NativeFile:
-    system, path = FileSystem.from_uri(uri)
+    system, path = files.in_task(uri)
     return system.open_input_file(path)
 
 
