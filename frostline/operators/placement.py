@@ -43,7 +43,7 @@ def attach(
     if fits_broadcast(table, row_bytes):
         return rows.join(broadcast(table), list(keys), "left")
     salted = rows.selectExpr("*", f"pmod(xxhash64({spread}), {shuffle_partitions(rows.sparkSession)}) AS _salt")
-    asked_for = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+    asked_for = salted.select(*keys, "_salt").distinct().join(table.hint("merge"), list(keys))
     return salted.join(asked_for.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
 
 
