@@ -17,9 +17,9 @@ from dataclasses import dataclass, field, replace
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.functions import arrow_udf, broadcast, expr
+from pyspark.sql.functions import arrow_udf, broadcast
 
-from frostline.llm.text import TEXT
+from frostline.llm.text import decoded
 from frostline.operators.placement import shuffle_partitions
 from frostline.operators.rows import first_per_key, summarise, top_per_key
 from frostline.runtime import checkpoint
@@ -113,9 +113,9 @@ class LanguageModel:
         def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             count = NGramCounter(self.settings)
             for texts in batches:
-                yield pa.array([self._judge(*count(text.as_py())) for text in texts], _VERDICT)
+                yield pa.array([self._judge(*count(text)) for text in decoded(texts)], _VERDICT)
 
-        return judge(expr(TEXT))
+        return judge("text")
 
     def _judge(self, features: np.ndarray, frequencies: np.ndarray, letters: int) -> tuple[str, float, int, bool]:
         if not letters or not self.languages:
@@ -169,8 +169,8 @@ def _inverse_document_frequencies(labelled: DataFrame, settings: LanguageSetting
         count, documents = NGramCounter(settings), np.zeros(size + 1, np.int64)
         for batch in batches:
             documents[size] += len(batch)
-            for text in batch["text"]:
-                documents[count(text.as_py())[0]] += 1
+            for text in decoded(batch["text"]):
+                documents[count(text)[0]] += 1
         seen = np.flatnonzero(documents)
         yield pa.record_batch([seen, documents[seen]], ["feature", "documents"])
 
@@ -186,8 +186,8 @@ def _centroids(sample: DataFrame, idf: np.ndarray, settings: LanguageSettings) -
 
     def cluster(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = NGramCounter(settings)
-        rows = (row for batch in batches for row in zip(batch["place"], batch["text"]))
-        counted = {place.as_py(): count(text.as_py()) for place, text in rows}
+        rows = (row for batch in batches for row in zip(batch["place"].to_pylist(), decoded(batch["text"])))
+        counted = {place: count(text) for place, text in rows}
         texts = [counted[place] for place in sorted(counted) if counted[place][2]]
         if not texts:
             return

@@ -20,9 +20,9 @@ from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.functions import arrow_udf, expr
+from pyspark.sql.functions import arrow_udf
 
-from frostline.llm.text import IDENTITY, TEXT
+from frostline.llm.text import IDENTITY, decoded
 from frostline.operators.placement import attach
 from frostline.operators.rows import computed_once, summarise
 from frostline.runtime import checkpoint
@@ -177,6 +177,6 @@ def _spelled_lines(folded: str) -> list[str]:
 def _passages() -> Column:
     @arrow_udf("array<struct<whole: boolean, first_line: int, last_line: int, digest: binary>>")
     def digests(texts: pa.Array) -> pa.Array:
-        return pa.array([list(passage_digests(text.as_py())) for text in texts], pa.list_(_PASSAGE))
+        return pa.array([list(passage_digests(text)) for text in decoded(texts)], pa.list_(_PASSAGE))
 
-    return digests(expr(TEXT))
+    return digests("text")

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import arrow_udf
 
 from frostline.llm.guess_cost import COMMON_WORDS, Guesser
+from frostline.llm.text import decoded
 
 SHAPED_KINDS = ("assign", "access", "hex")
 KINDS = (*SHAPED_KINDS, "password")
@@ -84,8 +85,8 @@ def redact_secrets(
 
     @arrow_udf("string")
     def redacted(texts: pa.Array) -> pa.Array:
-        scanned = zip(texts.to_pylist(), scan(texts))
-        return pa.array([masked(text, findings) if findings else text for text, findings in scanned], pa.string())
+        changed = [masked(text, findings) if findings else None for text, findings in zip(decoded(texts), scan(texts))]
+        return pc.coalesce(pa.array(changed, texts.type), texts)
 
     return docs.withColumn("text", redacted("text"))
 
@@ -112,7 +113,9 @@ def find_secrets(text: str, guesser: Guesser, min_bits: float) -> list[Finding]:
 
 def _scanner(guesser: Guesser, min_bits: float) -> Callable[[pa.Array], Iterator[list[Finding]]]:
     def scan(texts: pa.Array) -> Iterator[list[Finding]]:
-        for text, has_clue in zip(texts, pc.match_substring_regex(texts, _CLUE).to_pylist()):
-            yield find_secrets(text.as_py(), guesser, min_bits) if has_clue else []
+        has_clue = pc.match_substring_regex(texts, _CLUE)
+        suspects = decoded(texts.filter(has_clue))
+        for is_suspect in has_clue.to_pylist():
+            yield find_secrets(next(suspects), guesser, min_bits) if is_suspect else []
 
     return scan

@@ -1,4 +1,8 @@
-"""SQL expressions over documents that several operators must agree on."""
+"""How documents are told apart and read, on which several operators must agree."""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
 
 TEXT = "coalesce(text, '')"
 
@@ -15,3 +19,8 @@ def lower_ascii(text: str) -> str:
     runs = f"regexp_extract_all({text}, '[^A-Z]+|[A-Z]+', 0)"
     by_runs = f"concat_ws('', transform({runs}, run -> if(run >= 'A' AND run < '[', lower(run), run)))"
     return f"if(length({text}) = octet_length({text}), lower({text}), {by_runs})"
+
+
+def decoded(texts: pa.Array) -> Iterator[str]:
+    """An Arrow batch of texts one at a time, null as empty. Spark lets broken UTF-8 through, so that is replaced."""
+    return ((text.as_py() or b"").decode(errors="replace") for text in texts.cast(pa.large_binary()))

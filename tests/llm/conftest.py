@@ -1,6 +1,5 @@
 """Small corpus tables. All texts in these tests are made up."""
 
-import random
 from collections.abc import Callable, Iterable
 
 import pyarrow as pa
@@ -12,27 +11,6 @@ from pyspark.sql.types import StructType
 from frostline.llm import bloom
 from frostline.operators import placement
 
-# Names that the operators use for their own columns, and one that needs quoting.
-CLASHING = """row digest identity fingerprint keep_id kept words shingle position size offset target taken verdict score
-    host path rule findings passages licence segments order node length _hash _word _bits _salt a.b""".split()
-
-
-def prose(seed: int, words: int, syllables: str = "th er on an re he in ed nd ha at en es") -> str:
-    """Invented words, the same for the same seed."""
-    chance, parts = random.Random(seed), syllables.split()
-    return " ".join("".join(chance.choices(parts, k=chance.randint(1, 4))) for _ in range(words))
-
-
-def with_clashes(rows: DataFrame) -> DataFrame:
-    """``rows`` with an extra column of every clashing name, which holds that name."""
-    return rows.selectExpr("*", *(f"'{name}' AS `{name}`" for name in CLASHING))
-
-
-def assert_clashes_kept(rows: DataFrame, columns: list[str]) -> None:
-    """Exactly the input's columns came through, and the extra ones unchanged."""
-    assert rows.columns == [*columns, *CLASHING]
-    assert all(list(row[len(columns) :]) == CLASHING for row in rows.collect())
-
 
 @pytest.fixture(scope="session")
 def table(spark: SparkSession) -> Callable[[str, Iterable[tuple]], DataFrame]:

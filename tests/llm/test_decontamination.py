@@ -6,7 +6,7 @@ import pytest
 from frostline.llm.decontamination import drop_contaminated, find_contamination
 from frostline.runtime import checkpoint
 from tests.building import values
-from tests.llm.conftest import assert_clashes_kept, with_clashes
+from tests.llm.building import assert_clashes_kept, with_clashes
 
 TEN = "one two three four five six seven eight nine ten"
 

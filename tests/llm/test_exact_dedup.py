@@ -5,7 +5,7 @@ from frostline.llm.bloom import BloomFilter
 from frostline.llm.exact_dedup import drop_exact_duplicates, mark_exact_duplicates
 from frostline.runtime import checkpoint
 from tests.building import values
-from tests.llm.conftest import assert_clashes_kept, with_clashes
+from tests.llm.building import assert_clashes_kept, with_clashes
 
 LONG = "Ünd So " * 300_000
 ODD_ROWS = [

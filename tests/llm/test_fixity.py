@@ -12,7 +12,7 @@ from frostline.llm import fixity, warc
 from frostline.llm.fixity import audit_replicas
 from frostline.runtime import checkpoint
 from tests.building import values
-from tests.llm.conftest import prose, with_clashes
+from tests.llm.building import prose, with_clashes
 
 
 def record(number, block=None, packed=False):

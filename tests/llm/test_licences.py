@@ -9,7 +9,7 @@ from frostline.llm import licences
 from frostline.llm.licences import builtin_catalogue, passage_digests, read_catalogue, scan_licences
 from frostline.runtime import checkpoint
 from tests.building import values
-from tests.llm.conftest import with_clashes
+from tests.llm.building import with_clashes
 
 TEXTS = {file.stem: file.read_text() for file in Path(licences.__file__).with_name("licence_texts").iterdir()}
 

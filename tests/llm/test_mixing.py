@@ -8,7 +8,7 @@ from hypothesis import given, strategies
 from frostline.llm.mixing import capped_targets, mix_sources, repeating_weights, van_der_corput_ranks
 from frostline.runtime import checkpoint
 from tests.building import values
-from tests.llm.conftest import with_clashes
+from tests.llm.building import with_clashes
 
 BLOCK = 16
 WEIGHTS = {"hot": 5, "mild": 3, "tiny": 4, "unused": 0}

@@ -2,7 +2,7 @@ import pytest
 
 import corpus_pipeline
 from tests.building import values
-from tests.llm.conftest import assert_clashes_kept, prose, with_clashes
+from tests.llm.building import assert_clashes_kept, prose, with_clashes
 
 LEAK = prose(900, 12)
 

@@ -9,7 +9,7 @@ from frostline.llm.guess_cost import SEGMENT_BITS, Guesser, character_bits
 from frostline.llm.secret_scan import find_secrets, redact_secrets, scan_secrets
 from frostline.runtime import checkpoint
 from tests.building import values
-from tests.llm.conftest import assert_clashes_kept, with_clashes
+from tests.llm.building import assert_clashes_kept, with_clashes
 
 ACCESS = "AKIA" + "MADEUP" * 3
 HEX = "0123456789abcdef" * 2
@@ -93,5 +93,10 @@ def test_odd_rows_are_scanned_and_redacted(docs):
     assert_clashes_kept(redacted, docs().columns)
 
 
+def test_bytes_that_are_not_utf8_stop_nothing(spark):
+    broken = spark.sql("SELECT 1 AS doc_id, concat(CAST(X'FF' AS string), ' token=abcdefg') AS text")
+    assert values(redact_secrets(broken, mask="#"), "text") == ["\ufffd token=#"]
+
+
 def test_an_empty_table_gives_an_empty_result(docs):
     assert scan_secrets(docs()).isEmpty()

@@ -8,7 +8,7 @@ from hypothesis import given, settings, strategies
 from frostline.llm.queries import URL_RULES
 from frostline.llm.url_filter import ALLOW, BLOCK, UrlRule, WildcardAutomaton, judge_urls
 from tests.building import values
-from tests.llm.conftest import with_clashes
+from tests.llm.building import with_clashes
 
 
 def addresses(wildcards=""):
