@@ -21,7 +21,7 @@ from pyspark.sql.functions import arrow_udf, broadcast
 
 from frostline.llm.text import decoded
 from frostline.operators.placement import shuffle_partitions
-from frostline.operators.rows import first_per_key, summarise, top_per_key
+from frostline.operators.rows import first_per_key, summarise
 from frostline.runtime import checkpoint
 
 UNDETERMINED = "und"
@@ -152,13 +152,20 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def _sample(labelled: DataFrame, settings: LanguageSettings) -> DataFrame:
-    """The distinct texts of each language with the lowest hashes. They are chosen before any text is moved."""
-    drawn = labelled.selectExpr("*", f"xxhash64(text, {settings.seed}) AS draw")
-    draws = drawn.select("lang", "draw").distinct()
-    chosen = checkpoint(top_per_key(draws, ["lang"], "draw", settings.sample_per_language, "place"))
-    if chosen.select("lang").distinct().count() > settings.max_languages:
+    """Just over a sample's worth of each language: its distinct texts with the lowest hashes.
+
+    Hashes are counted in bands, sixteen to each doubling, and the lowest bands are taken until they hold enough. So no
+    language is sorted in one task, and no text moves before it is chosen.
+    """
+    draw = f"shiftrightunsigned(xxhash64(text, {settings.seed}), 1) AS draw"
+    drawn = labelled.selectExpr("*", draw, "int(16 * log2(draw + 1D)) AS band")
+    bands = summarise(drawn, ["lang", "band"], "count(DISTINCT draw) AS texts").selectExpr(
+        "lang", "band", "sum(texts) OVER (PARTITION BY lang ORDER BY band) - texts AS lower"
+    )
+    chosen = checkpoint(bands.where(f"lower < {settings.sample_per_language}"))
+    if chosen.where("lower = 0").count() > settings.max_languages:
         raise ValueError(f"the labels name more than max_languages = {settings.max_languages} languages")
-    return first_per_key(drawn.join(broadcast(chosen), ["lang", "draw"]), ["lang", "draw"], "text")
+    return first_per_key(drawn.join(broadcast(chosen), ["lang", "band"], "left_semi"), ["lang", "draw"], "text")
 
 
 def _inverse_document_frequencies(labelled: DataFrame, settings: LanguageSettings) -> np.ndarray:
@@ -186,9 +193,9 @@ def _centroids(sample: DataFrame, idf: np.ndarray, settings: LanguageSettings) -
 
     def cluster(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = NGramCounter(settings)
-        rows = (row for batch in batches for row in zip(batch["place"].to_pylist(), decoded(batch["text"])))
-        counted = {place: count(text) for place, text in rows}
-        texts = [counted[place] for place in sorted(counted) if counted[place][2]]
+        rows = (row for batch in batches for row in zip(batch["draw"].to_pylist(), decoded(batch["text"])))
+        counted = {draw: count(text) for draw, text in rows}
+        texts = [counted[draw] for draw in sorted(counted) if counted[draw][2]][: settings.sample_per_language]
         if not texts:
             return
         used = np.unique(np.concatenate([features for features, _, _ in texts]))
