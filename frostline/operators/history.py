@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from frostline.functions.literals import literal
 from frostline.operators.placement import spread_by_station
-from frostline.operators.rows import first_per_key, union_all, with_ids, with_previous
+from frostline.operators.rows import first_per_key, union_all, with_ids, with_numbers, with_previous
 from frostline.settings import Settings
 from frostline.sources import tables
 from frostline.sources.tables import DAY_KEY, FACT_VALUES
@@ -79,10 +79,10 @@ def apply_versions(facts: DataFrame, inserted: DataFrame) -> DataFrame:
 
 
 def audit_trail(facts: DataFrame, run_id: int) -> DataFrame:
-    """The history with each day's versions numbered, and what one run did to each. A run adds at most one per day."""
-    return facts.selectExpr(
+    """The history with each day's versions numbered, and what one run did to each."""
+    return with_numbers(facts, DAY_KEY, "version_id", "version_no").selectExpr(
         *DAY_KEY,
-        "row_number() OVER (PARTITION BY station_id, obs_date ORDER BY version_id) AS version_no",
+        "version_no",
         f"CASE {run_id} WHEN opened_by_run THEN 'inserted' WHEN closed_by_run THEN 'closed' ELSE 'kept' END AS change",
         "station_key",
         *FACT_VALUES,

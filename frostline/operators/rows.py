@@ -76,6 +76,21 @@ def _with_neighbour(
     )
 
 
+def with_numbers(rows: DataFrame, keys: Sequence[str], id_column: str, name: str) -> DataFrame:
+    """Number each key's rows from 1 by a unique id: within ranges of ids, each starting after those before it."""
+    by_key, stretch = ", ".join(keys), [*keys, "_stretch"]
+    stretched = rows.selectExpr("*", f"{id_column} DIV {_IDS_PER_STRETCH} AS _stretch")
+    earlier = summarise(stretched, stretch, "count(*) AS _rows").selectExpr(
+        *stretch, f"int(sum(_rows) OVER (PARTITION BY {by_key} ORDER BY _stretch) - _rows) AS _earlier"
+    )
+    within = f"row_number() OVER (PARTITION BY {by_key}, _stretch ORDER BY {id_column})"
+    return (
+        stretched.join(earlier.where("_earlier > 0"), stretch, "left")
+        .selectExpr("*", f"coalesce(_earlier, 0) + {within} AS {name}")
+        .drop("_stretch", "_earlier")
+    )
+
+
 def with_ids(rows: DataFrame, name: str, key: Sequence[str], above: int) -> DataFrame:
     """Give rows with a unique ``key`` distinct ids greater than ``above``.
 

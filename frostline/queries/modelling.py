@@ -66,11 +66,12 @@ def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_and_scale(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write all examples filled and standardised by their training statistics, and return those statistics."""
-    layers = open_layers(spark, data_dir)
-    standardised = scaling.standardise(_examples(layers.current_days, layers.settings))
+    layers = open_layers(spark, data_dir).by_station(*features.MEASURES)
+    examples = _examples(layers.current_days, layers.settings)
+    scales = checkpoint(scaling.scaling(examples))
+    standardised = scaling.standardise(examples, scales)
     written = open_warehouse(spark, warehouse_dir).replace(scaling.SCALED_EXAMPLES, standardised)
-    training_days = layers.current_days.where(f"obs_date < {literal(layers.settings.validation_from)}")
-    return scaling.scaling_report(scaling.scaling(_examples(training_days, layers.settings)), written.rows)
+    return scaling.scaling_report(scales, written.rows)
 
 
 def approximate_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:

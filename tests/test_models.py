@@ -67,7 +67,7 @@ def test_ridge_weights_equal_those_of_mllib(days):
     own = backtest.ridge_fits(
         examples.selectExpr("*", "true AS is_training"), params.default_params(examples.limit(1), DEFAULTS)
     )
-    standardised = scaling.standardise(examples)
+    standardised = scaling.standardise(examples, checkpoint(scaling.scaling(examples)))
     # MLlib solves exactly only without constant columns, and it scales its penalty by the count and spread of labels.
     varies = np.array(standardised.selectExpr(*(f"max({name}) > 0" for name in features.FEATURES)).first())
     assembler = VectorAssembler(inputCols=list(compress(features.FEATURES, varies)), outputCol="features")

@@ -4,7 +4,7 @@ from itertools import groupby
 
 import pytest
 
-from frostline.operators.rows import top_per_key, with_following, with_ids, with_previous
+from frostline.operators.rows import top_per_key, with_following, with_ids, with_numbers, with_previous
 from frostline.sources import tables
 from tests.building import NOW, values
 
@@ -46,6 +46,11 @@ def test_top_rows_are_numbered_within_their_key(frame, listings):
     assert values(top, "station_id", "place", "listing_id") == expected
 
 
+def test_numbers_run_on_from_one_range_of_ids_to_the_next(spark):
+    rows = spark.range(-5, 20).selectExpr("id * 400000 AS id", "pmod(id, 2) AS key")
+    assert values(with_numbers(rows, ["key"], "id", "number"), "number", by="key id") == [*range(1, 13), *range(1, 14)]
+
+
 def test_ids_are_unused_distinct_and_independent_of_partitioning(spark):
     def numbered(partitions):
         return with_ids(spark.range(100_000, numPartitions=partitions), "new_id", ["id"], above=2**40)
