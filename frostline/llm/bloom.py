@@ -15,7 +15,7 @@ from frostline.runtime import checkpoint
 
 MAX_WORDS = 1 << 22
 _LANES = 4
-_KEYS_PER_WORD = 2
+_WORDS_PER_KEY = 2
 
 # The low bits of a key's hash choose the word, and its top sixteen choose the bit in each lane.
 _MASK = " | ".join(
@@ -55,7 +55,7 @@ class BloomFilter:
         The counting filter grows with the rows and stays distributed. Only its repeated bits are folded into the
         bounded filter that is broadcast.
         """
-        counted_words = _power_of_two_above(rows.count() // _KEYS_PER_WORD)
+        counted_words = _power_of_two_above(rows.count() * _WORDS_PER_KEY)
         counted = summarise(
             _addressed(rows, key, counted_words),
             ["_word"],
