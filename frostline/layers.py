@@ -79,7 +79,12 @@ class Layers:
         return self.using(**kept)
 
     def by_station(self, *shared: str) -> Self:
-        """The same layers with the current days shuffled once, by station, for all that need the ``shared`` columns."""
+        """The same layers with the current days shuffled once, by station, for all that need the ``shared`` columns.
+
+        Current days that were given stay as they are.
+        """
+        if "current_days" in self._given:
+            return self
         return self.using(current_days=history.station_series(self.daily_facts, shared))
 
     def _payloads(self, table: Table) -> DataFrame:

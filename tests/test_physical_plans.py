@@ -5,7 +5,7 @@ import re
 import pytest
 
 from frostline.operators import placement
-from frostline.queries import checks, marts, modelling, reports
+from frostline.queries import checks, deliveries, marts, modelling, reports
 from frostline.queries.context import open_layers
 from tests.comparing import assert_same_rows
 
@@ -104,3 +104,10 @@ def test_facts_never_shuffle_by_a_cited_id_alone(spark, statements, plan, unaide
     salted = query(spark, statements.folder)
     assert {key.rpartition(" ")[2] for key in shuffles_of_facts(plan(salted))} == {"_salt"}
     assert_same_rows(salted, statements.result(query.__name__))
+
+
+def test_large_inputs_are_parsed_where_they_are_read(spark, statements, plan, monkeypatch):
+    monkeypatch.setattr(placement, "_ROW_GROUP_BYTES", 1)
+    verdicts = deliveries.validate_json_payloads(spark, statements.folder)
+    assert "Exchange" not in plan(verdicts)
+    assert_same_rows(verdicts, statements.result("validate_json_payloads"))
