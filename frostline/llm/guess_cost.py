@@ -45,6 +45,7 @@ SEGMENT_BITS = 1.0
 BRUTE_FORCE = "brute_force"
 _LONGEST_WALK = 32
 _LONGEST_UNIT = 16
+_LOOKALIKE_BITS = 3
 _STRAIGHT_STEP_BITS = 0.5
 
 Segment = tuple[str, int, int]
@@ -61,8 +62,9 @@ class Guesser:
     """An attacker who knows ``words``, the likeliest first, and also dates, repeats and keyboard walks."""
 
     def __init__(self, words: Iterable[str] = COMMON_WORDS) -> None:
-        self.ranks = {word: rank for rank, word in enumerate(dict.fromkeys(map(str.lower, words)), 1)}
-        self.longest_word = max(map(len, self.ranks), default=0)
+        forwards = {word: log2(rank) for rank, word in enumerate(dict.fromkeys(map(str.lower, words)), 1)}
+        self.word_bits = {word[::-1]: bits + 1 for word, bits in forwards.items()} | forwards
+        self.beginnings = {word[:end] for word in self.word_bits for end in range(1, len(word) + 1)}
 
     def cheapest(self, value: str) -> tuple[float, list[Segment]]:
         """The least cost of ``value`` and the (pattern, start, end) segments that reach it, in linear time.
@@ -94,12 +96,14 @@ class Guesser:
             yield [*self._words(value, start), *_dates(value, start), *_walks(value, start), *repeats]
 
     def _words(self, value: str, start: int) -> Iterator[tuple[str, int, float]]:
-        for end in range(start + 2, min(start + self.longest_word, len(value)) + 1):
-            written = value[start:end]
-            lower = written.lower()
-            for word, disguise_bits in ((lower, 0), (lower[::-1], 1), (lower.translate(_LOOKALIKES), 3)):
-                if word in self.ranks:
-                    yield "word", end, log2(self.ranks[word]) + disguise_bits + _case_bits(written)
+        for end in range(start + 2, len(value) + 1):
+            lower = value[start:end].lower()
+            readings = {lower.translate(_LOOKALIKES): _LOOKALIKE_BITS, lower: 0}
+            if self.beginnings.isdisjoint(readings):
+                return
+            for word, disguise_bits in readings.items():
+                if word in self.word_bits:
+                    yield "word", end, self.word_bits[word] + disguise_bits + _case_bits(value[start:end])
 
     def _repeats(
         self, value: str, start: int, period_ends: list[int], unit_bits: dict[str, float]
@@ -115,6 +119,8 @@ class Guesser:
                 if unit not in unit_bits:
                     unit_bits[unit] = self.cheapest(unit)[0]
                 yield "repeat", start + times * period, unit_bits[unit] + log2(times)
+                if end - start >= 2 * _LONGEST_UNIT:
+                    return  # any longer unit is only this one repeated
 
 
 def _case_bits(written: str) -> int:
