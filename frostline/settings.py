@@ -32,7 +32,7 @@ class Boosting:
     """How boosted trees are grown. The first three values serve stations that were never tuned.
 
     Features are cut into ``bins`` quantiles. A tree grows level by level until it has its leaves, nothing is left to
-    split, or it is ``max_depth`` levels deep.
+    split, or it is ``max_depth`` levels deep. Without one, it is as deep as a balanced tree of its leaves.
     """
 
     num_leaves: int = 15
