@@ -16,7 +16,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.functions import arrow_udf, broadcast, expr
 
 from frostline.llm.bk_tree import BKForest
@@ -31,6 +31,7 @@ _SEED = 42
 _BYTES_PER_PIECE = 1 << 20
 _MAX_TABLES = 64
 _KEEPER = "min_by(keeper, struct(keeper.doc_id IS NULL, keeper)) AS keeper"
+_LINKS = "one bigint, other bigint"
 _SHARDS = pa.schema({"shelf": pa.int64(), "code": pa.int64(), "partners": pa.list_(pa.int64()), "trees": pa.binary()})
 
 
@@ -132,18 +133,22 @@ def link_fingerprints(distinct: DataFrame, radius: int, shard_size: int = 1024)
     )
     entries = attach(entries, crowded, ["shelf"], spread="fingerprint")
 
-    whole = entries.where("code_bits IS NULL").drop("code_bits").selectExpr("*", "0 AS code_bits", "0L AS code")
-    searches = _shard_trees(whole, capacity, radius).selectExpr("trees", "trees AS probes")
-    if not crowded.isEmpty():
-        # A shard's code is the fingerprint folded by XOR. That spreads even near copies evenly, and one flipped bit
-        # flips one bit of the code, so only shards whose codes are within the radius need to meet.
-        folded = "aggregate(sequence(0, 63, code_bits), 0L, (code, by) -> code ^ shiftrightunsigned(fingerprint, by))"
-        split = entries.where("code_bits > 0").selectExpr("*", f"{folded} & (shiftleft(1L, code_bits) - 1) AS code")
-        shards = checkpoint(_shard_trees(split, capacity, radius))
-        trees = shards.select("shelf", "code", "trees")
-        trees = broadcast(trees) if fits_broadcast(trees, "length(trees)") else trees.hint("merge")
-        probes = shards.selectExpr("shelf", "explode(partners) AS code", "trees AS probes")
-        searches = searches.union(probes.join(trees, ["shelf", "code"]).select("trees", "probes"))
+    def search_in_place(shard: pa.Table) -> pa.Table:
+        forest = _grown(shard)
+        return pa.table(list(forest.spanning_links(forest, radius)), ["one", "other"])
+
+    links = _in_shards(entries.where("code_bits IS NULL"), "shelf").applyInArrow(search_in_place, _LINKS)
+    if crowded.isEmpty():
+        return links
+    return links.union(_links_across_shards(entries.where("code_bits IS NOT NULL"), capacity, radius))
+
+
+def _links_across_shards(entries: DataFrame, capacity: int, radius: int) -> DataFrame:
+    """Split crowded shelves into ``2 ** code_bits`` shards, and let each shard search the trees of its partners.
+
+    A shard's code is the fingerprint folded by XOR. That spreads even near copies evenly, and one flipped bit flips one
+    bit of the code, so only shards whose codes are within the radius need to meet.
+    """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,7 +156,22 @@ def link_fingerprints(distinct: DataFrame, radius: int, shard_size: int = 1024)
                 forest, probing = (BKForest.from_bytes(each.as_py()) for each in packed)
                 yield pa.record_batch(list(forest.spanning_links(probing, radius)), ["one", "other"])
 
-    return searches.mapInArrow(search, "one bigint, other bigint")
+    folded = "aggregate(sequence(0, 63, code_bits), 0L, (code, by) -> code ^ shiftrightunsigned(fingerprint, by))"
+    coded = entries.selectExpr("*", f"{folded} & (shiftleft(1L, code_bits) - 1) AS code")
+    shards = checkpoint(_shard_trees(coded, capacity, radius))
+    trees = shards.select("shelf", "code", "trees")
+    trees = broadcast(trees) if fits_broadcast(trees, "length(trees)") else trees.hint("merge")
+    probes = shards.selectExpr("shelf", "explode(partners) AS code", "trees AS probes")
+    return probes.join(trees, ["shelf", "code"]).mapInArrow(search, _LINKS)
+
+
+def _in_shards(entries: DataFrame, *keys: str) -> GroupedData:
+    """A search takes far longer than moving its entries, so the partitions must not be merged for being small."""
+    return entries.repartition(shuffle_partitions(entries.sparkSession), *keys).groupBy(*keys)
+
+
+def _grown(shard: pa.Table) -> BKForest:
+    return BKForest.grow(shard["bucket"].to_numpy(), shard["fingerprint"].to_numpy())
 
 
 def _table_masks(count: int, radius: int, shard_size: int) -> list[int]:
@@ -181,8 +201,7 @@ def _shard_trees(entries: DataFrame, capacity: int, radius: int) -> DataFrame:
         partners = [other for other in nearby if other >= code]
 
         def packed(held: list[pa.RecordBatch]) -> pa.RecordBatch:
-            shard = pa.Table.from_batches(held)
-            forest = BKForest.grow(shard["bucket"].to_numpy(), shard["fingerprint"].to_numpy())
+            forest = _grown(pa.Table.from_batches(held))
             return pa.record_batch([[shelf], [code], [partners], [forest.to_bytes()]], schema=_SHARDS)
 
         held = []
@@ -194,8 +213,5 @@ def _shard_trees(entries: DataFrame, capacity: int, radius: int) -> DataFrame:
         if held:
             yield packed(held)
 
-    # A search takes far longer than moving its entries, so the partitions must not be merged for being small.
-    spread = entries.repartition(shuffle_partitions(entries.sparkSession), "shelf", "code")
-    return spread.groupBy("shelf", "code", "code_bits").applyInArrow(
-        grow, "shelf bigint, code bigint, partners array<bigint>, trees binary"
-    )
+    schema = "shelf bigint, code bigint, partners array<bigint>, trees binary"
+    return _in_shards(entries, "shelf", "code", "code_bits").applyInArrow(grow, schema)
