@@ -239,7 +239,7 @@ def _usual_cosines(labelled: DataFrame, model: LanguageModel) -> dict[str, tuple
         "double(avg(CAST(score AS decimal(7, 6)))) AS cosine",
     )
     usual = {}
-    for row in sorted(bands.where("cosine IS NOT NULL AND band IS NOT NULL").collect()):
+    for row in sorted(bands.where("cosine > 0").collect()):
         lengths, cosines = usual.setdefault(row.lang, ([0.0], [0.0]))
         lengths.append(row.root_length)
         cosines.append(row.cosine)
