@@ -1,11 +1,12 @@
 """Blocked Bloom filters in plain Spark SQL, for sending only a few rows of a large table through a shuffle.
 
-A key sets one bit in each 16-bit lane of a single 64-bit word. A filter is the table of its non-zero words: one
-aggregation builds it and one broadcast join probes it. It never has more than ``MAX_WORDS`` rows. More keys than it
-has room for only make more false positives, which every user of a filter checks exactly.
+A key sets one bit in each 16-bit lane of a single 64-bit word. A filter is a table of pages of such words: one
+aggregation builds it and one broadcast join probes it. It grows with its keys up to ``MAX_WORDS``, which is 512 MB and
+holds half a billion of them. More keys only make more false positives, which every user of a filter checks exactly.
 """
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import broadcast
@@ -13,9 +14,10 @@ from pyspark.sql.functions import broadcast
 from frostline.operators.rows import summarise
 from frostline.runtime import checkpoint
 
-MAX_WORDS = 1 << 22
+MAX_WORDS = 1 << 26
 _LANES = 4
-_WORDS_PER_KEY = 2
+_WORDS_PER_PAGE = 16
+_PAGE, _SLOT = "shiftright(_word, 4) AS _page", "int(_word & 15)"
 
 # The low bits of a key's hash choose the word, and its top sixteen choose the bit in each lane.
 _MASK = " | ".join(
@@ -24,7 +26,9 @@ _MASK = " | ".join(
 
 
 def _addressed(rows: DataFrame, key: str, words: int) -> DataFrame:
-    return rows.selectExpr("*", f"xxhash64({key}) AS _hash").selectExpr("*", f"_hash & {words - 1} AS _word")
+    """Add the ``_word`` that ``key`` falls into in a filter of ``words``, and the ``_bits`` that it sets there."""
+    hashed = rows.selectExpr("*", f"xxhash64({key}) AS _hash")
+    return hashed.selectExpr("* EXCEPT (_hash)", f"_hash & {words - 1} AS _word", f"{_MASK} AS _bits")
 
 
 def _power_of_two_above(number: int) -> int:
@@ -33,47 +37,51 @@ def _power_of_two_above(number: int) -> int:
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """The non-zero ``cells`` (``_word``, ``_bits``) of a filter that is ``words`` words long."""
+    """The ``pages`` (``_page``, ``_words``) that aren't blank, of a filter that is ``words`` words long."""
 
-    cells: DataFrame
+    pages: DataFrame
     words: int
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str) -> "BloomFilter":
+    def of(cls, rows: DataFrame, key: str) -> Self:
         """A filter that holds every ``key`` of ``rows``."""
-        cells = summarise(_addressed(rows, key, MAX_WORDS), ["_word"], f"bit_or({_MASK}) AS _bits")
-        return cls(checkpoint(cells), MAX_WORDS)
+        return cls._folded(_addressed(rows, key, MAX_WORDS), MAX_WORDS)
 
     @classmethod
-    def of_repeats(cls, rows: DataFrame, key: str) -> "BloomFilter":
+    def of_repeats(cls, rows: DataFrame, key: str) -> Self:
         """A filter of the bits that were set more than once, and so of every ``key`` that ``rows`` hold twice.
 
         Three aggregates that tasks can merge stand in for the counters of a counting filter. A bit in a word's OR but
         not in its XOR was set an even number of times. If the bits set in total show that none was set more than
         twice, those are all the repeated bits; otherwise every bit of the word counts as repeated.
 
-        The counting filter grows with the rows and stays distributed. Only its repeated bits are folded into the
-        bounded filter that is broadcast.
+        The counting filter has two words for each row and stays distributed. Only its repeated bits are broadcast.
         """
-        counted_words = _power_of_two_above(rows.count() * _WORDS_PER_KEY)
+        words = _power_of_two_above(2 * rows.count())
         counted = summarise(
-            _addressed(rows, key, counted_words),
+            _addressed(rows, key, words),
             ["_word"],
-            f"bit_or({_MASK}) AS seen",
-            f"bit_xor({_MASK}) AS odd",
+            "bit_or(_bits) AS seen",
+            "bit_xor(_bits) AS odd",
             f"{_LANES} * count(*) AS total",
         )
-        repeated = counted.selectExpr(
-            "_word", "if(total = bit_count(odd) + 2 * bit_count(seen & ~odd), seen & ~odd, seen) AS twice"
-        ).where(f"bit_count(twice) >= {_LANES}")
-        words = min(counted_words, MAX_WORDS)
-        return cls(checkpoint(summarise(repeated, [f"_word & {words - 1} AS _word"], "bit_or(twice) AS _bits")), words)
+        twice = "if(total = bit_count(odd) + 2 * bit_count(seen & ~odd), seen & ~odd, seen)"
+        repeated = counted.selectExpr("_word", f"{twice} AS _bits").where(f"bit_count(_bits) >= {_LANES}")
+        return cls._folded(checkpoint(repeated), words)
+
+    @classmethod
+    def _folded(cls, entries: DataFrame, words: int) -> Self:
+        """The ``entries`` of a sparse filter of ``words``, folded until each word has one or two of them."""
+        words = min(_power_of_two_above(entries.count() // 2), words, MAX_WORDS)
+        slots = (f"bit_or(if({_SLOT} = {slot}, _bits, 0))" for slot in range(_WORDS_PER_PAGE))
+        folded = entries.selectExpr(f"_word & {words - 1} AS _word", "_bits")
+        return cls(checkpoint(summarise(folded, [_PAGE], f"array({', '.join(slots)}) AS _words")), words)
 
     def probe(self, rows: DataFrame, key: str, name: str) -> DataFrame:
         """Add the flag ``name``, which is false only where the filter certainly lacks ``key``. Nothing shuffles."""
-        met = _addressed(rows, key, self.words).join(broadcast(self.cells), "_word", "left")
-        held = f"coalesce((~_bits & ({_MASK})) = 0, false) AS {name}"
-        return met.selectExpr("*", held).drop("_hash", "_word", "_bits")
+        met = _addressed(rows, key, self.words).selectExpr("*", _PAGE).join(broadcast(self.pages), "_page", "left")
+        held = f"coalesce((_words[{_SLOT}] & _bits) = _bits, false) AS {name}"
+        return met.selectExpr("* EXCEPT (_page, _word, _bits, _words)", held)
 
     def split(self, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
         """The rows whose ``key`` the filter certainly lacks, and those whose key it may hold."""
