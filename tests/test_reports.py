@@ -41,6 +41,13 @@ def test_live_accuracy_rounds_a_half_up(frame):
     assert values(accuracy, "model_code", "n", "mae") == [("provider", 1, 2), ("ridge", 4, 0.03)]
 
 
+def test_errors_by_horizon_leave_gaps_but_average_every_horizon_of_the_split(frame):
+    scored = [("test", 1, 1), ("test", 7, 2), ("test", 8, 6), ("validation", 2, 9)]
+    rows = [{"split": split, "horizon": horizon, "mae": mae} for split, horizon, mae in scored]
+    wide = reports.mae_by_horizon(frame(tables.MODEL_QUALITY, rows, threshold_accuracy=0.5), DEFAULTS)
+    assert values(wide, "mae_1", "mae_2", "mae_7", "mean_mae", "mean_threshold_accuracy") == [(1, None, 2, 3, 0.5)]
+
+
 def test_recent_days_count_rows_and_not_dates(frame):
     days = [*series("2023-01-01", [1, 2, None, None, 3]), *series("2020-01-01", [4], station_id="B")]
     recent = reports.recent_days(frame(tables.DAILY_MART, days), count=2)
