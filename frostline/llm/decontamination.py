@@ -1,10 +1,13 @@
 """Finding benchmark text in a corpus with a prefix-filtered set join.
 
 Each benchmark item is cut into windows of ``window_words`` words; a shorter item is one window. A window is the set of
-its shingles, ordered from rarest to commonest over corpus and benchmark. A document that contains it must hold all of
-them, so the necessary prefix, ``size - required overlap + 1``, is the single rarest shingle. Only that one is joined.
-A candidate must be long enough and leave room for the window on both sides of the shingle, and is then compared with
-the window word for word.
+its shingles, ordered from rarest to commonest over corpus and benchmark. A stretch of a document that holds the
+required number of them must hold one of the first ``size - required + 1``, so only that prefix is joined. Candidates
+that are too short, or leave no room around the shingle, are ruled out. The rest are verified on their words.
+
+With a ``min_containment`` of 1, a window occurs where it is repeated word for word, and its prefix is one shingle.
+A lower one also finds edited copies: a window then occurs in every stretch of its own length, or whole shorter
+document, that holds at least that share of its distinct shingles.
 
 Words are runs of digits, letters and non-ASCII characters, with A-Z in lower case. Null and empty texts have no words,
 on either side, and long ones are searched whole. Rows that are equal in ``doc_id`` and ``text`` are one document, and
@@ -12,24 +15,27 @@ a null ``doc_id`` is an id like any other. Items that share an id count as one;
 isn't listed. An empty benchmark hits nothing, an empty corpus gives no rows, and other columns are ignored.
 """
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 
 from frostline.functions.literals import literal
 from frostline.llm.bloom import BloomFilter
 from frostline.llm.text import IDENTITY, TEXT, lower_ascii
 from frostline.operators.placement import attach
-from frostline.operators.rows import computed_once, first_per_key, summarise
+from frostline.operators.rows import computed_once, summarise, top_per_key
 from frostline.runtime import checkpoint
 
 # The separators are listed one by one, which Java matches several times faster than ranges.
 _SEPARATORS = "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 _WORDS = f"regexp_extract_all({lower_ascii(TEXT)}, {literal(_WORD)}, 0) AS words"
+_STRETCH_WORDS = "least(size(wording), n_words)"
 _PREFIX_ROW_BYTES = "64 + 16 * (size(wording) + size(items)) + octet_length(concat_ws('', wording, items))"
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, shingle_words: int = 3
+    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, shingle_words: int = 3, min_containment: float = 1
 ) -> DataFrame:
     """How much of ``benchmark`` (``item_id``, ``text``) each document of ``docs`` (``doc_id``, ``text``) holds.
 
@@ -40,7 +46,7 @@ def find_contamination(
     starts = "filter(hit, (word, place) -> NOT get(hit, place - 1) <=> word - 1)"
     ends = "filter(hit, (word, place) -> NOT get(hit, place + 1) <=> word + 1)"
     per_document = summarise(
-        _occurrences(docs, benchmark, window_words, shingle_words),
+        _occurrences(docs, benchmark, window_words, shingle_words, min_containment),
         ["identity", "n_words"],
         "collect_set(occurrence) AS occurrences",
         "array_sort(array_distinct(flatten(collect_set(items)))) AS item_ids",
@@ -56,25 +62,29 @@ def find_contamination(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, shingle_words: int = 3
+    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, shingle_words: int = 3, min_containment: float = 1
 ) -> DataFrame:
     """The rows of ``docs`` in which no window occurs, with all their columns. Clean repeated rows stay repeated."""
-    found = _occurrences(docs, benchmark, window_words, shingle_words).where("occurrence IS NOT NULL")
-    contaminated = checkpoint(found.select("identity").distinct())
+    found = _occurrences(docs, benchmark, window_words, shingle_words, min_containment)
+    contaminated = checkpoint(found.where("occurrence IS NOT NULL").select("identity").distinct())
     rows = docs.selectExpr("struct(*) AS row", f"{IDENTITY} AS identity")
     clean, suspect = BloomFilter.of(contaminated, "identity").split(rows, "identity")
     return clean.select("row").union(suspect.join(contaminated, "identity", "left_anti").select("row")).select("row.*")
 
 
-def _occurrences(docs: DataFrame, benchmark: DataFrame, window_words: int, shingle_words: int) -> DataFrame:
+def _occurrences(
+    docs: DataFrame, benchmark: DataFrame, window_words: int, shingle_words: int, min_containment: float
+) -> DataFrame:
     """A row for each ``occurrence`` of a window, and at least one for each document, if need be with a null in it."""
     if not 1 <= shingle_words <= window_words:
         raise ValueError("a shingle must have between one word and as many as a window")
+    if not 0 < min_containment <= 1:
+        raise ValueError("the containment must be above 0 and at most 1")
     windows = _windows(benchmark, window_words)
     width = f"least(size(wording), {shingle_words})"
     widths = sorted(windows.selectExpr(f"collect_set({width})").first()[0]) or [shingle_words]
     shingles = _document_shingles(docs, widths)
-    prefixes = _prefixes(_window_shingles(windows, width, widths), shingles)
+    prefixes = _prefixes(_window_shingles(windows, width, widths), shingles, window_words, min_containment)
 
     # Only shingles that may be a prefix go on, and with their surroundings instead of their whole document.
     is_marker = "coalesce(position, 0) = 0"
@@ -93,19 +103,34 @@ def _occurrences(docs: DataFrame, benchmark: DataFrame, window_words: int, shing
     )
     candidates = attach(probes, prefixes, ["shingle"], spread="identity", row_bytes=_PREFIX_ROW_BYTES)
 
-    start = "position - place"
-    long_enough = "size(wording) <= n_words"
-    has_room = f"{start} BETWEEN 0 AND n_words - size(wording)"
-    contained = f"slice(nearby, {start} - {nearby_from} + 1, size(wording)) = wording"
-    verified = candidates.selectExpr("*", f"if({long_enough} AND {has_room}, {contained}, false) AS verified")
+    stretch = f"slice(nearby, start - {nearby_from} + 1, {_STRETCH_WORDS})"
+    start, contained = _verbatim(stretch) if min_containment == 1 else _overlapping(stretch, width)
+    placed = candidates.selectExpr("*", f"{start} AS start")
+    verified = placed.selectExpr("*", f"if(start IS NULL, false, {contained}) AS verified")
     return verified.where(f"verified OR {is_marker}").selectExpr(
         "identity",
         "n_words",
-        f"if(verified, named_struct('start', {start}, 'end', {start} + size(wording)), NULL) AS occurrence",
+        f"if(verified, named_struct('start', start, 'end', start + {_STRETCH_WORDS}), NULL) AS occurrence",
         "if(verified, items, NULL) AS items",
     )
 
 
+def _verbatim(stretch: str) -> tuple[str, str]:
+    """The one start at which a candidate can repeat its window, null if out of bounds, and the test that it does."""
+    long_enough = "size(wording) <= n_words"
+    has_room = "position - place BETWEEN 0 AND n_words - size(wording)"
+    return f"if({long_enough} AND {has_room}, position - place, NULL)", f"{stretch} = wording"
+
+
+def _overlapping(stretch: str, width: str) -> tuple[str, str]:
+    """A generator of the starts whose stretch covers a candidate's shingle, and the test that it holds enough."""
+    long_enough = f"n_words - {width} + 1 >= required"
+    earliest = f"greatest(position + {width} - {_STRETCH_WORDS}, 0)"
+    latest = f"least(position, n_words - {_STRETCH_WORDS})"
+    starts = f"explode_outer(if({long_enough} AND {earliest} <= {latest}, sequence({earliest}, {latest}), NULL))"
+    return starts, f"size(array_intersect({_spelled('wording', width)}, {_spelled(stretch, width)})) >= required"
+
+
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     """Each distinct window as its ``wording``, with the ``items`` that have it."""
     items = benchmark.selectExpr("CAST(item_id AS string) AS item", _WORDS).where("size(words) > 0")
@@ -118,10 +143,19 @@ def _shingle(words: str, first: str, width: int) -> str:
     return f"xxhash64({width}, {', '.join(f'get({words}, {first} + {step})' for step in range(width))})"
 
 
+def _spelled(words: str, width: str) -> str:
+    """The shingles of ``words`` as strings, which unlike hashes can't collide."""
+    firsts = f"sequence(1, size({words}) - {width} + 1)"
+    return f"transform({firsts}, first -> array_join(slice({words}, first, {width}), ' '))"
+
+
 def _window_shingles(windows: DataFrame, width: str, widths: list[int]) -> DataFrame:
-    """Every ``shingle`` of every window, with its ``place`` in it. A window shorter than a shingle is one."""
+    """Each window's ``set_size`` distinct shingles, with their first ``place``. One shorter than a shingle is one."""
     by_width = " ".join(f"WHEN {each} THEN {_shingle('wording', 'place', each)}" for each in widths)
-    places = windows.selectExpr("*", f"explode(sequence(0, size(wording) - {width})) AS place")
+    spelled = windows.selectExpr("*", f"{_spelled('wording', width)} AS spelled", "array_distinct(spelled) AS members")
+    places = spelled.selectExpr("*", "explode(members) AS member").selectExpr(
+        *windows.columns, "size(members) AS set_size", "int(array_position(spelled, member)) - 1 AS place"
+    )
     return places.selectExpr("*", f"CASE {width} {by_width} END AS shingle")
 
 
@@ -134,10 +168,14 @@ def _document_shingles(docs: DataFrame, widths: list[int]) -> DataFrame:
     return positions.selectExpr("identity", "words", "position", f"{shingle} AS shingle")
 
 
-def _prefixes(in_windows: DataFrame, in_documents: DataFrame) -> DataFrame:
-    """Each window with its rarest shingle, by counts over all documents and all windows."""
+def _prefixes(in_windows: DataFrame, in_documents: DataFrame, window_words: int, min_containment: float) -> DataFrame:
+    """Each window's ``required`` overlap and rarest shingles, by counts over all documents and all windows."""
     shared = BloomFilter.of(in_windows, "shingle").probe(in_documents, "shingle", "shared").where("shared")
     seen = shared.select("shingle").union(in_windows.select("shingle"))
     frequencies = checkpoint(summarise(seen, ["shingle"], "count(*) AS frequency"))
     rated = attach(in_windows, frequencies, ["shingle"], spread="wording")
-    return checkpoint(first_per_key(rated, ["wording"], "frequency, shingle, place").drop("frequency"))
+    longest = ceil((1 - min_containment) * window_words) + 1
+    rarest = top_per_key(rated, ["wording"], "frequency, shingle, place", longest, "rarity").selectExpr(
+        "*", f"int(ceil({literal(min_containment)} * set_size)) AS required"
+    )
+    return checkpoint(rarest.where("rarity <= set_size - required + 1").drop("frequency", "rarity", "set_size"))

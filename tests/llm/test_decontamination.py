@@ -1,12 +1,13 @@
 import random
 import re
+from fractions import Fraction
 
 import pytest
 
 from frostline.llm.decontamination import drop_contaminated, find_contamination
 from frostline.runtime import checkpoint
 from tests.building import values
-from tests.llm.building import assert_clashes_kept, with_clashes
+from tests.llm.building import assert_clashes_kept, prose, with_clashes
 
 TEN = "one two three four five six seven eight nine ten"
 
@@ -43,6 +44,51 @@ def test_a_small_vocabulary_equals_a_sliding_search(docs, benchmark, either_size
     assert values(found, "n_words", "n_hit", "item_ids", by="doc_id") == [sliding_search(t, items, 5) for t in texts]
 
 
+def sliding_containment(text, items, window, shingle, share):
+    def shingles(words, width):
+        return {words[first : first + width] for first in range(len(words) - width + 1)}
+
+    words, hit, found = words_of(text), set(), set()
+    for item_id, item in ((item_id, words_of(item)) for item_id, item in items if words_of(item)):
+        for wording in shingles(item, min(window, len(item))):
+            width, length = min(shingle, len(wording)), min(len(wording), len(words))
+            wanted = shingles(wording, width)
+            for first in range(len(words) - length + 1):
+                if len(wanted & shingles(words[first : first + length], width)) >= share * len(wanted):
+                    hit |= set(range(first, first + length))
+                    found.add(str(item_id))
+    return len(words), len(hit), sorted(found)
+
+
+def test_partial_containment_equals_comparing_every_stretch_with_every_window(docs, benchmark, either_size):
+    chance = random.Random(2)
+
+    def text(length):
+        return " ".join(chance.choices("abcdefg", k=length))
+
+    items = [(1, "rare"), (2, "z z z z z z z"), (3, None), *((number, text(number)) for number in range(5, 11))]
+    texts = [None, "", "Rare", "z z", *(text(chance.randint(1, 30)) for _ in range(150))]
+    found = find_contamination(docs(enumerate(texts)), benchmark(items), 6, shingle_words=2, min_containment=0.6)
+    expected = [sliding_containment(each, items, 6, 2, Fraction("0.6")) for each in texts]
+    assert values(found, "n_words", "n_hit", "item_ids", by="doc_id") == expected
+    assert 30 < sum(n_hit > 0 for _, n_hit, _ in expected) < 130
+
+
+def test_an_edited_item_is_found_only_below_full_containment(docs, benchmark):
+    words = prose(1, 36).split()
+    edited = " ".join([*words[:9], "added", *words[9:17], *words[18:26], "changed", *words[27:]])
+    corpus = docs([(1, f"{prose(2, 50)} {edited} {prose(3, 50)}"), (2, prose(4, 150))])
+    items = benchmark([(1, " ".join(words))])
+    assert values(drop_contaminated(corpus, items), "doc_id") == [1, 2]
+    assert values(drop_contaminated(corpus, items, window_words=50, min_containment=0.7), "doc_id") == [2]
+
+
+@pytest.mark.parametrize("settings", [{"min_containment": 0}, {"min_containment": 1.1}, {"shingle_words": 11}])
+def test_settings_that_make_no_sense_are_refused(docs, benchmark, settings):
+    with pytest.raises(ValueError):
+        find_contamination(docs(), benchmark(), **settings)
+
+
 ODD_ITEMS = [(10, TEN + " eleven"), (9, TEN), (9, TEN), (None, "no id"), (3, None), (4, "?!")]
 ODD_ROWS = [
     (1, f"Before: {TEN.upper()}, eleven; after. {TEN}"),
