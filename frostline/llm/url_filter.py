@@ -7,23 +7,34 @@ A URL's host is what follows its first ``://`` up to ``/``, ``?`` or ``#``, with
 follows up to ``?`` or ``#``. Together they are the canonical URL. A null URL, or one without ``://``, has an empty host
 and path. URLs of any length are read as far as any rule is undecided. Each row is judged on its own, so null ids and
 repeated rows pass as they are. An empty table gives an empty result, and other columns are ignored.
+
+Links that no crawler has tidied can spell one address in many ways, and so slip past a rule. With ``resolve``, URLs
+and rules are compared by what a client would request: see ``resolved``.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import starmap
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import arrow_udf, expr
+from pyspark.sql.functions import arrow_udf
 
 from frostline.functions.literals import literal
-from frostline.llm.text import lower_ascii
+from frostline.llm.text import decoded, lower_ascii
 
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = literal("://([^/?#]*)([^?#]*)")
 _STATE_WORDS_PER_STEP = 1 << 16
+_LONGEST_LABEL = 63
+_PORT = re.compile(r":[0-9]*\Z")
+
+# Escapes that mean the same as the character itself: letters, digits, "-._~" and all that isn't ASCII.
+_NEEDLESS_ESCAPES = re.compile(r"(?i)(?:%(?:2[de]|3[0-9]|[46][1-9a-f]|[57][0-9a]|5f|7e|[89a-f][0-9a-f]))+")
 
 _ANY_BYTE = np.ones(256, bool)
 _HOST_BYTE = np.arange(256) != ord("/")
@@ -117,29 +128,65 @@ class WildcardAutomaton:
         return np.where(bits != 0, np.searchsorted(self.last_states, lowest), len(self.last_states))
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = ALLOW) -> DataFrame:
+def resolved(host: str, path: str) -> tuple[str, str]:
+    """One spelling for all hosts and paths that name the same page, after section 6.2 of RFC 3986.
+
+    The host loses its user, port and final dot, and is in lower-case Unicode. The path is at least ``/`` and has no
+    ``.`` or ``..`` segments. Neither has needless percent escapes; an escaped slash stays one.
+    """
+
+    def unescaped(part: str) -> str:
+        return _NEEDLESS_ESCAPES.sub(lambda found: unquote(found[0]), part)
+
+    labels = unescaped(_PORT.sub("", host.rpartition("@")[2])).lower().rstrip(".").split(".")
+    written, segments = unescaped(path).split("/"), []
+    for segment in written[1:]:
+        if segment == "..":
+            del segments[-1:]
+        elif segment != ".":
+            segments.append(segment)
+    if written[-1] in (".", ".."):
+        segments.append("")
+    return ".".join(map(_in_unicode, labels)), "/" + "/".join(segments)
+
+
+def _in_unicode(label: str) -> str:
+    """A host label decoded from Punycode, or as it is if it isn't valid Punycode."""
+    if not label.startswith("xn--") or len(label) > _LONGEST_LABEL:
+        return label
+    try:
+        return label.encode().decode("idna")
+    except UnicodeError:
+        return label
+
+
+def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = ALLOW, resolve: bool = False) -> DataFrame:
     """For each row of ``pages`` (``page_id``, ``url``): ``host``, ``path``, the deciding ``rule`` and its ``verdict``.
 
     The longest rule that fits decides; among equally long ones a block, and then the first. Where none fits, the rule
     is null and the verdict is ``default``. Nothing shuffles, and the masks take 64 bytes per character of the rules.
+    Host, path and rule are reported as written, also where they are compared after ``resolve``.
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"a verdict is {ALLOW!r} or {BLOCK!r}")
     ranked = sorted(rules, key=lambda rule: (-len(str(rule)), rule.verdict != BLOCK))
-    automaton = WildcardAutomaton(ranked)
+    automaton = WildcardAutomaton(
+        [UrlRule(rule.verdict, *resolved(rule.host, rule.path)) for rule in ranked] if resolve else ranked
+    )
     outcomes = pa.array(
         [*((str(rule), rule.verdict) for rule in ranked), (None, default)],
         pa.struct({"rule": pa.string(), "verdict": pa.string()}),
     )
 
     @arrow_udf("struct<rule: string, verdict: string>")
-    def decide(subjects: pa.Array) -> pa.Array:
-        return outcomes.take(automaton.first_fits(subjects.to_pylist()))
+    def decide(hosts: pa.Array, paths: pa.Array) -> pa.Array:
+        addresses = zip(decoded(hosts), decoded(paths))
+        compared = starmap(resolved, addresses) if resolve else addresses
+        return outcomes.take(automaton.first_fits([f".{host}/{path}".encode() for host, path in compared]))
 
     parts = pages.selectExpr(
         "page_id",
         f"regexp_extract(coalesce(url, ''), {_HOST_AND_PATH}, 1) AS host",
         f"regexp_extract(coalesce(url, ''), {_HOST_AND_PATH}, 2) AS path",
     ).selectExpr("page_id", f"{lower_ascii('host')} AS host", "path")
-    outcome = decide(expr("CAST(concat('.', host, '/', path) AS binary)")).alias("outcome")
-    return parts.select("*", outcome).select("page_id", "host", "path", "outcome.*")
+    return parts.select("*", decide("host", "path").alias("outcome")).select("page_id", "host", "path", "outcome.*")

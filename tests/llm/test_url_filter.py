@@ -1,12 +1,13 @@
 """All hosts and URLs here are made up for the tests."""
 
 from fnmatch import fnmatchcase
+from urllib.parse import quote, urljoin, urlsplit
 
 import pytest
 from hypothesis import given, settings, strategies
 
 from frostline.llm.queries import URL_RULES
-from frostline.llm.url_filter import ALLOW, BLOCK, UrlRule, WildcardAutomaton, judge_urls
+from frostline.llm.url_filter import ALLOW, BLOCK, UrlRule, WildcardAutomaton, judge_urls, resolved
 from tests.building import values
 from tests.llm.building import with_clashes
 
@@ -61,6 +62,38 @@ def test_a_block_wins_a_tie_and_rows_pass_as_they_are(table):
     assert judge_urls(pages.limit(0), URL_RULES).isEmpty()
 
 
+@given(strategies.lists(strategies.sampled_from(["a", "b.", ".", "..", "..."]), min_size=1))
+def test_dot_segments_resolve_as_in_the_standard_library(segments):
+    path = "/" + "/".join(segments)
+    assert resolved("a.test", path) == ("a.test", urlsplit(urljoin("http://a.test/", path)).path)
+
+
+def test_exactly_the_unreserved_characters_are_unescaped():
+    for code in range(128):
+        assert resolved("", f"/a%{code:02X}") == ("", "/a" + quote(chr(code), safe=""))
+
+
+def test_no_other_spelling_of_an_address_slips_past_its_rule(table):
+    rules = [*URL_RULES, UrlRule(BLOCK, "bücher.test", "/é"), UrlRule(BLOCK, "xn--caf-dma.test")]
+    expected = {
+        "http://example.com:8080/de/": "example.com/de/",
+        "http://example.org@example.com./de/": "example.com/de/",
+        "http://ex%41mple.com/%64e/": "example.com/de/",
+        "http://example.com/en/%2e%2E/./de/": "example.com/de/",
+        "http://example.com" + "/x/.." * 200_000 + "/de/.": "example.com/de/",
+        "http://example.net/en/../private": "net/",
+        "http://example.net": "net/",
+        "http://xn--bcher-kva.test/%c3%A9": "bücher.test/é",
+        "http://CAFÉ.test/": "xn--caf-dma.test",
+        "http://example.com%2Fde%2F/": None,
+        "http://example.net@[::1]:80/%ff": None,
+        "http://xn--é.xn--0.test/": None,
+        None: None,
+    }
+    judged = judge_urls(table("page_id bigint, url string", enumerate(expected)), rules, resolve=True)
+    assert values(judged, "rule", by="page_id") == list(expected.values())
+
+
 @pytest.mark.parametrize("rule", [("deny", "a.test"), (BLOCK, "a.test/"), (BLOCK, "a.test", "en")])
 def test_a_malformed_rule_is_refused(rule):
     with pytest.raises(ValueError):
