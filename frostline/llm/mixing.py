@@ -11,28 +11,30 @@ null or equal ids are separate documents. An empty table gives an empty mix, and
 depends only on the rows and the seed, not on how they are partitioned.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
-from fractions import Fraction
-from itertools import cycle
+from math import inf
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.functions import broadcast, expr
+from pyspark.sql import DataFrame
+from pyspark.sql.functions import arrow_udf, asc_nulls_last, expr
 
-from frostline.functions.literals import literal
+from frostline.functions.literals import literal, literals
 from frostline.llm.offsets import with_offsets
 from frostline.llm.text import IDENTITY, TEXT
+from frostline.operators.placement import attach, shuffle_partitions
 from frostline.operators.rows import computed_once, first_per_key, summarise
 from frostline.runtime import checkpoint
 
-Weights = Mapping[str | None, float]
+Weights = Mapping[str | None, float] | str
 
-MAX_SOURCES = 200_000
+_SOURCE_KEY = "named_struct('name', source) AS source_key"
+_SOURCE_ROW_BYTES = "128 + coalesce(octet_length(source_key.name), 0)"
 _WORD = r"[^\x20\x09-\x0D]+"
 _WORD_AND_GAP = _WORD + r"[\x20\x09-\x0D]*"
 _DRAW_BITS = 40
+_RECIPE = pa.schema({"name": pa.string(), "given": pa.float64()})
 
 
 @dataclass(frozen=True)
@@ -62,14 +64,14 @@ class Mix:
         )
 
 
-def repeating_weights(*pattern: float) -> Callable[[Sequence[str | None]], Weights]:
+def repeating_weights(*pattern: float) -> Weights:
     """A recipe that deals ``pattern`` over and over to the sources in their order."""
-    return lambda sources: dict(zip(sources, cycle(pattern)))
+    return f"array({literals(pattern)})[int(source_no % {len(pattern)})]"
 
 
 def mix_sources(
     docs: DataFrame,
-    weights: Weights | Callable[[Sequence[str | None]], Weights],
+    weights: Weights,
     share: float = 1.0,
     max_epochs: int = 3,
     block_words: int = 2048,
@@ -77,24 +79,23 @@ def mix_sources(
 ) -> Mix:
     """Mix ``docs`` (``doc_id``, ``text``, ``source``) into ``share`` times their words.
 
-    ``weights`` maps sources to weights, or makes that map from the sources in code point order; a source without a
-    weight is left out. No source, and so no document, is read more than ``max_epochs`` times. Each source gives its
-    target to the nearest word. A recipe is small by nature, so more than ``MAX_SOURCES`` sources are refused.
+    ``weights`` maps sources to weights, or is a SQL expression of ``source``, ``source_size`` and ``source_no``, which
+    counts from 0 in code point order: ``pow(source_size, 0.3)`` samples by temperature. Weights count to twelve
+    decimals, and a source without one is left out. No source, and so no document, is read more than ``max_epochs``
+    times. Each source gives its target to the nearest word, and there may be any number of them.
     """
     if share < 0 or max_epochs < 1 or block_words < 1:
         raise ValueError("the share can't be negative, and epochs and block size must be at least 1")
-    spark = docs.sparkSession
     size = f"CAST(regexp_count({TEXT}, {literal(_WORD)}) AS bigint) AS size"
     sized = checkpoint(docs.selectExpr(f"{IDENTITY} AS identity", "CAST(source AS string) AS source", size))
-    plan = _plan(sized, weights, share, max_epochs)
-    sources = broadcast(spark.createDataFrame(plan))
+    sources = _plan(sized, weights, share, max_epochs, block_words)
 
-    drawn = sized.join(sources, expr("source <=> name")).selectExpr("*", f"{_draw('identity', seed)} AS draw")
+    drawn = sized.selectExpr("*", _SOURCE_KEY, f"{_draw('identity', seed)} AS draw")
+    drawn = attach(drawn, sources, ["source_key"], spread="draw", row_bytes=_SOURCE_ROW_BYTES).drop("source_key")
     laid = with_offsets(drawn, "offset", "size", "source_no", "draw", 1 << _DRAW_BITS, ties="identity")
-    laid = checkpoint(laid.drop("name", "draw"))
-    block_counts = -(-plan["quota"].to_numpy() // block_words)
-    schedule = _schedule(spark, block_counts, sources, max_epochs, block_words, seed)
-    pieces = _pieces(laid, block_words).join(schedule, ["source_no", "block"])
+    laid = checkpoint(laid.drop("draw"))
+    pieces = _pieces(laid, block_words)
+    pieces = pieces.join(_schedule(pieces, max_epochs, seed), ["source_no", "block"])
 
     place = ["source_no", "offset", "size"]
     documents = laid.join(summarise(pieces, place, "sum(words) AS taken"), place, "left").selectExpr(
@@ -103,14 +104,20 @@ def mix_sources(
     return Mix(documents, pieces.select("slot", "position", "identity", "source", "epoch", "first_word", "words"))
 
 
-def capped_targets(total: Fraction, weights: Sequence[Fraction], caps: Sequence[int]) -> list[Fraction]:
-    """Share ``total`` by weight. What is above a cap is shared again among the others, until none is above its own."""
-    targets, weight_left = [Fraction(0)] * len(caps), sum(weights)
-    weighted = [place for place, weight in enumerate(weights) if weight]
-    for place in sorted(weighted, key=lambda place: caps[place] / weights[place]):
-        targets[place] = min(Fraction(caps[place]), total * weights[place] / weight_left)
-        total, weight_left = total - targets[place], weight_left - weights[place]
-    return targets
+def with_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFrame:
+    """Add to ``sources`` (``source_size``, ``weight``) the ``target``: its part, by weight, of ``share`` of all words.
+
+    What is above ``max_epochs`` times a source's size is shared again among the others, until none is above its own.
+    Each sharing is one aggregation, and caps all sources that it finds above at once.
+    """
+    cap, offered, sharing_weight = f"{max_epochs} * source_size", "0D", inf
+    while True:
+        words, capped_words, free_weight = sources.selectExpr(
+            "sum(source_size)", f"sum(if({offered} > {cap}, {cap}, 0))", f"sum(if({offered} > {cap}, 0, weight))"
+        ).first()
+        if not free_weight or free_weight >= sharing_weight:
+            return sources.selectExpr("*", f"least({offered}, {cap}) AS target")
+        offered, sharing_weight = f"{share * words - capped_words}D * weight / {free_weight}D", free_weight
 
 
 def van_der_corput_ranks(slots: np.ndarray, count: int) -> np.ndarray:
@@ -130,57 +137,47 @@ def _draw(key: str, seed: int) -> str:
     return f"shiftrightunsigned(xxhash64({key}, {seed}), {64 - _DRAW_BITS})"
 
 
-def _plan(
-    sized: DataFrame, weights: Weights | Callable[[Sequence[str | None]], Weights], share: float, max_epochs: int
-) -> pa.Table:
-    """One row per source with its size, its exact ``target`` and that target in whole words, the ``quota``."""
-    totals = dict(summarise(sized, ["source"], "sum(size)").limit(MAX_SOURCES + 1).collect())
-    if len(totals) > MAX_SOURCES:
-        raise ValueError(f"a mix can have at most {MAX_SOURCES} sources; group them first")
-    names = sorted(totals, key=lambda name: (name is None, name))
-    recipe = weights(names) if callable(weights) else weights
-    if any(weight < 0 for weight in recipe.values()):
-        raise ValueError("weights can't be negative")
-    sizes = [totals[name] for name in names]
-    targets = capped_targets(
-        Fraction(share) * sum(sizes),
-        [Fraction(recipe.get(name, 0)) for name in names],
-        [max_epochs * size for size in sizes],
-    )
-    return pa.table(
-        {
-            "source_no": pa.array(range(len(names)), pa.int64()),
-            "name": pa.array(names, pa.string()),
-            "source_size": pa.array(sizes, pa.int64()),
-            "target": pa.array(map(float, targets), pa.float64()),
-            "quota": pa.array(map(round, targets), pa.int64()),
-        }
-    )
+def _plan(sized: DataFrame, weights: Weights, share: float, max_epochs: int, block_words: int) -> DataFrame:
+    """One row per source: its ``target``, that in whole words as ``quota``, and the blocks of all sources before it."""
+    spark = sized.sparkSession
 
+    def with_total_before(rows: DataFrame, name: str, amount: str) -> DataFrame:
+        return with_offsets(rows, name, amount, "mix", "part", shuffle_partitions(spark), ties="source NULLS LAST")
 
-def _schedule(
-    spark: SparkSession, block_counts: np.ndarray, sources: DataFrame, max_epochs: int, block_words: int, seed: int
-) -> DataFrame:
-    """The ``slot`` of every ``block`` of every source. A source's blocks are shuffled within each of its epochs."""
-    cumulative, count = np.cumsum(block_counts), int(block_counts.sum())
+    ranged = summarise(sized, ["source"], "sum(size) AS source_size").repartitionByRange(asc_nulls_last("source"))
+    sources = checkpoint(ranged.selectExpr("*", "0 AS mix", "spark_partition_id() AS part"))
+    sources = with_total_before(sources, "source_no", "1L")
+    if isinstance(weights, Mapping):
+        recipe = pa.table([list(weights), list(weights.values())], schema=_RECIPE)
+        sources, weights = sources.join(spark.createDataFrame(recipe), expr("source <=> name"), "left"), "given"
+    sources = checkpoint(sources.selectExpr("*", f"CAST(coalesce({weights}, 0) AS decimal(28, 12)) AS weight"))
+    if not sources.where("weight < 0").isEmpty():
+        raise ValueError("weights can't be negative")
 
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            points = van_der_corput_ranks(batch["id"].to_numpy(), count)
-            source = np.searchsorted(cumulative, points, side="right")
-            within = points - cumulative[source] + block_counts[source]
-            yield pa.record_batch([batch["id"], source, within], ["slot", "source_no", "point"])
+    quotas = with_targets(sources, share, max_epochs).selectExpr("*", "bigint(bround(target)) AS quota")
+    planned = with_total_before(quotas, "blocks_before", f"((quota + {block_words - 1}) DIV {block_words})")
+    return checkpoint(planned.selectExpr(_SOURCE_KEY, "source_no", "source_size", "target", "quota", "blocks_before"))
 
-    assigned = checkpoint(spark.range(count).mapInArrow(assign, "slot bigint, source_no bigint, point bigint"))
-    slots = with_offsets(assigned.drop("point"), "rank", "1L", "source_no", "slot", count)
 
-    # A source has as many points as blocks, so its points also serve to number them.
-    epoch = f"point * {block_words} DIV source_size"
-    blocks = assigned.join(sources, "source_no").selectExpr(
-        "source_no", "point AS block", f"shiftleft({epoch}, {_DRAW_BITS}) + {_draw('name, point', seed)} AS draw"
-    )
-    blocks = with_offsets(blocks, "rank", "1L", "source_no", "draw", max_epochs << _DRAW_BITS, "block")
-    return slots.join(blocks, ["source_no", "rank"]).select("slot", "source_no", "block")
+def _schedule(pieces: DataFrame, max_epochs: int, seed: int) -> DataFrame:
+    """The ``slot`` of every ``block`` of every source. A source's blocks are shuffled within each of its epochs.
+
+    Laid end to end, the sources' blocks are the cumulative weights: a slot goes to the source that its point falls in.
+    """
+    draw = f"shiftleft(epoch, {_DRAW_BITS}) + {_draw('source, block', seed)} AS draw"
+    openings = pieces.where("position = 0")
+    blocks = checkpoint(openings.selectExpr("source_no", "block", "blocks_before + block AS point", draw))
+    count = blocks.count()
+
+    @arrow_udf("bigint")
+    def point(slots: pa.Array) -> pa.Array:
+        return pa.array(van_der_corput_ranks(slots.to_numpy(), count))
+
+    points = pieces.sparkSession.range(count).toDF("slot").select("slot", point("slot").alias("point"))
+    assigned = checkpoint(points.join(blocks, "point").select("slot", "source_no"))
+    slots = with_offsets(assigned, "rank", "1L", "source_no", "slot", count)
+    shuffled = with_offsets(blocks, "rank", "1L", "source_no", "draw", max_epochs << _DRAW_BITS, "block")
+    return slots.join(shuffled, ["source_no", "rank"]).select("slot", "source_no", "block")
 
 
 def _pieces(laid: DataFrame, block_words: int) -> DataFrame:

@@ -3,9 +3,9 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
-from hypothesis import given, strategies
+from hypothesis import example, given, settings, strategies
 
-from frostline.llm.mixing import capped_targets, mix_sources, repeating_weights, van_der_corput_ranks
+from frostline.llm.mixing import mix_sources, repeating_weights, van_der_corput_ranks, with_targets
 from frostline.runtime import checkpoint
 from tests.building import values
 from tests.llm.building import with_clashes
@@ -14,8 +14,10 @@ BLOCK = 16
 WEIGHTS = {"hot": 5, "mild": 3, "tiny": 4, "unused": 0}
 
 
-@given(strategies.lists(strategies.tuples(strategies.integers(1, 9), strategies.integers(0, 99)), min_size=1))
-def test_targets_equal_resharing_round_by_round(sources):
+@settings(deadline=None)
+@example(sources=[(9, 0), (9, 1), (8, 8), (4, 9), (1, 4), (1, 99)])
+@given(sources=strategies.lists(strategies.tuples(strategies.integers(1, 9), strategies.integers(0, 99)), min_size=1))
+def test_targets_equal_resharing_round_by_round(table, sources):
     weights, caps = [Fraction(weight) for weight, _ in sources], [3 * size for _, size in sources]
     total, capped = Fraction(sum(size for _, size in sources)), set()
     while True:
@@ -25,7 +27,8 @@ def test_targets_equal_resharing_round_by_round(sources):
         if not (above := {place for place, cap in enumerate(caps) if targets[place] > cap}):
             break
         capped |= above
-    assert capped_targets(total, weights, caps) == targets
+    rows = table("place bigint, weight bigint, source_size bigint", [(no, *row) for no, row in enumerate(sources)])
+    assert values(with_targets(rows.coalesce(1), 1.0, 3), "target", by="place") == list(map(float, targets))
 
 
 @pytest.mark.parametrize("count", [1, 2, 7, 64, 1000])
@@ -81,7 +84,7 @@ def test_the_mix_depends_on_the_seed_but_not_on_partitions(spark, docs, corpus,
     assert order(42) == list(mixed[1]["doc_id"]) != order(43)
 
 
-def test_nulls_repeats_and_long_texts_are_mixed_like_any_other(docs):
+def test_nulls_repeats_and_long_texts_are_mixed_like_any_other(docs, either_size):
     rows = [
         (1, "word " * 399_992, None, "a"),
         (2, "a\xa0b c", None, "Z"),
@@ -103,5 +106,21 @@ def test_nulls_repeats_and_long_texts_are_mixed_like_any_other(docs):
     assert sum(len(text.encode().split()) for text in texts) == 400_000
 
 
+def test_more_sources_than_fit_a_broadcast_get_their_weights_in_order(spark):
+    rows = spark.range(300_000).selectExpr("id AS doc_id", "repeat('w ', 8) AS text", "lpad(id, 6, '0') AS source")
+    documents = mix_sources(rows, repeating_weights(5, 2, 1)).documents
+    assert documents.where("taken = target AND target = 3 * array(5, 2, 1)[int(doc_id % 3)]").count() == 300_000
+
+
+def test_a_share_beyond_all_caps_stops_at_the_caps(table):
+    sources = table("source_size bigint, weight bigint", [(1, 1), (2, 5), (3, 0)])
+    assert values(with_targets(sources, 10.0, 3), "target", by="source_size") == [3, 6, 0]
+
+
+def test_a_negative_weight_is_refused(docs):
+    with pytest.raises(ValueError):
+        mix_sources(docs([(1, "two words", None, "a")]), "1 - source_size")
+
+
 def test_an_empty_table_gives_an_empty_mix(docs):
     assert mix_sources(docs(), WEIGHTS).documents.isEmpty()
