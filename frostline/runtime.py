@@ -59,6 +59,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def as_parquet(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``checkpoint``, for large ``rows``: as Parquet they take far less room, and readers skip unused columns."""
+    folder = new_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block; lost partitions are recomputed."""
