@@ -5,6 +5,7 @@ has ``page_id``, ``url`` and ``html``; ``conversations`` has ``conv_id``, ``turn
 are the DuckDB statements that some of the queries are tested against.
 """
 
+from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from frostline.functions.literals import literals
 from frostline.llm import chat
 from frostline.llm.decontamination import find_contamination
+from frostline.llm.divergence import profile_sources
 from frostline.llm.exact_dedup import mark_exact_duplicates
 from frostline.llm.language_id import fit_languages, identify_languages
 from frostline.llm.licences import builtin_catalogue, scan_licences
 from frostline.llm.mixing import mix_sources, repeating_weights
+from frostline.llm.periodic_runs import find_runs
+from frostline.llm.personal_data import GENERALISED, REMOVED, SHAPES, find_personal_data
 from frostline.llm.secret_scan import SHAPED_KINDS, scan_secrets
 from frostline.llm.simhash import group_near_duplicates
 from frostline.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
+from frostline.operators.rows import union_all
 
 SQL_FOLDER = Path(__file__).parent / "sql"
 
@@ -85,8 +90,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with its secrets counted by kind, and listed as ``kind:start:end``."""
+def _finding_report(shaped_kinds: Sequence[str], other_kinds: Sequence[str]) -> list[str]:
+    """``findings`` counted by kind and listed as ``kind:start:end``, with a digest of those that have a known shape."""
 
     def listed(findings: str) -> str:
         return f"array_join(transform({findings}, each -> concat_ws(':', each.kind, each.start, each.end)), ',')"
@@ -94,17 +99,28 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(kind: str) -> str:
         return f"CAST(size(filter(findings, each -> each.kind = '{kind}')) AS bigint) AS n_{kind}"
 
-    shaped = f"filter(findings, each -> each.kind IN ({literals(SHAPED_KINDS)}))"
-    return scan_secrets(read_table(spark, data_dir, "documents")).selectExpr(
-        "doc_id",
-        *map(count, SHAPED_KINDS),
+    shaped = f"filter(findings, each -> each.kind IN ({literals(shaped_kinds)}))"
+    return [
+        *map(count, shaped_kinds),
         f"sha2({listed(shaped)}, 256) AS base_sha256",
         f"{listed('findings')} AS spans",
-        count("password"),
-        "array_max(findings.guess_bits) AS max_guess_bits",
+        *map(count, other_kinds),
+    ]
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its secrets counted by kind, and listed as ``kind:start:end``."""
+    return scan_secrets(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id", *_finding_report(SHAPED_KINDS, ["password"]), "array_max(findings.guess_bits) AS max_guess_bits"
     )
 
 
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its personal data, and the terms that give it away, counted and listed in the same way."""
+    report = _finding_report([shape.kind for shape in SHAPES], [GENERALISED, REMOVED])
+    return find_personal_data(read_table(spark, data_dir, "documents")).selectExpr("doc_id", *report)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language by a model that never saw the ``held_out`` quarter, on which it can be scored."""
     docs = read_table(spark, data_dir, "documents")
@@ -116,3 +132,31 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix as large as the corpus, by ``SOURCE_WEIGHTS``."""
     mix = mix_sources(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS, share=1.0, max_epochs=3)
     return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each source of a language: how far every other is from it (part 'pair'), and its ten typical terms."""
+    profiles = profile_sources(read_table(spark, data_dir, "documents"), min_documents=10, smoothing=2)
+    parts = {"pair": profiles.distances(), "term": profiles.typical_terms(10)}
+    return union_all(
+        rows.selectExpr("lang", "source", f"'{part}' AS part", "item", "value", "rank") for part, rows in parts.items()
+    )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, the one that repeats most, and digests of all and of the words left."""
+    repeats_more = "run.length * best.period > best.length * run.period"
+    strongest = f"aggregate(runs, get(runs, 0), (best, run) -> if({repeats_more}, run, best)) AS strongest"
+    lines = r"transform(runs, run -> concat(concat_ws(',', run.start, run.length, run.period), '\n'))"
+    words = r"trim(regexp_replace(coalesce(collapsed, ''), '[\\x09-\\x0D]\\s*| \\s+', ' '))"
+    found = find_runs(docs, min_words=6, min_repeats=4)
+    return found.selectExpr("*", strongest).selectExpr(
+        "doc_id",
+        "CAST(size(runs) AS bigint) AS n_runs",
+        "strongest.*",
+        "1000 * strongest.length DIV strongest.period AS exponent_milli",
+        f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
+        f"sha2({words}, 256) AS collapsed_sha256",
+        "n_words",
+        "n_dropped",
+    )

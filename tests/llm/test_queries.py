@@ -10,9 +10,9 @@ import pytest
 from frostline.llm import queries
 from frostline.queries.sql import statement
 from tests.comparing import assert_same_rows
-from tests.llm.brute_force import all_links, groups_of, plain_fingerprint
+from tests.llm.brute_force import PLAIN_SHAPES, all_links, groups_of, plain_fingerprint, plain_personal_data
 
-STATED = [queries.exact_duplicates, queries.url_verdicts, queries.benchmark_overlap]
+STATED = [queries.exact_duplicates, queries.url_verdicts, queries.benchmark_overlap, queries.source_divergence]
 
 
 @pytest.fixture
@@ -88,3 +88,15 @@ def test_the_mix_is_as_large_as_the_corpus_and_meets_every_target(spark, snapsho
     sources = rows.groupby("source").agg({"taken": "sum", "target": "first"})
     assert (abs(sources["taken"] - sources["target"]) <= 0.5).all() and (rows["taken"] <= 3 * rows["size"]).all()
     assert sources["target"].sum() == pytest.approx(rows["size"].sum())
+
+
+def test_personal_data_equals_counting_in_plain_python(spark, snapshot_dir, documents):
+    expected = dict(zip(documents, plain_personal_data([row["text"] for row in documents.values()])))
+    rows = queries.document_personal_data(spark, snapshot_dir).collect()
+    assert len(rows) == len(documents) and any(row.n_removed for row in rows)
+    for row in rows:
+        spans = [f"{kind}:{start}:{end}" for kind, start, end in expected[row.doc_id]]
+        assert re.sub("generalised|removed", "term", row.spans) == ",".join(spans)
+        shaped = [span for span in spans if not span.startswith("term")]
+        assert row.base_sha256 == sha256(",".join(shaped).encode()).hexdigest()
+        assert all(row[f"n_{kind}"] == sum(span.startswith(kind) for span in spans) for kind in PLAIN_SHAPES)
