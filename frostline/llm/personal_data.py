@@ -5,7 +5,7 @@ nickname or a street that occurs only beside it stays in the text. So the corpus
 each entity, following Sánchez and Batet, "C-sanitized: a privacy model for document redaction and sanitization" (2016):
 
 - An entity in ``n(e)`` of ``N`` documents is worth ``log2(N / n(e))`` bits.
-- A term in ``n(t)`` documents, and near the entity in ``n(e, t)`` of them, tells ``log2(N n(e, t) / (n(e) n(t)))`` bits.
+- A term in ``n(t)`` documents, near the entity in ``n(e, t)`` of them, tells ``log2(N n(e, t) / (n(e) n(t)))`` bits.
 - A term that tells too large a share is hidden throughout the documents that mention the entity. It gives way to its
   nearest broader term that doesn't, and is removed if there is none. A broader term counts as the sum of all below it.
 
@@ -44,8 +44,8 @@ _ROUNDER_NUMBERS = """if(term RLIKE '^[0-9]{2,}$', transform(sequence(1, least(l
 class Shape:
     """A ``kind`` of entity: the matches of a Java ``pattern`` for which ``is_valid`` holds.
 
-    That and ``canonical``, on which all spellings of an entity agree, are SQL over the match, ``value``. Only texts that
-    hold the ``clue`` are searched.
+    That and ``canonical``, on which all spellings of an entity agree, are SQL over the match, ``value``. Only texts
+    that hold the ``clue`` are searched.
     """
 
     kind: str
