@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -12,7 +13,9 @@ from frostline.operators import operations, reports
 from frostline.plans.daily import run_daily
 from frostline.plans.evaluate import evaluate_models
 from frostline.plans.forecast import issue_forecasts
+from frostline.plans.incremental import transform_changes
 from frostline.plans.ingest import ingest
+from frostline.plans.pooled import forecast_short_stations
 from frostline.plans.quality import check_quality
 from frostline.plans.replay import restore
 from frostline.plans.transform import as_built, still_blocked, transform
@@ -24,6 +27,7 @@ from frostline.sources.feeds import FEEDS
 from frostline.sources.inbox import Inbox
 from frostline.sources.snapshot import Snapshot
 from frostline.sources.warehouse import Warehouse
+from frostline.streaming.files import stream_files
 from frostline.streaming.landing import stream_landing
 
 REPORTS: dict[str, Callable[[Layers], DataFrame]] = {
@@ -63,12 +67,16 @@ def _ingest(layers: Layers, warehouse: Warehouse, options: argparse.Namespace) -
 
 def _stream(layers: Layers, warehouse: Warehouse, options: argparse.Namespace) -> bool:
     inbox = Inbox(layers.spark, options.inbox)
-    stream_landing(inbox, warehouse, options.source or FEEDS, layers.settings, options.every).awaitTermination()
+    start = partial(stream_files, clock=lambda: options.now or datetime.now(UTC)) if options.files else stream_landing
+    start(inbox, warehouse, options.source or FEEDS, layers.settings, options.every).awaitTermination()
     return True
 
 
 def _transform(layers: Layers, warehouse: Warehouse, options: argparse.Namespace) -> bool:
-    run = transform(layers, warehouse, options.only_forecasts)
+    if options.full or options.only_forecasts:
+        run = transform(layers, warehouse, options.only_forecasts)
+    else:
+        run = transform_changes(layers, warehouse)
     warehouse.read(tables.TRANSFORM_STEPS).where(f"transform_run_id = {run.run_id}").show(options.rows, truncate=False)
     return run.status == "success"
 
@@ -91,14 +99,17 @@ def _evaluate(layers: Layers, warehouse: Warehouse, options: argparse.Namespace)
 
 
 def _forecast(layers: Layers, warehouse: Warehouse, options: argparse.Namespace) -> bool:
-    issued = issue_forecasts(_trusted_days(layers, warehouse), warehouse, layers.now, layers.settings)
+    days = _trusted_days(layers, warehouse)
+    issued = issue_forecasts(days, warehouse, layers.now, layers.settings)
+    if options.pooled:
+        issued = issued.union(forecast_short_stations(days, warehouse, layers.now, layers.settings).issued)
     issued.show(options.rows, truncate=False)
-    return transform(layers, warehouse, only_forecasts=True).status == "success"
+    return transform_changes(layers, warehouse).status == "success"
 
 
 def _compact(layers: Layers, warehouse: Warehouse, options: argparse.Namespace) -> bool:
     for table in (table for table in vars(tables).values() if isinstance(table, tables.Table)):
-        if warehouse.appends(table) >= options.appends:
+        if warehouse.appends(table) >= options.appends or warehouse.needs_layout(table):
             warehouse.compact(table)
         for folder in warehouse.superseded(table):
             print(folder)
@@ -134,15 +145,18 @@ def _parser() -> argparse.ArgumentParser:
     for sub in (landing, streaming):
         sub.add_argument("--source", action="append", choices=FEEDS, help="only this source; may be repeated")
     streaming.add_argument("--every", help="keep running at an interval such as '10 minutes'")
+    streaming.add_argument("--files", action="store_true", help="carry announced single files through to the facts")
     restoring = command("restore", _restore, "start from exported state")
     restoring.add_argument("--snapshot", required=True, help="the folder of exported tables")
-    building = command("transform", _transform, "build staging, core and marts")
-    building.add_argument("--only-forecasts", action="store_true", help="only the tables that depend on forecasts")
+    building = command("transform", _transform, "bring staging, core and marts up to date with what is new")
+    building.add_argument("--full", action="store_true", help="rebuild them from all payloads")
+    building.add_argument("--only-forecasts", action="store_true", help="rebuild the tables that depend on forecasts")
     checking = command("check", _check, "run the quality rules")
     checking.add_argument("--rule", action="append", help="only this rule; may be repeated")
     command("evaluate", _evaluate, "tune and score the models")
-    command("forecast", _forecast, "issue forecasts and refresh their marts")
-    compacting = command("compact", _compact, "join small appends, and list the folders that nothing reads any more")
+    forecasting = command("forecast", _forecast, "issue forecasts and refresh their marts")
+    forecasting.add_argument("--pooled", action="store_true", help="also from the whole network, for young stations")
+    compacting = command("compact", _compact, "join small appends, resize parts, and list what nothing reads any more")
     compacting.add_argument("--appends", type=int, default=30, help="leave tables with fewer appends than this alone")
     show = command("show", _show, "print a report")
     show.add_argument("report", choices=REPORTS)
@@ -154,6 +168,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(level=logging.WARNING)
-    warehouse = Warehouse(build_session(), options.warehouse)
+    warehouse = Warehouse(build_session(), options.warehouse, options.settings.layout)
     layers = LandedLayers(warehouse, options.now or datetime.now(UTC), options.settings)
     return 0 if options.action(layers, warehouse, options) else 1

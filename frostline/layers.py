@@ -34,7 +34,7 @@ from frostline.operators.rows import union_all
 from frostline.runtime import checkpoint, concurrently
 from frostline.settings import DEFAULTS, Settings
 from frostline.sources import tables
-from frostline.sources.feeds import FORECAST, GRID, STATION
+from frostline.sources.feeds import FEEDS, FORECAST, GRID, STATION, Feed
 from frostline.sources.snapshot import Snapshot
 from frostline.sources.tables import Table
 from frostline.sources.warehouse import Warehouse
@@ -87,6 +87,11 @@ class Layers:
             return self
         return self.using(current_days=history.station_series(self.daily_facts, shared))
 
+    def knowing(self, receipts: DataFrame) -> Self:
+        """The same layers with the verdicts and schemas of all payloads taken from stored ``receipts``."""
+        by_feed = {f"{code}_receipts": receipts.where(f"source_code = '{code}'") for code in FEEDS}
+        return self.using(sightings=receipts.where("fields IS NOT NULL"), **by_feed)
+
     def _payloads(self, table: Table) -> DataFrame:
         return spread_for_parsing(self.source.read(table), *table.key)
 
@@ -293,12 +298,23 @@ class Layers:
 class LandedLayers(Layers):
     """The relations that follow from a warehouse that the ingest job fills; its verdicts aren't worked out again."""
 
+    def knowing(self, receipts: DataFrame) -> Self:
+        """These layers have the receipts of the ingest job, which cover repeated deliveries too."""
+        return self
+
+    def _counting(self, feed: Feed, payloads: DataFrame) -> DataFrame:
+        """Without the stored copies that an earlier fetched one has displaced."""
+        if not self.source.holds(tables.DISPLACED):
+            return payloads
+        displaced = self.source.read(tables.DISPLACED).where(f"source_code = '{feed.code}'")
+        return payloads.join(displaced.selectExpr(f"delivery_id AS {feed.id_column}"), feed.id_column, "left_anti")
+
     def _receipts_of(self, source_code: str) -> DataFrame:
         return self.source.read(tables.RECEIPTS).where(f"source_code = '{source_code}'")
 
     @cached_property
     def grid_responses(self) -> DataFrame:
-        return self._payloads(tables.RAW_GRID)
+        return self._counting(GRID, self._payloads(tables.RAW_GRID))
 
     @cached_property
     def forecast_responses(self) -> DataFrame:
@@ -306,7 +322,7 @@ class LandedLayers(Layers):
 
     @cached_property
     def station_files(self) -> DataFrame:
-        return self.source.read(tables.RAW_STATION)
+        return self._counting(STATION, self.source.read(tables.RAW_STATION))
 
     @cached_property
     def validated_files(self) -> DataFrame:

@@ -1,5 +1,5 @@
-"""The own temperature models: features, two baselines, two learned models, scoring and settings.
+"""The own temperature models: features, two baselines, two learned models, a pooled one, scoring and settings.
 
 Spark builds the examples, splits them by station and horizon, and scores and chooses among the fits. Only a single
-fit, on at most one example per calendar day, is a NumPy computation inside a task.
+fit, on at most one example per calendar day, is a NumPy computation inside a task. The pooled model is fitted by MLlib.
 """

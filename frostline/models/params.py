@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from frostline.functions.dates import iso_date
 from frostline.functions.literals import literal, literals
+from frostline.models.catalogue import known_models
 from frostline.operators.documents import member, with_document
 from frostline.operators.rows import first_per_key, summarise
 from frostline.settings import Settings
@@ -15,20 +16,6 @@ from frostline.sources import tables
 # The kind of a run that stores new settings but no metrics, and so leaves the last evaluation in force.
 TUNING = "tuning"
 
-# What stored settings must satisfy for a fit to be defined at all. There is no upper limit.
-FITTABLE = {
-    "ridge": "ridge_alpha >= 0 AND ridge_alpha < double('inf')",
-    "boosted": "num_leaves >= 2 AND learning_rate > 0 AND learning_rate < double('inf') AND array_min(trees) >= 1",
-}
-
-# How each model's settings are stored, from the columns of ``model_params``.
-_STORED_SETTINGS = {
-    "persistence": "struct()",
-    "climatology": "struct()",
-    "ridge": "struct(ridge_alpha AS alpha)",
-    "boosted": "struct(num_leaves, learning_rate, map_from_arrays(sequence(1, size(trees)), trees) AS n_estimators)",
-}
-
 
 def _periods(settings: Settings) -> dict[str, date]:
     """The dates that an evaluation depends on; when one changes, it must be repeated."""
@@ -59,19 +46,8 @@ def model_quality(runs: DataFrame, metrics: DataFrame) -> DataFrame:
 
 
 def _resolved(settings: Settings) -> list[str]:
-    """The settings in ``document``, each falling back on its default."""
-
-    def setting(path: str, sql_type: str, default: float) -> str:
-        return f"coalesce({member(f'models.{path}', sql_type)}, CAST({default} AS {sql_type}))"
-
-    boosting = settings.boosting
-    trees = (setting(f"boosted.n_estimators.{horizon}", "int", boosting.trees) for horizon in settings.horizons)
-    return [
-        f"{setting('ridge.alpha', 'double', settings.ridge_alpha)} AS ridge_alpha",
-        f"{setting('boosted.num_leaves', 'int', boosting.num_leaves)} AS num_leaves",
-        f"{setting('boosted.learning_rate', 'double', boosting.learning_rate)} AS learning_rate",
-        f"array({', '.join(trees)}) AS trees",
-    ]
+    """The settings of all known models in ``document``, each falling back on its default."""
+    return [column for model in known_models(settings).values() for column in model.setting_columns(settings)]
 
 
 def default_params(stations: DataFrame, settings: Settings) -> DataFrame:
@@ -107,7 +83,8 @@ def importance_lists(top_features: DataFrame, model: str) -> DataFrame:
 def params_json(settings: Settings, models: Sequence[str], explained: Sequence[str] = ()) -> str:
     """The ``params`` of a run: the periods, the settings of ``models``, and the top features of those ``explained``."""
     members = [f"{literal(str(day))} AS {name}" for name, day in _periods(settings).items()]
-    members.append(f"struct({', '.join(f'{_STORED_SETTINGS[model]} AS {model}' for model in models)}) AS models")
+    stored = (f"'{code}', {known_models(settings)[code].stored_setting}" for code in models)
+    members.append(f"named_struct({', '.join(stored)}) AS models")
     if explained:
         members.append(f"struct({', '.join(f'{model}_importance AS {model}' for model in explained)}) AS importance")
     return f"to_json(struct({', '.join(members)}))"

@@ -39,9 +39,14 @@ def with_ice_risk(days: DataFrame, settings: Settings) -> DataFrame:
     return days.selectExpr("*", f"{zero_crossing(settings)} AS zero_crossing", f"{ice_risk(settings)} AS ice_risk")
 
 
-def daily_mart(days: DataFrame, norm: DataFrame, codes: DataFrame, settings: Settings) -> DataFrame:
-    """Every station day with its place in the calendar, its anomaly and both decisions."""
-    decided = with_ice_risk(with_cold_streak(days, settings), settings)
+def daily_mart(
+    days: DataFrame, norm: DataFrame, codes: DataFrame, settings: Settings, head_start: str = "0"
+) -> DataFrame:
+    """Every station day with its place in the calendar, its anomaly and both decisions.
+
+    Where ``days`` are only the end of a series, ``head_start`` is the cold streak of the day before them.
+    """
+    decided = with_ice_risk(with_cold_streak(days, settings, head_start=head_start), settings)
     described = with_weather_description(with_anomaly(decided, norm, "obs_date"), codes)
     return described.selectExpr(
         "*",

@@ -10,16 +10,16 @@ from frostline.functions.numbers import numbers
 from frostline.operators.rows import computed_once, first_per_key, summarise
 from frostline.settings import Settings
 from frostline.sources import tables
-from frostline.sources.feeds import (
-    FORECAST,
+from frostline.sources.tables import DAY_KEY
+from frostline.sources.variables import (
+    FORECAST_REQUIRED,
     FORECAST_VARIABLES,
-    GRID,
+    GRID_REQUIRED,
     GRID_VARIABLES,
     MEAN_UNIT,
     MEAN_VARIABLE,
     Variable,
 )
-from frostline.sources.tables import DAY_KEY
 
 # Values of a document's "error" member that report no error, as JSON text.
 _NO_ERROR = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
@@ -50,15 +50,15 @@ def with_document(rows: DataFrame, text: str = "payload") -> DataFrame:
 
 def validate_grid(responses: DataFrame) -> DataFrame:
     """Grid responses with ``document``, ``times``, ``validation_error``, ``is_valid`` and ``records``."""
-    return _validate(responses.selectExpr(*GRID.deliveries.columns), GRID.required)
+    return _validate(responses.selectExpr(*tables.GRID_RESPONSES.columns), GRID_REQUIRED)
 
 
 def validate_forecasts(responses: DataFrame, settings: Settings) -> DataFrame:
     """The same for the provider's forecasts, which must cover the issue date and the whole horizon."""
     requested = responses.selectExpr(
-        *FORECAST.deliveries.columns, "issue_date AS period_from", f"issue_date + {settings.horizon} AS period_to"
+        *tables.FORECAST_RESPONSES.columns, "issue_date AS period_from", f"issue_date + {settings.horizon} AS period_to"
     )
-    return _validate(requested, FORECAST.required)
+    return _validate(requested, FORECAST_REQUIRED)
 
 
 def _validate(responses: DataFrame, required: Sequence[str]) -> DataFrame:
@@ -90,6 +90,16 @@ def _validate(responses: DataFrame, required: Sequence[str]) -> DataFrame:
     )
 
 
+def with_schema(opened: DataFrame) -> DataFrame:
+    """Add the ``names`` and ``units`` of the daily variables, in no order, and both as the text ``fields``, if any."""
+    listed = "array_join(transform(names, name -> concat_ws('=', name, units[name])), ',')"
+    return opened.selectExpr(
+        "*",
+        f"sort_array(map_keys({member('daily', 'map<string, boolean>')})) AS names",
+        f"{member('daily_units', 'map<string, string>')} AS units",
+    ).selectExpr("*", f"CASE WHEN size(names) > 0 THEN {listed} END AS fields")
+
+
 def fingerprint() -> str:
     """SHA-256 of what a payload says, whatever its key order, spacing and generation time.
 
@@ -148,9 +158,14 @@ def newest_readings_with_count(readings: DataFrame) -> DataFrame:
     )
 
 
+def first_issues(validated: DataFrame) -> DataFrame:
+    """The first valid forecast per station and issue date; later ones never change an issue."""
+    return first_per_key(validated.where("is_valid"), ["station_id", "issue_date"], "fetched_at, response_id")
+
+
 def provider_forecasts(validated: DataFrame) -> DataFrame:
-    """The days of the first valid forecast per station and issue date; later ones never change an issue."""
-    issued = first_per_key(validated.where("is_valid"), ["station_id", "issue_date"], "fetched_at, response_id")
+    """The days of those forecasts."""
+    issued = first_issues(validated)
     days = _unnest(issued, ["response_id", "station_id", "issue_date"], FORECAST_VARIABLES, "target_date")
     with_lead = days.selectExpr("*", "datediff(target_date, issue_date) AS lead_days")
     return with_lead.selectExpr(*tables.PROVIDER_FORECASTS.columns)

@@ -3,34 +3,19 @@
 from pyspark.sql import DataFrame
 
 from frostline.functions.literals import literal
-from frostline.operators.documents import member, with_document
+from frostline.operators import documents, station_files
 from frostline.operators.rows import first_per_key, summarise, with_previous
-from frostline.operators.station_files import FIRST_LINE
 from frostline.sources.feeds import STATION, Feed
 from frostline.sources.tables import SOURCE_KEY
 
 
-def with_schema(feed: Feed, opened: DataFrame) -> DataFrame:
-    """Add the schema of each delivery: ``names``, ``units`` and, as one text that is null without a schema, ``fields``.
-
-    The order of a CSV header is part of its schema; the order of a document's daily variables isn't.
-    """
-    if feed is STATION:
-        return opened.selectExpr("*", f"nullif({FIRST_LINE}, '') AS fields").selectExpr(
-            "*", "split(fields, ',') AS names", "CAST(NULL AS map<string, string>) AS units"
-        )
-    listed = "array_join(transform(names, name -> concat_ws('=', name, units[name])), ',')"
-    return opened.selectExpr(
-        "*",
-        f"sort_array(map_keys({member('daily', 'map<string, boolean>')})) AS names",
-        f"{member('daily_units', 'map<string, string>')} AS units",
-    ).selectExpr("*", f"CASE WHEN size(names) > 0 THEN {listed} END AS fields")
-
-
 def sightings(feed: Feed, deliveries: DataFrame) -> DataFrame:
     """The schema that each delivery shows, valid or not."""
-    opened = deliveries if feed is STATION else with_document(deliveries)
-    return with_schema(feed, opened).selectExpr(
+    if feed is STATION:
+        described = station_files.with_schema(deliveries)
+    else:
+        described = documents.with_schema(documents.with_document(deliveries))
+    return described.selectExpr(
         f"{literal(feed.code)} AS source_code",
         f"{feed.id_column} AS delivery_id",
         "load_id",

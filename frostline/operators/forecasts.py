@@ -10,11 +10,10 @@ from frostline.operators.dimensions import with_known_codes_only, with_weather_d
 from frostline.operators.fusion import TEMPERATURES, with_bias
 from frostline.operators.norms import with_anomaly
 from frostline.operators.rows import first_per_key
-from frostline.settings import Settings
+from frostline.settings import PROVIDER, Settings
 from frostline.sources import tables
 from frostline.sources.tables import FORECAST_KEY, STAMP_COLUMNS
 
-PROVIDER = "provider"
 IS_PROVIDER = f"(model_code = {literal(PROVIDER)})"
 
 

@@ -7,11 +7,11 @@ only after the usual difference between the two, by calendar month, has been add
 from pyspark.sql import DataFrame
 
 from frostline.functions.literals import literal
-from frostline.functions.numbers import exact_average, rounded
+from frostline.functions.numbers import MEASURE, rounded
 from frostline.operators.dimensions import with_known_codes_only
-from frostline.operators.rows import summarise
+from frostline.operators.running_sums import RunningSums
 from frostline.settings import Settings
-from frostline.sources.tables import DAY_KEY, FACT_VALUES
+from frostline.sources.tables import BIAS_SUMS, DAY_KEY, FACT_VALUES
 
 TEMPERATURES = ("temp_mean", "temp_min", "temp_max")
 
@@ -27,23 +27,39 @@ def _station_side(station_days: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def monthly_bias(grid_days: DataFrame, station_days: DataFrame, settings: Settings) -> DataFrame:
-    """By how much each station read warmer than the grid in each calendar month of the bias period."""
-    period_from, period_to = literal(settings.bias_from), literal(settings.bias_to)
-    pairs = grid_days.join(_station_side(station_days, settings).hint("merge"), list(DAY_KEY)).where(
-        f"obs_date BETWEEN {period_from} AND {period_to} AND is_observed AND temp_mean IS NOT NULL"
+def source_differences(grid_days: DataFrame, station_days: DataFrame, settings: Settings) -> DataFrame:
+    """Station minus grid in the three temperatures, on the days of the bias period for which both have a mean."""
+    pairs = grid_days.join(_station_side(station_days, settings).hint("merge"), list(DAY_KEY))
+    return pairs.where(f"{bias_sums(settings).in_period} AND is_observed AND temp_mean IS NOT NULL").selectExpr(
+        *DAY_KEY, *(f"try_cast({name}_station - {name} AS {MEASURE}) AS {name}" for name in TEMPERATURES)
     )
-    differences = {name: f"coalesce({exact_average(f'{name}_station - {name}')}, 0)" for name in TEMPERATURES}
-    return summarise(
-        pairs,
-        ["station_id", "month(obs_date) AS month"],
-        *(f"{rounded(difference, 2)} AS {name}_bias" for name, difference in differences.items()),
-        "count(*) AS days",
-        f"{period_from} AS period_from",
-        f"{period_to} AS period_to",
+
+
+def bias_sums(settings: Settings) -> RunningSums:
+    """How those differences add up by calendar month."""
+    terms = {f"{name}_sum": name for name in TEMPERATURES}
+    terms |= {f"{name}_count": f"nvl2({name}, 1, 0)" for name in TEMPERATURES}
+    in_period = f"obs_date BETWEEN {literal(settings.bias_from)} AND {literal(settings.bias_to)}"
+    return RunningSums(BIAS_SUMS, in_period, TEMPERATURES, {"month": "month(obs_date)"}, terms)
+
+
+def bias_of_sums(sums: DataFrame, settings: Settings) -> DataFrame:
+    """The monthly bias from such sums. A month whose days were all taken out again has none."""
+    averages = {name: f"coalesce(try_divide({name}_sum, {name}_count), 0)" for name in TEMPERATURES}
+    return sums.where("temp_mean_count > 0").selectExpr(
+        *BIAS_SUMS.key,
+        *(f"{rounded(average, 2)} AS {name}_bias" for name, average in averages.items()),
+        "temp_mean_count AS days",
+        f"{literal(settings.bias_from)} AS period_from",
+        f"{literal(settings.bias_to)} AS period_to",
     )
 
 
+def monthly_bias(grid_days: DataFrame, station_days: DataFrame, settings: Settings) -> DataFrame:
+    """By how much each station read warmer than the grid in each calendar month of the bias period."""
+    return bias_of_sums(bias_sums(settings).of(source_differences(grid_days, station_days, settings)), settings)
+
+
 def with_bias(rows: DataFrame, bias: DataFrame, day: str) -> DataFrame:
     """Add the station's three biases for the month of ``day``, null where there are none."""
     biases = bias.selectExpr("station_id", "month AS _month", *(f"{name}_bias" for name in TEMPERATURES))

@@ -1,21 +1,18 @@
 """Deciding what a delivery is worth: its verdict, whether it is new, and what its load achieved."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
-from frostline.functions.literals import literal
-from frostline.operators import documents, drift, station_files
+from frostline.functions.literals import literal, literals
 from frostline.operators.rows import first_per_key, summarise
 from frostline.settings import Settings
 from frostline.sources import tables
-from frostline.sources.feeds import FORECAST, GRID, STATION, Feed
-
-# Two answers to one request repeat each other when this is equal. All valid forecasts of an issue count as one,
-# because an issued forecast never changes, while each invalid one is kept as evidence.
-_CONTENT = {
-    GRID: "payload_sha256",
-    FORECAST: "if(is_valid, 'issued', CAST(response_id AS string))",
-    STATION: "content_sha256",
-}
+from frostline.sources.feeds import FEEDS, Feed
+from frostline.sources.tables import SOURCE_KEY
+
+# What a receipt says where a feed doesn't.
+_USUAL = {"records": "int(is_valid)", "period_from": "CAST(NULL AS date)", "fields": "string(NULL)"}
 
 _PAYLOAD_COUNTS = {
     "payloads_received": "count(*)",
@@ -26,32 +23,34 @@ _PAYLOAD_COUNTS = {
 }
 
 
-def inspect(feed: Feed, deliveries: DataFrame, settings: Settings) -> DataFrame:
-    """Deliveries with their verdict and fingerprint: all the columns of the feed's raw store."""
-    if feed is GRID:
-        return documents.validate_grid(deliveries).selectExpr("*", f"{documents.fingerprint()} AS payload_sha256")
-    if feed is FORECAST:
-        return documents.validate_forecasts(deliveries, settings)
-    return station_files.validate_files(deliveries).selectExpr("*", "sha2(content, 256) AS content_sha256")
+def _by_content(feed: Feed, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The store's columns of ``rows`` with their place in fetch order, ``_fetch``, and the key that repeats share."""
+    added = f"{feed.content} AS _content", f"struct(fetched_at, {feed.id_column}) AS _fetch"
+    return rows.selectExpr(*feed.store.columns, *added), ["station_id", *feed.request, "_content"]
 
 
-def unseen_payloads(feed: Feed, inspected: DataFrame, stored: DataFrame) -> DataFrame:
-    """The first fetched delivery of each content that the raw store lacks.
+def unseen_payloads(feed: Feed, inspected: DataFrame, stored: DataFrame, or_earlier: bool = False) -> DataFrame:
+    """The first fetched delivery of each content that the raw store lacks, ``or_earlier`` than the copy that it has.
 
     Content that goes A, B, A is thus stored as A, B. A delivery whose id is stored already is never stored again.
     """
-    key = ["station_id", *feed.request, "_content"]
-    content = f"{_CONTENT[feed]} AS _content"
-    firsts = first_per_key(inspected.selectExpr(*feed.store.columns, content), key, f"fetched_at, {feed.id_column}")
-    new_content = firsts.join(stored.selectExpr("*", content), key, "left_anti").drop("_content")
+    (offered, key), (known, _) = _by_content(feed, inspected), _by_content(feed, stored)
+    met = first_per_key(offered, key, "_fetch").join(summarise(known, key, "min(_fetch) AS _first"), key, "left")
+    new_content = met.where(f"_first IS NULL OR ({or_earlier} AND _fetch < _first)").select(*feed.store.columns)
     return new_content.join(stored, feed.id_column, "left_anti")
 
 
+def later_copies(feed: Feed, stored: DataFrame) -> DataFrame:
+    """The stored deliveries whose content is also stored from an earlier fetch."""
+    known, key = _by_content(feed, stored)
+    return known.join(summarise(known, key, "min(_fetch) AS _first"), key).where("_fetch > _first")
+
+
 def repeated_content(feed: Feed, inspected: DataFrame) -> DataFrame:
     """Each content that a history feed sent more than once for the same request, with the delivery that is kept."""
     copies = summarise(
         inspected,
-        ["station_id", *feed.request, f"{_CONTENT[feed]} AS _content"],
+        ["station_id", *feed.request, f"{feed.content} AS _content"],
         f"min_by({feed.id_column}, struct(fetched_at, {feed.id_column})) AS kept_delivery_id",
         "count(*) - 1 AS repeats",
         "max(fetched_at) AS last_fetched_at",
@@ -66,20 +65,13 @@ def with_receipt(feed: Feed, inspected: DataFrame, settings: Settings) -> DataFr
 
     ``last_date`` is the last day that a valid delivery really covers; for a forecast, its issue date.
     """
-    rows = drift.with_schema(feed, inspected)
-    if feed is STATION:
-        rows = rows.selectExpr("*", "row_count AS records", "CAST(NULL AS date) AS period_from")
-    last_date = {
-        GRID: documents.last_day_with_mean(),
-        FORECAST: "issue_date",
-        STATION: station_files.last_day_with_temp(settings),
-    }[feed]
-    return rows.selectExpr(
-        "*",
-        f"{literal(feed.code)} AS source_code",
-        f"{feed.id_column} AS delivery_id",
-        f"CASE WHEN is_valid THEN {last_date} END AS last_date",
-    )
+    added = _USUAL | {
+        "source_code": literal(feed.code),
+        "delivery_id": feed.id_column,
+        "last_date": f"CASE WHEN is_valid THEN {feed.last_date(settings)} END",
+    }
+    given = set(inspected.columns)
+    return inspected.selectExpr("*", *(f"{value} AS {name}" for name, value in added.items() if name not in given))
 
 
 def receipts(feed: Feed, inspected: DataFrame, settings: Settings) -> DataFrame:
@@ -92,28 +84,38 @@ def stored_ids(feed: Feed, stored: DataFrame) -> DataFrame:
     return stored.selectExpr(f"{literal(feed.code)} AS source_code", f"{feed.id_column} AS delivery_id")
 
 
-def load_outcomes(loads: DataFrame, received: DataFrame, stored: DataFrame) -> DataFrame:
+def _with_counts(rows: DataFrame, key: list[str], received: DataFrame, stored: DataFrame) -> DataFrame:
+    marked = received.join(stored.selectExpr("*", "true AS is_stored"), list(tables.RECEIPTS.key), "left")
+    totals = summarise(marked, key, *(f"{count} AS {name}" for name, count in _PAYLOAD_COUNTS.items()))
+    return rows.join(totals, key, "left").fillna(0, list(_PAYLOAD_COUNTS))
+
+
+def landing_outcomes(expected: DataFrame, received: DataFrame, stored: DataFrame, failure: str) -> DataFrame:
+    """What one attempt handled for each ``expected`` source and station. ``failure`` is SQL for a source's error."""
+    outcome = "nvl2(error_message, 'failed', if(payloads_invalid > 0, 'partial', 'success'))"
+    counted = _with_counts(expected, list(SOURCE_KEY), received, stored)
+    return counted.selectExpr("*", f"{failure} AS error_message", f"{outcome} AS outcome")
+
+
+def load_outcomes(
+    loads: DataFrame, received: DataFrame, stored: DataFrame, feeds: Iterable[Feed] = tuple(FEEDS.values())
+) -> DataFrame:
     """Loads with the counts of what they brought, and an ``outcome`` that takes validation into account.
 
-    An invalid JSON document means that the source misbehaved; an invalid station file spoils only its own year.
+    An invalid delivery of a strict feed means that the source misbehaved; of another, it spoils only itself.
     A load that was logged while it ran, and again when it ended, counts as it ended.
     """
     key = ["source_code", "load_id"]
-    marked = received.join(stored.selectExpr("*", "true AS is_stored"), list(tables.RECEIPTS.key), "left")
-    totals = summarise(marked, key, *(f"{count} AS {name}" for name, count in _PAYLOAD_COUNTS.items()))
+    is_strict = f"source_code IN ({literals(['', *(feed.code for feed in feeds if feed.is_strict)])})"
     outcome = f"""
         CASE WHEN period_from IS NULL THEN 'skipped'
-             WHEN error_message IS NOT NULL OR (payloads_invalid > 0 AND source_code != {literal(STATION.code)})
+             WHEN error_message IS NOT NULL OR (payloads_invalid > 0 AND {is_strict})
                   THEN if(payloads_received > payloads_invalid, 'partial', 'failed')
              WHEN payloads_invalid > 0 THEN 'partial'
              ELSE 'success'
         END"""
-    return (
-        first_per_key(loads, key, "finished_at DESC NULLS LAST")
-        .join(totals, key, "left")
-        .selectExpr(*tables.LOAD_LOG.columns, *(f"coalesce({name}, 0) AS {name}" for name in _PAYLOAD_COUNTS))
-        .selectExpr("*", f"{outcome} AS outcome")
-    )
+    counted = _with_counts(first_per_key(loads, key, "finished_at DESC NULLS LAST"), key, received, stored)
+    return counted.selectExpr(*tables.LOAD_LOG.columns, *_PAYLOAD_COUNTS, f"{outcome} AS outcome")
 
 
 def run_statuses(loads: DataFrame, status: str = "status") -> DataFrame:

@@ -4,6 +4,7 @@ Days are first summed per day of year; only those sums are copied into the 15 po
 compared with another, and everything after one shuffle by station happens in place.
 """
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -11,11 +12,13 @@ from pyspark.sql import DataFrame
 from frostline.functions.literals import literal
 from frostline.functions.numbers import MEASURE, rounded
 from frostline.operators.rows import summarise
+from frostline.operators.running_sums import RunningSums
 from frostline.settings import Settings
+from frostline.sources.tables import NORM_SUMS
 
 _RING = 366  # in every year: leap years aren't realigned
 _HALF_WINDOW = 7
-_YEARS_PER_MASK = 64
+_YEARS_PER_MASK = 60
 _MILLION = 10**6
 
 _AVERAGED = {
@@ -33,6 +36,10 @@ def _pools(days: DataFrame, totals: dict[str, str], masks: dict[str, str]) -> Da
         ["station_id", "dayofyear(obs_date) AS own_day"],
         *(f"{aggregate} AS {name}" for name, aggregate in (totals | masks).items()),
     )
+    return _pooled(per_day, totals, masks)
+
+
+def _pooled(per_day: DataFrame, totals: Iterable[str], masks: Iterable[str]) -> DataFrame:
     return summarise(
         per_day.selectExpr("*", f"explode(sequence(-{_HALF_WINDOW}, {_HALF_WINDOW})) AS shift"),
         ["station_id", f"pmod(own_day - 1 + shift, {_RING}) + 1 AS day_of_year"],
@@ -46,6 +53,15 @@ def _millionths(measure: str) -> str:
     return f"CAST({measure} * {_MILLION} AS bigint)"
 
 
+def _squared(measure: str) -> str:
+    return f"CAST({_millionths(measure)} AS decimal(18,0)) * {_millionths(measure)}"
+
+
+def _in_period(settings: Settings) -> str:
+    first, last = date(settings.norm_from_year, 1, 1), date(settings.norm_to_year, 12, 31)
+    return f"obs_date BETWEEN {literal(first)} AND {literal(last)}"
+
+
 def _deviation_to_one_place(count: str, total: str, squares: str) -> str:
     """The sample standard deviation s, rounded exactly, from the sums of the values in millionths and their squares.
 
@@ -63,7 +79,7 @@ def climate_norm(days: DataFrame, settings: Settings) -> DataFrame:
     totals = {
         **{f"{name}_sum": f"try_sum({_millionths(name)})" for name in _AVERAGED},
         **{f"{name}_count": f"count({name})" for name in _AVERAGED},
-        "squares": f"try_sum(CAST({_millionths('temp_mean')} AS decimal(18,0)) * {_millionths('temp_mean')})",
+        "squares": f"try_sum({_squared('temp_mean')})",
     }
     # One bit per year lets the distinct years of a pool be counted without a second shuffle.
     masks = {
@@ -71,18 +87,49 @@ def climate_norm(days: DataFrame, settings: Settings) -> DataFrame:
                                              shiftleft(1L, year(obs_date) - {start}), 0))"""
         for start in range(first, last + 1, _YEARS_PER_MASK)
     }
+    return _published(_pools(days.where(_in_period(settings)), totals, masks), masks, settings)
+
+
+def norm_sums(settings: Settings) -> RunningSums:
+    """The same totals by day of year, to be stored. A day of year comes once a year, so even the years' bits add up."""
+    place = f"pmod(year(obs_date) - {settings.norm_from_year}, {_YEARS_PER_MASK})"
+    groups = {"own_day": "dayofyear(obs_date)", "first_year": f"year(obs_date) - {place}"}
+    terms = {
+        **{f"{name}_sum": _millionths(name) for name in _AVERAGED},
+        **{f"{name}_count": f"nvl2({name}, 1, 0)" for name in _AVERAGED},
+        "squares": _squared("temp_mean"),
+        "year_bits": f"shiftleft(1L, {place})",
+    }
+    return RunningSums(NORM_SUMS, _in_period(settings), tuple(_AVERAGED), groups, terms)
+
+
+def norm_of_sums(sums: DataFrame, settings: Settings) -> DataFrame:
+    """The published norm from such stored totals, without reading a day."""
+    whole = [f"{name}_{total}" for name in _AVERAGED for total in ("sum", "count")]
+    starts = range(settings.norm_from_year, settings.norm_to_year + 1, _YEARS_PER_MASK)
+    masks = {f"years_from_{start}": f"if(first_year = {start}, year_bits, 0)" for start in starts}
+    per_day = sums.where("temp_mean_count > 0").selectExpr(
+        "station_id",
+        "own_day",
+        "squares",
+        *(f"try_cast({name} AS bigint) AS {name}" for name in whole),
+        *(f"{bits} AS {name}" for name, bits in masks.items()),
+    )
+    return _published(_pooled(per_day.repartition("station_id"), [*whole, "squares"], masks), masks, settings)
+
+
+def _published(pools: DataFrame, masks: Iterable[str], settings: Settings) -> DataFrame:
     averages = {
         norm: rounded(f"try_divide(CAST({name}_sum AS decimal(19,0)), {name}_count * {_MILLION})", 1)
         for name, norm in _AVERAGED.items()
     }
-    in_period = days.where(f"obs_date BETWEEN {literal(date(first, 1, 1))} AND {literal(date(last, 12, 31))}")
-    return _pools(in_period, totals, masks).selectExpr(
+    return pools.selectExpr(
         "station_id",
         "day_of_year",
         *(f"{average} AS {norm}" for norm, average in averages.items()),
         f"{_deviation_to_one_place('temp_mean_count', 'temp_mean_sum', 'squares')} AS temp_mean_std",
         f"{' + '.join(f'bit_count({mask})' for mask in masks)} AS years",
-        f"'{first}-{last}' AS period",
+        f"'{settings.norm_from_year}-{settings.norm_to_year}' AS period",
     )
 
 
@@ -93,6 +140,17 @@ def seasonal_norm(days: DataFrame, before: date | None = None) -> DataFrame:
     return pools.selectExpr("station_id", "day_of_year", "days", f"total / (days * {_MILLION}) AS norm")
 
 
+def network_norm(days: DataFrame, before: date) -> DataFrame:
+    """The same ``norm`` from the days of all stations together. They are summed before any leaves its task."""
+    totals = {"total": f"sum(CAST({_millionths('temp_mean')} AS decimal(19,0)))", "days": "count(*)"}
+    per_day = summarise(
+        days.where(f"obs_date < {literal(before)}"),
+        ["'' AS station_id", "dayofyear(obs_date) AS own_day"],
+        *(f"{aggregate} AS {name}" for name, aggregate in totals.items()),
+    )
+    return _pooled(per_day, totals, ()).selectExpr("day_of_year", f"double(total) / days / {_MILLION} AS norm")
+
+
 def with_norms(rows: DataFrame, norm: DataFrame, value: str) -> DataFrame:
     """Add ``norms``: the station's map from day of year to the norm's column ``value``, for ``norm_on``.
 

@@ -32,6 +32,11 @@ def fits_broadcast(table: DataFrame, row_bytes: str = _NARROW_ROW_BYTES) -> bool
     return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] < BROADCAST_ROW_BYTES
 
 
+def few_enough_to_broadcast(narrow_rows: int) -> bool:
+    """The same for narrow rows that have been counted already."""
+    return narrow_rows * int(_NARROW_ROW_BYTES) < BROADCAST_ROW_BYTES
+
+
 def attach(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: str, row_bytes: str = _NARROW_ROW_BYTES
 ) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from frostline.functions.literals import literal, literals
 from frostline.functions.numbers import exact_average, rounded
 from frostline.operators.decisions import last_days
-from frostline.operators.forecasts import IS_PROVIDER, PROVIDER
+from frostline.operators.forecasts import IS_PROVIDER
 from frostline.operators.rows import summarise, top_per_key
-from frostline.settings import OWN_MODELS, Settings
+from frostline.settings import OWN_MODELS, PROVIDER, Settings
 from frostline.sources.tables import DAY_KEY
 
 

@@ -20,6 +20,12 @@ def summarise(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFra
     return rows.groupBy(*map(expr, keys)).agg(*map(expr, aggregates))
 
 
+def differing_rows(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The distinct rows that one side has more often than the other, in the columns of ``old``."""
+    sides = old.selectExpr("*", "-1 AS _side").union(new.selectExpr(*old.columns, "1"))
+    return summarise(sides, old.columns, "sum(_side) AS _side").where("_side != 0").drop("_side")
+
+
 def computed_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
     """Add a costly column that later filters will test.
 

@@ -13,12 +13,13 @@ from frostline.functions.literals import literal, literals
 from frostline.operators.rows import computed_once, first_per_key
 from frostline.settings import Settings
 from frostline.sources import tables
-from frostline.sources.feeds import STATION, STATION_TAGS, STATION_VARIABLES
 from frostline.sources.tables import DAY_KEY
+from frostline.sources.variables import STATION_REQUIRED, STATION_TAGS, STATION_VARIABLES
 
-FIRST_LINE = r"substring_index(substring_index(content, '\r\n', 1), '\n', 1)"
+_FIRST_LINE = r"substring_index(substring_index(content, '\r\n', 1), '\n', 1)"
 _LINES = r"split(replace(content, '\r\n', '\n'), '\n')"
 _DATE_COLUMNS = ("year", "month", "day")
+_NEWEST_FIRST = "fetched_at DESC, file_id DESC"
 
 
 def _positions(names: Iterable[str]) -> list[str]:
@@ -47,12 +48,12 @@ def validate_files(files: DataFrame) -> DataFrame:
     first_fault = f"""
         CASE WHEN content IS NULL THEN 'unreadable'
              WHEN content = '' THEN 'empty'
-             WHEN size(array_except(array({literals(STATION.required)}), header)) > 0 THEN 'missing_column'
+             WHEN size(array_except(array({literals(STATION_REQUIRED)}), header)) > 0 THEN 'missing_column'
              WHEN exists(outline, line -> line.width != size(header)) THEN 'wrong_width'
              WHEN exists(outline, line -> line.has_temp AND line.day IS NULL) THEN 'bad_date'
         END"""
     outlined = (
-        files.selectExpr(*described, "content", f"if(content != '', split({FIRST_LINE}, ','), array()) AS header")
+        files.selectExpr(*described, "content", f"if(content != '', split({_FIRST_LINE}, ','), array()) AS header")
         .selectExpr("*", *_positions([*_DATE_COLUMNS, "temp"]))
         .selectExpr(*described, "content", "header", f"{outline} AS outline")
     )
@@ -64,6 +65,13 @@ def validate_files(files: DataFrame) -> DataFrame:
     )
 
 
+def with_schema(files: DataFrame) -> DataFrame:
+    """Add the header as the text ``fields``, null if there is none, and its ``names`` in order. It has no ``units``."""
+    return files.selectExpr("*", f"nullif({_FIRST_LINE}, '') AS fields").selectExpr(
+        "*", "split(fields, ',') AS names", "CAST(NULL AS map<string, string>) AS units"
+    )
+
+
 def last_day_with_temp(settings: Settings) -> str:
     """The last past date of a validated file that has a temperature; this year's file runs on into the future."""
     fetch_date = local_date("fetched_at", settings.time_zone)
@@ -72,7 +80,7 @@ def last_day_with_temp(settings: Settings) -> str:
 
 def newest_files(validated: DataFrame) -> DataFrame:
     """The newest valid file of each station and year. It replaces older ones wholly, even days it no longer lists."""
-    return first_per_key(validated.where("is_valid"), ["station_id", "file_year"], "fetched_at DESC, file_id DESC")
+    return first_per_key(validated.where("is_valid"), ["station_id", "file_year"], _NEWEST_FIRST)
 
 
 def data_lines(files: DataFrame) -> DataFrame:
@@ -86,22 +94,38 @@ def data_lines(files: DataFrame) -> DataFrame:
 
 def station_days(newest: DataFrame, settings: Settings) -> DataFrame:
     """The typed days of the newest files, up to the day before each was fetched; of a repeated day, the last line."""
+    lines = _typed_lines(newest, settings)
+    return first_per_key(lines, DAY_KEY, f"{_NEWEST_FIRST}, line_no DESC").drop("line_no", "file_year")
+
+
+def file_days(newest: DataFrame, settings: Settings) -> DataFrame:
+    """The same for each file on its own, with its ``file_year``: files of two years may both list a day."""
+    return first_per_key(_typed_lines(newest, settings), ["file_id", "obs_date"], "line_no DESC").drop("line_no")
+
+
+def newest_days(of_files: DataFrame) -> DataFrame:
+    """``station_days`` from ``file_days``."""
+    return first_per_key(of_files, DAY_KEY, _NEWEST_FIRST).select(*tables.CLEAN_STATION.columns)
+
+
+def _typed_lines(newest: DataFrame, settings: Settings) -> DataFrame:
     located = newest.selectExpr(
         "station_id",
         "file_id",
+        "file_year",
         "fetched_at",
         "content",
         f"{local_date('fetched_at', settings.time_zone)} AS fetch_date",
         *_positions([*_DATE_COLUMNS, *STATION_TAGS, *(variable.name for variable in STATION_VARIABLES)]),
     )
     past_lines = computed_once(data_lines(located), "obs_date", _line_date()).where("obs_date < fetch_date")
-    typed = past_lines.selectExpr(
+    return past_lines.selectExpr(
         *DAY_KEY,
         "file_id",
+        "file_year",
         "fetched_at",
         "line_no",
         *(f"{measure.conversion.of_cell(_cell(measure.name))} AS {measure.column}" for measure in STATION_VARIABLES),
         *(f"nullif({_cell(name)}, '') AS {column}" for name, column in STATION_TAGS.items()),
         f"{_cell('temp_source')} <=> {literal(settings.model_tag)} AS is_model_temp",
     )
-    return first_per_key(typed, DAY_KEY, "fetched_at DESC, file_id DESC, line_no DESC").drop("line_no")

@@ -1,21 +1,22 @@
-"""The quality job: run rules, each on its own, and journal their results. The checked tables stay as they are."""
+"""The quality job: run rules and journal their results. The checked tables stay as they are."""
 
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
-from frostline.functions.literals import literal
+from frostline.functions.literals import literal, literals
 from frostline.layers import Layers
 from frostline.operators.placement import shuffle_partitions
 from frostline.operators.rows import union_all, with_ids
 from frostline.quality import results
-from frostline.quality.results import VIOLATION_SCHEMA, Finding
-from frostline.quality.rules import ALL_RULES, Rule
+from frostline.quality.results import TALLY_SCHEMA, Finding
+from frostline.quality.rules import ALL_RULES, RowCheck, Rule
 from frostline.runtime import checkpoint, concurrently, describe
-from frostline.sources import tables
+from frostline.sources import files, tables
 from frostline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -32,7 +33,7 @@ class QualityResult:
 
     def by_rule(self) -> DataFrame:
         """Status, count and samples of each rule over all stations."""
-        return results.rule_report(self.findings, results.tally(violations_of(self.findings), ["rule_code"]))
+        return results.rule_report(self.findings, results.tally_by_rule(tallies_of(self.findings)))
 
     def by_station(self) -> DataFrame:
         """The totals and the verdict of each station."""
@@ -50,42 +51,63 @@ def with_marts_built(layers: Layers) -> Layers:
     return parsed.keeping("monthly_bias", "daily_mart", if_possible=True)
 
 
-def _no_violations(layers: Layers) -> DataFrame:
-    return layers.spark.createDataFrame([], VIOLATION_SCHEMA).limit(0)
-
-
-def _run_rule(layers: Layers, rule: Rule) -> Finding:
+def _run_alone(layers: Layers, rule: Rule) -> Finding:
     try:
         rows = rule.violations(layers)
-        violations = checkpoint(results.as_violations(rule, rows))
-        return Finding(rule, violations, fails_everywhere="station_id" not in rows.columns and not violations.isEmpty())
+        tallies = checkpoint(results.tally(results.as_violations(rule, rows)))
+        return Finding(rule, tallies, fails_everywhere="station_id" not in rows.columns and not tallies.isEmpty())
     except Exception as error:
         log.exception("rule %s could not run", rule.code)
-        return Finding(rule, _no_violations(layers), describe(error))
+        return Finding(rule, files.no_rows(layers.spark, TALLY_SCHEMA), describe(error))
+
+
+def _run_together(layers: Layers, rules: Sequence[Rule]) -> list[Finding]:
+    """One scan for row checks of one relation. If it breaks, each runs alone, so that only the broken get an error."""
+    if len(rules) > 1:
+        try:
+            rows = getattr(layers, rules[0].violations.relation)
+            for rule in rules:
+                rows = rule.violations.prepare(rows, layers)
+            tallies = checkpoint(results.tally(results.joint_violations(rules, rows)))
+            return [Finding(rule, tallies) for rule in rules]
+        except Exception as error:
+            log.warning("rules on %s could not share a scan: %s", rules[0].violations.relation, describe(error))
+    return [_run_alone(layers, rule) for rule in rules]
 
 
 def skip_rule(layers: Layers, rule: Rule) -> Finding:
     """The finding of a rule whose table wasn't built."""
-    return Finding(rule, _no_violations(layers), is_skipped=True)
+    return Finding(rule, files.no_rows(layers.spark, TALLY_SCHEMA), is_skipped=True)
 
 
 def run_rules(layers: Layers, rules: Sequence[Rule]) -> list[Finding]:
-    """Run rules side by side as separate Spark jobs, so that one that breaks takes no other with it."""
-    return concurrently(layers.spark, (partial(_run_rule, layers, rule) for rule in rules))
+    """Run rules side by side: one Spark job for the row checks of each relation, and one for each other rule."""
+    scans: dict[str | int, list[Rule]] = {}
+    for place, rule in enumerate(rules):
+        shares = isinstance(rule.violations, RowCheck) and rule.weight == "1"
+        scans.setdefault(rule.violations.relation if shares else place, []).append(rule)
+    found = concurrently(layers.spark, (partial(_run_together, layers, scan) for scan in scans.values()))
+    return sorted(chain.from_iterable(found), key=lambda finding: rules.index(finding.rule))
 
 
-def violations_of(findings: Sequence[Finding]) -> DataFrame:
-    """All violations. Most partitions of most rules are empty, so together they get the tasks of a single shuffle."""
-    violations = union_all(finding.violations for finding in findings)
-    return violations.coalesce(shuffle_partitions(violations.sparkSession))
+def tallies_of(findings: Sequence[Finding]) -> DataFrame:
+    """Their tallies by rule and station. Most are tiny, so together they get the tasks of a single shuffle."""
+    tallies = union_all(dict.fromkeys(finding.tallies for finding in findings))
+    of_these = tallies.where(f"rule_code IN ({literals(finding.rule.code for finding in findings)})")
+    return of_these.coalesce(shuffle_partitions(tallies.sparkSession))
 
 
 def journal_findings(
     layers: Layers, warehouse: Warehouse, findings: Sequence[Finding], transform_run_id: int | None = None
 ) -> DataFrame:
     """Append one result per station and rule to the journal of checks, and return those rows."""
-    tallies = checkpoint(results.tally(violations_of(findings), ["station_id", "rule_code"]))
-    stamped = results.station_results(findings, tallies, layers.stations).selectExpr(
+
+    def of_stations(stations: DataFrame | None) -> DataFrame:
+        found = [finding for finding in findings if finding.stations is stations]
+        tallies = checkpoint(tallies_of(found))
+        return results.station_results(found, tallies, layers.stations if stations is None else stations)
+
+    stamped = union_all(map(of_stations, dict.fromkeys(finding.stations for finding in findings))).selectExpr(
         "*", f"{transform_run_id or 'NULL'} AS transform_run_id", f"{literal(layers.now)} AS checked_at"
     )
     highest_id = warehouse.highest(tables.CHECK_RESULTS, "result_id")

@@ -1,6 +1,7 @@
 """The checks. Each returns the rows that violate it, so no rows means that it passed."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -42,23 +43,68 @@ FORECAST_BOUNDS: Bounds = {"temp_mean": (-50, 45)}
 TEMP_SOURCES = ("station", "grid_adjusted")
 
 
+@dataclass(frozen=True)
+class Condition:
+    """A check that is a predicate on rows, so that several can share one scan of their table.
+
+    The rows ``where`` it holds are violations, given by the ``shown`` expressions. With ``count``, those are columns:
+    rows that agree in them are counted under that name, and are one violation if there are ``more_than`` so many.
+    """
+
+    where: str
+    shown: Sequence[str]
+    count: str | None = None
+    more_than: int = 0
+
+    def violating(self, rows: DataFrame) -> DataFrame:
+        """The violations among ``rows``."""
+        if not self.count:
+            return rows.where(self.where).selectExpr(*self.shown)
+        counted = summarise(rows.where(self.where), self.shown, f"count(*) AS {self.count}")
+        return counted.where(f"{self.count} > {self.more_than}")
+
+
+def repeated(key: Sequence[str], count: str = "row_count", among: str = "true") -> Condition:
+    """Keys that more than one row has."""
+    return Condition(among, key, count, more_than=1)
+
+
+def missing(column: str, per: Sequence[str], among: str = "true") -> Condition:
+    """How many rows of each group have a null in ``column``."""
+    return Condition(f"{among} AND {column} IS NULL", per, "row_count")
+
+
+def unaccepted(column: str, accepted: Sequence[str], among: str = "true") -> Condition:
+    """Each station's values of ``column`` that aren't accepted, with their frequency. Null passes."""
+    return Condition(f"{among} AND {column} NOT IN ({literals(accepted)})", ["station_id", column], "row_count")
+
+
+def outside(bounds: Bounds, shown: Sequence[str]) -> Condition:
+    """Rows with a value outside its bounds, and the names of those values as ``bad_columns``. Null passes."""
+    faults = {
+        name: f"{name} < {low}" if high is None else f"{name} NOT BETWEEN {low} AND {high}"
+        for name, (low, high) in sorted(bounds.items())
+    }
+    names = ", ".join(f"CASE WHEN {fault} THEN '{name}' END" for name, fault in faults.items())
+    return Condition(" OR ".join(faults.values()), [*shown, f"array_compact(array({names})) AS bad_columns"])
+
+
 # Checks that fit any table
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str], count: str = "row_count") -> DataFrame:
-    """Keys that more than one row has."""
-    return summarise(rows, key, f"count(*) AS {count}").where(f"{count} > 1")
+    """The violations of ``repeated``."""
+    return repeated(key, count).violating(rows)
 
 
 def missing_values(rows: DataFrame, column: str, per: Sequence[str]) -> DataFrame:
-    """How many rows of each group have a null in ``column``."""
-    return summarise(rows.where(f"{column} IS NULL"), per, "count(*) AS row_count")
+    """The violations of ``missing``."""
+    return missing(column, per).violating(rows)
 
 
 def unaccepted_values(rows: DataFrame, column: str, accepted: Sequence[str]) -> DataFrame:
-    """Each station's values of ``column`` that aren't accepted, with their frequency. Null passes."""
-    offending = rows.where(f"{column} NOT IN ({literals(accepted)})")
-    return summarise(offending, ["station_id", column], "count(*) AS row_count")
+    """The violations of ``unaccepted``."""
+    return unaccepted(column, accepted).violating(rows)
 
 
 def orphans(rows: DataFrame, column: str, parents: DataFrame, parent_column: str) -> DataFrame:
@@ -68,13 +114,8 @@ def orphans(rows: DataFrame, column: str, parents: DataFrame, parent_column: str
 
 
 def out_of_range(rows: DataFrame, bounds: Bounds) -> DataFrame:
-    """Rows with a value outside its bounds, and the names of those values as ``bad_columns``. Null passes."""
-    faults = {
-        name: f"{name} < {low}" if high is None else f"{name} NOT BETWEEN {low} AND {high}"
-        for name, (low, high) in sorted(bounds.items())
-    }
-    names = ", ".join(f"CASE WHEN {fault} THEN '{name}' END" for name, fault in faults.items())
-    return rows.where(" OR ".join(faults.values())).selectExpr("*", f"array_compact(array({names})) AS bad_columns")
+    """The violations of ``outside``, with all their columns."""
+    return outside(bounds, ["*"]).violating(rows)
 
 
 # Raw and staging data
@@ -118,10 +159,18 @@ def untyped_csv_cells(newest_files: DataFrame) -> DataFrame:
     )
 
 
+UNKNOWN_CODE = Condition("weather_code IS NOT NULL AND is_listed IS NULL", [*DAY_KEY, "weather_code", "response_id"])
+
+
+def with_listing(grid_days: DataFrame, codes: DataFrame) -> DataFrame:
+    """Add ``is_listed``, for ``UNKNOWN_CODE``."""
+    listed = broadcast_if_small(codes).selectExpr("try_cast(code AS int) AS weather_code", "true AS is_listed")
+    return grid_days.join(listed.distinct(), "weather_code", "left")
+
+
 def unknown_weather_codes(grid_days: DataFrame, codes: DataFrame) -> DataFrame:
     """Grid days whose weather code isn't in the code list."""
-    unknown = orphans(grid_days, "weather_code", broadcast_if_small(codes), "code")
-    return unknown.selectExpr(*DAY_KEY, "weather_code", "response_id")
+    return UNKNOWN_CODE.violating(with_listing(grid_days, codes))
 
 
 def recent_schemas(
@@ -190,30 +239,35 @@ def one_sided_days(core: DataFrame, mart: DataFrame) -> DataFrame:
     return summarise(sides, DAY_KEY, f"{problem} AS problem").where("problem IS NOT NULL")
 
 
-def disagreeing_sources(days: DataFrame, bias: DataFrame, tolerance: float = 5) -> DataFrame:
-    """Observed days on which station and grid differ by more than their usual bias explains."""
+def disagreement(tolerance: float = 5) -> Condition:
+    """Of days with their bias: the observed ones on which station and grid differ by more than it explains."""
     residual = "temp_mean_station - temp_mean_grid - temp_mean_bias"
-    return (
-        with_bias(days.where("temp_source = 'station'"), bias, "obs_date")
-        .where(f"abs({residual}) > {tolerance}")
-        .selectExpr(
-            *DAY_KEY,
-            "temp_mean_station",
-            "temp_mean_grid",
-            "temp_mean_bias",
-            f"try_cast({residual} AS {MEASURE}) AS residual",
-        )
-    )
+    shown = ["temp_mean_station", "temp_mean_grid", "temp_mean_bias", f"try_cast({residual} AS {MEASURE}) AS residual"]
+    return Condition(f"temp_source = 'station' AND abs({residual}) > {tolerance}", [*DAY_KEY, *shown])
 
 
-def temperature_jumps(days: DataFrame, limit: float = 15) -> DataFrame:
-    """Days whose mean differs by more than ``limit`` from the station's day before, however long ago that was."""
+def disagreeing_sources(days: DataFrame, bias: DataFrame, tolerance: float = 5) -> DataFrame:
+    """The violations of ``disagreement``."""
+    return disagreement(tolerance).violating(with_bias(days, bias, "obs_date"))
+
+
+def with_day_before(days: DataFrame) -> DataFrame:
+    """Add ``prev_date`` and ``prev_temp``, of the station's day before, however long ago that was."""
     return days.selectExpr(
-        *DAY_KEY,
+        "*",
         f"lag(obs_date) OVER ({STATION_SERIES}) AS prev_date",
         f"lag(temp_mean) OVER ({STATION_SERIES}) AS prev_temp",
-        "temp_mean",
-    ).where(f"abs(temp_mean - prev_temp) > {limit}")
+    )
+
+
+def jump(limit: float = 15) -> Condition:
+    """Of such days: those whose mean differs by more than ``limit`` from the one before."""
+    return Condition(f"abs(temp_mean - prev_temp) > {limit}", [*DAY_KEY, "prev_date", "prev_temp", "temp_mean"])
+
+
+def temperature_jumps(days: DataFrame, limit: float = 15) -> DataFrame:
+    """The violations of ``jump``."""
+    return jump(limit).violating(with_day_before(days))
 
 
 # Freshness

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import broadcast
 
 from frostline.functions.literals import literal, literals
-from frostline.operators.rows import first_per_key, summarise, top_per_key
+from frostline.operators.rows import first_per_key, summarise
 from frostline.quality.rules import Rule
 
 SAMPLE_ROWS = 5
-VIOLATION_SCHEMA = "rule_code string, station_id string, failed_rows bigint, sample string"
+TALLY_SCHEMA = "rule_code string, station_id string, failed_rows bigint, sample_rows array<string>"
 
+_SALTS = 64
 _BLOCKS = "(status = 'error' OR (status = 'failed' AND severity = 'critical'))"
 _STATUS = """CASE WHEN is_skipped THEN 'skipped' WHEN message IS NOT NULL THEN 'error'
     WHEN failed_rows > 0 THEN 'failed' ELSE 'passed' END"""
@@ -20,17 +21,19 @@ _STATUS = """CASE WHEN is_skipped THEN 'skipped' WHEN message IS NOT NULL THEN '
 
 @dataclass(frozen=True)
 class Finding:
-    """What running a rule gave: its violations in ``VIOLATION_SCHEMA``, or none and an ``error``.
+    """What running a rule gave: its rows among ``tallies``, which rules of one scan share, or none and an ``error``.
 
-    A rule ``is_skipped`` if its table wasn't built. It is ``skipped_for`` the stations whose rows were held back.
+    A rule ``is_skipped`` if its table wasn't built. It is ``skipped_for`` the stations whose rows were held back. If it
+    ran on only some ``stations``, the others get no result.
     """
 
     rule: Rule
-    violations: DataFrame
+    tallies: DataFrame
     error: str | None = None
     fails_everywhere: bool = False
     is_skipped: bool = False
     skipped_for: DataFrame | None = None
+    stations: DataFrame | None = None
 
     @property
     def blocks_everything(self) -> bool:
@@ -38,28 +41,69 @@ class Finding:
         return self.error is not None or (self.fails_everywhere and self.rule.severity == "critical")
 
 
+def _as_json(columns: Sequence[str]) -> str:
+    return f"to_json(struct({', '.join(columns)}), map('ignoreNullFields', 'false', 'timeZone', 'UTC'))"
+
+
 def as_violations(rule: Rule, rows: DataFrame) -> DataFrame:
     """A rule's violating rows in the one shape that all rules share."""
     return rows.selectExpr(
         f"{literal(rule.code)} AS rule_code",
         "station_id" if "station_id" in rows.columns else "CAST(NULL AS string) AS station_id",
         f"CAST({rule.weight} AS bigint) AS failed_rows",
-        "to_json(struct(*), map('ignoreNullFields', 'false', 'timeZone', 'UTC')) AS sample",
+        f"{_as_json(['*'])} AS sample",
+    )
+
+
+def joint_violations(rules: Sequence[Rule], rows: DataFrame) -> DataFrame:
+    """The same for several row checks, from one scan of the ``rows`` that they share.
+
+    Each row yields an entry for every condition that it meets, and one aggregation serves all that count rows.
+    """
+    conditions = {literal(rule.code): rule.violations.condition for rule in rules}
+    counting = {code: condition for code, condition in conditions.items() if condition.count}
+    keys = sorted({name for condition in counting.values() for name in condition.shown} - {"station_id"})
+    entries = []
+    for code, condition in conditions.items():
+        sample = "string(NULL)" if condition.count else _as_json(condition.shown)
+        own_keys = condition.shown if condition.count else ()
+        grouped = "".join(f", '{name}', if({name in own_keys}, {name}, NULL)" for name in keys)
+        entries.append(f"if({condition.where}, named_struct('rule_code', {code}, 'sample', {sample}{grouped}), NULL)")
+    met = (
+        rows.where(" OR ".join(f"({condition.where})" for condition in conditions.values()))
+        .selectExpr("station_id", f"explode_outer(array({', '.join(entries)})) AS entry")
+        .where("entry IS NOT NULL")
+        .select("station_id", "entry.*")
     )
+    if counting:
+        verdicts = " ".join(
+            f"WHEN {code} THEN if(n > {each.more_than}, array({_as_json([*each.shown, f'n AS {each.count}'])}), NULL)"
+            for code, each in counting.items()
+        )
+        samples = f"explode(CASE rule_code {verdicts} ELSE array_repeat(sample, int(n)) END) AS sample"
+        met = summarise(met, met.columns, "count(*) AS n").selectExpr("rule_code", "station_id", samples)
+    return met.selectExpr("rule_code", "station_id", "1L AS failed_rows", "sample")
 
 
-def tally(violations: DataFrame, keys: list[str]) -> DataFrame:
-    """``failed_rows`` and the first few ``sample_rows`` per key. Both shrink in each task before they are shuffled."""
-    counts = summarise(violations, keys, "sum(failed_rows) AS failed_rows")
-    samples = top_per_key(violations, keys, "sample", SAMPLE_ROWS, "place").selectExpr(*keys, "sample")
+def tally(violations: DataFrame, keys: Sequence[str] = ("rule_code", "station_id")) -> DataFrame:
+    """``failed_rows`` and the first few ``sample_rows`` per key, in one pass. A key is sorted in many salted pieces."""
+    piece = f"PARTITION BY {', '.join(keys)}, pmod(xxhash64(sample), {_SALTS}) ORDER BY sample"
+    leading = f"if(row_number() OVER ({piece}) <= {SAMPLE_ROWS}, sample, NULL) AS sample"
     return summarise(
-        counts.unionByName(samples, allowMissingColumns=True),
+        violations.selectExpr(*keys, "failed_rows", leading),
         keys,
         "sum(failed_rows) AS failed_rows",
-        "sort_array(collect_list(sample)) AS sample_rows",
+        f"slice(sort_array(collect_list(sample)), 1, {SAMPLE_ROWS}) AS sample_rows",
     )
 
 
+def tally_by_rule(tallies: DataFrame) -> DataFrame:
+    """The tallies of all stations as one per rule."""
+    samples = tallies.selectExpr("rule_code", "failed_rows", "posexplode(sample_rows) AS (place, sample)")
+    counted_once = samples.selectExpr("rule_code", "if(place = 0, failed_rows, 0) AS failed_rows", "sample")
+    return tally(counted_once, ["rule_code"])
+
+
 def _with_each_rule(rows: DataFrame, findings: Sequence[Finding]) -> DataFrame:
     entries = ", ".join(
         f"""named_struct('rule_code', {literal(found.rule.code)}, 'check_type', {literal(found.rule.check_type)},
@@ -110,12 +154,20 @@ def rule_report(findings: Sequence[Finding], tallies: DataFrame) -> DataFrame:
 
 
 def blocked_stations(journal: DataFrame) -> DataFrame:
-    """The stations that some rule blocked when it last ran. Skipping a rule clears nothing."""
-    journal = journal.where("status != 'skipped'")
-    last_runs = summarise(journal, ["rule_code"], "max_by(checked_at, result_id) AS checked_at")
-    last_results = journal.join(broadcast(last_runs), ["rule_code", "checked_at"])  # one row per rule
-    latest = first_per_key(last_results, ["station_id", "rule_code"], "result_id DESC")
-    return latest.where(_BLOCKS).selectExpr("station_id").distinct()
+    """The stations that some rule blocked when it last ran for them. Skipping a rule clears nothing.
+
+    A rule that runs on its own, outside a transform, sees all rows, and so also clears the stations that it omits.
+    """
+    ran = journal.where("status != 'skipped'")
+    on_their_own = ran.where("transform_run_id IS NULL")
+    last_full = summarise(on_their_own, ["rule_code"], "max(struct(result_id, checked_at)) AS full")
+    latest = first_per_key(ran, ["station_id", "rule_code"], "result_id DESC").where(_BLOCKS)
+    return (
+        latest.join(broadcast(last_full), "rule_code", "left")  # one row per rule
+        .where("full IS NULL OR result_id >= full.result_id OR checked_at = full.checked_at")
+        .select("station_id")
+        .distinct()
+    )
 
 
 def verdicts(results: DataFrame, keys: Sequence[str]) -> DataFrame:

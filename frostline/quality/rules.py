@@ -1,7 +1,8 @@
 """The catalogue of rules, grouped by the layer that must be built before they can run.
 
 A failed 'critical' rule holds a station back, a 'quarantine' rule counts days that were set aside, and a 'warning'
-only informs. A further rule is a ``Rule`` around any function from the layers to violating rows.
+only informs. A further rule is a ``Rule`` around any function from the layers to violating rows. One that is a
+``RowCheck`` shares its scan with the other such rules of its table.
 """
 
 from collections.abc import Callable, Iterable
@@ -10,8 +11,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from frostline.layers import Layers
+from frostline.operators.fusion import with_bias
 from frostline.operators.history import open_versions
 from frostline.quality import checks
+from frostline.quality.checks import Condition
 from frostline.sources import tables
 from frostline.sources.tables import DAY_KEY, Table
 
@@ -21,7 +24,8 @@ class Rule:
     """A check as it is journalled.
 
     Violations without a ``station_id`` column count against every station. ``weight`` is an expression for the
-    number of failed rows that one violation stands for.
+    number of failed rows that one violation stands for. The rule is skipped if its ``target``, or a table that it also
+    ``needs``, wasn't built.
     """
 
     code: str
@@ -30,6 +34,7 @@ class Rule:
     target: Table
     violations: Callable[[Layers], DataFrame]
     weight: str = "1"
+    needs: tuple[Table, ...] = ()
 
     @property
     def phase(self) -> str:
@@ -37,17 +42,25 @@ class Rule:
         return "staging" if self.target.layer in ("raw", "staging") else "final"
 
 
+@dataclass(frozen=True, eq=False)
+class RowCheck:
+    """A ``condition`` on a ``relation`` of the layers. ``prepare`` adds any columns that it needs, but no rows."""
+
+    relation: str
+    condition: Condition
+    prepare: Callable[[DataFrame, Layers], DataFrame] = lambda rows, _: rows
+
+    def __call__(self, layers: Layers) -> DataFrame:
+        return self.condition.violating(self.prepare(getattr(layers, self.relation), layers))
+
+
 def _key_rule(code: str, table: Table) -> Rule:
-    return Rule(
-        code, "critical", "uniqueness", table, lambda of: checks.repeated_keys(getattr(of, table.name), table.key)
-    )
+    return Rule(code, "critical", "uniqueness", table, RowCheck(table.name, checks.repeated(table.key)))
 
 
 def _quarantine_rule(code: str, check_type: str) -> Rule:
-    def violations(of: Layers) -> DataFrame:
-        return of.quarantine.where(f"rule_code = '{code}'").selectExpr(*DAY_KEY, "temp_mean", "temp_min", "temp_max")
-
-    return Rule(code, "quarantine", check_type, tables.QUARANTINE, violations)
+    set_aside = Condition(f"rule_code = '{code}'", [*DAY_KEY, "temp_mean", "temp_min", "temp_max"])
+    return Rule(code, "quarantine", check_type, tables.QUARANTINE, RowCheck("quarantine", set_aside))
 
 
 STAGING_RULES = (
@@ -69,23 +82,22 @@ STAGING_RULES = (
         "warning",
         "reference",
         tables.CLEAN_GRID,
-        lambda of: checks.unknown_weather_codes(of.clean_grid, of.weather_codes),
+        RowCheck("clean_grid", checks.UNKNOWN_CODE, lambda days, of: checks.with_listing(days, of.weather_codes)),
+        needs=(tables.WEATHER_CODES,),
     ),
     Rule(
         "grid_values_allowed",
         "warning",
         "validity",
         tables.CLEAN_GRID,
-        lambda of: checks.out_of_range(of.clean_grid.selectExpr(*DAY_KEY, *checks.GRID_BOUNDS), checks.GRID_BOUNDS),
+        RowCheck("clean_grid", checks.outside(checks.GRID_BOUNDS, [*DAY_KEY, *checks.GRID_BOUNDS])),
     ),
     Rule(
         "station_values_allowed",
         "warning",
         "validity",
         tables.CLEAN_STATION,
-        lambda of: checks.out_of_range(
-            of.clean_station.selectExpr(*DAY_KEY, *checks.STATION_BOUNDS), checks.STATION_BOUNDS
-        ),
+        RowCheck("clean_station", checks.outside(checks.STATION_BOUNDS, [*DAY_KEY, *checks.STATION_BOUNDS])),
     ),
     _quarantine_rule("grid_temp_range", "range"),
     _quarantine_rule("grid_temp_order", "validity"),
@@ -93,8 +105,9 @@ STAGING_RULES = (
     _quarantine_rule("station_temp_order", "validity"),
 )
 
+CODE_LIST_RULES = (_key_rule("weather_code_unique", tables.CODE_DIM),)
+
 DIMENSION_RULES = (
-    _key_rule("weather_code_unique", tables.CODE_DIM),
     _key_rule("dim_date_key", tables.CALENDAR),
     Rule(
         "station_one_current_version",
@@ -105,20 +118,21 @@ DIMENSION_RULES = (
     ),
 )
 
+_OPEN = "valid_to IS NULL"
 _OPEN_VERSION_RULES = (
     Rule(
         "fact_one_current_version",
         "critical",
         "uniqueness",
         tables.DAILY_FACTS,
-        lambda of: checks.several_open_versions(of.daily_facts),
+        RowCheck("daily_facts", checks.repeated(DAY_KEY, "versions", among=_OPEN)),
     ),
     Rule(
         "fact_temp_present",
         "critical",
         "completeness",
         tables.DAILY_FACTS,
-        lambda of: checks.missing_values(open_versions(of.daily_facts), "temp_mean", DAY_KEY),
+        RowCheck("daily_facts", checks.missing("temp_mean", DAY_KEY, among=_OPEN)),
     ),
 )
 _SOURCE_LABELS = Rule(
@@ -126,7 +140,7 @@ _SOURCE_LABELS = Rule(
     "critical",
     "validity",
     tables.DAILY_FACTS,
-    lambda of: checks.unaccepted_values(of.daily_facts, "temp_source", checks.TEMP_SOURCES),
+    RowCheck("daily_facts", checks.unaccepted("temp_source", checks.TEMP_SOURCES)),
 )
 
 # What the marts need of the facts. They show only open versions, so a closed one, which never changes, blocks nothing.
@@ -134,7 +148,7 @@ MART_GATE = (
     *_OPEN_VERSION_RULES,
     replace(
         _SOURCE_LABELS,
-        violations=lambda of: _SOURCE_LABELS.violations(of.using(daily_facts=open_versions(of.daily_facts))),
+        violations=RowCheck("daily_facts", checks.unaccepted("temp_source", checks.TEMP_SOURCES, among=_OPEN)),
     ),
 )
 
@@ -168,9 +182,15 @@ FACT_RULES = (
         "warning",
         "agreement",
         tables.DAILY_FACTS,
-        lambda of: checks.disagreeing_sources(of.current_days, of.monthly_bias),
+        RowCheck("current_days", checks.disagreement(), lambda days, of: with_bias(days, of.monthly_bias, "obs_date")),
+    ),
+    Rule(
+        "temp_jump",
+        "warning",
+        "range",
+        tables.DAILY_FACTS,
+        RowCheck("current_days", checks.jump(), lambda days, _: checks.with_day_before(days)),
     ),
-    Rule("temp_jump", "warning", "range", tables.DAILY_FACTS, lambda of: checks.temperature_jumps(of.current_days)),
     Rule(
         "fresh_actual",
         "warning",
@@ -233,7 +253,10 @@ LOADING_RULES = (
     ),
 )
 
-FINAL_RULES = (*DIMENSION_RULES, *FACT_RULES, *DAILY_MART_RULES, *FORECAST_RULES, *LOADING_RULES)
+# These look at small tables, or for stations that sent nothing, so even a run on a few changes covers all stations.
+NETWORK_RULES = (*CODE_LIST_RULES, *DIMENSION_RULES, *LOADING_RULES)
+
+FINAL_RULES = (*CODE_LIST_RULES, *DIMENSION_RULES, *FACT_RULES, *DAILY_MART_RULES, *FORECAST_RULES, *LOADING_RULES)
 ALL_RULES = (*STAGING_RULES, *FINAL_RULES)
 
 

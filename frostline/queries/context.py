@@ -30,7 +30,9 @@ def open_warehouse(spark: SparkSession, warehouse_dir: str | None = None) -> War
 
 def rebuilt(layers: Layers, table: Table, warehouse_dir: str | None) -> DataFrame:
     """Replace a table with the relation of the same name, and return it as written."""
-    return open_warehouse(layers.spark, warehouse_dir).replace(table, getattr(layers, table.name)).rows
+    warehouse = open_warehouse(layers.spark, warehouse_dir)
+    warehouse.lay_out_for(layers.source)
+    return warehouse.replace(table, getattr(layers, table.name)).rows
 
 
 def require_none(violations: DataFrame, problem: str) -> None:

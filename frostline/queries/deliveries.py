@@ -40,7 +40,7 @@ def repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = open_layers(spark, data_dir)
     delivered = {GRID: layers.grid_responses, STATION: layers.station_files}
     return union_all(
-        landing.repeated_content(feed, landing.inspect(feed, rows, layers.settings)) for feed, rows in delivered.items()
+        landing.repeated_content(feed, feed.inspect(rows, layers.settings)) for feed, rows in delivered.items()
     )
 
 

@@ -1,12 +1,20 @@
 """The business parameters of the warehouse. No job reads the calendar clock: each is told the time."""
 
+import re
 import tomllib
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import date, datetime
-from typing import Self
+from math import ceil
+from typing import TYPE_CHECKING, Self
 from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
+if TYPE_CHECKING:
+    from frostline.models.catalogue import Model
+
 OWN_MODELS = ("persistence", "climatology", "ridge", "boosted")
+PROVIDER, POOLED = "provider", "pooled"
+
+_CODE = re.compile("[a-z][a-z0-9_]*")
 
 
 def _require(requirements: dict[str, bool]) -> None:
@@ -61,6 +69,50 @@ class Boosting:
         )
 
 
+@dataclass(frozen=True)
+class Pooling:
+    """How the boosted trees that all stations share are grown.
+
+    Trees are added until one lowers the held-out squared error by less than the share ``tolerance``, or there are
+    ``max_trees``. Every level of every tree is a pass over the whole network, so the steps are large and few.
+    """
+
+    max_depth: int = 4
+    learning_rate: float = 0.3
+    max_trees: int = 200
+    tolerance: float = 0.002
+    min_leaf_rows: int = 20
+    bins: int = 32
+    seed: int = 42
+
+    def __post_init__(self) -> None:
+        _require(
+            {
+                "learning_rate must lie in (0, 1]": 0 < self.learning_rate <= 1,
+                "tolerance must not be negative": self.tolerance >= 0,
+                "bins must be at least 2": self.bins >= 2,
+                "counts must be positive": min(self.max_depth, self.max_trees, self.min_leaf_rows) >= 1,
+            }
+        )
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How large tables are cut into the parts that a revision rewrites: a period of one bucket of stations."""
+
+    station_buckets: int
+    period_months: int
+
+    def __post_init__(self) -> None:
+        _require({"station_buckets and period_months must be positive": min(astuple(self)) >= 1})
+
+    @classmethod
+    def sized_for(cls, stations: int, days_per_part: int = 2_000_000, max_months: int = 60) -> Self:
+        """Parts of at most about ``days_per_part`` station days: shorter periods first, and then more buckets."""
+        days_per_month = 31 * max(stations, 1)
+        return cls(ceil(days_per_month / days_per_part), min(max(days_per_part // days_per_month, 1), max_months))
+
+
 @dataclass(frozen=True)
 class Settings:
     """Thresholds, periods and model defaults, shared by all stations. Temperatures are in °C."""
@@ -81,6 +133,7 @@ class Settings:
     bias_to: date = date(2018, 12, 31)
 
     models: tuple[str, ...] = OWN_MODELS
+    added_models: tuple["Model", ...] = ()  # the caller's own, which ``models`` may then name
     horizon: int = 7
     validation_from: date = date(2019, 1, 1)
     test_from: date = date(2022, 1, 1)
@@ -88,16 +141,23 @@ class Settings:
     ridge_alpha: float = 10.0
     alpha_candidates: tuple[float, ...] = (1.0, 10.0, 100.0, 1000.0)
     boosting: Boosting = Boosting()
+    pooling: Pooling = Pooling()
+
+    layout: Layout | None = None  # by default sized for the stations that are listed when a table is first written
 
     def __post_init__(self) -> None:
+        known = (*OWN_MODELS, *(model.code for model in self.added_models))
         _require(
             {
                 f"unknown time zone {self.time_zone!r}": _is_time_zone(self.time_zone),
                 "grid_overlap_days must lie in 0..60": 0 <= self.grid_overlap_days <= 60,
                 "station_overlap_days must lie in 0..366": 0 <= self.station_overlap_days <= 366,
                 "heating_days must lie in 1..30": 1 <= self.heating_days <= 30,
-                f"models must be some of {', '.join(OWN_MODELS)}, each once": (
-                    0 < len(self.models) == len(set(self.models) & set(OWN_MODELS))
+                f"models must be some of {', '.join(known)}, each once": (
+                    0 < len(self.models) == len(set(self.models) & set(known))
+                ),
+                "an added model needs a code of its own, in lower-case letters, digits and underscores": (
+                    len({*known, PROVIDER, POOLED}) == len(known) + 2 and all(map(_CODE.fullmatch, known))
                 ),
                 "horizon must lie in 1..14": 1 <= self.horizon <= 14,
                 "the norm period is reversed": self.norm_from_year <= self.norm_to_year,
@@ -115,10 +175,19 @@ class Settings:
 
     @classmethod
     def from_toml(cls, path: str) -> Self:
-        """The defaults overridden by a TOML file of these fields, with those of ``Boosting`` under ``[boosting]``."""
+        """The defaults overridden by a TOML file of these fields, with a table for each nested one."""
         with open(path, "rb") as file:
             values = tomllib.load(file)
-        return cls(boosting=Boosting(**_frozen(values.pop("boosting", {}))), **_frozen(values))
+        nested = {"boosting": Boosting, "pooling": Pooling, "layout": Layout}
+        groups = {name: group(**_frozen(values[name])) for name, group in nested.items() if name in values}
+        return cls(**_frozen(values) | groups)
+
+    @property
+    def of_transform(self) -> str:
+        """The settings on which the transformed tables depend, as one text."""
+        names = """time_zone history_start model_tag heating_threshold heating_days ice_threshold norm_from_year
+            norm_to_year bias_from bias_to horizon"""
+        return ", ".join(f"{name}={getattr(self, name)}" for name in names.split())
 
     @property
     def horizons(self) -> range:

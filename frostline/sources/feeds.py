@@ -1,99 +1,134 @@
-"""The three feeds, and which column each of their variables fills."""
+"""What the ingest job needs to know of a source, the three built-in ones, and a short way to define another."""
 
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
-from frostline.functions.numbers import KMH_TO_MS, METRES_TO_CM, TO_WHOLE, UNCHANGED, Conversion
+from pyspark.sql import DataFrame
+
+from frostline.operators import documents, station_files
+from frostline.settings import Settings
 from frostline.sources import tables
 from frostline.sources.tables import Table
+from frostline.sources.variables import FORECAST_REQUIRED, GRID_REQUIRED, STATION_REQUIRED
 
 
-class Variable(NamedTuple):
-    """A variable as a feed names it, the warehouse column it fills, and how its numbers are converted."""
-
-    name: str
-    column: str
-    conversion: Conversion = UNCHANGED
+@dataclass(frozen=True, eq=False)
+class Feed:
+    """A source of ``deliveries``, which are keyed by one integer id and name their ``station_id``.
 
+    ``inspect`` gives deliveries all the columns of the raw ``store``, among them ``load_id``, ``fetched_at``,
+    ``is_valid`` and ``validation_error``. It may add a number of ``records``, and as ``fields`` a text for the schema
+    registry. ``last_date`` gives SQL over those rows for the mark that a valid delivery offers. Two deliveries repeat
+    each other if they agree in their station, in the ``request`` columns (dates or years), and in ``content``, which is
+    SQL over the store.
 
-@dataclass(frozen=True)
-class Feed:
-    """A source of deliveries. ``request`` names the columns that, with the station, say what was asked for."""
+    If the feed ``is_strict``, an invalid delivery counts as an error of its whole load. ``packed`` describes the same
+    deliveries as gzip downloads, and ``required`` lists the variables that each must have.
+    """
 
     code: str
     deliveries: Table
     store: Table
-    request: tuple[str, ...]
-    required: tuple[str, ...]
+    inspect: Callable[[DataFrame, Settings], DataFrame]
+    content: str
+    last_date: Callable[[Settings], str]
+    request: tuple[str, ...] = ()
+    is_strict: bool = False
+    packed: Table | None = None
+    required: tuple[str, ...] = ()
 
     @property
     def id_column(self) -> str:
         """The column that numbers this feed's deliveries."""
         return self.deliveries.key[0]
 
+    @property
+    def kinds(self) -> list[Table]:
+        """The forms in which they come."""
+        return [self.deliveries, self.packed] if self.packed else [self.deliveries]
+
+
+def feed_of_rows(
+    code: str,
+    deliveries: Table,
+    fault: str,
+    repeats_in: Sequence[str],
+    last_date: Callable[[Settings], str],
+    fetched_at: str = "fetched_at",
+) -> Feed:
+    """A feed whose deliveries are plain rows. ``fault`` is SQL for what is wrong with one, null if it is valid.
+
+    Rows repeat each other if they agree in their station and the columns ``repeats_in``, nulls being equal.
+    """
+    usual = {"load_id": ("bigint", "CAST(NULL AS bigint)"), "fetched_at": ("timestamp", fetched_at)}
+    added = {name: column for name, column in usual.items() if name not in deliveries.columns}
+    added |= {"validation_error": ("string", fault), "is_valid": ("boolean", f"({fault}) IS NULL")}
+
+    def inspect(rows: DataFrame, _settings: Settings) -> DataFrame:
+        return rows.selectExpr(*deliveries.columns, *(f"{value} AS {name}" for name, (_, value) in added.items()))
+
+    schema = ", ".join([deliveries.schema, *(f"{name} {kind}" for name, (kind, _) in added.items())])
+    store = Table("raw", code, schema, deliveries.key)
+    return Feed(code, deliveries, store, inspect, f"struct({', '.join(repeats_in)})", last_date)
+
+
+def _inspect_grid(responses: DataFrame, _settings: Settings) -> DataFrame:
+    described = documents.with_schema(documents.validate_grid(responses))
+    return described.selectExpr("*", f"{documents.fingerprint()} AS payload_sha256")
+
+
+def _inspect_forecasts(responses: DataFrame, settings: Settings) -> DataFrame:
+    return documents.with_schema(documents.validate_forecasts(responses, settings))
+
+
+def _inspect_files(files: DataFrame, _settings: Settings) -> DataFrame:
+    described = station_files.with_schema(station_files.validate_files(files))
+    return described.selectExpr("*", "sha2(content, 256) AS content_sha256", "row_count AS records")
 
-# Variable names of the two JSON feeds. The daily mean is the one that a payload is useless without.
-MEAN_VARIABLE = "temperature_2m_mean"
-MEAN_UNIT = "°C"
-_COMMON_VARIABLES = (
-    Variable("weather_code", "weather_code", TO_WHOLE),
-    Variable(MEAN_VARIABLE, "temp_mean"),
-    Variable("temperature_2m_min", "temp_min"),
-    Variable("temperature_2m_max", "temp_max"),
-    Variable("precipitation_sum", "precip_mm"),
-    Variable("rain_sum", "rain_mm"),
-    Variable("snowfall_sum", "snowfall_cm"),
-    Variable("wind_speed_10m_max", "wind_speed_ms", KMH_TO_MS),
-    Variable("wind_gusts_10m_max", "wind_gust_ms", KMH_TO_MS),
-    Variable("wind_direction_10m_dominant", "wind_dir_deg", TO_WHOLE),
-    Variable("relative_humidity_2m_mean", "humidity_pct", TO_WHOLE),
-    Variable("pressure_msl_mean", "pressure_hpa"),
-    Variable("cloud_cover_mean", "cloud_cover_pct", TO_WHOLE),
-)
-GRID_VARIABLES = (
-    *_COMMON_VARIABLES,
-    Variable("apparent_temperature_mean", "apparent_temp_mean"),
-    Variable("precipitation_hours", "precip_hours"),
-    Variable("shortwave_radiation_sum", "radiation_mj_m2"),
-    Variable("dew_point_2m_mean", "dew_point_c"),
-    Variable("snow_depth_max", "snow_depth_cm", METRES_TO_CM),
-)
-FORECAST_VARIABLES = (*_COMMON_VARIABLES, Variable("precipitation_probability_max", "precip_prob_pct", TO_WHOLE))
-
-# Header names of the station feed's CSV files.
-STATION_REQUIRED = ("year", "month", "day", "temp", "tmin", "tmax", "prcp")
-STATION_VARIABLES = (
-    Variable("temp", "temp_mean"),
-    Variable("tmin", "temp_min"),
-    Variable("tmax", "temp_max"),
-    Variable("prcp", "precip_mm"),
-    Variable("snwd", "snow_depth_cm"),
-    Variable("wspd", "wind_speed_ms", KMH_TO_MS),
-    Variable("pres", "pressure_hpa"),
-    Variable("rhum", "humidity_pct", TO_WHOLE),
-    Variable("cldc", "cloud_cover_okta", TO_WHOLE),
-)
-STATION_TAGS = {"temp_source": "temp_source", "prcp_source": "precip_source"}
 
 GRID = Feed(
     code="grid",
     deliveries=tables.GRID_RESPONSES,
     store=tables.RAW_GRID,
+    inspect=_inspect_grid,
+    content="payload_sha256",
+    last_date=lambda _: documents.last_day_with_mean(),
     request=("period_from", "period_to"),
-    required=tuple(variable.name for variable in GRID_VARIABLES),
+    is_strict=True,
+    required=GRID_REQUIRED,
 )
 FORECAST = Feed(
     code="forecast",
     deliveries=tables.FORECAST_RESPONSES,
     store=tables.RAW_FORECAST,
+    inspect=_inspect_forecasts,
+    # All valid forecasts of an issue count as one, because it never changes. Each invalid one is kept as evidence.
+    content="if(is_valid, 'issued', CAST(response_id AS string))",
+    last_date=lambda _: "issue_date",
     request=("issue_date",),
-    required=tuple(variable.name for variable in FORECAST_VARIABLES),
+    is_strict=True,
+    required=FORECAST_REQUIRED,
 )
 STATION = Feed(
     code="station",
     deliveries=tables.STATION_FILES,
     store=tables.RAW_STATION,
+    inspect=_inspect_files,
+    content="content_sha256",
+    last_date=station_files.last_day_with_temp,
     request=("file_year",),
+    packed=tables.STATION_DOWNLOADS,
     required=STATION_REQUIRED,
 )
 FEEDS = {feed.code: feed for feed in (GRID, FORECAST, STATION)}
+
+
+def feeds_named(sources: Iterable[str | Feed] | None) -> list[Feed]:
+    """The given feeds, each once, with a built-in one for its code. None stands for all that are built in."""
+    feeds = list(dict.fromkeys(FEEDS.get(source, source) for source in (FEEDS if sources is None else sources)))
+    if not feeds or not all(isinstance(feed, Feed) for feed in feeds):
+        raise ValueError(f"sources must be feeds, or some of {', '.join(FEEDS)}")
+    everyone = {*feeds, *FEEDS.values()}
+    if len({feed.code for feed in everyone}) < len(everyone):
+        raise ValueError("sources must differ in their codes, also from the built-in ones")
+    return feeds

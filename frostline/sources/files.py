@@ -1,4 +1,4 @@
-"""Read-only questions about paths, answered by whichever file system Spark uses for them."""
+"""Paths, as seen by whichever file system Spark uses for them."""
 
 from string import punctuation
 from urllib.parse import quote
@@ -31,14 +31,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create an empty folder, with any that lead to it."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     system, location = _locate(spark, pattern)
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """A relation that Spark knows to be empty."""
+    return spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS row) LIMIT 0")
+
+
 def read_parquet(spark: SparkSession, table: Table, paths: list[str]) -> DataFrame:
     """The rows at ``paths`` under the table's declared schema. Without paths, a relation known to be empty."""
     if not paths:
-        return spark.createDataFrame([], table.schema).limit(0)
+        return no_rows(spark, table.schema)
     return spark.read.schema(table.schema).parquet(*paths)

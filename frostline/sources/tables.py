@@ -4,17 +4,46 @@ import re
 from dataclasses import dataclass
 
 from frostline.functions.numbers import MEASURE
+from frostline.settings import Layout
+
+
+@dataclass(frozen=True)
+class Partition:
+    """Parts by bucket of stations, and by period of the column ``time`` if there is one.
+
+    ``month`` numbers the months from that column. A part's number, divided by the buckets, leaves its bucket. Rows for
+    which ``archive`` gives a number are kept apart under it, in parts below zero.
+    """
+
+    time: str | None = None
+    month: str = "year({0}) * 12 + month({0}) - 1"
+    archive: str | None = None
+
+    def part(self, layout: Layout, time: str | None) -> str:
+        """The part of a row that isn't archived, by its column ``time``; without one, just its bucket."""
+        bucket = f"pmod(xxhash64(station_id), {layout.station_buckets})"
+        if not time:
+            return bucket
+        period = f"coalesce({self.month.format(time)}, 0) DIV {layout.period_months}"
+        return f"{period} * {layout.station_buckets} + {bucket}"
+
+    def of_row(self, layout: Layout) -> str:
+        """The part of any whole row."""
+        if not self.archive:
+            return self.part(layout, self.time)
+        archived = f"{self.part(layout, None)} - ({self.archive} + 1) * {layout.station_buckets}"
+        return f"coalesce({archived}, {self.part(layout, self.time)})"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table of a layer. ``partition`` is an integer expression that splits it into parts replaced on their own."""
+    """A table of a layer. ``partition`` splits it into parts that are replaced on their own."""
 
     layer: str
     name: str
     schema: str
     key: tuple[str, ...]
-    partition: str | None = None
+    partition: Partition | None = None
 
     @property
     def types(self) -> dict[str, str]:
@@ -35,6 +64,10 @@ def _measures(*names: str) -> str:
     return ", ".join(f"{name} {MEASURE}" for name in names)
 
 
+def _sums(sum_type: str, *names: str) -> str:
+    return ", ".join(f"{name}_sum {sum_type}, {name}_count bigint" for name in names)
+
+
 DAY_KEY = ("station_id", "obs_date")
 FORECAST_KEY = ("station_id", "model_code", "issue_date", "target_date")
 SOURCE_KEY = ("source_code", "station_id")
@@ -50,10 +83,9 @@ _FACT_VALUES = f"""{_TEMPERATURES}, temp_source string, {_measures("temp_mean_st
     wind_dir_deg int, {_measures("pressure_hpa")}, humidity_pct int, cloud_cover_pct int,
     {_measures("dew_point_c", "radiation_mj_m2")}, weather_code int"""
 
-# Recent days are revised daily, so their parts are small: a month of a quarter of the stations. The backfilled past
-# hardly changes, and is kept by year so as not to scatter it over thousands of files.
-_DAY_PART = """if(obs_date < DATE '2022-01-01', year(obs_date),
-    year(obs_date) * 1000 + month(obs_date) * 10 + pmod(xxhash64(station_id), 4))"""
+_BY_STATION = Partition()
+_BY_DAY = Partition("obs_date")
+_MONTH_OF_INSTANT = "unix_seconds({}) DIV (30 * 24 * 3600)"
 
 STAMP_COLUMNS = tuple(_types(_STAMP))
 FACT_VALUES = tuple(_types(_FACT_VALUES))  # a change in any of these makes a new version of a day
@@ -123,8 +155,9 @@ CLEAN_GRID = Table(
     {_measures("wind_speed_ms", "wind_gust_ms")}, wind_dir_deg int, {_measures("radiation_mj_m2")}, humidity_pct int,
     {_measures("pressure_hpa")}, cloud_cover_pct int, {_measures("dew_point_c", "snow_depth_cm")}""",
     DAY_KEY,
+    _BY_DAY,
 )
-LIVE_GRID = Table("staging", "live_grid", CLEAN_GRID.schema, DAY_KEY, partition=_DAY_PART)
+LIVE_GRID = Table("staging", "live_grid", CLEAN_GRID.schema, DAY_KEY, _BY_DAY)
 CLEAN_STATION = Table(
     "staging",
     "clean_station",
@@ -132,6 +165,21 @@ CLEAN_STATION = Table(
     {_measures("precip_mm", "snow_depth_cm", "wind_speed_ms", "pressure_hpa")}, humidity_pct int, cloud_cover_okta int,
     temp_source string, precip_source string, is_model_temp boolean""",
     DAY_KEY,
+    _BY_DAY,
+)
+FILE_DAYS = Table(
+    "staging",
+    "file_days",
+    f"{CLEAN_STATION.schema}, file_year int",
+    ("station_id", "file_year", "obs_date"),
+    Partition("file_year", "{} * 12L"),
+)
+WINNERS = Table(
+    "staging",
+    "winners",
+    "source_code string, station_id string, slot int, fetched_at timestamp, delivery_id bigint",
+    (*SOURCE_KEY, "slot"),
+    Partition("slot", "{} DIV 30"),
 )
 PROVIDER_FORECASTS = Table(
     "staging",
@@ -140,12 +188,14 @@ PROVIDER_FORECASTS = Table(
     {_TEMPERATURES}, {_measures("precip_mm")}, precip_prob_pct int, {_measures("wind_speed_ms", "wind_gust_ms")},
     humidity_pct int, {_measures("pressure_hpa")}, cloud_cover_pct int""",
     ("station_id", "issue_date", "target_date"),
+    Partition("issue_date"),
 )
 QUARANTINE = Table(
     "staging",
     "quarantine",
     f"feed string, station_id string, obs_date date, rule_code string, {_TEMPERATURES}, row_data string, {_STAMP}",
     (*DAY_KEY, "rule_code"),
+    _BY_STATION,
 )
 
 # Core: dimensions and history
@@ -173,6 +223,24 @@ MONTHLY_BIAS = Table(
     f"""station_id string, month int, {_measures("temp_mean_bias", "temp_min_bias", "temp_max_bias")}, days bigint,
     period_from date, period_to date""",
     ("station_id", "month"),
+    _BY_STATION,
+)
+BIAS_SUMS = Table(
+    "core",
+    "bias_sums",
+    f"""station_id string, month int, {_sums("decimal(19,6)", "temp_mean", "temp_min", "temp_max")},
+    change_no bigint""",
+    MONTHLY_BIAS.key,
+    _BY_STATION,
+)
+NORM_SUMS = Table(
+    "core",
+    "norm_sums",
+    f"""station_id string, own_day int, first_year int,
+    {_sums("decimal(28,0)", "temp_mean", "temp_min", "temp_max", "precip_mm")}, squares decimal(38,0), year_bits bigint,
+    change_no bigint""",
+    ("station_id", "own_day", "first_year"),
+    _BY_STATION,
 )
 DAILY_FACTS = Table(
     "core",
@@ -180,8 +248,8 @@ DAILY_FACTS = Table(
     f"""version_id bigint, station_id string, station_key bigint, obs_date date, {_FACT_VALUES}, response_id bigint,
     file_id bigint, valid_from timestamp, valid_to timestamp, opened_by_run bigint, closed_by_run bigint""",
     ("version_id",),
-    # The versions that a run closes get a part of their own, which no later run rewrites.
-    partition=f"if(valid_to IS NULL, {_DAY_PART}, -coalesce(closed_by_run, 0))",
+    # The versions that a run closes get parts of their own, which no later run rewrites.
+    Partition("obs_date", archive="if(valid_to IS NULL, NULL, coalesce(closed_by_run, 0))"),
 )
 MODEL_FORECASTS = Table(
     "core",
@@ -208,6 +276,7 @@ CLIMATE_NORM = Table(
     {_measures("temp_mean_norm", "temp_min_norm", "temp_max_norm", "temp_mean_std", "precip_norm_mm")}, years int,
     period string""",
     ("station_id", "day_of_year"),
+    _BY_STATION,
 )
 DAILY_MART = Table(
     "mart",
@@ -217,6 +286,7 @@ DAILY_MART = Table(
     {_measures("wind_speed_ms", "wind_gust_ms", "pressure_hpa")}, humidity_pct int, cloud_cover_pct int,
     weather_code int, weather_description string, {_DECISIONS}""",
     DAY_KEY,
+    _BY_DAY,
 )
 FORECAST_MART = Table(
     "mart",
@@ -225,6 +295,7 @@ FORECAST_MART = Table(
     {_measures("bias_correction", "temp_norm", "temp_anomaly", "precip_mm")}, precip_prob_pct int,
     weather_description string, {_DECISIONS}""",
     ("station_id", "model_code", "target_date"),
+    _BY_STATION,
 )
 FORECAST_ERRORS = Table(
     "mart",
@@ -232,6 +303,7 @@ FORECAST_ERRORS = Table(
     f"""station_id string, model_code string, issue_date date, target_date date, lead_days int,
     {_measures("forecast_temp", "actual_temp", "error", "abs_error")}, threshold_correct boolean""",
     FORECAST_KEY,
+    Partition("target_date"),
 )
 MODEL_QUALITY = Table(
     "mart",
@@ -250,6 +322,22 @@ RECEIPTS = Table(
     period_from date, {_VERDICT}, records int, last_date date, fields string""",
     ("source_code", "delivery_id"),
 )
+PARSED_PAYLOADS = Table(
+    "meta",
+    "parsed_payloads",
+    RECEIPTS.schema,
+    (*RECEIPTS.key, "station_id", "fetched_at"),
+    Partition("fetched_at", _MONTH_OF_INSTANT),
+)
+DISPLACED = Table("meta", "displaced", "source_code string, delivery_id bigint", RECEIPTS.key)
+BACKLOG = Table(
+    "meta",
+    "backlog",
+    f"kind string, station_id string, obs_date date, change_no bigint, {_TEMPERATURES}, {_measures('precip_mm')}",
+    ("kind", *DAY_KEY, "change_no"),
+)
+OFFERED_ISSUES = Table("meta", "offered_issues", "issue_date date, forecasts bigint", ("issue_date",))
+TRANSFORM_SETTINGS = Table("meta", "transform_settings", "settings string", ("settings",))
 SIGHTINGS = Table(
     "meta",
     "sightings",
@@ -283,11 +371,22 @@ LOAD_JOURNAL = Table(
     f"""{LOAD_LOG.schema}, payloads_received bigint, payloads_invalid bigint, payloads_new bigint,
     payloads_unchanged bigint, records_received bigint, outcome string""",
     ("load_id",),
-    partition="unix_seconds(started_at) DIV (30 * 24 * 3600)",
+    Partition("started_at", _MONTH_OF_INSTANT),
 )
 INGEST_RUNS = Table(
     "meta", "ingest_runs", "run_id bigint, loads bigint, status string, failed_sources array<string>", ("run_id",)
 )
+LANDINGS = Table(
+    "meta",
+    "landings",
+    """attempt int, source_code string, station_id string, payloads_received bigint, payloads_invalid bigint,
+    payloads_new bigint, payloads_unchanged bigint, records_received bigint, outcome string, loaded_until date,
+    error_message string""",
+    ("attempt", *SOURCE_KEY),
+)
+INGEST_ATTEMPTS = Table(
+    "meta", "ingest_attempts", "attempt int, today date, status string, failed_sources array<string>", ("attempt",)
+)
 TRANSFORM_RUNS = Table(
     "meta",
     "transform_runs",

@@ -3,6 +3,8 @@
 Every write goes to a new numbered folder, ``<root>/<layer>/<table>/<number>-<mode>-<random>``, and counts only once
 Spark has put its ``_SUCCESS`` marker there. Nothing is overwritten or deleted, so a table can be rebuilt from its own
 rows, and a DataFrame keeps showing the rows it was read with. One job writes a table at a time.
+
+The folders of a partitioned table also name its layout, which it keeps until it is replaced or compacted as a whole.
 """
 
 import uuid
@@ -10,13 +12,17 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.functions import expr
 
 from frostline.functions.literals import literals
-from frostline.operators.rows import summarise
-from frostline.sources import files
+from frostline.operators.rows import differing_rows, summarise
+from frostline.settings import Layout
+from frostline.sources import files, tables
+from frostline.sources.keys import Keys
+from frostline.sources.snapshot import Snapshot
 from frostline.sources.tables import Table
 
 
@@ -44,9 +50,31 @@ class Written:
 class Warehouse:
     """The tables below one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, layout: Layout | None = None) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self._layout = layout
+
+    def lay_out_for(self, source: Snapshot | Self) -> Layout:
+        """The layout of tables that are written whole: unless one was given, sized for the stations of ``source``."""
+        if self._layout is None:
+            listings = tables.STATION_LISTINGS
+            listed = source.read(listings).select("station_id").distinct().count() if source.holds(listings) else 0
+            self._layout = Layout.sized_for(listed)
+        return self._layout
+
+    def layout_of(self, table: Table) -> Layout:
+        """The layout in which a partitioned table is stored, or will be."""
+        if not (writes := self._finished_writes(table)):
+            return self.lay_out_for(self)
+        if not (layout := _layout(writes[-1])):
+            raise ValueError(f"{table.name} was written without a layout: compact it first")
+        return layout
+
+    def needs_layout(self, table: Table) -> bool:
+        """Whether a stored table's parts are other than those it would get now."""
+        writes = self._finished_writes(table) if table.partition else []
+        return bool(writes) and _layout(writes[-1]) != self.lay_out_for(self)
 
     def holds(self, table: Table) -> bool:
         """Whether the table was ever written."""
@@ -58,7 +86,29 @@ class Warehouse:
 
     def read_parts_of(self, table: Table, rows: DataFrame) -> DataFrame:
         """The stored rows of just those parts that ``rows`` fall into."""
-        return self.read(table, set(rows.selectExpr(f"collect_set({table.partition})").first()[0]))
+        part = table.partition.of_row(self.layout_of(table))
+        return self.read(table, set(rows.selectExpr(f"collect_set({part})").first()[0]) if self.holds(table) else ())
+
+    def read_parts(self, table: Table, keys: Keys) -> DataFrame:
+        """The parts that may hold ``keys``. Keys without the table's time column reach all their periods."""
+        return files.read_parquet(self.spark, table, list(self._parts_holding(table, keys).values()))
+
+    def read_keys(self, table: Table, keys: Keys) -> DataFrame:
+        """The stored rows that have one of ``keys``. No other part is opened."""
+        return keys.among(self.read_parts(table, keys))
+
+    def read_onwards(self, table: Table, starts: Keys, since: str) -> DataFrame:
+        """The parts that hold the stations of ``starts``, from the period of their column ``since`` on."""
+        layout = self.layout_of(table)
+        firsts = sorted(starts.values(table.partition.part(layout, since)), reverse=True)
+        first_of_bucket = {part % layout.station_buckets: part for part in firsts}
+        stored = self._live_parts(table).items()
+        paths = [path for part, path in stored if part >= first_of_bucket.get(part % layout.station_buckets, part + 1)]
+        return files.read_parquet(self.spark, table, paths)
+
+    def empty(self, table: Table) -> DataFrame:
+        """No rows, in the table's schema."""
+        return files.no_rows(self.spark, table.schema)
 
     def read_matching(
         self, table: Table, rows: DataFrame, ids: str | None = None, dates: str | None = None
@@ -85,10 +135,33 @@ class Warehouse:
             return 0
         return self.read(table).selectExpr(f"coalesce(max({column}), 0)").first()[0]
 
+    def highest_ascending(self, table: Table, column: str) -> int:
+        """The same for ids that mostly grow from write to write, so that Parquet statistics rule out the old files."""
+        if not (writes := self._finished_writes(table)):
+            return 0
+        (lately,) = files.read_parquet(self.spark, table, writes[-1:]).selectExpr(f"coalesce(max({column}), 0)").first()
+        higher = self.read(table).where(f"{column} > {lately}")
+        return higher.selectExpr(f"coalesce(max({column}), {lately})").first()[0]
+
     def replace(self, table: Table, rows: DataFrame) -> Written:
         """Make ``rows`` the whole table."""
         return self._write(table, rows, "replace")
 
+    def refresh(self, table: Table, rows: DataFrame) -> None:
+        """The same, unless it has just those rows already."""
+        if not self.holds(table) or not differing_rows(self.read(table), _typed(table, rows)).isEmpty():
+            self.replace(table, rows)
+
+    def revise(self, table: Table, keys: Keys, rows: DataFrame) -> None:
+        """Put ``rows`` in place of all stored rows that have one of ``keys``, which may leave some without a row.
+
+        Only the parts that hold the keys are read and rewritten, and without keys nothing is.
+        """
+        if keys:
+            parts = self._parts_holding(table, keys)
+            kept = keys.outside(files.read_parquet(self.spark, table, list(parts.values())))
+            self._write(table, kept.unionByName(_typed(table, rows)), "parts", parts)
+
     def replace_parts(self, table: Table, rows: DataFrame) -> Written:
         """Replace the parts that ``rows`` fall into, and leave the files of all others alone."""
         if not table.partition:
@@ -130,7 +203,7 @@ class Warehouse:
         return 0 if table.partition else sum(_mode(folder) == "append" for folder in self._live_folders(table))
 
     def compact(self, table: Table) -> Written:
-        """Rewrite a table that many small appends have built up as one write of well-sized files."""
+        """Rewrite a table as one write of well-sized files, in the present layout."""
         return self.replace(table, self.read(table).hint("rebalance"))
 
     def superseded(self, table: Table) -> list[str]:
@@ -138,17 +211,31 @@ class Warehouse:
         live = {folder.partition("/part=")[0] for folder in self._live_folders(table)}
         return [folder for folder in self._finished_writes(table)[:-1] if folder not in live]
 
-    def _live_folders(self, table: Table, parts: Collection[int] | None = None) -> list[str]:
-        """The last replacement and all writes after it; of a partitioned table, the last folder of each part."""
+    def _live_writes(self, table: Table) -> list[str]:
+        """The last replacement and all writes after it."""
         folders = self._finished_writes(table)
-        replacements = [place for place, folder in enumerate(folders) if _mode(folder) == "replace"]
-        folders = folders[max(replacements, default=0) :]
-        if not table.partition:
-            return folders
-        live = set(folders)
+        return folders[max((place for place, folder in enumerate(folders) if _mode(folder) == "replace"), default=0) :]
+
+    def _live_parts(self, table: Table) -> dict[int, str]:
+        """The last folder of each part."""
+        live = set(self._live_writes(table))
         written = (path.rpartition("/part=") for path in files.matching(self.spark, f"{self._home(table)}/*/part=*"))
-        newest = {int(part): f"{folder}/part={part}" for folder, _, part in written if folder in live}
-        return [path for part, path in newest.items() if parts is None or part in parts]
+        return {int(part): f"{folder}/part={part}" for folder, _, part in written if folder in live}
+
+    def _live_folders(self, table: Table, parts: Collection[int] | None = None) -> list[str]:
+        if not table.partition:
+            return self._live_writes(table)
+        return [path for part, path in self._live_parts(table).items() if parts is None or part in parts]
+
+    def _parts_holding(self, table: Table, keys: Keys) -> dict[int, str]:
+        if not keys or not (stored := self._live_parts(table)):
+            return {}
+        layout, time = self.layout_of(table), table.partition.time
+        if time in keys.rows.columns:
+            parts = keys.values(table.partition.part(layout, time))
+            return {part: path for part, path in stored.items() if part in parts}
+        buckets = keys.values(table.partition.part(layout, None))
+        return {part: path for part, path in stored.items() if part % layout.station_buckets in buckets}
 
     def _home(self, table: Table) -> str:
         return f"{self.root}/{table.layer}/{table.name}"
@@ -157,18 +244,27 @@ class Warehouse:
         markers = files.matching(self.spark, f"{self._home(table)}/*/_SUCCESS")
         return [marker.removesuffix("/_SUCCESS") for marker in markers]
 
-    def _write(self, table: Table, rows: DataFrame, mode: str) -> Written:
+    def _write(self, table: Table, rows: DataFrame, mode: str, replaced: Collection[int] = ()) -> Written:
+        """Each ``replaced`` part gets a folder even if no row is left for it, which hides its earlier rows."""
         folder = f"{self._home(table)}/{self.next_write(table):09d}-{mode}-{uuid.uuid4().hex[:8]}"
-        rows = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.types.items()))
+        rows = _typed(table, rows)
         if table.partition:
-            rows = rows.selectExpr("*", f"{table.partition} AS part").hint("rebalance", "part")
+            layout = self.lay_out_for(self) if mode == "replace" else self.layout_of(table)
+            folder += f"-{layout.station_buckets}x{layout.period_months}"
+            rows = rows.selectExpr("*", f"{table.partition.of_row(layout)} AS part").hint("rebalance", "part")
+        for part in replaced:
+            files.make_folder(self.spark, f"{folder}/part={part}")
         observation = Observation()
-        writer = rows.observe(observation, expr("count(*) AS row_count")).write
+        writer = rows.observe(observation, expr("count(*) AS row_count")).write.mode("append")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(folder, partitionBy="part" if table.partition else None)
         return Written(self.spark, table, folder, observation)
 
 
+def _typed(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.types.items()))
+
+
 def _among(column: str, values: Collection[date | int]) -> str:
     return f"{column} IN ({literals(values)})" if values else "false"
 
@@ -184,3 +280,8 @@ def _number(folder: str) -> int:
 
 def _mode(folder: str) -> str:
     return folder.rpartition("/")[2].split("-")[1]
+
+
+def _layout(folder: str) -> Layout | None:
+    named = folder.rpartition("/")[2].split("-")[3:]
+    return Layout(*map(int, named[0].split("x"))) if named else None

@@ -69,7 +69,7 @@ def test_a_fingerprint_ignores_layout_and_generation_time_but_nothing_else(frame
         "",
     ]
     hashes = values(
-        landing.inspect(GRID, responses(frame, same + others), DEFAULTS), "payload_sha256", by="response_id"
+        GRID.inspect(responses(frame, same + others), DEFAULTS), "payload_sha256", by="response_id"
     )
     assert len(set(hashes[:3])) == 1 and len(set(hashes)) == 1 + len(others)
 

@@ -1,4 +1,5 @@
 import json
+from dataclasses import replace
 from collections import Counter
 
 import pytest
@@ -14,6 +15,7 @@ from frostline.settings import DEFAULTS
 from frostline.sources import tables
 from frostline.sources.warehouse import Warehouse
 from tests.building import CODES, NOW, TODAY, add_bundle, response, series, values
+from tests.comparing import assert_same_rows
 
 
 @pytest.fixture
@@ -102,6 +104,39 @@ def test_only_the_last_run_of_a_rule_keeps_a_station_blocked(frame):
     assert values(blocked_stations(frame(tables.CHECK_RESULTS, rows, rule_code="rule")), "station_id") == ["broken"]
 
 
+def test_a_station_that_is_skipped_or_untouched_stays_blocked_while_others_pass(frame):
+    logged = [(1, "skipped", "failed"), (1, "untouched", "failed"), (2, "skipped", "skipped"), (2, "sound", "passed")]
+    rows = [
+        {"transform_run_id": run, "checked_at": f"2023-02-0{run}", "station_id": station, "status": status}
+        for run, station, status in logged
+    ]
+    journal = frame(tables.CHECK_RESULTS, rows, rule_code="rule", severity="critical")
+    assert values(blocked_stations(journal), "station_id") == ["skipped", "untouched"]
+
+
+def test_row_checks_share_one_scan_and_report_what_each_does_alone(spark, frame, layers, tmp_path, capsys, monkeypatch):
+    warehouse, table = Warehouse(spark, tmp_path), tables.CLEAN_GRID
+    days = [*series("2023-01-01", [1] * 9, weather_code=7), *series("2023-01-01", [1] * 2, humidity_pct=101) * 2]
+    stored = layers.using(
+        clean_grid=warehouse.replace(table, frame(table, [*days, days[0] | {"station_id": "B"}])).rows,
+        weather_codes=frame(tables.WEATHER_CODES, CODES * 2),
+    )
+    shared = rules.rules_named(["grid_daily_key", "grid_values_allowed", "weather_code_known"])
+    alone = [replace(rule, violations=rule.violations.__call__) for rule in shared]
+    expected = check_quality(stored, warehouse, alone).by_rule()
+    assert values(expected, "failed_rows", by="rule_code") == [2, 4, 10]
+
+    kind = type(spark.range(0))
+    monkeypatch.setattr(kind, "checkpoint", lambda rows, cut=kind.checkpoint: rows.explain() or cut(rows))
+    assert_same_rows(check_quality(stored, warehouse, shared).by_rule(), expected)
+    assert capsys.readouterr().out.count("FileScan parquet") == 1
+
+    raises = checks.Condition("if(temp_mean > 0, raise_error('stop'), false)", ["station_id"])
+    crashing = replace(shared[0], code="crashing", violations=rules.RowCheck("clean_grid", raises))
+    report = check_quality(stored, warehouse, [*shared, crashing]).by_rule()
+    assert values(report, "status", by="rule_code") == ["error", "failed", "failed", "failed"]
+
+
 def test_a_missing_table_breaks_only_the_rules_that_need_it(spark, tmp_path):
     add_bundle(tmp_path, tables.GRID_RESPONSES, [response("2023-02-01", 2)])
     add_bundle(tmp_path, tables.STATION_LISTINGS, [{"listed_at": "2023-01-01"}])

@@ -98,7 +98,7 @@ def test_of_repeats_the_first_fetched_is_kept_and_a_tie_goes_to_the_lower_id(fra
         first | {"station_id": "B"},
         response("2023-02-01", 1, "2023-02-02", rain_sum=[1]),
     ]
-    repeated = landing.repeated_content(GRID, landing.inspect(GRID, frame(tables.GRID_RESPONSES, rows), DEFAULTS))
+    repeated = landing.repeated_content(GRID, GRID.inspect(frame(tables.GRID_RESPONSES, rows), DEFAULTS))
     assert values(repeated, *repeated.columns) == [("grid", "A", 2, 2, "2023-02-05 00:00")]
 
 

@@ -12,7 +12,7 @@ from frostline.quality import rules
 from frostline.quality.rules import Rule
 from frostline.queries.context import BrokenRuleError
 from frostline.queries.core import weather_code_dim
-from frostline.settings import DEFAULTS
+from frostline.settings import DEFAULTS, Layout
 from frostline.sources import tables
 from frostline.sources.warehouse import Warehouse
 from tests.building import CODES, NOW, add_bundle, response, series, values
@@ -20,7 +20,7 @@ from tests.building import CODES, NOW, add_bundle, response, series, values
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    return Warehouse(spark, tmp_path)
+    return Warehouse(spark, tmp_path, Layout(station_buckets=4, period_months=1))
 
 
 @pytest.fixture

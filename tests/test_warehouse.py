@@ -5,15 +5,18 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.functions import expr
 
+from frostline.operators import placement
 from frostline.runtime import checkpoint, new_folder, shared_folder
+from frostline.settings import Layout
 from frostline.sources import tables
+from frostline.sources.keys import Keys
 from frostline.sources.warehouse import Warehouse
 from tests.building import series, values
 
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    return Warehouse(spark, tmp_path / "a warehouse")
+    return Warehouse(spark, tmp_path / "a warehouse", Layout(station_buckets=1, period_months=12))
 
 
 @pytest.fixture
@@ -62,6 +65,39 @@ def test_replacing_parts_leaves_the_files_of_other_parts_alone(warehouse, frame)
     assert warehouse.read(table, [2021]).inputFiles() == files_of_2021
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, placement.BROADCAST_ROW_BYTES])
+def test_a_revision_replaces_its_keys_and_may_empty_a_part(warehouse, frame, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(placement, "BROADCAST_ROW_BYTES", broadcast_bytes)
+    table = tables.CLEAN_GRID
+    warehouse.replace(table, frame(table, [*series("2020-06-01", [9]), *series("2021-12-31", [1, 2, 3])]))
+    files_of_2020 = warehouse.read(table, [2020]).inputFiles()
+    keys = Keys(frame(table, series("2021-12-31", [0, 0])), *table.key)
+    warehouse.revise(table, keys, frame(table, series("2022-01-01", [20])))
+    assert values(warehouse.read(table), "temp_mean", by="obs_date") == [9, 20, 3]
+    assert warehouse.read(table, [2020]).inputFiles() == files_of_2020
+    assert warehouse.read_keys(table, Keys(keys.rows, "station_id")).count() == 3
+
+    written = warehouse.next_write(table)
+    warehouse.revise(table, Keys(frame(table), *table.key), frame(table))
+    warehouse.refresh(table, warehouse.read(table))
+    assert warehouse.next_write(table) == written
+
+
+def test_a_table_keeps_its_layout_until_it_is_compacted(spark, warehouse, frame):
+    table, monthly = tables.CLEAN_GRID, Warehouse(spark, warehouse.root, Layout(station_buckets=3, period_months=1))
+    warehouse.replace(table, frame(table, series("2022-01-31", [1, 2])))
+    monthly.upsert(table, frame(table, series("2022-02-01", [5])))
+    assert monthly.needs_layout(table) and len(monthly.read(table).inputFiles()) == 1
+    monthly.compact(table)
+    assert not monthly.needs_layout(table) and len(monthly.read(table).inputFiles()) == 2
+    assert values(warehouse.read(table), "temp_mean") == [1, 5]
+
+
+@pytest.mark.parametrize(("stations", "layout"), [(0, (1, 60)), (20_000, (1, 3)), (5_000_000, (78, 1))])
+def test_parts_stay_the_same_size_as_the_network_grows(stations, layout):
+    assert Layout.sized_for(stations) == Layout(*layout)
+
+
 def test_a_batch_is_compared_only_with_the_stored_rows_it_could_match(warehouse, frame):
     table = tables.FORECAST_RESPONSES
     warehouse.append(table, frame(table, [{"issue_date": f"2023-01-0{number}"} for number in range(1, 8)]))
