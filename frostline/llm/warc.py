@@ -1,15 +1,19 @@
 """Reading WARC files that may be damaged, plain or with each record gzipped on its own.
 
-A file is cut wherever a record begins, which is told from the bytes at that place alone. So every byte belongs to
-exactly one record, damage doesn't hide the records after it, and any byte range can be read by a task of its own.
+A record ends where its stated length or its gzip member does, so one that archives another WARC file stays one record.
+Only if no record begins there is the next beginning searched for. So every byte belongs to exactly one record, damage
+doesn't hide the records after it, and any byte range can be read by a task of its own. Records that were gzipped
+together, as in a file packed as a whole, count as one.
 Spark lists the files; tasks stream them through Arrow's file systems, a window at a time.
 """
 
 import base64
 import hashlib
+import io
 import re
 import zlib
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from itertools import groupby
 from urllib.parse import unquote, urlsplit
 
@@ -17,18 +21,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from frostline.functions.literals import literal
-from frostline.operators.placement import shuffle_partitions
-from frostline.operators.rows import union_all
+from frostline.operators.placement import attach, shuffle_partitions
+from frostline.operators.rows import summarise, union_all
+from frostline.runtime import checkpoint
 from frostline.sources import files
 
 _WINDOW_BYTES = 1 << 20
-_LOOK_AHEAD_BYTES = 1024
-_HEADER_BYTES = 1 << 20
+_FIRST_STRIDE_BYTES = 1 << 12
 _BLANK_LINE = b"\r\n\r\n"
+_OPENING = b"WARC/"
 _GZIP = 31
 _GZIP_MAGIC = re.compile(b"\x1f\x8b\x08")
-_PLAIN_START = re.compile(rb"WARC/(?<=\r\n\r\nWARC/)[01]\.\d+\r\n")
-_HEADER_FIELD = re.compile(r"\r\n([\w-]+):[ \t]*([^\r\n]*)")
+_PLAIN_START = re.compile(rb"WARC/(?<=\r\n\r\nWARC/)[01]\.\d\d?\r\n")
+_LONGEST_START = len(b"WARC/0.18\r\n")
+_FIELDS = ("content-length", "warc-block-digest", "warc-record-id", "warc-target-uri")
 
 
 def list_replicas(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
@@ -63,7 +69,18 @@ def hash_records(listing: DataFrame, split_bytes: int = 128 << 20) -> DataFrame:
 
     splits = listing.selectExpr("replica", "file", "uri", f"explode(sequence(0L, bytes - 1, {split_bytes}L)) AS start")
     spread = splits.repartition(shuffle_partitions(listing.sparkSession), "uri", "start")
-    return spread.mapInArrow(read, "replica string, file string, offset bigint, length bigint, digest string")
+    found = spread.mapInArrow(read, "replica string, file string, offset bigint, length bigint, digest string")
+    return _outermost(checkpoint(found.selectExpr("*", f"offset DIV {split_bytes} AS split")))
+
+
+def _outermost(found: DataFrame) -> DataFrame:
+    """Without what a task took for records because its range began inside a record that archives others."""
+    key = ["replica", "file", "split"]
+    earlier = "PARTITION BY replica, file ORDER BY split ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    spans = summarise(found, key, "min(offset) AS first", "max(offset + length) AS last")
+    inside = spans.selectExpr(*key, "first", f"max(last) OVER ({earlier}) AS covered").where("covered > first")
+    marked = attach(found, checkpoint(inside), key, "offset", "64 + octet_length(file)")
+    return marked.where("offset >= coalesce(covered, 0)").select("replica", "file", "offset", "length", "digest")
 
 
 def inspect_records(records: DataFrame) -> DataFrame:
@@ -78,8 +95,8 @@ def inspect_records(records: DataFrame) -> DataFrame:
             verdicts = []
             for uri, rows in groupby(batch.select(["uri", "offset", "length"]).to_pylist(), lambda row: row["uri"]):
                 with _open(uri) as stream:
-                    packed = uri.endswith(".gz")
-                    verdicts += [_verify(_content(stream, packed, row["offset"], row["length"])) for row in rows]
+                    archive = _Archive(stream, uri.endswith(".gz"))
+                    verdicts += [_verify(archive.content(row["offset"], row["offset"] + row["length"])) for row in rows]
             columns = pa.RecordBatch.from_pylist(verdicts, added).columns
             yield pa.record_batch([*batch.columns, *columns], [*batch.schema.names, *added.names])
 
@@ -91,74 +108,156 @@ def _open(uri: str) -> pa.NativeFile:
     return system.open_input_file(path)
 
 
-def _record_starts(data: bytes, packed: bool) -> Iterator[int]:
-    if not packed:
-        yield from (found.start() for found in _PLAIN_START.finditer(data))
-        return
-    for found in _GZIP_MAGIC.finditer(data):
-        try:
-            opening = zlib.decompressobj(_GZIP).decompress(data[found.start() : found.start() + _LOOK_AHEAD_BYTES], 5)
-        except zlib.error:
-            continue
-        if opening == b"WARC/":
-            yield found.start()
+class _Pieces(io.RawIOBase):
+    """Pieces of bytes as a stream."""
+
+    def __init__(self, pieces: Iterator[bytes]) -> None:
+        self._pieces, self._rest = filter(None, pieces), memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        rest = self._rest or memoryview(next(self._pieces, b""))
+        size = min(len(buffer), len(rest))
+        buffer[:size], self._rest = rest[:size], rest[size:]
+        return size
+
+
+class _Archive:
+    """One file, read through a window that moves along with the reader."""
+
+    def __init__(self, stream: pa.NativeFile, packed: bool) -> None:
+        self._stream, self._packed, self.size = stream, packed, stream.size()
+        self._base, self._window = 0, b""
+
+    def stored(self, start: int, end: int) -> Iterator[bytes]:
+        """The bytes of a range as they are stored, in bounded pieces."""
+        return (self._read(*stride) for stride in _strides(start, end))
+
+    def content(self, start: int, end: int) -> io.BufferedReader:
+        """The same bytes unpacked. Reading raises ``zlib.error`` unless packed ones are one whole member."""
+        pieces = self.stored(start, end)
+        return io.BufferedReader(_Pieces(_inflated(pieces) if self._packed else pieces))
+
+    def next_start(self, start: int, end: int) -> int:
+        """The first place in a range at which a record seems to begin, or the end of the range."""
+        for first, limit in _strides(start, end):
+            base = max(first - len(_BLANK_LINE), 0)
+            data = self._read(base, limit + _LONGEST_START)
+            for found in (_GZIP_MAGIC if self._packed else _PLAIN_START).finditer(data, first - base):
+                with suppress(zlib.error):
+                    offset = base + found.start()
+                    if offset < limit and self._opening(offset) == _OPENING:
+                        return offset
+        return end
+
+    def record_end(self, offset: int) -> int:
+        """Where the record at ``offset`` says that it ends, if the next begins there; else where the next begins."""
+        with suppress(zlib.error, KeyError, ValueError):
+            end = self._member_end(offset) if self._packed else self._stated_end(offset)
+            if end == self.size or (offset < end < self.size and self.next_start(end, end + 1) == end):
+                return end
+        return self.next_start(offset + 1, self.size)
+
+    def _opening(self, offset: int) -> bytes:
+        if not self._packed:
+            return self._read(offset, offset + len(_OPENING))
+        inflater, opening, pieces = zlib.decompressobj(_GZIP), b"", self.stored(offset, self.size)
+        while len(opening) < len(_OPENING) and not inflater.eof and (piece := next(pieces, None)):
+            opening += inflater.decompress(piece, len(_OPENING) - len(opening))
+        return opening
+
+    def _stated_end(self, offset: int) -> int:
+        fields, header_bytes = _header(self.content(offset, self.size))
+        return offset + header_bytes + int(fields["content-length"]) + len(_BLANK_LINE)
+
+    def _member_end(self, offset: int) -> int:
+        inflater = zlib.decompressobj(_GZIP)
+        for piece in self.stored(offset, self.size):
+            offset += len(piece)
+            while piece and not inflater.eof:
+                inflater.decompress(piece, _WINDOW_BYTES)
+                piece = inflater.unconsumed_tail
+            if inflater.eof:
+                return offset - len(inflater.unused_data)
+        raise zlib.error("the member is cut off")
+
+    def _read(self, start: int, end: int) -> bytes:
+        if start < self._base or min(end, self.size) > self._base + len(self._window):
+            self._base, self._window = start, self._stream.read_at(max(end - start, _WINDOW_BYTES), start)
+        return self._window[start - self._base : end - self._base]
+
+
+def _strides(start: int, end: int) -> Iterator[tuple[int, int]]:
+    """A range in steps that grow to a window, so that a short record costs only a short read."""
+    stride = min(_FIRST_STRIDE_BYTES, _WINDOW_BYTES)
+    while start < end:
+        yield start, min(start + stride, end)
+        start, stride = start + stride, min(2 * stride, _WINDOW_BYTES)
 
 
 def _cut(stream: pa.NativeFile, packed: bool, start: int, end: int) -> Iterator[tuple[int, int, str]]:
     """(offset, length, digest) of each record that begins in ``start <= offset < end``. One begins at offset 0."""
-    begun, digest = (0, hashlib.sha256()) if start == 0 else (None, None)
-    for window in range(start, stream.size(), _WINDOW_BYTES):
-        if begun is None and window >= end:
-            return
-        base = max(window - len(_BLANK_LINE), 0)
-        data = stream.read_at(window - base + _WINDOW_BYTES + _LOOK_AHEAD_BYTES, base)
-        hashed = window
-        for offset in (base + place for place in _record_starts(data, packed)):
-            if not max(window, 1) <= offset < window + _WINDOW_BYTES:
-                continue
-            if begun is not None:
-                digest.update(data[hashed - base : offset - base])
-                yield begun, offset - begun, digest.hexdigest()
-            if offset >= end:
-                return
-            begun, digest, hashed = offset, hashlib.sha256(), offset
-        if begun is not None:
-            digest.update(data[hashed - base : window + _WINDOW_BYTES - base])
-    if begun is not None:
-        yield begun, stream.size() - begun, digest.hexdigest()
-
-
-def _content(stream: pa.NativeFile, packed: bool, offset: int, length: int) -> Iterator[bytes]:
-    """A record's unpacked bytes in bounded pieces. Raises ``zlib.error`` unless packed ones are one whole member."""
+    archive = _Archive(stream, packed)
+    end = min(end, archive.size)
+    offset = archive.next_start(start, end) if start else 0
+    while offset < end:
+        following, digest = archive.record_end(offset), hashlib.sha256()
+        for piece in archive.stored(offset, following):
+            digest.update(piece)
+        yield offset, following - offset, digest.hexdigest()
+        offset = following
+
+
+def _inflated(pieces: Iterator[bytes]) -> Iterator[bytes]:
     inflater = zlib.decompressobj(_GZIP)
-    for window in range(offset, offset + length, _WINDOW_BYTES):
-        data = stream.read_at(min(_WINDOW_BYTES, offset + length - window), window)
-        if not packed:
-            yield data
-        while packed and data:
-            yield inflater.decompress(data, _WINDOW_BYTES)
+    for piece in pieces:
+        while piece:
+            yield inflater.decompress(piece, _WINDOW_BYTES)
             if inflater.unused_data:
                 raise zlib.error("bytes follow the member")
-            data = inflater.unconsumed_tail
-    if packed and not inflater.eof:
+            piece = inflater.unconsumed_tail
+    if not inflater.eof:
         raise zlib.error("the member is cut off")
 
 
-def _verify(pieces: Iterator[bytes]) -> dict[str, bool | str | None]:
+def _header(content: io.BufferedReader) -> tuple[dict[str, str], int]:
+    """The needed fields of a header of any length, and that length. Other fields are passed over piece by piece."""
+    if content.read(len(_OPENING)) != _OPENING:
+        raise ValueError("no record begins here")
+    fields, length, name, is_within_line = {}, len(_OPENING), "", True
+    while piece := content.readline(_WINDOW_BYTES):
+        length, value = length + len(piece), piece
+        if not is_within_line:
+            if piece == b"\r\n":
+                return {key: b"".join(parts).decode(errors="replace").strip() for key, parts in fields.items()}, length
+            label, _, value = piece.partition(b":")
+            name = label.decode("latin-1").lower()
+            fields.pop(name, None)
+        if name in _FIELDS:
+            fields.setdefault(name, []).append(value)
+        is_within_line = not piece.endswith(b"\n")
+    raise ValueError("the header has no end")
+
+
+def _block_is_intact(content: io.BufferedReader, fields: dict[str, str]) -> bool:
+    algorithm, _, stated = fields.get("warc-block-digest", "sha256:").partition(":")
+    block, left = hashlib.new(algorithm.lower().replace("-", "")), int(fields["content-length"])
+    while left > 0 and (piece := content.read(min(left, _WINDOW_BYTES))):
+        block.update(piece)
+        left -= len(piece)
+    spellings = ("", block.hexdigest(), base64.b32encode(block.digest()).decode().rstrip("=").lower())
+    return not left and content.read(len(_BLANK_LINE)) == _BLANK_LINE and stated.rstrip("= ").lower() in spellings
+
+
+def _verify(content: io.BufferedReader) -> dict[str, bool | str | None]:
     fields = {}
     try:
-        head = b""
-        while _BLANK_LINE not in head and len(head) <= _HEADER_BYTES and (piece := next(pieces, None)) is not None:
-            head += piece
-        header, _, piece = head.partition(_BLANK_LINE)
-        fields = {name.lower(): value for name, value in _HEADER_FIELD.findall(header.decode(errors="replace"))}
-        algorithm, _, stated = fields.get("warc-block-digest", "sha256:").partition(":")
-        block, left, ending = hashlib.new(algorithm.lower().replace("-", "")), int(fields["content-length"]), b""
-        while piece is not None and len(ending) <= len(_BLANK_LINE):
-            block.update(piece[:left])
-            ending, left, piece = ending + piece[left:], max(left - len(piece), 0), next(pieces, None)
-        spellings = ("", block.hexdigest(), base64.b32encode(block.digest()).decode().rstrip("=").lower())
-        intact = header.startswith(b"WARC/") and ending == _BLANK_LINE and stated.rstrip("= ").lower() in spellings
+        fields, _ = _header(content)
+        intact = _block_is_intact(content, fields)
+        while intact and content.peek(1):
+            intact = _block_is_intact(content, _header(content)[0])
     except (zlib.error, KeyError, ValueError):
         intact = False
     return {"intact": intact, "record_id": fields.get("warc-record-id"), "target_uri": fields.get("warc-target-uri")}

@@ -76,6 +76,47 @@ def test_files_are_cut_at_their_records_however_they_are_split(monkeypatch, pack
     assert cut == [(offset, len(each), hashlib.sha256(each).hexdigest()) for offset, each in zip(offsets, stored)]
 
 
+@pytest.mark.parametrize("split_bytes", [150, 1 << 20])
+def test_a_record_that_archives_other_records_stays_one(spark, tmp_path, split_bytes):
+    stored = {
+        "plain.warc": [record(0), record(1, b"".join(records(4))), record(2)],
+        "packed.warc.gz": [gzip.compress(record(1, b"".join(records(4, True))), 0), record(2, packed=True)],
+    }
+    for name, its_records in stored.items():
+        (tmp_path / name).write_bytes(b"".join(its_records))
+    found = warc.hash_records(warc.list_replicas(spark, {"a": str(tmp_path)}), split_bytes)
+    expected = [(name, hashlib.sha256(each).hexdigest()) for name in sorted(stored) for each in stored[name]]
+    assert values(found, "file", "digest", by="file offset") == expected
+
+
+def test_long_headers_long_member_names_and_files_packed_whole_are_intact():
+    long_header = record(1).replace(b"WARC-Block", b"Note: " + b"x" * (3 << 20) + b"\r\nWARC-Block")
+    member = record(1, packed=True)
+    long_name = member[:3] + b"\x08" + member[4:10] + b"n" * 9000 + b"\0" + member[10:]
+    for stored, packed in ((long_header, False), (long_name, True), (gzip.compress(record(1) + record(2)), True)):
+        stream = pa.BufferReader(stored * 2)
+        assert [length for _, length, _ in warc._cut(stream, packed, 0, stream.size())] == [len(stored)] * 2
+        verdict = warc._verify(warc._Archive(stream, packed).content(0, len(stored)))
+        assert (verdict["intact"], verdict["record_id"]) == (True, "1")
+
+
+def test_roots_equal_trees_built_in_plain_python(audit):
+    def root(stored):
+        offsets, width = accumulate(map(len, stored), initial=0), 1000
+        nodes = {offset: hashlib.sha256(each).hexdigest() for offset, each in zip(offsets, stored) if each}
+        while any(nodes):
+            parents = {}
+            for node, digest in nodes.items():
+                parents.setdefault(node // width, {})[node] = digest
+            listed = {node: ",".join(f"{n}:{digest}" for n, digest in below.items()) for node, below in parents.items()}
+            hashed = {node: hashlib.sha256(text.encode()).hexdigest() for node, text in listed.items()}
+            nodes, width = hashed | {node: below[0] for node, below in parents.items() if not any(below)}, 6
+        return nodes.get(0)
+
+    for file, replica, found in values(audit.copies, "file", "replica", "root"):
+        assert found == root(COLLECTION[file]["abc".index(replica)] or [])
+
+
 def test_each_kind_of_damage_is_located_and_blamed(audit):
     findings = checkpoint(audit.findings)
 
