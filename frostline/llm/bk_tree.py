@@ -12,51 +12,47 @@ def _distance(some: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.bitwise_count((some ^ others).view(np.uint64)).astype(np.int64)
 
 
-class BKForest:
-    """One BK-tree per bucket. A node's children are keyed by their Hamming distance to it.
+class BKTree:
+    """A tree of distinct ``values`` in which a node's children are keyed by their Hamming distance to it.
 
-    Nodes are sorted by bucket, and the first of each is the root. ``edges`` gives the edge that leads to each node, as
-    ``parent * 65 + distance``, or -1 for a root.
+    The first value is the root. ``edges`` gives the edge that leads to each other one, as ``parent * 65 + distance``.
     """
 
-    def __init__(self, buckets: np.ndarray, values: np.ndarray, edges: np.ndarray) -> None:
-        self.buckets, self.values, self.edges = buckets, values, edges
+    def __init__(self, values: np.ndarray, edges: np.ndarray) -> None:
+        self.values, self.edges = values, edges
 
     @classmethod
-    def grow(cls, buckets: np.ndarray, values: np.ndarray) -> "BKForest":
+    def grow(cls, values: np.ndarray) -> "BKTree":
         """Insert all values a level at a time: the first to want an edge takes it, and the others descend into it."""
-        order = np.lexsort((values, buckets))
-        buckets, values = buckets[order], values[order]
+        values = np.unique(values)
         edges = np.full(len(values), -1)
-        waiting, parents = np.arange(len(values)), np.searchsorted(buckets, buckets)
+        waiting, parents = np.arange(len(values)), np.zeros(len(values), np.int64)
         while (unplaced := waiting != parents).any():
             waiting, parents = waiting[unplaced], parents[unplaced]
             wanted = parents * _DISTANCES + _distance(values[waiting], values[parents])
             taken, first, edge = np.unique(wanted, return_index=True, return_inverse=True)
             edges[waiting[first]] = taken
             parents = waiting[first][edge]
-        return cls(buckets, values, edges)
+        return cls(values, edges)
 
     @classmethod
-    def from_bytes(cls, packed: bytes) -> "BKForest":
-        """The forest that ``to_bytes`` packed."""
-        return cls(*np.frombuffer(packed, "<i8").reshape(3, -1))
+    def from_bytes(cls, packed: bytes) -> "BKTree":
+        """The tree that ``to_bytes`` packed."""
+        return cls(*np.frombuffer(packed, "<i8").reshape(2, -1))
 
     def to_bytes(self) -> bytes:
-        """The forest at 24 bytes a node."""
-        return np.stack((self.buckets, self.values, self.edges)).astype("<i8").tobytes()
+        """The tree at 16 bytes a node."""
+        return np.stack((self.values, self.edges)).astype("<i8").tobytes()
 
-    def visit(self, buckets: np.ndarray, values: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, ...]]:
-        """Search each value in its bucket's tree, yielding bounded batches of (query, node, distance).
+    def visit(self, values: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """Search for each value, yielding bounded batches of (query, node, distance).
 
         By the triangle inequality, a match can lie only below edges whose key is within ``radius`` of the query's
         distance to the node, so only those are followed.
         """
         children = np.argsort(self.edges)
         edges = self.edges[children]
-        roots = np.searchsorted(self.buckets, buckets).clip(max=len(self.buckets) - 1)
-        queries = np.flatnonzero(self.buckets[roots] == buckets)
-        frontiers = [(queries, roots[queries])]
+        frontiers = [(np.arange(len(values)), np.zeros(len(values), np.int64))]
         while frontiers:
             queries, nodes = frontiers.pop()
             distances = _distance(values[queries], self.values[nodes])
@@ -69,12 +65,12 @@ class BKForest:
             for start in range(0, len(queries), _FRONTIER_PAIRS):
                 frontiers.append((queries[start : start + _FRONTIER_PAIRS], nodes[start : start + _FRONTIER_PAIRS]))
 
-    def spanning_links(self, probes: "BKForest", radius: int) -> tuple[np.ndarray, np.ndarray]:
-        """Fewer links than values that connect just what all matches between ``probes`` and this forest connect."""
+    def spanning_links(self, probes: "BKTree", radius: int) -> tuple[np.ndarray, np.ndarray]:
+        """Fewer links than values that connect just what all matches between ``probes`` and this tree connect."""
         values = np.union1d(self.values, probes.values)
         of_node, of_query = np.searchsorted(values, self.values), np.searchsorted(values, probes.values)
         labels = np.arange(len(values))
-        for queries, nodes, distances in self.visit(probes.buckets, probes.values, radius):
+        for queries, nodes, distances in self.visit(probes.values, radius):
             near = distances <= radius
             some, others = of_query[queries[near]], of_node[nodes[near]]
             while (apart := labels[some] != labels[others]).any():

@@ -16,23 +16,25 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql.functions import arrow_udf, broadcast, expr
 
-from frostline.llm.bk_tree import BKForest
+from frostline.llm.bk_tree import BKTree
 from frostline.llm.bloom import BloomFilter
 from frostline.llm.components import connected_components
 from frostline.llm.text import IDENTITY, TEXT
 from frostline.operators.placement import attach, fits_broadcast, shuffle_partitions
-from frostline.operators.rows import first_per_key, summarise
+from frostline.operators.rows import first_per_key, summarise, union_all
 from frostline.runtime import checkpoint
 
 _SEED = 42
 _BYTES_PER_PIECE = 1 << 20
 _MAX_TABLES = 64
+_GROUP_BYTES = 8 << 20
+_MAX_GROUPS = 128
 _KEEPER = "min_by(keeper, struct(keeper.doc_id IS NULL, keeper)) AS keeper"
 _LINKS = "one bigint, other bigint"
-_SHARDS = pa.schema({"shelf": pa.int64(), "code": pa.int64(), "partners": pa.list_(pa.int64()), "trees": pa.binary()})
+_SHARDS = pa.schema({"shelf": pa.int64(), "code": pa.int64(), "partners": pa.list_(pa.int64()), "tree": pa.binary()})
 
 
 def group_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
@@ -114,64 +116,56 @@ def _shingles(text: bytes, width: int) -> Iterator[Iterator[bytes]]:
 def link_fingerprints(distinct: DataFrame, radius: int, shard_size: int = 1024) -> DataFrame:
     """Links (``one``, ``other``) that connect exactly the distinct ``fingerprint`` values that ``radius`` connects.
 
-    Fingerprints are filed in buckets such that any two within the radius share one, and buckets are dealt to shelves
-    of about ``shard_size`` entries. An ordinary shelf is one shard, whose trees are searched where they are grown. A
-    crowded shelf is split into shards, whose trees are broadcast to the shelf's other shards, or joined to them if they
-    are too large for that. A search returns a spanning forest of its matches, never all pairs.
+    Each shard of about ``shard_size`` fingerprints grows one tree, and is searched by the shards that may hold a
+    neighbour of one of them. The trees are broadcast to those, a group at a time. A search returns a spanning forest of
+    its matches, never all pairs.
+    """
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for packed in zip(batch["tree"], batch["probes"]):
+                tree, probing = (BKTree.from_bytes(each.as_py()) for each in packed)
+                yield pa.record_batch(list(tree.spanning_links(probing, radius)), ["one", "other"])
+
+    shards = checkpoint(_shard_trees(_routed(distinct, radius, shard_size), 2 * shard_size, radius))
+    links = []
+    for group in _broadcast_groups(shards):
+        trees = group.select("shelf", "code", "tree")
+        trees = broadcast(trees) if fits_broadcast(trees, "length(tree)") else trees.hint("merge")
+        probes = group.selectExpr("shelf", "explode(partners) AS code", "tree AS probes")
+        links.append(checkpoint(probes.join(trees, ["shelf", "code"]).mapInArrow(search, _LINKS)))
+    return union_all(links)
+
+
+def _routed(distinct: DataFrame, radius: int, shard_size: int) -> DataFrame:
+    """Each ``fingerprint`` with the ``shelf`` and ``code`` of every shard that it goes to.
+
+    Blocks of its bits name its shelves, so that any two within the radius share one. An ordinary shelf is one shard,
+    and a crowded one is split into ``2 ** code_bits``. The code is the fingerprint folded by XOR. That spreads even
+    near copies evenly, and one flipped bit flips one bit of it, so only shards with nearby codes need to meet.
     """
     count = distinct.count()
     masks = _table_masks(count, radius, shard_size)
-    buckets = ", ".join(f"xxhash64({table}, fingerprint & {mask}L)" for table, mask in enumerate(masks))
-    entries = distinct.selectExpr("fingerprint", f"explode(array({buckets})) AS bucket").selectExpr(
-        "*", f"pmod(bucket, {count * len(masks) // shard_size + 1}) AS shelf"
+    blocks = ", ".join(f"xxhash64({table}, fingerprint & {mask}L)" for table, mask in enumerate(masks))
+    entries = distinct.selectExpr("fingerprint", f"explode(array({blocks})) AS block").selectExpr(
+        "fingerprint", f"pmod(block, {count * len(masks) // shard_size + 1}) AS shelf"
     )
-    capacity = 2 * shard_size
     crowded = checkpoint(
         summarise(entries, ["shelf"], "count(*) AS entries")
-        .where(f"entries > {capacity}")
+        .where(f"entries > {2 * shard_size}")
         .selectExpr("shelf", f"int(ceil(log2(entries / {shard_size}))) AS code_bits")
     )
-    entries = attach(entries, crowded, ["shelf"], spread="fingerprint")
-
-    def search_in_place(shard: pa.Table) -> pa.Table:
-        forest = _grown(shard)
-        return pa.table(list(forest.spanning_links(forest, radius)), ["one", "other"])
-
-    links = _in_shards(entries.where("code_bits IS NULL"), "shelf").applyInArrow(search_in_place, _LINKS)
-    if crowded.isEmpty():
-        return links
-    return links.union(_links_across_shards(entries.where("code_bits IS NOT NULL"), capacity, radius))
-
-
-def _links_across_shards(entries: DataFrame, capacity: int, radius: int) -> DataFrame:
-    """Split crowded shelves into ``2 ** code_bits`` shards, and let each shard search the trees of its partners.
-
-    A shard's code is the fingerprint folded by XOR. That spreads even near copies evenly, and one flipped bit flips one
-    bit of the code, so only shards whose codes are within the radius need to meet.
-    """
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for packed in zip(batch["trees"], batch["probes"]):
-                forest, probing = (BKForest.from_bytes(each.as_py()) for each in packed)
-                yield pa.record_batch(list(forest.spanning_links(probing, radius)), ["one", "other"])
-
     folded = "aggregate(sequence(0, 63, code_bits), 0L, (code, by) -> code ^ shiftrightunsigned(fingerprint, by))"
-    coded = entries.selectExpr("*", f"{folded} & (shiftleft(1L, code_bits) - 1) AS code")
-    shards = checkpoint(_shard_trees(coded, capacity, radius))
-    trees = shards.select("shelf", "code", "trees")
-    trees = broadcast(trees) if fits_broadcast(trees, "length(trees)") else trees.hint("merge")
-    probes = shards.selectExpr("shelf", "explode(partners) AS code", "trees AS probes")
-    return probes.join(trees, ["shelf", "code"]).mapInArrow(search, _LINKS)
-
-
-def _in_shards(entries: DataFrame, *keys: str) -> GroupedData:
-    """A search takes far longer than moving its entries, so the partitions must not be merged for being small."""
-    return entries.repartition(shuffle_partitions(entries.sparkSession), *keys).groupBy(*keys)
+    sized = attach(entries, crowded, ["shelf"], spread="fingerprint").fillna(0, "code_bits")
+    return sized.selectExpr("*", f"if(code_bits = 0, 0, {folded} & (shiftleft(1L, code_bits) - 1)) AS code")
 
 
-def _grown(shard: pa.Table) -> BKForest:
-    return BKForest.grow(shard["bucket"].to_numpy(), shard["fingerprint"].to_numpy())
+def _broadcast_groups(shards: DataFrame) -> list[DataFrame]:
+    """The shards by whole shelves, in groups of a few megabytes. If that took too many, they stay one, to be joined."""
+    groups = shards.selectExpr("coalesce(sum(length(tree)), 0)").first()[0] // _GROUP_BYTES + 1
+    if groups > _MAX_GROUPS:
+        return [shards]
+    return [shards.where(f"shelf % {groups} = {group}") for group in range(groups)]
 
 
 def _table_masks(count: int, radius: int, shard_size: int) -> list[int]:
@@ -189,7 +183,7 @@ def _table_masks(count: int, radius: int, shard_size: int) -> list[int]:
 
 
 def _shard_trees(entries: DataFrame, capacity: int, radius: int) -> DataFrame:
-    """The packed ``trees`` of each shard, and the codes of the ``partners`` that it searches, its own included.
+    """The packed ``tree`` of each shard, and the codes of the ``partners`` that it searches, its own included.
 
     A shard above ``capacity`` gives several rows, so that a task never holds more than that and one Arrow batch.
     """
@@ -201,8 +195,8 @@ def _shard_trees(entries: DataFrame, capacity: int, radius: int) -> DataFrame:
         partners = [other for other in nearby if other >= code]
 
         def packed(held: list[pa.RecordBatch]) -> pa.RecordBatch:
-            forest = _grown(pa.Table.from_batches(held))
-            return pa.record_batch([[shelf], [code], [partners], [forest.to_bytes()]], schema=_SHARDS)
+            tree = BKTree.grow(pa.Table.from_batches(held)["fingerprint"].to_numpy())
+            return pa.record_batch([[shelf], [code], [partners], [tree.to_bytes()]], schema=_SHARDS)
 
         held = []
         for batch in batches:
@@ -213,5 +207,7 @@ def _shard_trees(entries: DataFrame, capacity: int, radius: int) -> DataFrame:
         if held:
             yield packed(held)
 
-    schema = "shelf bigint, code bigint, partners array<bigint>, trees binary"
-    return _in_shards(entries, "shelf", "code", "code_bits").applyInArrow(grow, schema)
+    # A search takes far longer than moving its entries, so the partitions must not be merged for being small.
+    key = ("shelf", "code", "code_bits")
+    by_shard = entries.repartition(shuffle_partitions(entries.sparkSession), *key).groupBy(*key)
+    return by_shard.applyInArrow(grow, "shelf bigint, code bigint, partners array<bigint>, tree binary")
