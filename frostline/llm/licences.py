@@ -1,9 +1,10 @@
 """Recognising licences by the digest of their canonical text.
 
 The canonical form of a text has only its letters and digits, in one case and one spelling, without copyright lines,
-list numbers or a title. Its SHA-256 is joined to the digests of known licences, so a match is exact: one changed word
-is another licence. Each document is looked up as a whole, and so is each of its paragraphs and lines, which finds the
-notices in texts about something else. A match of the whole document makes those of its parts redundant.
+list numbers, a title or the holder's name. Its SHA-256 is joined to the digests of known licences, so a match is exact:
+one changed word is another licence. Each document is looked up as a whole. So is each paragraph and line, and each run
+of lines that begins and ends like a known licence, which finds licences and notices in texts about something else. A
+match makes those within it redundant.
 
 Null and empty texts match nothing, in the documents and in the catalogue, and long ones are read whole. Rows that are
 equal in ``doc_id`` and ``text`` are one document, and a null ``doc_id`` is an id like any other. Catalogue entries with
@@ -13,15 +14,17 @@ empty table gives an empty result, and other columns are ignored.
 
 import re
 import unicodedata
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterator, Mapping, Sequence
 from hashlib import sha256
 from importlib.resources import files
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.functions import arrow_udf
 
+from frostline.llm.spans import bound
 from frostline.llm.text import IDENTITY, decoded
 from frostline.operators.placement import attach
 from frostline.operators.rows import computed_once, summarise
@@ -87,16 +90,30 @@ _RESERVED = "allrightsreserved"
 _COPYRIGHT = re.compile(r"[^\w©]*(?:copyright[ :]*(?:\(c\)|©|\d{4}|[<\[])|©|c\) *\d{4}|all rights reserved\W*$)")
 _LIST_NUMBER = re.compile(r"\n[^\w\n]*(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?=[ \t])")
 _ASCII_PUNCTUATION = bytes(code for code in range(128) if not chr(code).isalnum() and chr(code) != "\n")
-_TITLE = re.compile(r"\W*(?:[\w.\"-]+ +){1,5}licen[cs]e(?: +\(\w+\))?\W*")
-_TITLE_CHARACTERS = 80
+_TITLE = re.compile(r"\W*+(?:[\w.\"-]++ ++){1,5}licen[cs]e(?: +\(\w+\))?\W*")
+# Between which words the BSD licences name their holder, once spaces and punctuation are gone.
+_AROUND_HOLDER = (
+    ("neitherthenameof", "northenamesofitscontributors"),
+    ("thissoftwareisprovidedby", "asisandanyexpress"),
+    ("disclaimedinnoeventshall", "beliableforanydirect"),
+)
+_EDGE_CHARACTERS = 24
+_MAX_OUTLINES = 100_000
+_SEVERAL_LINES = "filter(in_parts, part -> part.last_line > part.first_line)"
+_OUTERMOST = """filter(in_parts, part -> NOT exists(runs, run -> run.first_line <= part.first_line
+    AND run.last_line >= part.last_line AND run.last_line - run.first_line > part.last_line - part.first_line))"""
 _PASSAGE = pa.struct({"whole": pa.bool_(), "first_line": pa.int32(), "last_line": pa.int32(), "digest": pa.binary()})
+_ENTRY = pa.struct({"digest": pa.binary(), "openings": pa.list_(pa.utf8()), "closing": pa.utf8(), "times": pa.int32()})
+
+# By the first characters of a canonical text: its last ones, and how often those occur in it.
+Outlines = Mapping[str, Sequence[tuple[str, int]]]
 
 
 def builtin_catalogue(spark: SparkSession) -> DataFrame:
-    """``licence`` and ``text`` of some short licences in full, and of the usual one-line notices of common ones."""
+    """``licence`` and ``text`` of the common licences in full, and of their usual headers and one-line notices."""
     entries = [(ALL_RIGHTS_RESERVED, "All rights reserved.")]
     for file in (files(__package__) / "licence_texts").iterdir():
-        entries.append((file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")))
+        entries.append((file.name.removesuffix(".txt").removesuffix(".header"), file.read_text(encoding="utf-8")))
     for licence, names in NOTICE_NAMES.items():
         entries.append((licence, f"SPDX-License-Identifier: {licence}"))
         for name in (licence, *names):
@@ -117,9 +134,10 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     Gives ``doc_id``, ``canonical_sha256`` (null if nothing is left of the text), ``is_licence_text``, the sorted
     ``licences``, and ``matches``, each with its ``first_line`` and ``last_line``, counted from 1, and its ``licence``.
     """
-    entries = catalogue.where("licence IS NOT NULL").select("licence", _passages()[0]["digest"].alias("digest"))
-    known = checkpoint(entries.distinct()).where("digest IS NOT NULL")
-    digested = docs.select("doc_id", "text", _passages().alias("passages"))
+    described = catalogue.where("licence IS NOT NULL").select("licence", _described().alias("entry"))
+    entries = checkpoint(described.select("licence", "entry.*").distinct()).where("digest IS NOT NULL")
+    known = checkpoint(entries.select("licence", "digest").distinct())
+    digested = docs.select("doc_id", "text", _passages(_outlines(entries)).alias("passages"))
     passages = computed_once(digested, "identity", IDENTITY).selectExpr("identity", "inline_outer(passages)")
     looked_up = attach(passages, known, ["digest"], spread="identity", row_bytes="96 + octet_length(licence)")
 
@@ -132,7 +150,11 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
         "lower(hex(max(digest) FILTER (WHERE whole))) AS canonical_sha256",
         f"{matches('whole AND licence IS NOT NULL')} AS as_whole",
         f"{matches('NOT whole')} AS in_parts",
-    ).selectExpr("*", "size(as_whole) > 0 AS is_licence_text", "if(is_licence_text, as_whole, in_parts) AS matches")
+    ).selectExpr(
+        "*",
+        "size(as_whole) > 0 AS is_licence_text",
+        f"if(is_licence_text, as_whole, {bound('runs', _SEVERAL_LINES, _OUTERMOST)}) AS matches",
+    )
     return per_document.selectExpr(
         "identity.doc_id",
         "canonical_sha256",
@@ -142,27 +164,56 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
-def passage_digests(text: str) -> Iterator[tuple[bool, int, int, bytes | None]]:
-    """(whole, first line, last line, digest) of a text, and then of each smaller paragraph and line with content."""
-    folded = "\n".join(unicodedata.normalize("NFKC", text).casefold().replace("&", "and").splitlines())
-    lines, spelled = folded.split("\n"), _spelled_lines(folded)
-    is_copyright = [_COPYRIGHT.match(line) is not None for line in lines]
+class _Lines:
+    """The lines of a text as they count: ``spelled`` canonically, and which of them are ``filled`` with anything."""
+
+    def __init__(self, text: str) -> None:
+        folded = "\n".join(unicodedata.normalize("NFKC", text).casefold().replace("&", "and").splitlines())
+        self.written, self.spelled = folded.split("\n"), _spelled_lines(folded)
+        self.filled = [number for number, line in enumerate(self.spelled) if line]
+        self.is_copyright = [_COPYRIGHT.match(line) is not None for line in self.written]
 
-    def digest(numbers: list[int]) -> bytes | None:
-        terms = [number for number in numbers if not is_copyright[number]]
-        if len(terms) > 1 and len(lines[terms[0]]) <= _TITLE_CHARACTERS and _TITLE.fullmatch(lines[terms[0]]):
-            terms = terms[1:]
-        canonical = "".join([spelled[number] for number in terms])
-        if not terms and any(spelled[number].endswith(_RESERVED) for number in numbers):
+    def terms(self, numbers: Sequence[int], with_title: bool = False) -> list[int]:
+        """Those of the lines that belong to the licence itself."""
+        terms = [number for number in numbers if not self.is_copyright[number]]
+        return terms[1:] if len(terms) > 1 and not with_title and _TITLE.fullmatch(self.written[terms[0]]) else terms
+
+    def joined(self, numbers: Sequence[int]) -> str:
+        """The lines as one canonical text."""
+        return "".join([self.spelled[number] for number in numbers])
+
+    def digest(self, numbers: Sequence[int]) -> bytes | None:
+        """The digest of the terms in the lines, None if there are none."""
+        canonical = self.joined(self.terms(numbers))
+        for before, after in _AROUND_HOLDER:
+            if (start := canonical.find(before)) >= 0 and (end := canonical.find(after, start)) >= 0:
+                canonical = canonical[:start] + before + canonical[end:]
+        if not canonical and any(self.spelled[number].endswith(_RESERVED) for number in numbers):
             canonical = _RESERVED
         return sha256(canonical.encode()).digest() if canonical else None
 
-    runs = groupby(range(len(lines)), lambda number: bool(spelled[number]))
-    paragraphs = [list(run) for filled, run in runs if filled]
-    everything = [number for paragraph in paragraphs for number in paragraph]
-    yield True, 1, len(lines), digest(everything)
-    for part in (*(paragraph for paragraph in paragraphs if len(paragraph) > 1), *([number] for number in everything)):
-        if len(part) < len(everything) and (found := digest(part)):
+    def outlined_runs(self, outlines: Outlines) -> Iterator[list[int]]:
+        """The runs of lines that begin and end as one of the ``outlines`` does."""
+        terms = self.terms(self.filled, with_title=True)
+        stream, ends = self.joined(terms), list(accumulate(len(self.spelled[number]) for number in terms))
+        places = {}
+        for first, start in enumerate([0, *ends[:-1]]):
+            for closing, times in outlines.get(stream[start : start + _EDGE_CHARACTERS], ()):
+                if closing not in places:
+                    places[closing] = [found.start() for found in re.finditer(closing, stream)]
+                last = bisect_left(places[closing], start) + times - 1
+                if last < len(places[closing]):
+                    yield terms[first : bisect_left(ends, places[closing][last] + len(closing)) + 1]
+
+
+def passage_digests(text: str, outlines: Outlines | None = None) -> Iterator[tuple[bool, int, int, bytes | None]]:
+    """(whole, first line, last line, digest) of a text, and then of each smaller run, paragraph and line."""
+    lines = _Lines(text)
+    yield True, 1, len(lines.written), lines.digest(lines.filled)
+    stretches = groupby(range(len(lines.written)), lambda number: bool(lines.spelled[number]))
+    several = (*(list(stretch) for filled, stretch in stretches if filled), *lines.outlined_runs(outlines or {}))
+    for part in (*(part for part in several if len(part) > 1), *([number] for number in lines.filled)):
+        if len(part) < len(lines.filled) and (found := lines.digest(part)):
             yield False, part[0] + 1, part[-1] + 1, found
 
 
@@ -174,9 +225,35 @@ def _spelled_lines(folded: str) -> list[str]:
     return [line if line.isalnum() else "".join(filter(str.isalnum, line)) for line in squeezed.split("\n")]
 
 
-def _passages() -> Column:
+def _passages(outlines: Outlines) -> Column:
     @arrow_udf("array<struct<whole: boolean, first_line: int, last_line: int, digest: binary>>")
     def digests(texts: pa.Array) -> pa.Array:
-        return pa.array([list(passage_digests(text)) for text in decoded(texts)], pa.list_(_PASSAGE))
+        return pa.array([list(passage_digests(text, outlines)) for text in decoded(texts)], pa.list_(_PASSAGE))
 
     return digests("text")
+
+
+def _described() -> Column:
+    """A catalogue entry's ``digest``, how it begins with and without its title, and how it ends."""
+
+    def describe(lines: _Lines) -> tuple[bytes | None, list[str], str, int]:
+        forms = [lines.joined(lines.terms(lines.filled, with_title)) for with_title in (False, True)]
+        closing = forms[0][-_EDGE_CHARACTERS:]
+        return lines.digest(lines.filled), [form[:_EDGE_CHARACTERS] for form in forms], closing, forms[0].count(closing)
+
+    @arrow_udf("struct<digest: binary, openings: array<string>, closing: string, times: int>")
+    def entries(texts: pa.Array) -> pa.Array:
+        return pa.array([describe(_Lines(text)) for text in decoded(texts)], _ENTRY)
+
+    return entries("text")
+
+
+def _outlines(entries: DataFrame) -> Outlines:
+    """Every task holds these, at about a hundred bytes each, so a catalogue with too many is refused."""
+    rows = entries.selectExpr("explode(openings)", "closing", "times").distinct().take(_MAX_OUTLINES + 1)
+    if len(rows) > _MAX_OUTLINES:
+        raise ValueError(f"the catalogue's texts begin and end in more than {_MAX_OUTLINES} ways")
+    outlines = {}
+    for opening, closing, times in rows:
+        outlines.setdefault(opening, []).append((closing, times))
+    return outlines

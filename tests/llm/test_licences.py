@@ -1,5 +1,6 @@
 """The copyright holders and the house licence here are made up for the tests."""
 
+import re
 import textwrap
 from pathlib import Path
 
@@ -40,7 +41,7 @@ def test_whole_texts_paragraphs_and_lines_are_found_among_odd_rows(spark, docs,
     notice = "Released under the MIT License."
     rows = [
         (1, "(c) 2031 Nobody\nAll rights reserved." + terms_of("BSD-2-Clause")),
-        (2, f"Some words.\n\n{TEXTS['MPL-2.0']}\nMore words.\nLicenced under CC BY-NC 4.0"),
+        (2, f"Some words.\n\n{TEXTS['MPL-2.0.header']}\nMore words.\nLicenced under CC BY-NC 4.0"),
         (3, f"It is not {notice}"),
         (4, None),
         (5, ""),
@@ -61,6 +62,22 @@ def test_whole_texts_paragraphs_and_lines_are_found_among_odd_rows(spark, docs,
     ]
 
 
+def test_a_title_of_any_length_and_the_name_of_the_holder_do_not_matter():
+    assert digest(" " * 200 + "MIT License" + " *" * 200 + terms_of("MIT")) == digest(TEXTS["MIT"])
+    named = re.sub(r"(?i)the\s+copyright\s+holders?", "Nobody Ltd.", terms_of("BSD-3-Clause"))
+    assert named.count("Nobody") == 3 and digest(named) == digest(TEXTS["BSD-3-Clause"])
+
+
+def test_every_full_text_is_found_alone_and_as_the_head_of_a_source_file(spark, docs):
+    rows, expected = [], []
+    for name, text in TEXTS.items():
+        commented = "\n".join(["#!/bin/sh", *(f"# {line}" for line in text.splitlines()), "echo made up"])
+        rows += [text, commented, re.sub("(?i) of ", " on ", commented)]
+        expected += [(True, [name.removesuffix(".header")]), (False, [name.removesuffix(".header")]), (False, [])]
+    found = scan_licences(docs(enumerate(rows)), builtin_catalogue(spark))
+    assert values(found, "is_licence_text", "matches.licence", by="doc_id") == expected
+
+
 def test_a_catalogue_of_files_may_have_twins_and_blanks(spark, docs, tmp_path):
     for name, text in {"House": "Do as you like.", "Twin": "DO as you like", "Blank": "..."}.items():
         (tmp_path / f"{name}.txt").write_text(text)
