@@ -30,7 +30,6 @@ _SPACE = ord(" ")
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _CHARACTERS_PER_PIECE = 1 << 18
 _TEXTS_PER_CENTROID = 20
-_KMEANS_ROUNDS = 20
 _VERDICT = pa.struct({"lang": pa.string(), "score": pa.float64(), "letters": pa.int64(), "rejected": pa.bool_()})
 
 
@@ -137,7 +136,7 @@ def fit_languages(labelled: DataFrame, settings: LanguageSettings = LanguageSett
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """For each row of ``docs``: ``doc_id``, ``lang_pred``, ``score`` (the cosine, 0 to 1) and ``rejected``."""
+    """For each row of ``docs``: ``doc_id``, ``lang_pred``, ``score`` (the cosine, 0 to 1), ``rejected``, no more."""
     judged = docs.select("doc_id", model.verdict().alias("verdict"))
     return judged.selectExpr("doc_id", "verdict.lang AS lang_pred", "verdict.score", "verdict.rejected")
 
@@ -215,14 +214,13 @@ def _centroids(sample: DataFrame, idf: np.ndarray, settings: LanguageSettings) -
 
 
 def _spherical_kmeans(vectors: np.ndarray, clusters: int) -> np.ndarray:
-    """Unit centres of up to ``clusters`` clusters, starting from equal shares of ever less typical vectors."""
+    """Unit centres of up to ``clusters`` clusters: equal shares of ever less typical vectors, moved until settled."""
     typicality = np.argsort(np.argsort(-(vectors @ vectors.sum(axis=0)), kind="stable"))
-    members = typicality * clusters // len(vectors)
-    for _ in range(_KMEANS_ROUNDS):
+    members, tried = typicality * clusters // len(vectors), set()
+    while members.tobytes() not in tried:
+        tried.add(members.tobytes())
         centres = _unit((np.unique(members)[:, None] == members).astype(np.float32) @ vectors)
-        before, members = members, (vectors @ centres.T).argmax(axis=1)
-        if np.array_equal(before, members):
-            break
+        members = (vectors @ centres.T).argmax(axis=1)
     return centres
 
 
