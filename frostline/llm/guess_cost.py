@@ -5,6 +5,7 @@ follows Wheeler, "zxcvbn: Low-Budget Password Strength Estimation" (USENIX Secur
 """
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from math import inf, log2
 
@@ -43,12 +44,11 @@ _DATES = [(re.compile(_YEAR), log2(200))] + [
 
 SEGMENT_BITS = 1.0
 BRUTE_FORCE = "brute_force"
-_LONGEST_WALK = 32
-_LONGEST_UNIT = 16
 _LOOKALIKE_BITS = 3
 _STRAIGHT_STEP_BITS = 0.5
 
 Segment = tuple[str, int, int]
+Offer = tuple[float, Segment]  # the cheapest such segment that ends with a character, and the cost up to there
 
 
 def character_bits(character: str) -> float:
@@ -64,63 +64,96 @@ class Guesser:
     def __init__(self, words: Iterable[str] = COMMON_WORDS) -> None:
         forwards = {word: log2(rank) for rank, word in enumerate(dict.fromkeys(map(str.lower, words)), 1)}
         self.word_bits = {word[::-1]: bits + 1 for word, bits in forwards.items()} | forwards
-        self.beginnings = {word[:end] for word in self.word_bits for end in range(1, len(word) + 1)}
+        self.in_order = sorted(self.word_bits)
 
     def cheapest(self, value: str) -> tuple[float, list[Segment]]:
-        """The least cost of ``value`` and the (pattern, start, end) segments that reach it, in linear time.
+        """The least cost of ``value``, and the (pattern, start, end) segments that reach it.
 
-        ``best[n]`` is the least cost of the first ``n`` characters. Beside it runs the cheapest brute-force span that
-        is still open, which pays for being a segment only once.
+        ``best[n]`` is the least cost of the first ``n`` characters. Brute-force spans, walks and repeats may be of any
+        length, so each is a recurrence of its own that keeps only the beginnings which can still turn out cheapest.
         """
         best, last = [0.0] + [inf] * len(value), [None] * (len(value) + 1)
-        open_bits, open_since = inf, 0
-        for start, found in enumerate(self.patterns(value)):
-            if best[start] + SEGMENT_BITS < open_bits:
-                open_bits, open_since = best[start] + SEGMENT_BITS, start
-            open_bits += character_bits(value[start])
-            offers = [(best[start] + SEGMENT_BITS + bits, (pattern, start, end)) for pattern, end, bits in found]
-            for total, segment in (*offers, (open_bits, (BRUTE_FORCE, open_since, start + 1))):
-                if total < best[segment[2]]:
-                    best[segment[2]], last[segment[2]] = total, segment
+        open_ended = zip(_forced(value, best), _walks(value, best), self._repeats(value, best))
+        for place, ending_here in enumerate(open_ended):
+            known = (*self._words(value, place), *_dates(value, place))
+            offers = [(best[place] + bits, (pattern, place, end)) for pattern, end, bits in known]
+            for bits, segment in (*offers, *ending_here):
+                if bits + SEGMENT_BITS < best[segment[2]]:
+                    best[segment[2]], last[segment[2]] = bits + SEGMENT_BITS, segment
         segments, end = [], len(value)
         while end:
             segments.append(last[end])
             end = last[end][1]
         return best[-1], segments[::-1]
 
-    def patterns(self, value: str) -> Iterator[list[tuple[str, int, float]]]:
-        """For each place in ``value``, the (pattern, end, bits) of everything known that starts there."""
-        period_ends, unit_bits = [0] * (_LONGEST_UNIT + 1), {}
-        for start in range(len(value)):
-            repeats = self._repeats(value, start, period_ends, unit_bits)
-            yield [*self._words(value, start), *_dates(value, start), *_walks(value, start), *repeats]
-
     def _words(self, value: str, start: int) -> Iterator[tuple[str, int, float]]:
         for end in range(start + 2, len(value) + 1):
             lower = value[start:end].lower()
             readings = {lower.translate(_LOOKALIKES): _LOOKALIKE_BITS, lower: 0}
-            if self.beginnings.isdisjoint(readings):
+            if not any(map(self._begins_a_word, readings)):
                 return
             for word, disguise_bits in readings.items():
                 if word in self.word_bits:
                     yield "word", end, self.word_bits[word] + disguise_bits + _case_bits(value[start:end])
 
-    def _repeats(
-        self, value: str, start: int, period_ends: list[int], unit_bits: dict[str, float]
-    ) -> Iterator[tuple[str, int, float]]:
-        """``period_ends`` remembers how far each period is known to hold, so that a long run is scanned only once."""
-        for period in range(1, min(_LONGEST_UNIT, (len(value) - start) // 2) + 1):
-            end = max(period_ends[period], start + period)
+    def _begins_a_word(self, beginning: str) -> bool:
+        place = bisect_left(self.in_order, beginning)
+        return place < len(self.in_order) and self.in_order[place].startswith(beginning)
+
+    def _repeats(self, value: str, best: list[float]) -> Iterator[Offer]:
+        """A unit that is no repeat itself, two or more times. It costs the unit once, and the number of times.
+
+        That number weighs less as it grows, so a beginning that an earlier one has caught up with is dropped for good.
+        """
+        unit_bits, beginnings = {}, {}
+        for end, runs in enumerate(_squares(value), 1):
+            offers = [(inf, ("repeat", 0, end))]
+            for run_start, period in runs:
+                key, leading = (run_start, period, end % period), []
+                for start in (*beginnings.get(key, ()), end - 2 * period):
+                    bits = best[start] + log2((end - start) // period)
+                    if not leading or bits < leading[-1][0]:
+                        leading.append((bits, start))
+                if key not in beginnings:
+                    unit_bits[key] = self.cheapest(value[end - period : end])[0]
+                beginnings[key] = [start for _, start in leading]
+                offers.append((leading[-1][0] + unit_bits[key], ("repeat", leading[-1][1], end)))
+            yield min(offers)
+
+
+def _squares(value: str) -> list[list[tuple[int, int]]]:
+    """For each character, the (start, period) of every run in which it ends a unit written twice.
+
+    Such a run holds two neighbouring multiples of its period, so only those places are compared and extended.
+    """
+    ending, farthest = [[] for _ in value], [(0, 1)] * len(value)
+    found = set()
+    for period in range(1, len(value) // 2 + 1):
+        end = 0
+        for anchor in range(0, len(value) - period, period):
+            known_end, known_period = farthest[anchor]
+            is_known = anchor + period < end or (anchor + period < known_end and period % known_period == 0)
+            if is_known or value[anchor] != value[anchor + period]:
+                continue
+            start, end = anchor, anchor + period
+            while start and value[start - 1] == value[start - 1 + period]:
+                start -= 1
             while end < len(value) and value[end] == value[end - period]:
                 end += 1
-            period_ends[period] = end
-            if (times := (end - start) // period) > 1:
-                unit = value[start : start + period]
-                if unit not in unit_bits:
-                    unit_bits[unit] = self.cheapest(unit)[0]
-                yield "repeat", start + times * period, unit_bits[unit] + log2(times)
-                if end - start >= 2 * _LONGEST_UNIT:
-                    return  # any longer unit is only this one repeated
+            if end - start >= 2 * period and (start, end) not in found:
+                found.add((start, end))
+                farthest[start:end] = [max(known, (end, period)) for known in farthest[start:end]]
+                for runs in ending[start + 2 * period - 1 : end]:
+                    runs.append((start, period))
+    return ending
+
+
+def _forced(value: str, best: list[float]) -> Iterator[Offer]:
+    bits, since = inf, 0
+    for place, character in enumerate(value):
+        bits, since = min((bits, since), (best[place], place))
+        bits += character_bits(character)
+        yield bits, (BRUTE_FORCE, since, place + 1)
 
 
 def _case_bits(written: str) -> int:
@@ -136,15 +169,18 @@ def _dates(value: str, start: int) -> Iterator[tuple[str, int, float]]:
                 yield "date", found.end(), bits if found[0].isdigit() else bits + 2
 
 
-def _walks(value: str, start: int) -> Iterator[tuple[str, int, float]]:
-    if not (key := _KEYS.get(value[start])):
-        return
-    bits, heading = log2(len(_KEYS)), None
-    for place in range(start + 1, min(start + _LONGEST_WALK, len(value))):
-        before, key = key, _KEYS.get(value[place])
-        if not key or (move := (key[0] - before[0], key[1] - before[1])) not in _KEY_MOVES:
-            return
-        bits += (_STRAIGHT_STEP_BITS if move == heading else log2(len(_KEY_MOVES))) + (key[2] != before[2])
+def _walks(value: str, best: list[float]) -> Iterator[Offer]:
+    """Three or more neighbouring keys. Going straight on is cheap; a turn, and a change of the shift key, cost more."""
+    bits, since, of_two_keys, key, heading = inf, 0, inf, None, None
+    for place, character in enumerate(value):
+        before, key = key, _KEYS.get(character)
+        move = (key[0] - before[0], key[1] - before[1]) if key and before else None
+        if move in _KEY_MOVES:
+            turn, shift = log2(len(_KEY_MOVES)), key[2] != before[2]
+            bits, since = min((bits, since), (of_two_keys, place - 2))
+            bits += (_STRAIGHT_STEP_BITS if move == heading else turn) + shift
+            of_two_keys = best[place - 1] + log2(len(_KEYS)) + turn + shift
+        else:
+            bits = of_two_keys = inf
         heading = move
-        if place - start >= 2:
-            yield "keyboard", place + 1, bits
+        yield bits, ("keyboard", since, place + 1)

@@ -41,9 +41,10 @@ _RECIPE = pa.schema({"name": pa.string(), "given": pa.float64()})
 class Mix:
     """A plan of which words are read when.
 
-    ``documents`` has a row per input row: ``doc_id``, ``source``, ``size``, ``source_size``, its source's ``target``
-    and the words ``taken``, repeats counted. ``pieces`` has a row per stretch of a document within a block: the
-    block's ``slot``, the ``position`` in it, ``identity``, ``source``, ``epoch``, ``first_word`` and ``words``.
+    ``documents`` has a row per input row: ``doc_id``, ``source``, ``size``, ``source_size``, its source's ``target``,
+    the words ``taken``, repeats counted, and the sorted ``slots`` in which they are read. ``pieces`` has a row per
+    stretch of a document within a block: the block's ``slot``, the ``position`` in it, ``identity``, ``source``,
+    ``epoch``, ``first_word`` and ``words``.
     """
 
     documents: DataFrame
@@ -98,8 +99,9 @@ def mix_sources(
     pieces = pieces.join(_schedule(pieces, max_epochs, seed), ["source_no", "block"])
 
     place = ["source_no", "offset", "size"]
-    documents = laid.join(summarise(pieces, place, "sum(words) AS taken"), place, "left").selectExpr(
-        "identity.doc_id", "source", "size", "source_size", "target", "coalesce(taken, 0) AS taken"
+    read = summarise(pieces, place, "sum(words) AS taken", "sort_array(collect_list(slot)) AS slots")
+    documents = laid.join(read, place, "left").fillna(0, "taken").selectExpr(
+        "identity.doc_id", "source", "size", "source_size", "target", "taken", "coalesce(slots, array()) AS slots"
     )
     return Mix(documents, pieces.select("slot", "position", "identity", "source", "epoch", "first_word", "words"))
 

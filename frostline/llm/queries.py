@@ -20,7 +20,7 @@ from frostline.llm.licences import builtin_catalogue, scan_licences
 from frostline.llm.mixing import mix_sources, repeating_weights
 from frostline.llm.periodic_runs import find_runs
 from frostline.llm.personal_data import GENERALISED, REMOVED, SHAPES, find_personal_data
-from frostline.llm.secret_scan import SHAPED_KINDS, scan_secrets
+from frostline.llm.secret_scan import SHAPED_KINDS, frequent_words, scan_secrets
 from frostline.llm.simhash import group_near_duplicates
 from frostline.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
 from frostline.operators.rows import union_all
@@ -110,7 +110,8 @@ def _finding_report(shaped_kinds: Sequence[str], other_kinds: Sequence[str]) ->
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its secrets counted by kind, and listed as ``kind:start:end``."""
-    return scan_secrets(read_table(spark, data_dir, "documents")).selectExpr(
+    docs = read_table(spark, data_dir, "documents")
+    return scan_secrets(docs, words=frequent_words(docs)).selectExpr(
         "doc_id", *_finding_report(SHAPED_KINDS, ["password"]), "array_max(findings.guess_bits) AS max_guess_bits"
     )
 
@@ -129,9 +130,19 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document go into a mix as large as the corpus, by ``SOURCE_WEIGHTS``."""
+    """How many words of each document go into a mix as large as the corpus, by ``SOURCE_WEIGHTS``, and when."""
     mix = mix_sources(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS, share=1.0, max_epochs=3)
-    return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
+    return mix.documents.selectExpr(
+        "doc_id",
+        "size",
+        "source_size",
+        "target",
+        "taken",
+        "source",
+        "array_min(slots) AS first_slot",
+        "array_max(slots) AS last_slot",
+        "sha2(array_join(CAST(slots AS array<string>), ','), 256) AS slots_sha256",
+    )
 
 
 def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Three shapes always count: ``assign``, a plain value of six or more characters assigned to a credential's name;
 ``access``, a cloud access key id; and ``hex``, 24 or more hexadecimal digits. Looser contexts, such as a password in a
-URL or in a sentence, mostly hold placeholders. A value there is a ``password`` only if its guess cost is high enough.
+URL or in a sentence, mostly hold placeholders. A value there is a ``password`` only if its guess cost is high enough,
+and if it is no variable, file path or few words of prose.
 
 Null and empty texts have no findings, and long ones are read whole. Findings may overlap, and are ordered by start and
 then by kind. Each row is scanned on its own, so null ids and repeated rows pass as they are. An empty table gives an
@@ -19,6 +20,7 @@ from pyspark.sql.functions import arrow_udf
 
 from frostline.llm.guess_cost import COMMON_WORDS, Guesser
 from frostline.llm.text import decoded
+from frostline.operators.rows import summarise
 
 SHAPED_KINDS = ("assign", "access", "hex")
 KINDS = (*SHAPED_KINDS, "password")
@@ -35,7 +37,8 @@ _CONTEXT = re.compile(
     re.I | re.A | re.X,
 )
 _REFERENCE = re.compile(r"\$\{?[A-Z_][A-Z0-9_]*\}?|\$\{.*\}|\{\{.*|<.*>|%\(?\w+\)?[s%]|[a-z_.]+[(\[].*")
-_PROSE = re.compile(r"[^\W\d_]+[.!?:)]*")
+_PATH = re.compile(r"(?:~|\.{0,2})(?:/[a-z._-][a-z0-9._-]*)+/?")
+_PROSE = re.compile(r"[^\W\d_]+(?:[ -][^\W\d_]+){0,2}[.!?:)]*")
 
 # Every finding holds one of these. Arrow looks for them in linear time, which spares most texts the patterns above.
 _CLUE = f"(?i:{_NAME}|bearer )|://[^\\s/:@]*:|{'|'.join(shape.pattern for shape in _SHAPES.values())}"
@@ -54,6 +57,16 @@ _FINDINGS = pa.list_(
 )
 
 
+def frequent_words(docs: DataFrame, count: int = 20_000) -> list[str]:
+    """The ``words`` of an attacker who has read the corpus: the common ones, and then its ``count`` most frequent.
+
+    A word counts once for each row of ``docs`` (``text``) that has it, and ties go by spelling.
+    """
+    found = docs.selectExpr("explode(array_distinct(regexp_extract_all(lower(text), '[a-z]{3,}', 0))) AS word")
+    ranked = summarise(found, ["word"], "-count(*) AS rarity").orderBy("rarity", "word").limit(count)
+    return [*COMMON_WORDS, *(row.word for row in ranked.collect())]
+
+
 def scan_secrets(docs: DataFrame, min_bits: float = 12.0, words: Iterable[str] = COMMON_WORDS) -> DataFrame:
     """For each row of ``docs`` (``doc_id``, ``text``), its ``findings``. Other columns are ignored. Nothing shuffles.
 
@@ -104,8 +117,8 @@ def find_secrets(text: str, guesser: Guesser, min_bits: float) -> list[Finding]:
         findings += [(kind, *found.span(), None, None) for found in shape.finditer(text)]
     for found in _CONTEXT.finditer(text):
         value, span = found[found.lastindex], found.span(found.lastindex)
-        is_prose = found.lastgroup and _PROSE.fullmatch(value) and value[1:] == value[1:].lower()
-        if span not in assigned and not is_prose and not _REFERENCE.fullmatch(value):
+        is_prose = (found.lastgroup or " " in value) and _PROSE.fullmatch(value) and value[1:] == value[1:].lower()
+        if span not in assigned and not (is_prose or _REFERENCE.fullmatch(value) or _PATH.fullmatch(value)):
             if (finding := rated("password", *span))[3] >= min_bits:
                 findings.append(finding)
     return sorted(findings, key=lambda finding: (finding[1], KINDS.index(finding[0])))

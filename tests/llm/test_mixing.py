@@ -124,3 +124,11 @@ def test_a_negative_weight_is_refused(docs):
 
 def test_an_empty_table_gives_an_empty_mix(docs):
     assert mix_sources(docs(), WEIGHTS).documents.isEmpty()
+
+
+def test_slots_equal_a_plain_van_der_corput_schedule(docs):
+    rows = docs([(number, "word " * 4, "en", "abc"[number % 3]) for number in range(48)])
+    mix = mix_sources(rows, repeating_weights(5, 2, 1), block_words=4)
+    scheduled = {slot: row.source for row in mix.documents.collect() for slot in row.slots}
+    by_point = sorted(range(48), key=lambda slot: int(f"{slot:08b}"[::-1], 2))
+    assert scheduled == dict(zip(by_point, "a" * 30 + "b" * 12 + "c" * 6))

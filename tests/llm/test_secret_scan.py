@@ -1,12 +1,16 @@
 """Every password, key and token here is made up for the tests."""
 
+import random
 from functools import cache
+from itertools import pairwise
+from math import log2
 
 import pytest
 from hypothesis import given, settings, strategies
 
-from frostline.llm.guess_cost import SEGMENT_BITS, Guesser, character_bits
-from frostline.llm.secret_scan import find_secrets, redact_secrets, scan_secrets
+from frostline.llm import guess_cost
+from frostline.llm.guess_cost import COMMON_WORDS, SEGMENT_BITS, Guesser, character_bits
+from frostline.llm.secret_scan import find_secrets, frequent_words, redact_secrets, scan_secrets
 from frostline.runtime import checkpoint
 from tests.building import values
 from tests.llm.building import assert_clashes_kept, with_clashes
@@ -33,20 +37,54 @@ def test_each_pattern_is_recognised(value, patterns):
     assert [pattern for pattern, _, _ in Guesser().cheapest(value)[1]] == patterns
 
 
-@settings(deadline=None)
-@given(strategies.lists(FRAGMENTS, max_size=6).map("".join))
-def test_the_cost_is_the_least_of_all_segmentations(value):
-    known = list(Guesser().patterns(value))
+def costs_as_one_segment(piece):
+    """Every reading of a piece, each worked out on its own."""
+    yield sum(map(character_bits, piece))
+    lower = piece.lower()
+    case = 0 if piece == lower else 1 if piece in (piece.upper(), piece.capitalize()) else len(piece)
+    for word, disguise in ((lower, 0), (lower.translate(str.maketrans("4@31!05$7", "aaeiiosst")), 3)):
+        listed = [(each, backwards) for backwards, each in enumerate((word, word[::-1])) if each in COMMON_WORDS]
+        ranks = [log2(COMMON_WORDS.index(each) + 1) + backwards for each, backwards in listed]
+        yield from (rank + disguise + case for rank in ranks[:1])
+    yield from (bits + 2 * (not piece.isdigit()) for form, bits in guess_cost._DATES if form.fullmatch(piece))
+    if (period := (piece * 2).index(piece, 1)) < len(piece):
+        yield least_cost(piece[:period]) + log2(len(piece) // period)
+    keys = [guess_cost._KEYS.get(character) for character in piece]
+    if len(keys) > 2 and all(keys):
+        moves = [(to[0] - at[0], to[1] - at[1]) for at, to in pairwise(keys)]
+        if set(moves) <= guess_cost._KEY_MOVES:
+            steps = sum(0.5 if move == last else log2(6) for last, move in pairwise([None, *moves]))
+            yield log2(len(guess_cost._KEYS)) + steps + sum(at[2] != to[2] for at, to in pairwise(keys))
+
+
+@cache
+def least_cost(value):
+    cuts = range(1, len(value) + 1)
+    return min((SEGMENT_BITS + min(costs_as_one_segment(value[:n])) + least_cost(value[n:]) for n in cuts), default=0)
+
+
+@pytest.mark.parametrize("length", [16, 17, 100])
+def test_a_unit_of_any_length_is_paid_for_once(length):
+    unit = "".join(random.Random(length).choices("bgjpxz%", k=length))
+    assert Guesser().cheapest(unit * 4)[0] == pytest.approx(Guesser().cheapest(unit)[0] + SEGMENT_BITS + 2)
 
-    @cache
-    def least_from(start):
-        if start == len(value):
-            return 0
-        forced = [(None, end, sum(map(character_bits, value[start:end]))) for end in range(start + 1, len(value) + 1)]
-        return min(SEGMENT_BITS + bits + least_from(end) for _, end, bits in known[start] + forced)
 
+def test_a_walk_of_any_length_is_one_segment():
+    assert Guesser().cheapest("1234567890poiuytrewqasdfghjkl.,mnbvcxz")[1] == [("keyboard", 0, 38)]
+
+
+def test_the_words_of_the_corpus_are_cheap_to_guess(docs):
+    rows = docs([(1, "pwd='Kennwort' pwd='Xqzhvbtr'"), (2, "das Kennwort"), (3, "das kennwort das"), (4, None)])
+    words = frequent_words(rows, 2)
+    assert words[-2:] == ["kennwort", "das"]
+    assert [len(scan_secrets(rows, words=known).first().findings) for known in (COMMON_WORDS, words)] == [2, 1]
+
+
+@settings(deadline=None, max_examples=300)
+@given(strategies.lists(FRAGMENTS, max_size=6).map("".join))
+def test_the_cost_is_the_least_of_all_segmentations(value):
     bits, segments = Guesser().cheapest(value)
-    assert bits == pytest.approx(least_from(0))
+    assert bits == pytest.approx(least_cost(value))
     assert "".join(value[start:end] for _, start, end in segments) == value
 
 
@@ -62,6 +100,8 @@ def test_the_cost_is_the_least_of_all_segmentations(value):
         ("db://app:r8Vk2pQ@db.test, db://app:password@db.test", [("password", "r8Vk2pQ")]),
         ("My password is Tr0ub4dor3. The password is forgotten.", [("password", "Tr0ub4dor3")]),
         ("pwd=${DB_PASSWORD} pwd='********' pwd=\"changeme\" pwd=input()", []),
+        ('the secret is well-known, secret: "see documentation", pwd: /home/user/project', []),
+        ("passphrase = 'lamp otter brick violet'", [("password", "lamp otter brick violet")]),
     ],
 )
 def test_shapes_always_count_and_loose_contexts_only_if_hard_to_guess(text, expected):
