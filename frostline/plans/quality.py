@@ -107,7 +107,8 @@ def journal_findings(
         tallies = checkpoint(tallies_of(found))
         return results.station_results(found, tallies, layers.stations if stations is None else stations)
 
-    stamped = union_all(map(of_stations, dict.fromkeys(finding.stations for finding in findings))).selectExpr(
+    scopes = dict.fromkeys(finding.stations for finding in findings)
+    stamped = union_all(concurrently(layers.spark, (partial(of_stations, scope) for scope in scopes))).selectExpr(
         "*", f"{transform_run_id or 'NULL'} AS transform_run_id", f"{literal(layers.now)} AS checked_at"
     )
     highest_id = warehouse.highest(tables.CHECK_RESULTS, "result_id")
