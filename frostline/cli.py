@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from frostline.layers import LandedLayers, Layers
 from frostline.operators import operations, reports
+from frostline.plans.backlog import Backlog
 from frostline.plans.daily import run_daily
 from frostline.plans.evaluate import evaluate_models
 from frostline.plans.forecast import issue_forecasts
@@ -85,7 +86,11 @@ def _check(layers: Layers, warehouse: Warehouse, options: argparse.Namespace) ->
     rules = rules_named(options.rule) if options.rule else ALL_RULES
     result = check_quality(as_built(layers, warehouse), warehouse, rules)
     result.by_rule().drop("sample_rows").show(options.rows, truncate=False)
-    return result.by_station().where("blocking").isEmpty()
+    blocked = result.by_station().where("blocking")
+    if blocked.isEmpty():
+        return True
+    Backlog(warehouse).reopen(blocked)  # or a transform that sees only their last days would release them
+    return False
 
 
 def _trusted_days(layers: Layers, warehouse: Warehouse) -> DataFrame:

@@ -15,6 +15,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
+from frostline.functions.literals import literal
 from frostline.models import params
 from frostline.operators import (
     decisions,
@@ -50,7 +51,7 @@ class Layers:
         self.settings = settings
         self._given: dict[str, DataFrame] = {}
 
-    def using(self, **relations: DataFrame) -> Self:
+    def using(self, **relations: DataFrame | str) -> Self:
         """The same layers with some relations given, and all others read or derived anew."""
         unknown = [name for name in relations if not isinstance(getattr(type(self), name, None), cached_property)]
         if unknown:
@@ -235,6 +236,11 @@ class Layers:
         """The stations that are expected to have data."""
         return self.station_listings.selectExpr("station_id").distinct()
 
+    @cached_property
+    def expected_from(self) -> str:
+        """SQL over the facts for the first date that a station is expected to have among them."""
+        return literal(self.settings.history_start)
+
     @cached_property
     def station_dim(self) -> DataFrame:
         return dimensions.station_versions(self.station_listings)

@@ -201,12 +201,12 @@ def unknown_station_keys(facts: DataFrame, station_dim: DataFrame) -> DataFrame:
     return marked.where("is_unknown").selectExpr("version_id", *DAY_KEY, "station_key")
 
 
-def date_gaps(facts: DataFrame, settings: Settings) -> DataFrame:
-    """The runs of dates without an open version, from the start of history to each station's last date."""
-    start = literal(settings.history_start)
-    present = open_versions(facts).where(f"obs_date >= {start}").selectExpr(*DAY_KEY).distinct()
+def date_gaps(facts: DataFrame, settings: Settings, since: str = "NULL") -> DataFrame:
+    """The runs of dates without an open version, from the start of history or ``since`` to each station's last date."""
+    start = f"greatest({literal(settings.history_start)}, {since}) AS start"
+    present = open_versions(facts).selectExpr(*DAY_KEY, start).where("obs_date >= start").distinct()
     return (
-        present.selectExpr("*", f"coalesce(lag(obs_date) OVER ({STATION_SERIES}) + 1, {start}) AS gap_from")
+        present.selectExpr("*", f"coalesce(lag(obs_date) OVER ({STATION_SERIES}) + 1, start) AS gap_from")
         .where("gap_from < obs_date")
         .selectExpr("station_id", "gap_from", "obs_date - 1 AS gap_to", "datediff(obs_date, gap_from) AS days")
     )

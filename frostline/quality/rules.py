@@ -174,7 +174,7 @@ FACT_RULES = (
         "warning",
         "completeness",
         tables.DAILY_FACTS,
-        lambda of: checks.date_gaps(of.daily_facts, of.settings),
+        lambda of: checks.date_gaps(of.daily_facts, of.settings, of.expected_from),
         weight="days",
     ),
     Rule(

@@ -3,20 +3,28 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import broadcast
 
+from frostline.functions.literals import literals
 from frostline.operators.placement import few_enough_to_broadcast
 from frostline.runtime import checkpoint
 
+_LISTED_STATIONS = 1000
+
 
 class Keys:
     """The distinct values that ``rows`` have in some ``columns``, computed once. False if there are none.
 
-    The keys stay on the cluster. If they are few they are broadcast, and the rows compared with them don't move.
+    The keys stay on the cluster. If they are few they are broadcast, and the rows compared with them don't move. A few
+    stations even become a plain filter, with which Parquet skips the pages of all others.
     """
 
     def __init__(self, rows: DataFrame, *columns: str) -> None:
         self.rows = checkpoint(rows.selectExpr(*columns).distinct())
-        self.count = self.rows.count()
-        self._joined = broadcast(self.rows) if few_enough_to_broadcast(self.count) else self.rows.hint("merge")
+        first = self.rows.selectExpr(f"string({self.rows.columns[0]})").take(_LISTED_STATIONS + 1)
+        self.count = len(first) if len(first) <= _LISTED_STATIONS else self.rows.count()
+        self._side = broadcast(self.rows) if few_enough_to_broadcast(self.count) else self.rows.hint("merge")
+        self._is_listed = None
+        if self.rows.columns == ["station_id"] and 0 < self.count <= _LISTED_STATIONS and (None,) not in first:
+            self._is_listed = f"station_id IN ({literals(sorted(station for (station,) in first))})"
         self._values: dict[str, set] = {}
 
     def __bool__(self) -> bool:
@@ -24,14 +32,31 @@ class Keys:
 
     def among(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` that have one of the keys."""
-        return rows.join(self._joined, self.rows.columns, "left_semi") if self else rows.limit(0)
+        if self._is_listed:
+            return rows.where(self._is_listed)
+        return rows.join(self._side, self.rows.columns, "left_semi") if self else rows.limit(0)
 
     def outside(self, rows: DataFrame) -> DataFrame:
         """All other ``rows``."""
-        return rows.join(self._joined, self.rows.columns, "left_anti") if self else rows
+        if self._is_listed:
+            return rows.where(f"({self._is_listed}) IS NOT TRUE")
+        return rows.join(self._side, self.rows.columns, "left_anti") if self else rows
+
+    def joined(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` of the keys' stations, each with the other columns of its station's key."""
+        return rows.join(self._side, "station_id")
 
     def values(self, expression: str) -> set:
         """The distinct values of an expression over the keys, which must have few."""
         if self and expression not in self._values:
             self._values[expression] = set(self.rows.selectExpr(f"collect_set({expression})").first()[0])
         return self._values.get(expression, set())
+
+
+class Tails(Keys):
+    """The ends of some stations' series: one row per station, from its date ``since`` on, or ``whole`` without one."""
+
+    def __init__(self, starts: DataFrame) -> None:
+        super().__init__(starts, *starts.columns)
+        self.stations = self.rows.select("station_id")
+        self.whole = Keys(self.rows.where("since IS NULL"), "station_id") if self else self

@@ -21,7 +21,7 @@ from frostline.functions.literals import literals
 from frostline.operators.rows import differing_rows, summarise
 from frostline.settings import Layout
 from frostline.sources import files, tables
-from frostline.sources.keys import Keys
+from frostline.sources.keys import Keys, Tails
 from frostline.sources.snapshot import Snapshot
 from frostline.sources.tables import Table
 
@@ -97,14 +97,20 @@ class Warehouse:
         """The stored rows that have one of ``keys``. No other part is opened."""
         return keys.among(self.read_parts(table, keys))
 
-    def read_onwards(self, table: Table, starts: Keys, since: str) -> DataFrame:
-        """The parts that hold the stations of ``starts``, from the period of their column ``since`` on."""
+    def read_onwards(self, table: Table, starts: Keys) -> DataFrame:
+        """The rows of those stations of ``starts`` that have a date ``since``, from then on, with their start."""
         layout = self.layout_of(table)
-        firsts = sorted(starts.values(table.partition.part(layout, since)), reverse=True)
+        firsts = sorted(starts.values(f"nvl2(since, {table.partition.part(layout, 'since')}, NULL)"), reverse=True)
         first_of_bucket = {part % layout.station_buckets: part for part in firsts}
         stored = self._live_parts(table).items()
         paths = [path for part, path in stored if part >= first_of_bucket.get(part % layout.station_buckets, part + 1)]
-        return files.read_parquet(self.spark, table, paths)
+        return starts.joined(files.read_parquet(self.spark, table, paths)).where(f"{table.partition.time} >= since")
+
+    def read_tails(self, table: Table, tails: Tails) -> DataFrame:
+        """The same, and all rows of the other stations of ``tails``. A table without periods is read by station."""
+        if not table.partition.time:
+            return tails.joined(self.read_parts(table, tails))
+        return self.read_onwards(table, tails).union(tails.joined(self.read_keys(table, tails.whole)))
 
     def empty(self, table: Table) -> DataFrame:
         """No rows, in the table's schema."""
@@ -218,9 +224,9 @@ class Warehouse:
 
     def _live_parts(self, table: Table) -> dict[int, str]:
         """The last folder of each part."""
-        live = set(self._live_writes(table))
-        written = (path.rpartition("/part=") for path in files.matching(self.spark, f"{self._home(table)}/*/part=*"))
-        return {int(part): f"{folder}/part={part}" for folder, _, part in written if folder in live}
+        live = ",".join(folder.rpartition("/")[2] for folder in self._live_writes(table))
+        written = files.matching(self.spark, f"{self._home(table)}/{{{live}}}/part=*") if live else ()
+        return {int(path.rpartition("=")[2]): path for path in written}
 
     def _live_folders(self, table: Table, parts: Collection[int] | None = None) -> list[str]:
         if not table.partition:
@@ -255,7 +261,8 @@ class Warehouse:
         for part in replaced:
             files.make_folder(self.spark, f"{folder}/part={part}")
         observation = Observation()
-        writer = rows.observe(observation, expr("count(*) AS row_count")).write.mode("append")
+        rows = rows.observe(observation, expr("count(*) AS row_count"))
+        writer = (rows.sortWithinPartitions("part", "station_id") if table.partition else rows).write.mode("append")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(folder, partitionBy="part" if table.partition else None)
         return Written(self.spark, table, folder, observation)
