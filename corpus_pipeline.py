@@ -37,7 +37,10 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training stream: pieces of text, to be read by ``slot`` and ``position``. Null and blank texts give none."""
+    """The training stream: pieces of text, to be read by ``slot`` and ``position``.
+
+    Null and blank texts give none. Of the other columns, only ``doc_id`` and ``source`` are kept.
+    """
     return mix_sources(docs, SOURCE_WEIGHTS, share=1.0, max_epochs=3).texts(docs)
 
 
