@@ -22,6 +22,7 @@ def build_session(master: str | None = None, options: dict[str, str] | None = No
     """A session with the recommended settings. The library also works on a session made elsewhere."""
     recommended = {
         "spark.ui.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
