@@ -20,13 +20,14 @@ from pyspark.sql.functions import arrow_udf
 
 from frostline.llm.guess_cost import COMMON_WORDS, Guesser
 from frostline.llm.text import decoded
-from frostline.operators.rows import summarise
+from frostline.operators.rows import summarise, top_per_key
 
 SHAPED_KINDS = ("assign", "access", "hex")
 KINDS = (*SHAPED_KINDS, "password")
 
 _ASSIGN = re.compile(r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""")
 _SHORTEST_ASSIGNED = 6
+_RANKING_TASKS = 8
 _SHAPES = {"access": re.compile("AKIA[A-Z0-9]{16,}"), "hex": re.compile("[0-9a-f]{24,}")}
 
 _NAME = "(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|(?:api|access|auth|private|secret)[_-]?key)"
@@ -63,8 +64,9 @@ def frequent_words(docs: DataFrame, count: int = 20_000) -> list[str]:
     A word counts once for each row of ``docs`` (``text``) that has it, and ties go by spelling.
     """
     found = docs.selectExpr("explode(array_distinct(regexp_extract_all(lower(text), '[a-z]{3,}', 0))) AS word")
-    ranked = summarise(found, ["word"], "-count(*) AS rarity").orderBy("rarity", "word").limit(count)
-    return [*COMMON_WORDS, *(row.word for row in ranked.collect())]
+    counted = summarise(found, ["word"], "-count(*) AS rarity")
+    leading = top_per_key(counted, [f"pmod(xxhash64(word), {_RANKING_TASKS})"], "rarity, word", count, "place")
+    return [*COMMON_WORDS, *(row.word for row in leading.orderBy("rarity", "word").take(count))]
 
 
 def scan_secrets(docs: DataFrame, min_bits: float = 12.0, words: Iterable[str] = COMMON_WORDS) -> DataFrame:
