@@ -51,35 +51,38 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame
 
 def with_previous(rows: DataFrame, keys: Sequence[str], time: str, tie: str, carried: Sequence[str]) -> DataFrame:
     """Add ``previous``: a struct of the ``carried`` columns of the key's row before, by ``time`` and then ``tie``."""
-    return _with_neighbour(rows, keys, time, tie, carried, name="previous", step="lag", edge="max_by")
+    return _with_neighbour(rows, keys, time, tie, carried, name="previous", direction="ASC")
 
 
 def with_following(rows: DataFrame, keys: Sequence[str], time: str, tie: str, carried: Sequence[str]) -> DataFrame:
     """Add ``following``: a struct of the ``carried`` columns of the key's next row, by ``time`` and then ``tie``."""
-    return _with_neighbour(rows, keys, time, tie, carried, name="following", step="lead", edge="min_by")
+    return _with_neighbour(rows, keys, time, tie, carried, name="following", direction="DESC")
 
 
 def _with_neighbour(
-    rows: DataFrame, keys: Sequence[str], time: str, tie: str, carried: Sequence[str], name: str, step: str, edge: str
+    rows: DataFrame, keys: Sequence[str], time: str, tie: str, carried: Sequence[str], name: str, direction: str
 ) -> DataFrame:
-    """``lag`` or ``lead`` without sorting a whole key in one task.
+    """``lag`` in one scan, without sorting a whole key, or a burst of its rows, in one task.
 
-    ``time`` is a timestamp or an ascending id. Rows look for their neighbour within their stretch: their minute, or
-    their range of ids. The row at the edge of a stretch takes it from a second table that has one row per stretch.
+    ``tie`` is an id, and ``time`` a timestamp or that same id. Rows look for their neighbour in ever wider stretches: a
+    range of ids at one instant, a minute, and the whole key. Only the first row of a stretch finds none, so only it
+    goes on to the wider one, where it stands in for the stretch's last row. All others stay in their narrowest stretch.
     """
-    by_key, value = ", ".join(keys), f"struct({', '.join(carried)})"
-    is_id = dict(rows.dtypes)[time] != "timestamp"
-    stretch = f"{time} DIV {_IDS_PER_STRETCH}" if is_id else f"unix_seconds({time}) DIV 60"
-    stretched = rows.selectExpr("*", f"{stretch} AS _stretch")
-    edges = summarise(stretched, [*keys, "_stretch"], f"{edge}({value}, struct({time}, {tie})) AS _edge").selectExpr(
-        *keys, "_stretch", f"{step}(_edge) OVER (PARTITION BY {by_key} ORDER BY _stretch) AS _across"
-    )
-    within = f"{step}({value}) OVER (PARTITION BY {by_key}, _stretch ORDER BY {time}, {tie})"
-    return (
-        stretched.join(edges.where("_across IS NOT NULL"), [*keys, "_stretch"], "left")
-        .selectExpr("*", f"coalesce({within}, _across) AS {name}")
-        .drop("_stretch", "_across")
-    )
+    id_range = f"{tie} DIV {_IDS_PER_STRETCH}"
+    is_timed = dict(rows.dtypes)[time] == "timestamp"
+    stretches = [[time, id_range], [f"unix_seconds({time}) DIV 60"], []] if is_timed else [[id_range], []]
+    order = ", ".join(f"{column} {direction}" for column in dict.fromkeys([time, tie]))
+    settled_in = f"if({name} IS NULL, NULL, struct({', '.join(stretches[0])}))"
+    value = f"struct({', '.join(carried)})"
+    paired = rows.selectExpr("*", f"{value} AS _last", f"if(false, {value}, NULL) AS {name}")
+    for stretch in stretches:
+        window = f"PARTITION BY {', '.join([*keys, *stretch, settled_in])} ORDER BY {order}"
+        paired = paired.selectExpr(
+            f"* EXCEPT (_last, {name})",
+            f"last(_last) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS _last",
+            f"coalesce({name}, lag(_last) OVER ({window})) AS {name}",
+        )
+    return paired.drop("_last")
 
 
 def with_numbers(rows: DataFrame, keys: Sequence[str], id_column: str, name: str) -> DataFrame:

@@ -1,9 +1,11 @@
 import random
+from collections import Counter
 from datetime import timedelta
 from itertools import groupby
 
 import pytest
 
+from frostline.operators import rows as row_operators
 from frostline.operators.rows import top_per_key, with_following, with_ids, with_numbers, with_previous
 from frostline.sources import tables
 from tests.building import NOW, values
@@ -24,7 +26,9 @@ def listings():
     ]
 
 
-def test_neighbours_equal_those_of_a_full_sort(frame, listings):
+@pytest.mark.parametrize("ids_per_stretch", [1, 40, 1 << 20])
+def test_neighbours_equal_those_of_a_full_sort(frame, listings, monkeypatch, ids_per_stretch):
+    monkeypatch.setattr(row_operators, "_IDS_PER_STRETCH", ids_per_stretch)
     expected = {}
     in_order = sorted(listings, key=lambda row: (row["station_id"], row["listed_at"], row["listing_id"]))
     for _, rows in groupby(in_order, lambda row: row["station_id"]):
@@ -39,6 +43,20 @@ def test_neighbours_equal_those_of_a_full_sort(frame, listings):
     assert dict(enumerate(values(rows, "previous", "following", by="listing_id"))) == expected
 
 
+@pytest.mark.parametrize("time", ["seen_at", "id"])
+def test_a_burst_of_one_key_within_a_minute_is_spread_over_the_tasks(spark, monkeypatch, time):
+    monkeypatch.setattr(row_operators, "_IDS_PER_STRETCH", 100)
+    burst = spark.range(20_000).selectExpr("id", "'busy' AS key", "timestamp_seconds(id DIV 7050) AS seen_at")
+    paired = with_previous(burst, ["key"], time, "id", ["id"])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = paired.selectExpr("id", "previous.id AS earlier", "spark_partition_id() AS task").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert [row.earlier for row in sorted(found)] == [None, *range(19_999)]
+    assert max(Counter(row.task for row in found).values()) < 5_000
+
+
 def test_top_rows_are_numbered_within_their_key(frame, listings):
     top = top_per_key(frame(tables.STATION_LISTINGS, listings), ["station_id"], "listing_id DESC", 2, "place")
     ids = {station: [row["listing_id"] for row in listings if row["station_id"] == station] for station in "ABC"}
