@@ -3,7 +3,8 @@
 Each benchmark item is cut into windows of ``window_words`` words; a shorter item is one window. A window is the set of
 its shingles, ordered from rarest to commonest over corpus and benchmark. A stretch of a document that holds the
 required number of them must hold one of the first ``size - required + 1``, so only that prefix is joined. Candidates
-that are too short, or leave no room around the shingle, are ruled out. The rest are verified on their words.
+that are too short, or leave no room around the shingle, are ruled out. The rest are verified on their words, and only
+then joined to their items, so a window that very many items share is searched for like any other.
 
 With a ``min_containment`` of 1, a window occurs where it is repeated word for word, and its prefix is one shingle.
 A lower one also finds edited copies: a window then occurs in every stretch of its own length, or whole shorter
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame
 
 from frostline.functions.literals import literal
 from frostline.llm.bloom import BloomFilter
+from frostline.llm.removal import without_documents
 from frostline.llm.text import IDENTITY, TEXT, lower_ascii
 from frostline.operators.placement import attach
 from frostline.operators.rows import computed_once, summarise, top_per_key
@@ -31,7 +33,9 @@ _SEPARATORS = "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).i
 _WORD = f"[^{_SEPARATORS}]+"
 _WORDS = f"regexp_extract_all({lower_ascii(TEXT)}, {literal(_WORD)}, 0) AS words"
 _STRETCH_WORDS = "least(size(wording), n_words)"
-_PREFIX_ROW_BYTES = "64 + 16 * (size(wording) + size(items)) + octet_length(concat_ws('', wording, items))"
+_WINDOW_ID = "unhex(sha2(array_join(wording, ' '), 256))"
+_PREFIX_ROW_BYTES = "64 + 16 * size(wording) + octet_length(concat_ws('', wording))"
+_ITEM_ROW_BYTES = "96 + octet_length(item)"
 
 
 def find_contamination(
@@ -45,11 +49,13 @@ def find_contamination(
     covered = "flatten(transform(occurrences, found -> sequence(found.start, found.end - 1)))"
     starts = "filter(hit, (word, place) -> NOT get(hit, place - 1) <=> word - 1)"
     ends = "filter(hit, (word, place) -> NOT get(hit, place + 1) <=> word + 1)"
+    found = checkpoint(_occurrences(docs, benchmark, window_words, shingle_words, min_containment))
+    items = _item_windows(benchmark, window_words).selectExpr(f"{_WINDOW_ID} AS window_id", "item").dropna().distinct()
     per_document = summarise(
-        _occurrences(docs, benchmark, window_words, shingle_words, min_containment),
+        attach(found, checkpoint(items), ["window_id"], spread="identity", row_bytes=_ITEM_ROW_BYTES),
         ["identity", "n_words"],
         "collect_set(occurrence) AS occurrences",
-        "array_sort(array_distinct(flatten(collect_set(items)))) AS item_ids",
+        "sort_array(collect_set(item)) AS item_ids",
     )
     return computed_once(per_document, "hit", f"sort_array(array_distinct({covered}))").selectExpr(
         "identity.doc_id",
@@ -66,10 +72,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of ``docs`` in which no window occurs, with all their columns. Clean repeated rows stay repeated."""
     found = _occurrences(docs, benchmark, window_words, shingle_words, min_containment)
-    contaminated = checkpoint(found.where("occurrence IS NOT NULL").select("identity").distinct())
-    rows = docs.selectExpr("struct(*) AS row", f"{IDENTITY} AS identity")
-    clean, suspect = BloomFilter.of(contaminated, "identity").split(rows, "identity")
-    return clean.select("row").union(suspect.join(contaminated, "identity", "left_anti").select("row")).select("row.*")
+    return without_documents(docs, found.where("occurrence IS NOT NULL"))
 
 
 def _occurrences(
@@ -80,7 +83,7 @@ def _occurrences(
         raise ValueError("a shingle must have between one word and as many as a window")
     if not 0 < min_containment <= 1:
         raise ValueError("the containment must be above 0 and at most 1")
-    windows = _windows(benchmark, window_words)
+    windows = checkpoint(_item_windows(benchmark, window_words).select("wording").distinct())
     width = f"least(size(wording), {shingle_words})"
     widths = sorted(windows.selectExpr(f"collect_set({width})").first()[0]) or [shingle_words]
     shingles = _document_shingles(docs, widths)
@@ -111,7 +114,7 @@ def _occurrences(
         "identity",
         "n_words",
         f"if(verified, named_struct('start', start, 'end', start + {_STRETCH_WORDS}), NULL) AS occurrence",
-        "if(verified, items, NULL) AS items",
+        f"if(verified, {_WINDOW_ID}, NULL) AS window_id",
     )
 
 
@@ -131,12 +134,11 @@ def _overlapping(stretch: str, width: str) -> tuple[str, str]:
     return starts, f"size(array_intersect({_spelled('wording', width)}, {_spelled(stretch, width)})) >= required"
 
 
-def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """Each distinct window as its ``wording``, with the ``items`` that have it."""
+def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
+    """The ``wording`` of each window of each ``item``."""
     items = benchmark.selectExpr("CAST(item_id AS string) AS item", _WORDS).where("size(words) > 0")
     firsts = items.selectExpr("*", f"explode(sequence(1, greatest(size(words) - {window_words - 1}, 1))) AS first")
-    cut = firsts.selectExpr("item", f"slice(words, first, {window_words}) AS wording")
-    return checkpoint(summarise(cut, ["wording"], "sort_array(collect_set(item)) AS items"))
+    return firsts.selectExpr("item", f"slice(words, first, {window_words}) AS wording")
 
 
 def _shingle(words: str, first: str, width: int) -> str:

@@ -123,6 +123,13 @@ def test_odd_rows_give_their_spans_and_items(docs, benchmark):
     ]
 
 
+def test_a_window_that_all_items_share_names_them_all(docs, benchmark):
+    items = benchmark((number, f"{TEN} own{number}") for number in range(3_000))
+    found = find_contamination(docs([(1, TEN), (2, f"{TEN.removeprefix('one')} own7"), (3, "clean")]), items)
+    expected = [(10, sorted(map(str, range(3_000)))), (10, ["7"]), (0, [])]
+    assert values(found, "n_hit", "item_ids", by="doc_id") == expected
+
+
 def test_only_contaminated_rows_go(docs, benchmark):
     kept = checkpoint(drop_contaminated(with_clashes(docs(ODD_ROWS)), benchmark(ODD_ITEMS)))
     assert values(kept, "doc_id") == [2, 3, 4, 5, 5, 6]
