@@ -34,6 +34,7 @@ _SOURCE_ROW_BYTES = "128 + coalesce(octet_length(source_key.name), 0)"
 _WORD = r"[^\x20\x09-\x0D]+"
 _WORD_AND_GAP = _WORD + r"[\x20\x09-\x0D]*"
 _DRAW_BITS = 40
+_COPIES_PER_BATCH = 1 << 16
 _RECIPE = pa.schema({"name": pa.string(), "given": pa.float64()})
 
 
@@ -88,10 +89,12 @@ def mix_sources(
     if share < 0 or max_epochs < 1 or block_words < 1:
         raise ValueError("the share can't be negative, and epochs and block size must be at least 1")
     size = f"CAST(regexp_count({TEXT}, {literal(_WORD)}) AS bigint) AS size"
-    sized = checkpoint(docs.selectExpr(f"{IDENTITY} AS identity", "CAST(source AS string) AS source", size))
+    sized = docs.selectExpr(f"{IDENTITY} AS identity", "CAST(source AS string) AS source", size)
+    sized = checkpoint(summarise(sized, sized.columns, "count(*) AS copies"))
     sources = _plan(sized, weights, share, max_epochs, block_words)
 
-    drawn = sized.selectExpr("*", _SOURCE_KEY, f"{_draw('identity', seed)} AS draw")
+    draw = f"if(copy_no = 0, {_draw('identity', seed)}, {_draw('identity, copy_no', seed)}) AS draw"
+    drawn = _numbered_copies(sized).selectExpr("identity", "source", "size", _SOURCE_KEY, draw)
     drawn = attach(drawn, sources, ["source_key"], spread="draw", row_bytes=_SOURCE_ROW_BYTES).drop("source_key")
     laid = with_offsets(drawn, "offset", "size", "source_no", "draw", 1 << _DRAW_BITS, ties="identity")
     laid = checkpoint(laid.drop("draw"))
@@ -139,6 +142,16 @@ def _draw(key: str, seed: int) -> str:
     return f"shiftrightunsigned(xxhash64({key}, {seed}), {64 - _DRAW_BITS})"
 
 
+def _numbered_copies(counted: DataFrame) -> DataFrame:
+    """Each row as often as it has ``copies``, with a ``copy_no``. Very many are first dealt out in batches."""
+    few = counted.where(f"copies <= {_COPIES_PER_BATCH}").selectExpr("*", "0L AS first")
+    many = counted.where(f"copies > {_COPIES_PER_BATCH}").selectExpr(
+        "*", f"explode(sequence(0L, copies - 1, {_COPIES_PER_BATCH}L)) AS first"
+    )
+    batches = few.union(many.repartition(shuffle_partitions(counted.sparkSession), "identity", "first"))
+    return batches.selectExpr("*", f"explode(sequence(first, least(first + {_COPIES_PER_BATCH}, copies) - 1)) copy_no")
+
+
 def _plan(sized: DataFrame, weights: Weights, share: float, max_epochs: int, block_words: int) -> DataFrame:
     """One row per source: its ``target``, that in whole words as ``quota``, and the blocks of all sources before it."""
     spark = sized.sparkSession
@@ -146,7 +159,8 @@ def _plan(sized: DataFrame, weights: Weights, share: float, max_epochs: int, blo
     def with_total_before(rows: DataFrame, name: str, amount: str) -> DataFrame:
         return with_offsets(rows, name, amount, "mix", "part", shuffle_partitions(spark), ties="source NULLS LAST")
 
-    ranged = summarise(sized, ["source"], "sum(size) AS source_size").repartitionByRange(asc_nulls_last("source"))
+    totals = summarise(sized, ["source"], "sum(size * copies) AS source_size")
+    ranged = totals.repartitionByRange(asc_nulls_last("source"))
     sources = checkpoint(ranged.selectExpr("*", "0 AS mix", "spark_partition_id() AS part"))
     sources = with_total_before(sources, "source_no", "1L")
     if isinstance(weights, Mapping):

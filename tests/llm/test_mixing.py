@@ -132,3 +132,12 @@ def test_slots_equal_a_plain_van_der_corput_schedule(docs):
     scheduled = {slot: row.source for row in mix.documents.collect() for slot in row.slots}
     by_point = sorted(range(48), key=lambda slot: int(f"{slot:08b}"[::-1], 2))
     assert scheduled == dict(zip(by_point, "a" * 30 + "b" * 12 + "c" * 6))
+
+
+def test_copies_of_one_row_are_shuffled_apart_like_any_documents(docs, monkeypatch):
+    monkeypatch.setattr("frostline.llm.mixing._COPIES_PER_BATCH", 64)
+    rows = [*[(0, "again", None, "a")] * 300, *((number, "once", None, "a") for number in range(1, 301))]
+    pieces = mix_sources(docs(rows), {"a": 1}, block_words=600).pieces
+    order = values(pieces.selectExpr("position", "identity.doc_id"), "doc_id", by="position")
+    assert sorted(order) == [row[0] for row in rows]
+    assert all(25 < order[start : start + 100].count(0) < 75 for start in range(0, 600, 100))
