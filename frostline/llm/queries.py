@@ -5,7 +5,7 @@ has ``page_id``, ``url`` and ``html``; ``conversations`` has ``conv_id``, ``turn
 are the DuckDB statements that some of the queries are tested against.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,7 @@ from frostline.llm.periodic_runs import find_runs
 from frostline.llm.personal_data import GENERALISED, REMOVED, SHAPES, find_personal_data
 from frostline.llm.secret_scan import SHAPED_KINDS, frequent_words, scan_secrets
 from frostline.llm.simhash import group_near_duplicates
-from frostline.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
+from frostline.llm.url_filter import ALLOW, BLOCK, NO_PROSE_RULES, UrlRule, judge_urls
 from frostline.operators.rows import union_all
 
 SQL_FOLDER = Path(__file__).parent / "sql"
@@ -49,8 +49,8 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page may be used, by the longest of ``URL_RULES`` that fits. Without one it is allowed."""
-    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+    """Whether each page may be used, by the longest of ``URL_RULES`` that fits, or else by ``NO_PROSE_RULES``."""
+    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES, fallback=NO_PROSE_RULES)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,6 +62,23 @@ class UrlRule:
         return self.host + self.path
 
 
+# Addresses that hold no prose on any site: advertising and tracking hosts, account and shop pages, listings and assets.
+NO_PROSE_RULES = (
+    UrlRule(BLOCK, "ads.*.*"),
+    UrlRule(BLOCK, "adserver*.*"),
+    UrlRule(BLOCK, "tracking.*.*"),
+    UrlRule(BLOCK, "*", "/*wp-admin/"),
+    UrlRule(BLOCK, "*", "/*login.php"),
+    UrlRule(BLOCK, "*", "/cart/"),
+    UrlRule(BLOCK, "*", "/*/cart/"),
+    UrlRule(BLOCK, "*", "/*tag/*/page/"),
+    UrlRule(BLOCK, "*", "/*calendar/????/??/"),
+    UrlRule(BLOCK, "*", "/*sitemap*.xml"),
+    UrlRule(BLOCK, "*", "/*.min.js"),
+    UrlRule(BLOCK, "*", "/*.min.css"),
+)
+
+
 class WildcardAutomaton:
     """Shift-And masks, in as many 64-bit words as the rules need, for subjects of the form ``.host/`` + path.
 
@@ -160,25 +177,41 @@ def _in_unicode(label: str) -> str:
         return label
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = ALLOW, resolve: bool = False) -> DataFrame:
+def _precedence(rule: UrlRule) -> tuple[int, bool]:
+    return -len(str(rule)), rule.verdict != BLOCK
+
+
+def judge_urls(
+    pages: DataFrame,
+    rules: Sequence[UrlRule],
+    default: str = ALLOW,
+    resolve: bool = False,
+    fallback: Sequence[UrlRule] = (),
+) -> DataFrame:
     """For each row of ``pages`` (``page_id``, ``url``): ``host``, ``path``, the deciding ``rule`` and its ``verdict``.
 
     The longest rule that fits decides; among equally long ones a block, and then the first. Where none fits, the rule
-    is null and the verdict is ``default``. Nothing shuffles, and the masks take 64 bytes per character of the rules.
+    is null, and the ``fallback`` rules decide in the same way, named in ``fallback_rule``; after them, ``default``.
+    Both lists run in one automaton. Nothing shuffles, and the masks take 64 bytes per character of the rules.
     Host, path and rule are reported as written, also where they are compared after ``resolve``.
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"a verdict is {ALLOW!r} or {BLOCK!r}")
-    ranked = sorted(rules, key=lambda rule: (-len(str(rule)), rule.verdict != BLOCK))
+    rules, fallback = sorted(rules, key=_precedence), sorted(fallback, key=_precedence)
+    ranked = [*rules, *fallback]
     automaton = WildcardAutomaton(
         [UrlRule(rule.verdict, *resolved(rule.host, rule.path)) for rule in ranked] if resolve else ranked
     )
     outcomes = pa.array(
-        [*((str(rule), rule.verdict) for rule in ranked), (None, default)],
-        pa.struct({"rule": pa.string(), "verdict": pa.string()}),
+        [
+            *((str(rule), rule.verdict, None) for rule in rules),
+            *((None, rule.verdict, str(rule)) for rule in fallback),
+            (None, default, None),
+        ],
+        pa.struct({"rule": pa.string(), "verdict": pa.string(), "fallback_rule": pa.string()}),
     )
 
-    @arrow_udf("struct<rule: string, verdict: string>")
+    @arrow_udf("struct<rule: string, verdict: string, fallback_rule: string>")
     def decide(hosts: pa.Array, paths: pa.Array) -> pa.Array:
         addresses = zip(decoded(hosts), decoded(paths))
         compared = starmap(resolved, addresses) if resolve else addresses

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings, strategies
 
 from frostline.llm.queries import URL_RULES
-from frostline.llm.url_filter import ALLOW, BLOCK, UrlRule, WildcardAutomaton, judge_urls, resolved
+from frostline.llm.url_filter import ALLOW, BLOCK, NO_PROSE_RULES, UrlRule, WildcardAutomaton, judge_urls, resolved
 from tests.building import values
 from tests.llm.building import with_clashes
 
@@ -98,3 +98,17 @@ def test_no_other_spelling_of_an_address_slips_past_its_rule(table):
 def test_a_malformed_rule_is_refused(rule):
     with pytest.raises(ValueError):
         UrlRule(*rule)
+
+
+def test_fallback_globs_decide_only_where_no_rule_fits(table):
+    expected = {
+        "http://example.net/en/wp-admin/": ("example.net/en/", None, ALLOW),
+        "http://example.org/en/wp-admin/": (None, "*/*wp-admin/", BLOCK),
+        "http://eu.ads.example.org": (None, "ads.*.*", BLOCK),
+        "http://ads.example.org/calendar/2031/07/": (None, "*/*calendar/????/??/", BLOCK),
+        "http://roads.example.org/calendar/history/": (None, None, ALLOW),
+        None: (None, None, ALLOW),
+    }
+    found = judge_urls(table("page_id bigint, url string", enumerate(expected)), URL_RULES, fallback=NO_PROSE_RULES)
+    assert values(found, "rule", "fallback_rule", "verdict", by="page_id") == list(expected.values())
+    assert len(WildcardAutomaton(NO_PROSE_RULES).start) > 2
