@@ -15,6 +15,7 @@ from frostline.llm import chat
 from frostline.llm.decontamination import find_contamination
 from frostline.llm.divergence import profile_sources
 from frostline.llm.exact_dedup import mark_exact_duplicates
+from frostline.llm.fixity import audit_replicas
 from frostline.llm.language_id import fit_languages, identify_languages
 from frostline.llm.licences import builtin_catalogue, scan_licences
 from frostline.llm.mixing import mix_sources, repeating_weights
@@ -23,6 +24,7 @@ from frostline.llm.personal_data import GENERALISED, REMOVED, SHAPES, find_perso
 from frostline.llm.secret_scan import SHAPED_KINDS, frequent_words, scan_secrets
 from frostline.llm.simhash import group_near_duplicates
 from frostline.llm.url_filter import ALLOW, BLOCK, NO_PROSE_RULES, UrlRule, judge_urls
+from frostline.llm.warc import list_replicas
 from frostline.operators.rows import union_all
 
 SQL_FOLDER = Path(__file__).parent / "sql"
@@ -43,6 +45,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
+def replica_fixity(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+    """Each copy of each WARC file in the replicas' ``folders`` with its Merkle root, and every disputed record."""
+    return audit_replicas(list_replicas(spark, folders), list(folders)).report()
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the copy of its text that stays, and how many copies there are."""
     return mark_exact_duplicates(read_table(spark, data_dir, "documents"))

@@ -8,7 +8,7 @@ from itertools import accumulate
 import pyarrow as pa
 import pytest
 
-from frostline.llm import fixity, warc
+from frostline.llm import fixity, queries, warc
 from frostline.llm.fixity import audit_replicas
 from frostline.runtime import checkpoint
 from tests.building import values
@@ -162,3 +162,17 @@ def test_an_empty_listing_gives_an_empty_audit(listing):
     assert audit_replicas(listing.limit(0), "ab").report().isEmpty()
     with pytest.raises(ValueError, match="two replicas"):
         audit_replicas(listing, "aa")
+
+
+def test_the_report_on_folders_equals_comparing_them_record_by_record(spark, tmp_path):
+    copies = {"here": flipped(records(40, True), 3), "there": flipped(flipped(records(40, True), 17), 39)}
+    expected = []
+    for replica, stored in copies.items():
+        (tmp_path / replica).mkdir()
+        (tmp_path / replica / "crawl.warc.gz").write_bytes(b"".join(stored))
+        for number, offset in zip(range(40), accumulate(map(len, stored), initial=0)):
+            if copies["here"][number] != copies["there"][number]:
+                status = "sound" if stored[number] == record(number, packed=True) else "corrupt"
+                expected.append((replica, offset, hashlib.sha256(stored[number]).hexdigest(), status, 40, False))
+    report = queries.replica_fixity(spark, {replica: str(tmp_path / replica) for replica in copies})
+    assert values(report, "replica", "offset", "digest", "status", "records", "agree") == expected

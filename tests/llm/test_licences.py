@@ -1,5 +1,6 @@
 """The copyright holders and the house licence here are made up for the tests."""
 
+import random
 import re
 import textwrap
 from pathlib import Path
@@ -78,6 +79,38 @@ def test_every_full_text_is_found_alone_and_as_the_head_of_a_source_file(spark,
     assert values(found, "is_licence_text", "matches.licence", by="doc_id") == expected
 
 
+def plain_form(lines):
+    """The words of the lines that claim no copyright, in lower case and American spelling, run together."""
+    american = {"licence": "license", "whilst": "while", "programme": "program", "&": "and"}
+    kept = " ".join(line for line in lines if "copyright 20" not in line.lower())
+    return "".join(american.get(word, word) for word in re.findall("[a-z]+|&", kept.lower()))
+
+
+def test_matches_equal_comparing_every_run_of_lines_with_every_licence(docs, table):
+    chance = random.Random(3)
+    vocabulary = "you may copy share sell this program license while and not without notice".split()
+    catalogue = {f"House-{number}": chance.choices(vocabulary, k=30) for number in range(6)}
+    british = {"license": "licence", "while": "whilst", "program": "programme", "and": "&"}
+
+    def restyled(words):
+        styled = [chance.choice([word, word.upper(), f"{word},", british.get(word, word)]) for word in words]
+        if chance.random() < 0.4:
+            styled[chance.randrange(len(styled))] = "never"
+        lines = [f"// {line}" for line in textwrap.wrap(" ".join(styled), chance.randint(60, 90))]
+        around = chance.choice([[], ["print(42)"]])
+        return [*around, *chance.choice([[], ["Copyright 2031 Nobody"]]), *lines, *around]
+
+    texts, expected = [restyled(chance.choice(list(catalogue.values()))) for _ in range(150)], []
+    forms = {name: plain_form(words) for name, words in catalogue.items()}
+    for lines in texts:
+        runs = {plain_form(lines[first:end]) for end in range(len(lines) + 1) for first in range(end)}
+        expected.append((plain_form(lines) in forms.values(), [name for name in forms if forms[name] in runs]))
+    known = table("licence string, text string", ((name, " ".join(words)) for name, words in catalogue.items()))
+    found = scan_licences(docs(enumerate(map("\n".join, texts))), known)
+    assert values(found, "is_licence_text", "licences", by="doc_id") == expected
+    assert {(whole, len(names)) for whole, names in expected} == {(True, 1), (False, 1), (False, 0)}
+
+
 def test_a_catalogue_of_files_may_have_twins_and_blanks(spark, docs, tmp_path):
     for name, text in {"House": "Do as you like.", "Twin": "DO as you like", "Blank": "..."}.items():
         (tmp_path / f"{name}.txt").write_text(text)

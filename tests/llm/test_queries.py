@@ -25,6 +25,11 @@ def test_query_equals_its_statement(spark, statements, query):
     assert_same_rows(query(spark, statements.folder), statements.rows(statement(query.__name__, [queries.SQL_FOLDER])))
 
 
+def test_chats_read_back_as_they_were_given(spark, statements):
+    digests = queries.chat_digests(queries.read_table(spark, statements.folder, "conversations"))
+    assert_same_rows(digests, statements.rows(statement("chat_digests", [queries.SQL_FOLDER])))
+
+
 def test_native_operators_never_leave_the_jvm(spark, snapshot_dir, capsys, monkeypatch):
     frame = type(spark.range(0))
     monkeypatch.setattr(frame, "checkpoint", lambda rows, cut=frame.checkpoint: rows.explain() or cut(rows))
