@@ -17,9 +17,10 @@ from dataclasses import dataclass, field, replace
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.functions import arrow_udf, broadcast
+from pyspark.sql.functions import arrow_udf, broadcast, expr
 
-from frostline.llm.text import decoded
+from frostline.llm.removal import without_documents
+from frostline.llm.text import IDENTITY, decoded
 from frostline.operators.placement import shuffle_partitions
 from frostline.operators.rows import first_per_key, summarise
 from frostline.runtime import checkpoint
@@ -122,17 +123,42 @@ class LanguageModel:
         cosines = _unit(frequencies * self.idf.take(features)) @ self.centroids.take(features, axis=0)
         nearest = cosines.argmax()
         language, score = self.languages[nearest], min(round(float(cosines[nearest]), 6), 1.0)
+        return language, score, letters, self.rejects(language, score, letters)
+
+    def rejects(self, language: str, score: float, letters: int) -> bool:
+        """Whether a text with so many ``letters`` is too far from the ``language`` that it is nearest to."""
         usual = np.interp(letters**0.5, *self.usual[language]) if language in self.usual else 0.0
-        return language, score, letters, bool(score < self.settings.least_share * usual)
+        return not letters or bool(score < self.settings.least_share * usual)
 
 
 def fit_languages(labelled: DataFrame, settings: LanguageSettings = LanguageSettings()) -> LanguageModel:
     """Learn the languages of ``labelled`` from its ``text`` and ``lang``. Other columns are ignored."""
-    labelled = labelled.select("lang", "text").where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'")
-    sample = _sample(labelled, settings)
-    idf = _inverse_document_frequencies(labelled, settings)
-    model = LanguageModel(settings, idf, *_centroids(sample, idf, settings))
-    return replace(model, usual=_usual_cosines(labelled, model))
+    model = _fit_centroids(labelled, settings)
+    judged = labelled.where("lang IS NOT NULL").select("lang", model.verdict().alias("verdict"))
+    return replace(model, usual=_usual_cosines(judged))
+
+
+def fit_and_identify(docs: DataFrame, settings: LanguageSettings = LanguageSettings()) -> DataFrame:
+    """What ``identify_languages`` gives with a model of ``docs`` itself, and each row's ``identity``.
+
+    Texts are counted twice and not three times: the narrow verdicts that give the usual cosines are kept, and are then
+    held against them. A row's ``lang`` teaches the model, unless it is null, and plays no other part in its verdict.
+    """
+    centroids = _fit_centroids(docs, settings)
+    judged = checkpoint(docs.select(expr(IDENTITY).alias("identity"), "lang", centroids.verdict().alias("verdict")))
+    model = replace(centroids, usual=_usual_cosines(judged.where("lang IS NOT NULL")))
+
+    @arrow_udf("boolean")
+    def rejects(languages: pa.Array, scores: pa.Array, letters: pa.Array) -> pa.Array:
+        return pa.array(map(model.rejects, languages.to_pylist(), scores.to_pylist(), letters.to_pylist()), pa.bool_())
+
+    rejected = rejects("verdict.lang", "verdict.score", "verdict.letters").alias("rejected")
+    return judged.select("identity.doc_id", expr("verdict.lang AS lang_pred"), "verdict.score", rejected, "identity")
+
+
+def fit_and_drop_rejected(docs: DataFrame, settings: LanguageSettings = LanguageSettings()) -> DataFrame:
+    """What ``drop_rejected`` leaves with a model of ``docs`` itself, at the cost of ``fit_and_identify``."""
+    return without_documents(docs, fit_and_identify(docs, settings).where("rejected"))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -146,6 +172,14 @@ def drop_rejected(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.where(~model.verdict()["rejected"])
 
 
+def _fit_centroids(labelled: DataFrame, settings: LanguageSettings) -> LanguageModel:
+    """A model that names languages, but doesn't know their usual cosines yet."""
+    labelled = labelled.select("lang", "text").where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'")
+    sample = _sample(labelled, settings)
+    idf = _inverse_document_frequencies(labelled, settings)
+    return LanguageModel(settings, idf, *_centroids(sample, idf, settings))
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt((vectors * vectors).sum(axis=-1, keepdims=True))
 
@@ -224,12 +258,11 @@ def _spherical_kmeans(vectors: np.ndarray, clusters: int) -> np.ndarray:
     return centres
 
 
-def _usual_cosines(labelled: DataFrame, model: LanguageModel) -> dict[str, tuple[list[float], list[float]]]:
+def _usual_cosines(judged: DataFrame) -> dict[str, tuple[list[float], list[float]]]:
     """Per language, the mean cosine of its rightly named texts against the root of their length, by powers of four.
 
     A short text has few of a centroid's n-grams, so its cosine is low however typical it is. The curve starts at zero.
     """
-    judged = labelled.select("lang", model.verdict().alias("verdict"))
     bands = summarise(
         judged.selectExpr("lang", "verdict.letters", "if(verdict.lang = lang, verdict.score, NULL) AS score"),
         ["lang", "int(log(4, letters)) AS band"],

@@ -16,7 +16,7 @@ from frostline.llm.decontamination import find_contamination
 from frostline.llm.divergence import profile_sources
 from frostline.llm.exact_dedup import mark_exact_duplicates
 from frostline.llm.fixity import audit_replicas
-from frostline.llm.language_id import fit_languages, identify_languages
+from frostline.llm.language_id import fit_and_identify
 from frostline.llm.licences import builtin_catalogue, scan_licences
 from frostline.llm.mixing import mix_sources, repeating_weights
 from frostline.llm.periodic_runs import find_runs
@@ -132,7 +132,7 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language by a model that never saw the ``held_out`` quarter, on which it can be scored."""
     docs = read_table(spark, data_dir, "documents")
-    identified = identify_languages(docs, fit_languages(docs.where(f"NOT {_HELD_OUT}")))
+    identified = fit_and_identify(docs.selectExpr("doc_id", "text", f"if({_HELD_OUT}, NULL, lang) AS lang"))
     return identified.selectExpr("doc_id", f"{_HELD_OUT} AS held_out", "lang_pred", "score", "rejected")
 
 
