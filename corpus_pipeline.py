@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from frostline.llm.decontamination import drop_contaminated
 from frostline.llm.exact_dedup import drop_exact_duplicates
-from frostline.llm.language_id import drop_rejected, fit_languages
+from frostline.llm.language_id import fit_and_drop_rejected
 from frostline.llm.mixing import mix_sources
 from frostline.llm.queries import SOURCE_WEIGHTS, read_table
 from frostline.llm.simhash import drop_near_duplicates
@@ -18,7 +18,7 @@ from frostline.runtime import new_folder
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the rows with a ``lang``, and drop texts that are far from all or have no letter."""
-    return drop_rejected(docs, fit_languages(docs))
+    return fit_and_drop_rejected(docs)
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
