@@ -1,5 +1,6 @@
 """Paths, as seen by whichever file system Spark uses for them."""
 
+from collections.abc import Iterator
 from string import punctuation
 from urllib.parse import quote
 
@@ -43,6 +44,19 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
+def finished_folders(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The matching folders that Spark has marked as complete, from the last name to the first.
+
+    Each marker is a request to the store, so it is looked for only in the folders that the caller gets to.
+    """
+    system, location = _locate(spark, pattern)
+    by_name = system.globStatus(location) or ()
+    for place in reversed(range(len(by_name))):
+        folder = by_name[place].getPath()
+        if system.exists(folder.suffix("/_SUCCESS")):
+            yield folder.toString()
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """A relation that Spark knows to be empty."""
     return spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS row) LIMIT 0")

@@ -8,7 +8,7 @@ The folders of a partitioned table also name its layout, which it keeps until it
 """
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -65,20 +65,20 @@ class Warehouse:
 
     def layout_of(self, table: Table) -> Layout:
         """The layout in which a partitioned table is stored, or will be."""
-        if not (writes := self._finished_writes(table)):
+        if not (last := self._last_write(table)):
             return self.lay_out_for(self)
-        if not (layout := _layout(writes[-1])):
+        if not (layout := _layout(last)):
             raise ValueError(f"{table.name} was written without a layout: compact it first")
         return layout
 
     def needs_layout(self, table: Table) -> bool:
         """Whether a stored table's parts are other than those it would get now."""
-        writes = self._finished_writes(table) if table.partition else []
-        return bool(writes) and _layout(writes[-1]) != self.lay_out_for(self)
+        last = self._last_write(table) if table.partition else None
+        return last is not None and _layout(last) != self.lay_out_for(self)
 
     def holds(self, table: Table) -> bool:
         """Whether the table was ever written."""
-        return bool(self._finished_writes(table))
+        return self._last_write(table) is not None
 
     def read(self, table: Table, parts: Collection[int] | None = None) -> DataFrame:
         """The table as it stands, empty if it was never written; of a partitioned one, optionally only some parts."""
@@ -133,7 +133,8 @@ class Warehouse:
 
     def next_write(self, table: Table) -> int:
         """The number that the table's next write will have."""
-        return max(map(_number, self._finished_writes(table)), default=0) + 1
+        last = self._last_write(table)
+        return _number(last) + 1 if last else 1
 
     def highest(self, table: Table, column: str) -> int:
         """The greatest id in a column, or 0."""
@@ -143,9 +144,9 @@ class Warehouse:
 
     def highest_ascending(self, table: Table, column: str) -> int:
         """The same for ids that mostly grow from write to write, so that Parquet statistics rule out the old files."""
-        if not (writes := self._finished_writes(table)):
+        if not (last := self._last_write(table)):
             return 0
-        (lately,) = files.read_parquet(self.spark, table, writes[-1:]).selectExpr(f"coalesce(max({column}), 0)").first()
+        (lately,) = files.read_parquet(self.spark, table, [last]).selectExpr(f"coalesce(max({column}), 0)").first()
         higher = self.read(table).where(f"{column} > {lately}")
         return higher.selectExpr(f"coalesce(max({column}), {lately})").first()[0]
 
@@ -215,12 +216,16 @@ class Warehouse:
     def superseded(self, table: Table) -> list[str]:
         """The writes of which nothing is read any more. Whoever runs the warehouse may archive or delete them."""
         live = {folder.partition("/part=")[0] for folder in self._live_folders(table)}
-        return [folder for folder in self._finished_writes(table)[:-1] if folder not in live]
+        return [folder for folder in sorted(self._finished_writes(table))[:-1] if folder not in live]
 
     def _live_writes(self, table: Table) -> list[str]:
-        """The last replacement and all writes after it."""
-        folders = self._finished_writes(table)
-        return folders[max((place for place, folder in enumerate(folders) if _mode(folder) == "replace"), default=0) :]
+        """The last replacement and all writes after it. No earlier folder is opened."""
+        live = []
+        for folder in self._finished_writes(table):
+            live.append(folder)
+            if _mode(folder) == "replace":
+                break
+        return live[::-1]
 
     def _live_parts(self, table: Table) -> dict[int, str]:
         """The last folder of each part."""
@@ -246,9 +251,12 @@ class Warehouse:
     def _home(self, table: Table) -> str:
         return f"{self.root}/{table.layer}/{table.name}"
 
-    def _finished_writes(self, table: Table) -> list[str]:
-        markers = files.matching(self.spark, f"{self._home(table)}/*/_SUCCESS")
-        return [marker.removesuffix("/_SUCCESS") for marker in markers]
+    def _finished_writes(self, table: Table) -> Iterator[str]:
+        """The newest first."""
+        return files.finished_folders(self.spark, f"{self._home(table)}/[0-9]*")
+
+    def _last_write(self, table: Table) -> str | None:
+        return next(self._finished_writes(table), None)
 
     def _write(self, table: Table, rows: DataFrame, mode: str, replaced: Collection[int] = ()) -> Written:
         """Each ``replaced`` part gets a folder even if no row is left for it, which hides its earlier rows."""

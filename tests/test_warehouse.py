@@ -8,7 +8,7 @@ from pyspark.sql.functions import expr
 from frostline.operators import placement
 from frostline.runtime import checkpoint, new_folder, shared_folder
 from frostline.settings import Layout
-from frostline.sources import tables
+from frostline.sources import files, tables
 from frostline.sources.keys import Keys
 from frostline.sources.warehouse import Warehouse
 from tests.building import series, values
@@ -54,6 +54,17 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(warehouse, codes):
     assert values(warehouse.read(table), "description") == ["kept", "later"]
 
 
+def test_readers_open_no_write_before_the_last_replacement(warehouse, codes, monkeypatch):
+    table, opened, finished = tables.WEATHER_CODES, [], files.finished_folders
+    writes = (warehouse.append, warehouse.replace, warehouse.replace, warehouse.append)
+    folders = [f"file:{write(table, codes('', number)).folder}" for number, write in enumerate(writes)]
+    files.make_folder(warehouse.spark, folders[-1].replace("4-append", "5-replace"))  # a write that never finished
+    monkeypatch.setattr(files, "finished_folders", lambda *at: (opened.append(each) or each for each in finished(*at)))
+    assert warehouse.next_write(table) == 5 and opened == folders[-1:]
+    assert values(warehouse.read(table), "code") == [2, 3] and set(opened) == set(folders[-2:])
+    assert warehouse.superseded(table) == folders[:2]
+
+
 def test_replacing_parts_leaves_the_files_of_other_parts_alone(warehouse, frame):
     table = tables.DAILY_FACTS
     warehouse.replace(table, frame(table, series("2021-12-31", [1, 2, 3])))
