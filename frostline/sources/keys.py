@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import broadcast
 
-from frostline.functions.literals import literals
+from frostline.functions.literals import literal, literals
 from frostline.operators.placement import few_enough_to_broadcast
 from frostline.runtime import checkpoint
 
@@ -60,3 +60,16 @@ class Tails(Keys):
         super().__init__(starts, *starts.columns)
         self.stations = self.rows.select("station_id")
         self.whole = Keys(self.rows.where("since IS NULL"), "station_id") if self else self
+
+    def onwards(self, rows: DataFrame, time: str) -> DataFrame:
+        """The ``rows`` whose date ``time`` is their station's ``since`` or later, with that start.
+
+        The earliest start also becomes a plain filter, with which Parquet skips the old files of an appended table.
+        """
+        starts = self.values("since")  # bounded by the calendar
+        recent = rows.where(f"{time} >= {literal(min(starts))}") if starts else rows.limit(0)
+        return self.joined(recent).where(f"{time} >= since")
+
+    def cut(self, rows: DataFrame, time: str) -> DataFrame:
+        """The same, and all rows of the stations that are taken whole."""
+        return self.onwards(rows, time).unionByName(self.joined(self.whole.among(rows)))
