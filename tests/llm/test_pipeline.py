@@ -40,5 +40,32 @@ def test_each_stage_drops_its_own_cases_and_no_clean_document(docs, run_on):
     assert words[0] == words[1] and set(values(stream, "doc_id")) <= set(kept)
 
 
+@pytest.fixture
+def on_odd_rows(spark, docs, table, tmp_path):
+    """Applies one stage to rows that the stages before it would have dropped: blank, repeated and without an id."""
+    table("item_id bigint, text string", [(1, LEAK), (2, None)]).write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = docs([(1, None), (2, ""), (3, " \n"), *[(4, prose(4, 60), "north", "a")] * 2, (None, prose(5, 80))])
+    return lambda name: dict(corpus_pipeline.STAGES)[name](spark, with_clashes(rows), str(tmp_path))
+
+
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        ("exact_dedup", [None, 2, 3, 4]),
+        ("simhash_near_dedup", [None, 1, 4]),
+        ("benchmark_decontamination", [None, 1, 2, 3, 4, 4]),
+    ],
+)
+def test_a_later_filter_handles_odd_rows_on_its_own(docs, on_odd_rows, stage, kept):
+    result = on_odd_rows(stage)
+    assert values(result, "doc_id") == kept
+    assert_clashes_kept(result, docs().columns)
+
+
+def test_the_mix_takes_nothing_from_blank_texts(on_odd_rows):
+    pieces = values(on_odd_rows("source_mixing"), "doc_id", "text")
+    assert {doc_id for doc_id, _ in pieces} == {None, 4} and sum(len(text.split()) for _, text in pieces) == 200
+
+
 def test_an_empty_corpus_passes_every_stage(docs, run_on):
     assert [stage.count() for stage in run_on(docs())] == [0] * len(corpus_pipeline.STAGES)
