@@ -106,6 +106,29 @@ def redact_secrets(
     return docs.withColumn("text", redacted("text"))
 
 
+def rate_bars(labelled: DataFrame, words: Iterable[str] = COMMON_WORDS, highest: int = 64) -> DataFrame:
+    """The ``precision``, ``recall`` and ``f1`` of the scan at each whole ``min_bits`` up to ``highest``, in one pass.
+
+    ``labelled`` has a ``text`` and whether it ``has_secret``, and a text counts as reported if it has any finding. Rows
+    without a label are left out, a share of nothing is null, and without labelled rows there is no result.
+    """
+    scanned = scan_secrets(labelled.selectExpr("has_secret AS doc_id", "text").dropna(subset="doc_id"), 0, words)
+    passed = f"transform(findings, each -> least(if(each.kind = 'password', floor(each.guess_bits), NULL), {highest}))"
+    counted = summarise(scanned, ["doc_id AS has_secret", f"array_max({passed}) AS passed"], "count(*) AS texts")
+    return summarise(
+        counted.selectExpr("*", f"explode(sequence(0, {highest})) AS min_bits"),
+        ["min_bits"],
+        "sum(if(has_secret, texts, 0)) AS secrets",
+        "sum(if(passed >= min_bits, texts, 0)) AS reported",
+        "sum(if(has_secret AND passed >= min_bits, texts, 0)) AS caught",
+    ).selectExpr(
+        "min_bits",
+        "try_divide(caught, reported) AS precision",
+        "try_divide(caught, secrets) AS recall",
+        "try_divide(2 * caught, reported + secrets) AS f1",
+    )
+
+
 def find_secrets(text: str, guesser: Guesser, min_bits: float) -> list[Finding]:
     """The findings of one text."""
 
