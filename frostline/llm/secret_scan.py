@@ -25,6 +25,9 @@ from frostline.operators.rows import summarise, top_per_key
 SHAPED_KINDS = ("assign", "access", "hex")
 KINDS = (*SHAPED_KINDS, "password")
 
+# Most placeholders cost less than this, and even six random digits cost more. ``rate_bars`` measures other choices.
+MIN_BITS = 16.0
+
 _ASSIGN = re.compile(r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""")
 _SHORTEST_ASSIGNED = 6
 _RANKING_TASKS = 8
@@ -69,7 +72,7 @@ def frequent_words(docs: DataFrame, count: int = 20_000) -> list[str]:
     return [*COMMON_WORDS, *(row.word for row in leading.orderBy("rarity", "word").take(count))]
 
 
-def scan_secrets(docs: DataFrame, min_bits: float = 12.0, words: Iterable[str] = COMMON_WORDS) -> DataFrame:
+def scan_secrets(docs: DataFrame, min_bits: float = MIN_BITS, words: Iterable[str] = COMMON_WORDS) -> DataFrame:
     """For each row of ``docs`` (``doc_id``, ``text``), its ``findings``. Other columns are ignored. Nothing shuffles.
 
     A finding has a ``kind``, and a ``start`` and exclusive ``end`` in code points. Values in a credential context also
@@ -85,7 +88,7 @@ def scan_secrets(docs: DataFrame, min_bits: float = 12.0, words: Iterable[str] =
 
 
 def redact_secrets(
-    docs: DataFrame, mask: str = "[REDACTED]", min_bits: float = 12.0, words: Iterable[str] = COMMON_WORDS
+    docs: DataFrame, mask: str = "[REDACTED]", min_bits: float = MIN_BITS, words: Iterable[str] = COMMON_WORDS
 ) -> DataFrame:
     """``docs`` with each stretch of findings in ``text`` replaced by ``mask``. Null texts and other columns stay."""
     scan = _scanner(Guesser(words), min_bits)

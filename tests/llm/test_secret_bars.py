@@ -6,7 +6,7 @@ from string import ascii_letters, digits
 import pytest
 
 from frostline.llm.guess_cost import Guesser
-from frostline.llm.secret_scan import find_secrets, rate_bars
+from frostline.llm.secret_scan import MIN_BITS, find_secrets, rate_bars
 from tests.llm.building import prose, with_clashes
 
 LABELLED = "text string, has_secret boolean"
@@ -59,5 +59,10 @@ def test_the_best_bar_holds_on_other_values(table):
     assert min(plain_rates(labelled_texts(3), best.min_bits)) >= 0.8
 
 
+def test_the_default_bar_misses_hardly_a_password():
+    precision, recall = plain_rates(labelled_texts(4), MIN_BITS)
+    assert precision >= 0.8 and recall >= 0.99
+
+
 def test_without_labelled_rows_nothing_is_rated(table):
     assert rate_bars(table(LABELLED, [("pwd='r8Vk2pQ'", None)])).isEmpty()
