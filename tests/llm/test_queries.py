@@ -58,7 +58,7 @@ def test_secrets_of_a_shape_equal_plain_searches(spark, snapshot_dir, documents)
     rows = queries.document_secrets(spark, snapshot_dir).collect()
     for row in rows:
         spans = [
-            (kind, *found.span(1))
+            (kind, *found.span())
             for kind, (pattern, shortest) in shapes.items()
             for found in re.finditer(pattern, documents[row.doc_id]["text"])
             if len(found[1]) >= shortest
@@ -70,6 +70,17 @@ def test_secrets_of_a_shape_equal_plain_searches(spark, snapshot_dir, documents)
     assert len(rows) == len(documents) and any(row.spans for row in rows)
 
 
+def test_an_assignment_is_listed_from_its_name_on(spark, docs, tmp_path):
+    # The credentials are made up for the test.
+    texts = [f"😀 Api_Key' = \"{'0a' * 12}\"", f"token=abc AKIA{'MADEUP' * 3} passwd:abcdef", None]
+    docs(enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(queries.document_secrets(spark, str(tmp_path)).collect())
+    listed = ["assign:2:38,hex:14:38", "access:10:32,assign:33:46", ""]
+    assert [row.spans for row in rows] == listed
+    assert [row.base_sha256 for row in rows] == [sha256(spans.encode()).hexdigest() for spans in listed]
+    assert [row[1:4] for row in rows] == [(1, 0, 1), (1, 1, 0), (0, 0, 0)]
+
+
 def test_every_line_that_is_only_a_notice_is_found(spark, snapshot_dir, documents):
     notices = {"Released under the MIT License.": "MIT", "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0"}
     rows = queries.document_licences(spark, snapshot_dir).collect()
