@@ -1,4 +1,5 @@
 import json
+import re
 from dataclasses import replace
 from itertools import compress, islice
 
@@ -9,6 +10,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql.functions import expr
 
 from frostline.models import backtest, features, learners, params, scaling
+from frostline.models.catalogue import Ridge
 from frostline.models.scoring import METRICS, score, with_choice
 from frostline.operators.norms import seasonal_norm
 from frostline.plans.evaluate import evaluate_models, evaluate_where_stale, publish_model_quality, tune_ridge
@@ -78,6 +80,21 @@ def test_ridge_weights_equal_those_of_mllib(days):
     np.testing.assert_allclose(own.first().importance, expected, atol=1e-7)
 
 
+@pytest.mark.parametrize("split", ["validation", "test"])
+def test_ridge_fits_cases_by_day_alike_and_without_sorting_them(days, capsys, split):
+    gappy = days.where("dayofyear(obs_date) % 11 != 0")
+    defaults = params.default_params(days.select("station_id").distinct(), TWO_DAYS_AHEAD)
+    one_by_one, by_day = (
+        backtest.ridge_fits(backtest.backtest_cases(gappy, split, TWO_DAYS_AHEAD, form), defaults)
+        for form in (False, Ridge.by_day)
+    )
+    by_day.explain()
+    above_the_features = capsys.readouterr().out.partition("LeftOuter")[0]
+    assert "FlatMapGroupsInArrow" in above_the_features and not re.search("Sort |Exchange", above_the_features)
+    fits = [sorted(each.toArrow().to_pylist(), key=lambda fit: list(fit.values())[:2]) for each in (one_by_one, by_day)]
+    assert len(fits[0]) == 4 and fits[0] == fits[1]
+
+
 def one_tree(x, y, leaves, min_rows, **shape):
     options = {"leaves": leaves, "rate": 1.0, "min_rows": min_rows, "share": 1.0, "seed": 0, **shape}
     return next(learners.boosting_stages(x, y, np.ones(len(y), bool), np.zeros(len(y)), **options))
