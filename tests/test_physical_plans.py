@@ -4,9 +4,15 @@ import re
 
 import pytest
 
+from frostline.models import features, scaling
 from frostline.operators import placement
+from frostline.operators.norms import seasonal_norm
 from frostline.queries import checks, deliveries, marts, modelling, reports
 from frostline.queries.context import open_layers
+from frostline.runtime import checkpoint
+from frostline.settings import DEFAULTS
+from frostline.sources import tables
+from tests.building import series
 from tests.comparing import assert_same_rows
 
 RELATIONS = [
@@ -111,3 +117,11 @@ def test_large_inputs_are_parsed_where_they_are_read(spark, statements, plan, mo
     verdicts = deliveries.validate_json_payloads(spark, statements.folder)
     assert "Exchange" not in plan(verdicts)
     assert_same_rows(verdicts, statements.result("validate_json_payloads"))
+
+
+def test_examples_are_standardised_without_a_shuffle_or_sort(frame, plan, unaided):
+    days = placement.spread_by_station(frame(tables.DAILY_FACTS, series("2018-12-28", range(9))))
+    examples = features.horizon_examples(features.dense_history(days), seasonal_norm(days), DEFAULTS)
+    standardised = scaling.standardise(examples, checkpoint(scaling.scaling(examples)))
+    assert not re.search(r"partitioning\(station_id#\d+, horizon|horizon#\d+ ASC", plan(standardised))
+    assert sorted(standardised.groupBy("horizon").count().collect()) == [(1, 8), (2, 7), (3, 6)]
