@@ -1,6 +1,7 @@
 """The broken files here are made up for the tests."""
 
 import gzip
+from datetime import UTC, datetime
 
 from frostline.operators import landing, station_files
 from frostline.quality.checks import untyped_csv_cells
@@ -98,3 +99,12 @@ def test_only_intact_gzip_of_utf8_is_unpacked(frame):
     downloads = [packed, gzip.compress(b""), packed[:-3], wrong_checksum, text.encode(), gzip.compress(b"\xff"), b""]
     unpacked = unpack_downloads(frame(tables.STATION_DOWNLOADS, [{"gzip_bytes": data} for data in downloads]))
     assert values(unpacked, "content", by="file_id") == [text, "", None, None, None, None, None]
+
+
+def test_the_newest_files_of_several_times_are_chosen_at_once(frame):
+    fetches = ["2023-02-01", "2023-02-02", "2023-02-03", "2023-02-07", "2023-02-08", "2023-02-20"]
+    contents = [f"{HEADER}\n{LINE}"] * 4 + ["", f"{HEADER}\n{LINE}"]
+    rows = [{"file_year": 2023, "fetched_at": at, "content": text} for at, text in zip(fetches, contents, strict=True)]
+    times = [datetime(2023, 2, number, tzinfo=UTC) for number in (2, 3, 5, 9)]
+    chosen = station_files.newest_files_in_turn(validated(frame, *rows), times)
+    assert values(chosen, "file_id", "first", "last") == [(2, 0, 0), (3, 1, 2), (4, 3, 3)]
