@@ -1,5 +1,6 @@
 import json
 import re
+import tracemalloc
 from dataclasses import replace
 from itertools import compress, islice
 
@@ -143,6 +144,20 @@ def test_boosting_never_reads_a_label_that_is_not_for_training():
     assert np.abs(predictions - x[:, 0])[~is_training].mean() < 0.15 and gains.argmax() == 0
 
 
+def test_a_further_tree_needs_less_memory_than_its_features():
+    x = np.random.default_rng(6).normal(size=(20_000, 27))
+    options = {"leaves": 15, "rate": 0.1, "min_rows": 5, "share": 0.8, "seed": 1}
+    stages = learners.boosting_stages(x, x[:, 0], np.ones(len(x), bool), np.zeros(len(x)), **options)
+    next(stages)
+    tracemalloc.start()
+    try:
+        next(stages)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < x.nbytes
+
+
 def test_scores_skip_missing_predictions_and_ties_go_to_the_smaller_setting(spark):
     rows = [
         ("A", 100, 8.0, 7.0),
