@@ -7,12 +7,14 @@ import pytest
 from frostline.models import features, scaling
 from frostline.operators import placement
 from frostline.operators.norms import seasonal_norm
+from frostline.plans.quality import by_station
+from frostline.quality import rules
 from frostline.queries import checks, deliveries, marts, modelling, reports
 from frostline.queries.context import open_layers
 from frostline.runtime import checkpoint
 from frostline.settings import DEFAULTS
 from frostline.sources import tables
-from tests.building import series
+from tests.building import add_bundle, response, series
 from tests.comparing import assert_same_rows
 
 RELATIONS = [
@@ -125,3 +127,11 @@ def test_examples_are_standardised_without_a_shuffle_or_sort(frame, plan, unaide
     standardised = scaling.standardise(examples, checkpoint(scaling.scaling(examples)))
     assert not re.search(r"partitioning\(station_id#\d+, horizon|horizon#\d+ ASC", plan(standardised))
     assert sorted(standardised.groupBy("horizon").count().collect()) == [(1, 8), (2, 7), (3, 6)]
+
+
+def test_the_rules_on_a_series_shuffle_it_once(layers, plan, unaided):
+    of = by_station(layers.keeping("monthly_bias"))
+    days = of.current_days
+    for rule in rules.rules_named(["sources_agree", "temp_jump"]):
+        days = rule.violations.prepare(days, of)
+    assert len(re.findall(r"Exchange\nInput .*obs_date", plan(days))) == 1
