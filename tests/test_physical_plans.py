@@ -1,6 +1,7 @@
 """What the physical plans must look like for the jobs to hold up on a large cluster."""
 
 import re
+import uuid
 
 import pytest
 
@@ -135,3 +136,14 @@ def test_the_rules_on_a_series_shuffle_it_once(layers, plan, unaided):
     for rule in rules.rules_named(["sources_agree", "temp_jump"]):
         days = rule.violations.prepare(days, of)
     assert len(re.findall(r"Exchange\nInput .*obs_date", plan(days))) == 1
+
+
+def test_payloads_in_enough_even_files_are_parsed_where_they_are_read(spark, tmp_path, plan):
+    folder, cores = tmp_path / "an export", spark.sparkContext.defaultParallelism
+    for _ in range(cores):
+        add_bundle(folder, tables.GRID_RESPONSES, [response("2023-02-01", 1)])
+    assert "Exchange" not in plan(open_layers(spark, folder).grid_readings)
+
+    # Made-up payloads that don't compress, so that one file holds nearly everything.
+    add_bundle(folder, tables.GRID_RESPONSES, [{"payload": uuid.uuid4().hex} for _ in range(2000 * cores)])
+    assert ("Exchange" in plan(open_layers(spark, folder).grid_readings)) == (cores > 2)
