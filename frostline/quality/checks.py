@@ -42,6 +42,11 @@ FORECAST_BOUNDS: Bounds = {"temp_mean": (-50, 45)}
 
 TEMP_SOURCES = ("station", "grid_adjusted")
 
+# The end of a JSON document whose last member is "daily", with only numbers and nulls in all arrays but the times.
+_PLAIN_VARIABLE = r'\s*+(?:"time"\s*+:\s*+\[(?:[\s,]|"[-0-9]*+")*+\]|"\w++"\s*+:\s*+\[[-+0-9.,eEnul\s]*+\])\s*+'
+_PLAIN_DAILY = rf'[{{,]\s*+"daily"\s*+:\s*+\{{{_PLAIN_VARIABLE}(?:,{_PLAIN_VARIABLE})*+\}}\s*+\}}\s*+\z'
+_PLAIN_CELL, _ANY_CELL = r"(?:-?[0-9]++(?:\.[0-9]++)?+)?+", r"[^,\n]*+"
+
 
 @dataclass(frozen=True)
 class Condition:
@@ -131,7 +136,12 @@ def stations_without_days(stations: DataFrame, days: DataFrame, deliveries: Data
 
 
 def untyped_json_cells(validated: DataFrame) -> DataFrame:
-    """Cells of valid documents that are neither JSON numbers nor null, even if, like "5", they can be parsed."""
+    """Cells of valid documents that are neither JSON numbers nor null, even if, like "5", they can be parsed.
+
+    A payload whose text shows that it has none isn't parsed at all.
+    """
+    if "payload" in validated.columns:
+        validated = validated.where(f"NOT payload RLIKE {literal(_PLAIN_DAILY)}")
     arrays = validated.where("is_valid").selectExpr(
         "response_id", "station_id", f"explode({member('daily', 'map<string, array<variant>>')}) AS (variable, cells)"
     )
@@ -149,10 +159,16 @@ def untyped_json_cells(validated: DataFrame) -> DataFrame:
 
 
 def untyped_csv_cells(newest_files: DataFrame) -> DataFrame:
-    """Non-empty cells that aren't numbers, in any column of the given files that isn't a source tag."""
+    """Non-empty cells that aren't numbers, in any column of the given files that isn't a source tag.
+
+    A file is split into its cells only if it doesn't match, as a whole, the pattern that its header calls for.
+    """
     described = ["file_id", "station_id", "file_year"]
+    cells = f"transform(header, name -> if(endswith(name, '_source'), {literal(_ANY_CELL)}, {literal(_PLAIN_CELL)}))"
+    opening, closing = literal(r"\A[^\n]*+(?:\n(?:"), literal(r")?+(?:\r(?=\n))?+)*+\z")
+    suspects = newest_files.where(f"NOT content RLIKE concat({opening}, array_join({cells}, ','), {closing})")
     return (
-        data_lines(newest_files.selectExpr(*described, "header", "content"))
+        data_lines(suspects.selectExpr(*described, "header", "content"))
         .selectExpr(*described, "line_no", "header", "posexplode_outer(cells) AS (place, value)")
         .selectExpr(*described, "line_no", "place + 1 AS column_no", "header[place] AS column_name", "value")
         .where(f"value != '' AND NOT endswith(column_name, '_source') AND NOT {is_number('value')}")
