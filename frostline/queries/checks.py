@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from frostline.functions.dates import local_date
 from frostline.operators import history
 from frostline.operators.rows import union_all
-from frostline.plans.quality import check_quality, with_marts_built, with_staging_built
+from frostline.plans.quality import check_quality, for_final_rules, with_marts_built, with_staging_built
 from frostline.quality import checks, results, rules
 from frostline.queries.context import DEFAULT_NOW, open_layers, open_warehouse
 from frostline.sources.tables import DAY_KEY
@@ -150,7 +150,7 @@ def warehouse_quality_report(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
     """Run and journal the twenty rules on facts, marts and journals; report each over all stations."""
-    layers = with_marts_built(open_layers(spark, data_dir, now))
+    layers = for_final_rules(open_layers(spark, data_dir, now))
     return check_quality(layers, open_warehouse(spark, warehouse_dir), rules.FINAL_RULES).by_rule()
 
 

@@ -6,11 +6,12 @@ import pytest
 
 from frostline.layers import LandedLayers
 from frostline.operators.history import current_days
-from frostline.plans.quality import check_quality
+from frostline.plans.quality import check_quality, for_final_rules
 from frostline.quality import checks, rules
 from frostline.quality.results import blocked_stations
 from frostline.quality.rules import Rule
 from frostline.queries.checks import staging_quality_report
+from frostline.queries.context import open_layers
 from frostline.settings import DEFAULTS
 from frostline.sources import tables
 from frostline.sources.warehouse import Warehouse
@@ -202,3 +203,13 @@ def test_what_never_arrived_is_outdated_too(frame, layers):
     ]
     outdated = checks.outdated_loads(layers.stations, frame(tables.LOAD_LOG, loads), NOW)
     assert values(outdated, "source_code", "last_success") == [("forecast", None), ("station", "2023-02-08 11:59")]
+
+
+def test_the_final_rules_keep_only_temperatures_of_the_grid_and_parse_no_payload_themselves(spark, snapshot_dir):
+    lazy = open_layers(spark, snapshot_dir)
+    built = for_final_rules(lazy)
+    assert built.grid_days.columns == ["station_id", "obs_date", "temp_mean", "temp_min", "temp_max"]
+    for name in ("grid_receipts", "station_receipts", "forecast_receipts", "schema_registry"):
+        assert not getattr(built, name).inputFiles()
+    for name in ("monthly_bias", "calendar", "schema_registry"):
+        assert_same_rows(getattr(built, name), getattr(lazy, name))
