@@ -136,3 +136,18 @@ def test_only_numbers_and_nulls_are_well_typed(frame):
         ("extra", 3, "string", ""),
         ("rain_sum", 0, "string", "5"),
     ]
+
+
+def test_cells_are_counted_without_being_copied(frame):
+    odd = [[], {"a": [1]}, [1, [2]]]
+    judged = documents.validate_grid(responses(frame, [text(rain_sum=odd), text(rain_sum=odd[:2]), text(rain_sum={})]))
+    assert values(judged, "validation_error", by="response_id") == [None, "wrong_length", "wrong_length"]
+    assert "MapType(StringType,ArrayType(VariantType" not in judged._jdf.queryExecution().analyzed().toString()
+
+
+def test_wind_speeds_are_rounded_exactly_without_dividing_decimals(frame):
+    speeds = ["0.18", "-0.18", "0.179999999999999", "0.54", "-0.539", "36", "20.7", "999999999999.99", None, "x"]
+    readings = documents.grid_readings(validated(frame, response(START, len(speeds), wind_speed_10m_max=speeds)))
+    expected = [0.1, -0.1, 0, 0.2, -0.1, 10, 5.8, 277777777777.8, None, None]
+    assert values(readings, "wind_speed_ms", by="obs_date") == expected
+    assert "/ 3.6" not in readings._jdf.queryExecution().analyzed().toString()
