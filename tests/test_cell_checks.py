@@ -3,9 +3,12 @@
 import json
 
 from frostline.operators import documents, station_files
+from frostline.plans.transform import TransformRun
 from frostline.quality.checks import untyped_csv_cells, untyped_json_cells
+from frostline.queries.context import open_layers
 from frostline.sources import tables
-from tests.building import HEADER, document, response, values
+from frostline.sources.warehouse import Warehouse
+from tests.building import HEADER, document, response, station_file, values
 
 START = "2023-02-01"
 
@@ -34,3 +37,17 @@ def test_no_csv_cell_is_overlooked_by_the_pattern_of_its_file(frame):
     files = station_files.validate_files(frame(tables.STATION_FILES, [{"content": text} for text in contents]))
     found = values(untyped_csv_cells(files), "file_id", "line_no", "value")
     assert found == [(3, 4, "5."), (4, 4, "-"), (7, 4, "5."), (8, 4, "-")]
+
+
+def test_a_transform_checks_the_cells_of_files_without_validating_them_again(spark, frame, snapshot_dir, tmp_path):
+    files = [station_file("2023,2,1,old,gauge,1,9,0,gauge"), station_file("2023,2,1,new,gauge,1,9,0,gauge")]
+    layers = open_layers(spark, snapshot_dir).using(
+        station_files=frame(tables.STATION_FILES, files),
+        grid_responses=frame(tables.GRID_RESPONSES),
+        forecast_responses=frame(tables.FORECAST_RESPONSES),
+    )
+    run = TransformRun(layers, Warehouse(spark, tmp_path))
+    run.build_staging()
+    found = untyped_csv_cells(run.layers.newest_files)
+    assert values(found, "file_id", "value") == [(2, "new")]
+    assert "wrong_width" not in found._jdf.queryExecution().analyzed().toString()
